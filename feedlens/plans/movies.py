@@ -23,6 +23,7 @@ from feedlens.functions.fields import fields
 from feedlens.functions.values import ADULT_AGE, age_band, primary_genre
 from feedlens.operators.aggregates import dense_rank_per_group, top_k, top_k_per_group
 from feedlens.sources.dimensions import latest_movies, latest_users
+from feedlens.sources.feed_sql import with_feeds
 from feedlens.sources.feeds import Feeds, parse
 from feedlens.sources.layouts import MOVIES, RATINGS, USERS
 
@@ -314,3 +315,110 @@ def ratings_enriched(spark: SparkSession, folder: str) -> DataFrame:
     f = Feeds(spark, folder)
     return enrich_ratings(f.valid(RATINGS), f.valid(MOVIES), f.valid(USERS))
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_SUMS = (
+    "sums AS (SELECT movie_id, count(*) AS n_ratings, CAST(sum(CAST(rating AS BIGINT)) AS BIGINT) AS rating_sum "
+    "FROM ratings GROUP BY movie_id)\n"
+)
+_GENRE = "split_part(replace(genres, '|', ' '), ' ', 1)"
+_BAND = "CASE WHEN age BETWEEN 18 AND 35 THEN '18-35' WHEN age BETWEEN 36 AND 50 THEN '36-50' ELSE '50+' END"
+_BAND_SUMS = f"""band_sums AS (
+  SELECT {_BAND} AS age_band, u.occupation_id, {_GENRE} AS genre,
+         CAST(sum(CAST(r.rating AS BIGINT)) AS BIGINT) AS rating_sum
+  FROM ratings r JOIN movies m USING (movie_id) JOIN users u USING (user_id)
+  WHERE u.age >= 18
+  GROUP BY 1, 2, 3)
+"""
+
+TOP_MOVIES_SQL = with_feeds(ratings=RATINGS, movies=MOVIES) + ", " + _SUMS + """
+, top AS (SELECT movie_id, rating_sum FROM sums ORDER BY rating_sum DESC, movie_id LIMIT 10)
+SELECT t.movie_id, m.title, t.rating_sum FROM top t JOIN movies m USING (movie_id)
+ORDER BY t.rating_sum DESC, t.movie_id
+"""
+
+TOP_MOVIES_MIN_RATINGS_SQL = with_feeds(ratings=RATINGS, movies=MOVIES) + ", " + _SUMS + """
+, top AS (SELECT movie_id, rating_sum FROM sums WHERE n_ratings >= 40 ORDER BY rating_sum DESC, movie_id LIMIT 20)
+SELECT t.movie_id, t.rating_sum, m.title FROM top t JOIN movies m USING (movie_id)
+ORDER BY t.rating_sum DESC, t.movie_id
+"""
+
+MOVIES_MIN_RATINGS_SQL = with_feeds(ratings=RATINGS) + ", " + _SUMS + """
+SELECT movie_id, n_ratings, rating_sum FROM sums WHERE n_ratings >= 40
+"""
+
+MOVIE_RATING_STATS_SQL = with_feeds(ratings=RATINGS) + ", " + _SUMS + """
+SELECT movie_id, n_ratings, rating_sum, CAST(rating_sum AS DOUBLE) / n_ratings AS avg_rating FROM sums
+"""
+
+USER_RATING_TOTALS_SQL = with_feeds(ratings=RATINGS) + """
+SELECT user_id, count(*) AS n_ratings, CAST(sum(CAST(rating AS BIGINT)) AS BIGINT) AS rating_sum,
+       count(DISTINCT movie_id) AS n_movies
+FROM ratings GROUP BY user_id
+"""
+
+RATING_VALUE_PROFILE_SQL = with_feeds(ratings=RATINGS) + """
+SELECT rating, count(*) AS n, rating BETWEEN 1 AND 5 AS in_range FROM ratings GROUP BY rating
+"""
+
+UNTITLED_RATED_MOVIES_SQL = with_feeds(ratings=RATINGS, movies=MOVIES) + ", " + _SUMS + """
+SELECT movie_id, n_ratings, rating_sum FROM sums s
+WHERE NOT EXISTS (SELECT 1 FROM movies m WHERE m.movie_id = s.movie_id)
+"""
+
+TAG_RATING_LINES_SQL = with_feeds(ratings=RATINGS) + """
+SELECT line_id, line AS raw, f AS fields, is_valid FROM ratings_tagged
+"""
+
+PRIMARY_GENRES_SQL = with_feeds(movies=MOVIES) + f"""
+SELECT line_id, movie_id, title, {_GENRE} AS primary_genre FROM movies
+"""
+
+ADULT_USER_AGE_BANDS_SQL = with_feeds(users=USERS) + f"""
+SELECT line_id, user_id, age, occupation_id, {_BAND} AS age_band FROM users WHERE age >= 18
+"""
+
+GENRE_SCORES_SQL = with_feeds(ratings=RATINGS, movies=MOVIES, users=USERS) + ", " + _BAND_SUMS + """
+SELECT age_band, occupation_id,
+       list(struct_pack(genre := genre, rating_sum := rating_sum) ORDER BY genre) AS genres
+FROM band_sums GROUP BY age_band, occupation_id
+"""
+
+GENRE_RANKS_SQL = with_feeds(ratings=RATINGS, movies=MOVIES, users=USERS) + ", " + _BAND_SUMS + """
+SELECT age_band, occupation_id, genre, rating_sum,
+       CAST(rank() OVER (PARTITION BY age_band, occupation_id ORDER BY rating_sum DESC) AS INTEGER) AS rank
+FROM band_sums
+"""
+
+GENRE_RATING_TOTALS_SQL = with_feeds(ratings=RATINGS, movies=MOVIES) + f"""
+SELECT {_GENRE} AS genre, count(*) AS n_ratings, CAST(sum(CAST(r.rating AS BIGINT)) AS BIGINT) AS rating_sum
+FROM ratings r JOIN movies_latest m USING (movie_id) GROUP BY 1
+"""
+
+TOP_MOVIES_PER_GENRE_SQL = with_feeds(ratings=RATINGS, movies=MOVIES) + ", " + _SUMS + f"""
+SELECT {_GENRE} AS genre, s.movie_id, s.rating_sum,
+       CAST(row_number() OVER (PARTITION BY {_GENRE} ORDER BY s.rating_sum DESC, s.movie_id) AS INTEGER) AS rank
+FROM sums s JOIN movies_latest m USING (movie_id)
+QUALIFY rank <= 10
+"""
+
+OCCUPATION_RATING_TOTALS_SQL = with_feeds(ratings=RATINGS, users=USERS) + """
+SELECT u.occupation_id, count(*) AS n_ratings, CAST(sum(CAST(r.rating AS BIGINT)) AS BIGINT) AS rating_sum,
+       CAST(sum(CAST(r.rating AS BIGINT)) AS DOUBLE) / count(*) AS avg_rating
+FROM ratings r JOIN users_latest u USING (user_id) GROUP BY u.occupation_id
+"""
+
+GENDER_GENRE_SCORES_SQL = with_feeds(ratings=RATINGS, movies=MOVIES, users=USERS) + f"""
+SELECT u.gender, {_GENRE} AS genre, count(*) AS n_ratings,
+       CAST(sum(CAST(r.rating AS BIGINT)) AS BIGINT) AS rating_sum
+FROM ratings r JOIN movies_latest m USING (movie_id) JOIN users_latest u USING (user_id)
+GROUP BY 1, 2
+"""
+
+RATINGS_ENRICHED_SQL = with_feeds(ratings=RATINGS, movies=MOVIES, users=USERS) + """
+SELECT r.line_id AS rating_line_id, m.line_id AS movie_line_id, u.line_id AS user_line_id,
+       r.user_id, r.movie_id, r.rating, r.ts, m.title, m.genres, u.gender, u.age, u.occupation_id, u.zip_code
+FROM ratings r JOIN movies m USING (movie_id) JOIN users u USING (user_id)
+"""

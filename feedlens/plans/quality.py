@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.fields import field_count
+from feedlens.sources.feed_sql import fields_sql, with_feeds
 from feedlens.sources.feeds import Feeds
 from feedlens.sources.layouts import CUSTOMERS, LOCATIONS, MOVIES, QUALITY_RULES, STUDENTS, USERS, Layout
 
@@ -73,3 +74,40 @@ def repeated_dimension_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated ids of every dimension feed."""
     f = Feeds(spark, folder)
     return _union([repeated_ids(f.tagged(rule), rule.fields[0], rule.table) for rule in DIMENSION_RULES])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+def _reject_counts_sql() -> str:
+    aliases = {f"feed{i}": rule for i, rule in enumerate(QUALITY_RULES)}
+    selects = [
+        f"SELECT '{rule.table}' AS dataset, count(*) AS n_lines, count_if(is_valid) AS n_valid, "
+        f"count(*) - count_if(is_valid) AS n_rejected FROM {alias}_tagged"
+        for alias, rule in aliases.items()
+    ]
+    return with_feeds(**aliases) + "\nUNION ALL\n".join(selects)
+
+
+def _field_count_profile_sql() -> str:
+    selects = [
+        f"SELECT '{rule.table}' AS dataset, CAST(len({fields_sql('line', rule.sep)}) AS INTEGER) AS n_fields, "
+        f"count(*) AS n_lines FROM {rule.table} GROUP BY 2"
+        for rule in QUALITY_RULES
+    ]
+    return "\nUNION ALL\n".join(selects)
+
+
+def _repeated_dimension_ids_sql() -> str:
+    aliases = {f"dim{i}": rule for i, rule in enumerate(DIMENSION_RULES)}
+    selects = [
+        f"SELECT '{rule.table}' AS dataset, {rule.fields[0]} AS id, count(*) AS n_lines, "
+        f"count(DISTINCT line) AS n_versions FROM {alias} GROUP BY {rule.fields[0]} HAVING count(*) >= 2"
+        for alias, rule in aliases.items()
+    ]
+    return with_feeds(**aliases) + "\nUNION ALL\n".join(selects)
+
+
+REJECT_COUNTS_SQL = _reject_counts_sql()
+FIELD_COUNT_PROFILE_SQL = _field_count_profile_sql()
+REPEATED_DIMENSION_IDS_SQL = _repeated_dimension_ids_sql()

@@ -21,8 +21,9 @@ from feedlens.functions.values import tuple_text, with_double_text
 from feedlens.operators.aggregates import lookup, top_k, top_k_per_group
 from feedlens.operators.sinks import write_text_lines
 from feedlens.sources.dimensions import latest_customers, load_customers, load_user_locations
+from feedlens.sources.feed_sql import with_feeds
 from feedlens.sources.feeds import Feeds, ingest, parse, rejected_lines, tag
-from feedlens.sources.layouts import PURCHASE_TEXT, PURCHASES, TRANSACTIONS
+from feedlens.sources.layouts import CUSTOMERS, LOCATIONS, PURCHASE_TEXT, PURCHASES, TRANSACTIONS
 
 # Location given to a buyer with no location line (this spelling is the report's).
 UNKNOWN_LOCATION = "unkown"
@@ -229,3 +230,75 @@ def top_products_per_location(spark: SparkSession, folder: str, k: int = 5) -> D
     totals = location_product_sales(spark, folder)
     ranked = top_k_per_group(totals, "location", k, [F.desc("total_amount"), F.asc("prod_id")])
     return ranked.select("location", "prod_id", "total_amount", F.col("rank").cast("int"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_PURCHASE_TOTALS = (
+    "purchase_totals AS (SELECT cust_id, count(*) AS n_purchases, sum(amount) AS total_amount "
+    "FROM purchases GROUP BY cust_id)\n"
+)
+_LOCATED = (
+    "located AS (SELECT t.*, coalesce(l.location, 'unkown') AS location "
+    "FROM transactions t LEFT JOIN locations_latest l USING (cust_id))\n"
+)
+
+CUSTOMER_SALES_SQL = with_feeds(purchases=PURCHASES, customers=CUSTOMERS) + ", " + _PURCHASE_TOTALS + """
+SELECT t.cust_id, c.name, t.total_amount
+FROM purchase_totals t JOIN customers c USING (cust_id)
+ORDER BY t.cust_id
+"""
+
+CUSTOMER_PURCHASE_TOTALS_SQL = with_feeds(purchases=PURCHASES) + ", " + _PURCHASE_TOTALS + """
+SELECT cust_id, n_purchases, total_amount FROM purchase_totals ORDER BY cust_id
+"""
+
+TOP_CUSTOMERS_SQL = with_feeds(purchases=PURCHASES) + ", " + _PURCHASE_TOTALS + """
+SELECT cust_id, total_amount,
+       CAST(row_number() OVER (ORDER BY total_amount DESC, cust_id) AS INTEGER) AS rank
+FROM purchase_totals
+QUALIFY rank <= 10
+"""
+
+NAMED_CUSTOMER_TOTALS_SQL = with_feeds(purchases=PURCHASES, customers=CUSTOMERS) + ", " + _PURCHASE_TOTALS + """
+SELECT t.cust_id, coalesce(c.name, 'unknown') AS name, t.n_purchases, t.total_amount
+FROM purchase_totals t LEFT JOIN customers_latest c USING (cust_id)
+"""
+
+UNMATCHED_PURCHASE_CUSTOMERS_SQL = with_feeds(purchases=PURCHASES, customers=CUSTOMERS) + ", " + _PURCHASE_TOTALS + """
+SELECT t.cust_id, t.n_purchases, t.total_amount
+FROM purchase_totals t
+WHERE NOT EXISTS (SELECT 1 FROM customers c WHERE c.cust_id = t.cust_id)
+"""
+
+PURCHASE_REJECTS_SQL = with_feeds(purchases=PURCHASES) + """
+SELECT line_id, line FROM purchases_tagged WHERE NOT is_valid ORDER BY line_id
+"""
+
+REPEATED_PURCHASE_IDS_SQL = with_feeds(purchases=PURCHASE_TEXT) + """
+SELECT tran_id, count(*) AS n_lines, count(DISTINCT line) AS n_texts
+FROM purchases GROUP BY tran_id HAVING count(*) >= 2
+"""
+
+LOCATION_PRODUCT_SALES_SQL = with_feeds(transactions=TRANSACTIONS, locations=LOCATIONS) + ", " + _LOCATED + """
+SELECT location, prod_id, sum(amount) AS total_amount FROM located GROUP BY location, prod_id
+"""
+
+TRANSACTIONS_LOCATED_SQL = with_feeds(transactions=TRANSACTIONS, locations=LOCATIONS) + ", " + _LOCATED + """
+SELECT line_id, tran_id, prod_id, cust_id, amount, item_desc, location FROM located
+"""
+
+PRODUCT_SALES_TOTALS_SQL = with_feeds(transactions=TRANSACTIONS) + """
+SELECT prod_id, count(*) AS n_transactions, sum(amount) AS total_amount FROM transactions GROUP BY prod_id
+"""
+
+LOCATION_SALES_TOTALS_SQL = with_feeds(transactions=TRANSACTIONS, locations=LOCATIONS) + ", " + _LOCATED + """
+SELECT location, count(*) AS n_transactions, sum(amount) AS total_amount FROM located GROUP BY location
+"""
+
+TOP_PRODUCTS_PER_LOCATION_SQL = with_feeds(transactions=TRANSACTIONS, locations=LOCATIONS) + ", " + _LOCATED + """
+SELECT location, prod_id, total_amount,
+       CAST(row_number() OVER (PARTITION BY location ORDER BY total_amount DESC, prod_id) AS INTEGER) AS rank
+FROM (SELECT location, prod_id, sum(amount) AS total_amount FROM located GROUP BY location, prod_id)
+QUALIFY rank <= 5
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.values import ADULT_AGE, age_band
 from feedlens.operators.aggregates import truncated_mean
+from feedlens.sources.feed_sql import with_feeds
 from feedlens.sources.feeds import Feeds
 from feedlens.sources.layouts import FRIENDS
 
@@ -60,3 +61,24 @@ def approx_friends_quantiles_by_age(spark: SparkSession, folder: str) -> DataFra
         F.col("_q")[1].alias("p50"),
         F.col("_q")[2].alias("p75"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# Integer division truncated toward zero, spelled out so it does not depend on the engine's operator.
+_TRUNCATED = "CAST(CASE WHEN s >= 0 THEN s // n ELSE -((-s) // n) END AS DOUBLE)"
+
+AVG_FRIENDS_BY_AGE_SQL = with_feeds(friends=FRIENDS) + f"""
+SELECT age, {_TRUNCATED} AS avg_friends
+FROM (SELECT age, CAST(sum(CAST(num_friends AS BIGINT)) AS BIGINT) AS s, count(*) AS n FROM friends GROUP BY age)
+ORDER BY avg_friends DESC, age
+"""
+
+FRIENDS_BY_AGE_BAND_SQL = with_feeds(friends=FRIENDS) + f"""
+SELECT age_band, n AS n_profiles, {_TRUNCATED} AS avg_friends
+FROM (
+  SELECT CASE WHEN age BETWEEN 18 AND 35 THEN '18-35' WHEN age BETWEEN 36 AND 50 THEN '36-50' ELSE '50+' END
+           AS age_band,
+         CAST(sum(CAST(num_friends AS BIGINT)) AS BIGINT) AS s, count(*) AS n
+  FROM friends WHERE age >= 18 GROUP BY 1)
+"""

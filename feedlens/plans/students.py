@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from feedlens.operators.aggregates import lookup, top_k_per_group
 from feedlens.sources.dimensions import load_students
+from feedlens.sources.feed_sql import with_feeds
 from feedlens.sources.feeds import Feeds, ingest, rejected_lines
-from feedlens.sources.layouts import MARKS
+from feedlens.sources.layouts import MARKS, STUDENTS
 
 # Name and city given to a student with no usable student line.
 UNKNOWN_STUDENT = "unknown"
@@ -86,3 +87,39 @@ def top_students_per_standard(spark: SparkSession, folder: str, k: int = 3) -> D
     summary = mark_summary(Feeds(spark, folder).valid(MARKS))
     ranked = top_k_per_group(summary, "standard", k, [F.desc("total_marks"), F.asc("student_id")])
     return ranked.select("standard", "student_id", "total_marks", F.col("rank").cast("int"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_MARK_SUMMARY = (
+    "mark_summary AS (SELECT student_id, count(*) AS n_marks, CAST(sum(CAST(marks AS BIGINT)) AS BIGINT) "
+    "AS total_marks, arg_max(standard, line_id) AS standard FROM marks GROUP BY student_id)\n"
+)
+
+STUDENT_TOTALS_SQL = with_feeds(marks=MARKS, students=STUDENTS) + ", " + _MARK_SUMMARY + """
+SELECT m.student_id, coalesce(s.name, 'unknown') AS name, coalesce(s.city, 'unknown') AS city,
+       m.standard, m.total_marks
+FROM mark_summary m LEFT JOIN students_latest s USING (student_id)
+ORDER BY m.total_marks DESC, m.student_id
+"""
+
+MARK_REJECTS_SQL = with_feeds(marks=MARKS) + """
+SELECT line_id, line FROM marks_tagged WHERE NOT is_valid ORDER BY line_id
+"""
+
+STUDENT_MARK_SUMMARY_SQL = with_feeds(marks=MARKS) + ", " + _MARK_SUMMARY + """
+SELECT student_id, n_marks, total_marks, standard FROM mark_summary
+"""
+
+SUBJECT_MARK_SUMMARY_SQL = with_feeds(marks=MARKS) + """
+SELECT standard, subject, count(*) AS n_marks, CAST(sum(CAST(marks AS BIGINT)) AS BIGINT) AS total_marks,
+       CAST(sum(CAST(marks AS BIGINT)) AS DOUBLE) / count(*) AS avg_marks
+FROM marks GROUP BY standard, subject
+"""
+
+TOP_STUDENTS_PER_STANDARD_SQL = with_feeds(marks=MARKS) + ", " + _MARK_SUMMARY + """
+SELECT standard, student_id, total_marks,
+       CAST(row_number() OVER (PARTITION BY standard ORDER BY total_marks DESC, student_id) AS INTEGER) AS rank
+FROM mark_summary
+QUALIFY rank <= 3
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from feedlens.functions.fields import tokens
 from feedlens.operators.aggregates import top_k
 from feedlens.operators.sketches import frequent_items
+from feedlens.sources.feed_sql import tokens_sql
 from feedlens.sources.feeds import Feeds
 from feedlens.sources.layouts import TEXT_TABLE
 
@@ -71,3 +72,22 @@ def approx_top_words(spark: SparkSession, folder: str, k: int = 100, error: floa
     """
     summary = frequent_items(words(Feeds(spark, folder).lines(TEXT_TABLE)), "word", error)
     return top_k(summary, k, [F.desc("n_approx"), F.asc("word")])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_TOKENS = f"toks AS (SELECT line_id, {tokens_sql('line')} AS w FROM text_lines WHERE line IS NOT NULL)\n"
+_COUNTS = "counts AS (SELECT word, count(*) AS n FROM (SELECT unnest(w) AS word FROM toks) GROUP BY word)\n"
+
+WORD_TOKENS_SQL = "WITH " + _TOKENS + """
+SELECT line_id, CAST(unnest(range(len(w))) AS INTEGER) AS pos, unnest(w) AS word FROM toks
+"""
+
+WORD_COUNT_SQL = "WITH " + _TOKENS + ", " + _COUNTS + """
+SELECT word, n FROM counts
+"""
+
+TOP_WORDS_SQL = "WITH " + _TOKENS + ", " + _COUNTS + """
+SELECT word, n, CAST(row_number() OVER (ORDER BY n DESC, word) AS INTEGER) AS rank FROM counts
+QUALIFY rank <= 100
+"""
