@@ -16,15 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _prune(counters: pd.Series, capacity: int) -> pd.Series:
-    """Misra-Gries decrement: subtract the (capacity+1)-th largest count and drop what falls to zero."""
-    if len(counters) <= capacity:
-        return counters
-    threshold = counters.nlargest(capacity + 1).iloc[-1]
-    kept = counters - threshold
-    return kept[kept > 0]
-
-
 def summary_capacity(error: float) -> int:
     """Counters per summary so that every count is under-estimated by at most ``error / 2`` of the total."""
     return math.ceil(2.0 / error)
@@ -42,14 +33,24 @@ def frequent_items(items: DataFrame, column: str, error: float) -> DataFrame:
     """
     capacity = summary_capacity(error)
 
+    # Defined inside so that the task closure carries it by value and Python
+    # workers need nothing but pandas.
+    def prune(counters: pd.Series, keep: int) -> pd.Series:
+        """Misra-Gries decrement: subtract the (keep+1)-th largest count, drop what reaches zero."""
+        if len(counters) <= keep:
+            return counters
+        threshold = counters.nlargest(keep + 1).iloc[-1]
+        kept = counters - threshold
+        return kept[kept > 0]
+
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters = pd.Series(dtype="int64")
         for batch in batches:
             counts = batch[column].value_counts(dropna=True)
             counters = counters.add(counts, fill_value=0).astype("int64")
             if len(counters) > 2 * capacity:
-                counters = _prune(counters, capacity)
-        counters = _prune(counters, capacity)
+                counters = prune(counters, capacity)
+        counters = prune(counters, capacity)
         yield pd.DataFrame({column: counters.index.astype(object), "n_approx": counters.values.astype("int64")})
 
     partial = items.select(column).mapInPandas(summarize, f"`{column}` STRING, n_approx BIGINT")

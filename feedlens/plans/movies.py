@@ -63,7 +63,7 @@ def top_movies_of(rating_lines: DataFrame, movie_lines: DataFrame, k: int = 10)
 
 def top_movies(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` movies with the largest rating sums, titled after the cut."""
-    f = Feeds(spark, folder)
+    f = Feeds.of(spark, folder)
     return top_movies_of(f.lines("rating_lines"), f.lines("movie_lines"), k)
 
 
@@ -73,7 +73,7 @@ def movies_min_ratings_of(ratings: DataFrame, min_ratings: int = 40) -> DataFram
 
 
 def movies_min_ratings(spark: SparkSession, folder: str, min_ratings: int = 40) -> DataFrame:
-    return movies_min_ratings_of(Feeds(spark, folder).valid(RATINGS), min_ratings).select(
+    return movies_min_ratings_of(Feeds.of(spark, folder).valid(RATINGS), min_ratings).select(
         "movie_id", "n_ratings", "rating_sum"
     )
 
@@ -92,20 +92,20 @@ def top_movies_min_ratings_of(
 
 def top_movies_min_ratings(spark: SparkSession, folder: str, k: int = 20, min_ratings: int = 40) -> DataFrame:
     """Top ``k`` rating sums among movies with at least ``min_ratings`` ratings, titled after the cut."""
-    f = Feeds(spark, folder)
+    f = Feeds.of(spark, folder)
     return top_movies_min_ratings_of(f.lines("rating_lines"), f.lines("movie_lines"), k, min_ratings)
 
 
 def movie_rating_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Count, 64-bit sum and mean of valid rating values per movie."""
-    sums = rating_sums(Feeds(spark, folder).valid(RATINGS))
+    sums = rating_sums(Feeds.of(spark, folder).valid(RATINGS))
     return sums.withColumn("avg_rating", F.col("rating_sum") / F.col("n_ratings"))
 
 
 def user_rating_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per user: number and sum of ratings and the number of distinct movies rated."""
     return (
-        Feeds(spark, folder)
+        Feeds.of(spark, folder)
         .valid(RATINGS)
         .groupBy("user_id")
         .agg(
@@ -118,13 +118,13 @@ def user_rating_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def rating_value_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Valid ratings per rating value, flagging values outside 1 to 5."""
-    counts = Feeds(spark, folder).valid(RATINGS).groupBy("rating").agg(F.count("*").alias("n"))
+    counts = Feeds.of(spark, folder).valid(RATINGS).groupBy("rating").agg(F.count("*").alias("n"))
     return counts.withColumn("in_range", F.col("rating").between(1, 5))
 
 
 def untitled_rated_movies(spark: SparkSession, folder: str) -> DataFrame:
     """Rated movies with no valid catalogue line, with their rating counts and sums."""
-    f = Feeds(spark, folder)
+    f = Feeds.of(spark, folder)
     catalogued = f.valid(MOVIES).select("movie_id")
     return rating_sums(f.valid(RATINGS)).join(catalogued, "movie_id", "left_anti")
 
@@ -137,7 +137,7 @@ def approx_distinct_raters_per_movie(spark: SparkSession, folder: str) -> DataFr
     ratings it has; small counts are exact.
     """
     sketches = (
-        Feeds(spark, folder)
+        Feeds.of(spark, folder)
         .valid(RATINGS)
         .groupBy("movie_id")
         .agg(F.hll_sketch_agg("user_id", RATERS_SKETCH_LG_K).alias("_sketch"))
@@ -147,7 +147,7 @@ def approx_distinct_raters_per_movie(spark: SparkSession, folder: str) -> DataFr
 
 def tag_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every rating line with its field array and validity flag, raw text kept."""
-    tagged = Feeds(spark, folder).tagged(RATINGS)
+    tagged = Feeds.of(spark, folder).tagged(RATINGS)
     return tagged.select(
         "line_id", F.col("line").alias("raw"), fields(F.col("line"), RATINGS.sep).alias("fields"), "is_valid"
     )
@@ -158,7 +158,7 @@ def tag_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def primary_genres(spark: SparkSession, folder: str) -> DataFrame:
     """Primary genre of every valid catalogue line."""
-    movies = Feeds(spark, folder).valid(MOVIES)
+    movies = Feeds.of(spark, folder).valid(MOVIES)
     return movies.select("line_id", "movie_id", "title", primary_genre(F.col("genres")).alias("primary_genre"))
 
 
@@ -169,7 +169,7 @@ def adult_users(users: DataFrame) -> DataFrame:
 
 def adult_user_age_bands(spark: SparkSession, folder: str) -> DataFrame:
     """Age band of every valid adult user line."""
-    return adult_users(Feeds(spark, folder).valid(USERS)).select(
+    return adult_users(Feeds.of(spark, folder).valid(USERS)).select(
         "line_id", "user_id", "age", "occupation_id", "age_band"
     )
 
@@ -198,7 +198,7 @@ def genre_band_sums(ratings: DataFrame, movies: DataFrame, users: DataFrame) ->
 
 
 def _genre_band_sums_at(spark: SparkSession, folder: str) -> DataFrame:
-    f = Feeds(spark, folder)
+    f = Feeds.of(spark, folder)
     return genre_band_sums(f.valid(RATINGS), f.valid(MOVIES), f.valid(USERS))
 
 
@@ -232,7 +232,7 @@ def _movie_genres(movie_lines: DataFrame) -> DataFrame:
 
 def genre_rating_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Number and sum of ratings per primary genre (movies described by their latest line)."""
-    f = Feeds(spark, folder)
+    f = Feeds.of(spark, folder)
     per_movie = rating_sums(f.valid(RATINGS))
     return (
         per_movie.join(_movie_genres(f.lines("movie_lines")), "movie_id")
@@ -243,7 +243,7 @@ def genre_rating_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_movies_per_genre(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """In each primary genre, the ``k`` movies with the largest rating sums, ranked 1..k."""
-    f = Feeds(spark, folder)
+    f = Feeds.of(spark, folder)
     per_movie = rating_sums(f.valid(RATINGS)).join(_movie_genres(f.lines("movie_lines")), "movie_id")
     ranked = top_k_per_group(per_movie, "genre", k, [F.desc("rating_sum"), F.asc("movie_id")])
     return ranked.select("genre", "movie_id", "rating_sum", F.col("rank").cast("int"))
@@ -251,7 +251,7 @@ def top_movies_per_genre(spark: SparkSession, folder: str, k: int = 10) -> DataF
 
 def occupation_rating_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Number, sum and mean of ratings per occupation of the rating user's latest line."""
-    f = Feeds(spark, folder)
+    f = Feeds.of(spark, folder)
     per_user = (
         f.valid(RATINGS)
         .groupBy("user_id")
@@ -268,7 +268,7 @@ def occupation_rating_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def gender_genre_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Number and sum of ratings per user gender and primary genre (latest user and movie lines)."""
-    f = Feeds(spark, folder)
+    f = Feeds.of(spark, folder)
     users = latest_users(f.lines("user_lines")).select("user_id", "gender")
     per_movie = (
         f.valid(RATINGS)
@@ -312,7 +312,7 @@ def enrich_ratings(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> D
 
 def ratings_enriched(spark: SparkSession, folder: str) -> DataFrame:
     """Denormalised ratings: rating x movie line x user line, repeated lines multiplying."""
-    f = Feeds(spark, folder)
+    f = Feeds.of(spark, folder)
     return enrich_ratings(f.valid(RATINGS), f.valid(MOVIES), f.valid(USERS))
 
 

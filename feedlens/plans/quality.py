@@ -35,7 +35,7 @@ def feed_counts(tagged: DataFrame, dataset: str) -> DataFrame:
 
 def reject_counts(spark: SparkSession, folder: str, rules: tuple[Layout, ...] = QUALITY_RULES) -> DataFrame:
     """Lines, valid lines and rejected lines of every delimited feed."""
-    f = Feeds(spark, folder)
+    f = Feeds.of(spark, folder)
     return _union([feed_counts(f.tagged(rule), rule.table) for rule in rules])
 
 
@@ -51,7 +51,7 @@ def field_counts(lines: DataFrame, sep: str, dataset: str) -> DataFrame:
 
 def field_count_profile(spark: SparkSession, folder: str, rules: tuple[Layout, ...] = QUALITY_RULES) -> DataFrame:
     """How many lines of each feed have each field count."""
-    f = Feeds(spark, folder)
+    f = Feeds.of(spark, folder)
     return _union([field_counts(f.lines(rule.table), rule.sep, rule.table) for rule in rules])
 
 
@@ -72,7 +72,7 @@ def repeated_ids(tagged: DataFrame, id_column: str, dataset: str) -> DataFrame:
 
 def repeated_dimension_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated ids of every dimension feed."""
-    f = Feeds(spark, folder)
+    f = Feeds.of(spark, folder)
     return _union([repeated_ids(f.tagged(rule), rule.fields[0], rule.table) for rule in DIMENSION_RULES])
 
 

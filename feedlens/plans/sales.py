@@ -77,13 +77,13 @@ def customer_sales_outputs(purchase_lines: DataFrame, customer_lines: DataFrame)
 
 
 def customer_sales(spark: SparkSession, folder: str) -> DataFrame:
-    f = Feeds(spark, folder)
+    f = Feeds.of(spark, folder)
     return customer_sales_outputs(f.lines("purchase_lines"), f.lines("customer_lines")).report
 
 
 def customer_purchase_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Purchase count and total per customer id, before any name lookup, by id."""
-    return purchase_totals(Feeds(spark, folder).valid(PURCHASES)).orderBy("cust_id")
+    return purchase_totals(Feeds.of(spark, folder).valid(PURCHASES)).orderBy("cust_id")
 
 
 def top_customers_of(purchases: DataFrame, k: int = 10) -> DataFrame:
@@ -94,7 +94,7 @@ def top_customers_of(purchases: DataFrame, k: int = 10) -> DataFrame:
 
 def top_customers(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` customers with the largest purchase totals, ranked 1..k."""
-    return top_customers_of(Feeds(spark, folder).valid(PURCHASES), k)
+    return top_customers_of(Feeds.of(spark, folder).valid(PURCHASES), k)
 
 
 def named_customer_totals_of(purchase_lines: DataFrame, customer_lines: DataFrame) -> DataFrame:
@@ -105,7 +105,7 @@ def named_customer_totals_of(purchase_lines: DataFrame, customer_lines: DataFram
 
 def named_customer_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Every purchasing customer with the name of its latest customer line, or ``unknown``."""
-    f = Feeds(spark, folder)
+    f = Feeds.of(spark, folder)
     return named_customer_totals_of(f.lines("purchase_lines"), f.lines("customer_lines"))
 
 
@@ -117,13 +117,13 @@ def unmatched_purchase_customers_of(purchase_lines: DataFrame, customer_lines: D
 
 def unmatched_purchase_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Purchasing customers that no usable customer line names, with their totals."""
-    f = Feeds(spark, folder)
+    f = Feeds.of(spark, folder)
     return unmatched_purchase_customers_of(f.lines("purchase_lines"), f.lines("customer_lines"))
 
 
 def purchase_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Purchase lines the customer sales job sets aside, verbatim, by ``line_id``."""
-    return rejected_lines(Feeds(spark, folder).tagged(PURCHASES)).orderBy("line_id")
+    return rejected_lines(Feeds.of(spark, folder).tagged(PURCHASES)).orderBy("line_id")
 
 
 def repeated_purchase_ids_of(purchase_lines: DataFrame) -> DataFrame:
@@ -137,7 +137,7 @@ def repeated_purchase_ids_of(purchase_lines: DataFrame) -> DataFrame:
 
 def repeated_purchase_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Transaction ids on more than one well-formed purchase line, with their distinct texts."""
-    return repeated_purchase_ids_of(Feeds(spark, folder).lines("purchase_lines"))
+    return repeated_purchase_ids_of(Feeds.of(spark, folder).lines("purchase_lines"))
 
 
 # ---------------------------------------------------------------- transactions
@@ -156,7 +156,7 @@ def location_product_totals(transactions: DataFrame, location_lines: DataFrame)
 
 def location_product_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Sales per buyer location and product; see :func:`export_location_product_sales` for the text export."""
-    f = Feeds(spark, folder)
+    f = Feeds.of(spark, folder)
     return location_product_totals(f.valid(TRANSACTIONS), f.lines("location_lines"))
 
 
@@ -187,7 +187,7 @@ def location_sales_lines(transaction_lines: DataFrame, location_lines: DataFrame
 
 def location_sales_text(spark: SparkSession, folder: str) -> DataFrame:
     """Location and product totals as nested tuple text lines."""
-    f = Feeds(spark, folder)
+    f = Feeds.of(spark, folder)
     return location_sales_lines(f.lines("tran_lines"), f.lines("location_lines"))
 
 
@@ -201,7 +201,7 @@ def export_location_product_sales(spark: SparkSession, folder: str, output: str)
 
 def transactions_located(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid transaction with its buyer's latest location, or ``unkown``."""
-    f = Feeds(spark, folder)
+    f = Feeds.of(spark, folder)
     located = locate(f.valid(TRANSACTIONS), f.lines("location_lines"))
     return located.select("line_id", "tran_id", "prod_id", "cust_id", "amount", "item_desc", "location")
 
@@ -209,7 +209,7 @@ def transactions_located(spark: SparkSession, folder: str) -> DataFrame:
 def product_sales_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Transaction count and amount per product."""
     return (
-        Feeds(spark, folder)
+        Feeds.of(spark, folder)
         .valid(TRANSACTIONS)
         .groupBy("prod_id")
         .agg(F.count("*").alias("n_transactions"), F.sum("amount").alias("total_amount"))
@@ -218,7 +218,7 @@ def product_sales_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def location_sales_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Transaction count and amount per buyer location."""
-    f = Feeds(spark, folder)
+    f = Feeds.of(spark, folder)
     located = locate(f.valid(TRANSACTIONS).select("cust_id", "amount"), f.lines("location_lines"))
     return located.groupBy("location").agg(
         F.count("*").alias("n_transactions"), F.sum("amount").alias("total_amount")

@@ -26,12 +26,12 @@ def friends_by_age(profiles: DataFrame) -> DataFrame:
 
 
 def avg_friends_by_age(spark: SparkSession, folder: str) -> DataFrame:
-    return friends_by_age(Feeds(spark, folder).valid(FRIENDS))
+    return friends_by_age(Feeds.of(spark, folder).valid(FRIENDS))
 
 
 def friends_by_age_band(spark: SparkSession, folder: str) -> DataFrame:
     """Number of adult profiles and truncated mean friend count per age band."""
-    adults = Feeds(spark, folder).valid(FRIENDS).filter(F.col("age") >= ADULT_AGE)
+    adults = Feeds.of(spark, folder).valid(FRIENDS).filter(F.col("age") >= ADULT_AGE)
     grouped = adults.groupBy(age_band(F.col("age")).alias("age_band")).agg(
         F.count("*").alias("n_profiles"), F.sum(F.col("num_friends").cast("long")).alias("_total")
     )
@@ -46,7 +46,7 @@ def approx_friends_quantiles_by_age(spark: SparkSession, folder: str) -> DataFra
     more memory than a rare one.  Each quartile is a value that occurs.
     """
     grouped = (
-        Feeds(spark, folder)
+        Feeds.of(spark, folder)
         .valid(FRIENDS)
         .groupBy("age")
         .agg(

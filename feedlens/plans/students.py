@@ -57,24 +57,24 @@ def student_totals_outputs(mark_lines: DataFrame, student_lines: DataFrame) -> S
 
 
 def student_totals(spark: SparkSession, folder: str) -> DataFrame:
-    f = Feeds(spark, folder)
+    f = Feeds.of(spark, folder)
     return student_totals_outputs(f.lines("mark_lines"), f.lines("student_lines")).report
 
 
 def mark_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Mark lines the student totals job sets aside, verbatim, by ``line_id``."""
-    return rejected_lines(Feeds(spark, folder).tagged(MARKS)).orderBy("line_id")
+    return rejected_lines(Feeds.of(spark, folder).tagged(MARKS)).orderBy("line_id")
 
 
 def student_mark_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per student: total marks, number of marks and current standard."""
-    return mark_summary(Feeds(spark, folder).valid(MARKS)).select("student_id", "n_marks", "total_marks", "standard")
+    return mark_summary(Feeds.of(spark, folder).valid(MARKS)).select("student_id", "n_marks", "total_marks", "standard")
 
 
 def subject_mark_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Number, 64-bit total and mean of marks per (standard, subject)."""
     grouped = (
-        Feeds(spark, folder)
+        Feeds.of(spark, folder)
         .valid(MARKS)
         .groupBy("standard", "subject")
         .agg(F.count("*").alias("n_marks"), F.sum(F.col("marks").cast("long")).alias("total_marks"))
@@ -84,7 +84,7 @@ def subject_mark_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_students_per_standard(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     """In each current standard, the ``k`` students with the largest totals, ranked 1..k."""
-    summary = mark_summary(Feeds(spark, folder).valid(MARKS))
+    summary = mark_summary(Feeds.of(spark, folder).valid(MARKS))
     ranked = top_k_per_group(summary, "standard", k, [F.desc("total_marks"), F.asc("student_id")])
     return ranked.select("standard", "student_id", "total_marks", F.col("rank").cast("int"))
 

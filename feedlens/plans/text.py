@@ -42,23 +42,23 @@ def count_words(text_lines: DataFrame) -> DataFrame:
 
 
 def word_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    return explode_words(Feeds(spark, folder).lines(TEXT_TABLE))
+    return explode_words(Feeds.of(spark, folder).lines(TEXT_TABLE))
 
 
 def word_count(spark: SparkSession, folder: str) -> DataFrame:
-    return count_words(Feeds(spark, folder).lines(TEXT_TABLE))
+    return count_words(Feeds.of(spark, folder).lines(TEXT_TABLE))
 
 
 def top_words(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
     """The ``k`` most frequent tokens, ties by code-point order, ranked 1..k."""
-    counts = count_words(Feeds(spark, folder).lines(TEXT_TABLE))
+    counts = count_words(Feeds.of(spark, folder).lines(TEXT_TABLE))
     ranked = top_k(counts, k, [F.desc("n"), F.asc("word")], rank_col="rank")
     return ranked.select("word", "n", F.col("rank").cast("int"))
 
 
 def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate number of distinct tokens (HLL sketch) and the exact number of tokens."""
-    return words(Feeds(spark, folder).lines(TEXT_TABLE)).agg(
+    return words(Feeds.of(spark, folder).lines(TEXT_TABLE)).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("word", WORDS_SKETCH_LG_K)).alias("n_words_approx"),
         F.count("*").alias("n_tokens"),
     )
@@ -70,7 +70,7 @@ def approx_top_words(spark: SparkSession, folder: str, k: int = 100, error: floa
     Built from per-partition Misra-Gries summaries, so no task ever holds
     more than a fixed number of counters, whatever the vocabulary size.
     """
-    summary = frequent_items(words(Feeds(spark, folder).lines(TEXT_TABLE)), "word", error)
+    summary = frequent_items(words(Feeds.of(spark, folder).lines(TEXT_TABLE)), "word", error)
     return top_k(summary, k, [F.desc("n_approx"), F.asc("word")])
 
 

@@ -132,6 +132,11 @@ class Feeds:
         self.spark = spark
         self.folder = folder
 
+    @staticmethod
+    def of(spark: SparkSession, folder: str | Feeds) -> Feeds:
+        """Feeds of a data folder, or the given ``Feeds`` itself (e.g. already ingested tables)."""
+        return folder if isinstance(folder, Feeds) else Feeds(spark, folder)
+
     def lines(self, table: str) -> DataFrame:
         return read_lines(self.spark, self.folder, table)
 
@@ -143,3 +148,25 @@ class Feeds:
 
     def rejected(self, layout: Layout) -> DataFrame:
         return rejected_lines(self.tagged(layout))
+
+
+class IngestedFeeds(Feeds):
+    """Feeds whose tagged tables were written once and are read back instead of re-split.
+
+    ``tagged_tables`` maps a feed's table name to the folder holding its tagged
+    rows, partitioned by ``is_valid`` so that reading the valid rows prunes the
+    rejected ones at the file level.  Layouts without a written table fall
+    back to splitting the raw lines.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, tagged_tables: dict[Layout, str]):
+        super().__init__(spark, folder)
+        self.tagged_tables = dict(tagged_tables)
+
+    def tagged(self, layout: Layout) -> DataFrame:
+        path = self.tagged_tables.get(layout)
+        if path is None:
+            return super().tagged(layout)
+        table = self.spark.read.parquet(path)
+        # Partition values are read back as text; the cast still prunes partitions.
+        return table.select("line_id", "line", *layout.fields, F.col("is_valid").cast("boolean").alias("is_valid"))
