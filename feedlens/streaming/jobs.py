@@ -126,9 +126,12 @@ def windowed_counts(
 ) -> DataFrame:
     """Ratings per movie and event-time window; rows later than the watermark are dropped.
 
-    The watermark trails the largest event time seen by ``lateness``; a window
-    is emitted once, when the watermark passes its end, and its state is then
-    dropped, so state stays bounded however long the stream runs.
+    The watermark trails the largest event time seen by ``lateness`` and
+    moves at the end of each micro-batch.  Spark drops a row that is older
+    than the watermark of the previous micro-batch (rows a single batch
+    behind are still counted); a window is emitted once, when the watermark
+    passes its end, and its state is then removed, so state stays bounded
+    however long the stream runs.
     """
     timed = ratings.select("movie_id", event_time().alias("event_time")).filter(F.col("event_time").isNotNull())
     return (
