@@ -22,7 +22,7 @@ from feedlens.operators.aggregates import lookup, top_k, top_k_per_group
 from feedlens.operators.sinks import write_text_lines
 from feedlens.sources.dimensions import latest_customers, load_customers, load_user_locations
 from feedlens.sources.feed_sql import with_feeds
-from feedlens.sources.feeds import Feeds, ingest, parse, rejected_lines, tag
+from feedlens.sources.feeds import Feeds, ingest, parse, rejected_lines, tag, valid_rows
 from feedlens.sources.layouts import CUSTOMERS, LOCATIONS, PURCHASE_TEXT, PURCHASES, TRANSACTIONS
 
 # Location given to a buyer with no location line (this spelling is the report's).
@@ -127,7 +127,7 @@ def purchase_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_purchase_ids_of(purchase_lines: DataFrame) -> DataFrame:
-    well_formed = tag(purchase_lines, PURCHASE_TEXT).filter("is_valid")
+    well_formed = valid_rows(tag(purchase_lines, PURCHASE_TEXT), PURCHASE_TEXT, extra=("line",))
     return (
         well_formed.groupBy("tran_id")
         .agg(F.count("*").alias("n_lines"), F.countDistinct("line").alias("n_texts"))
@@ -168,9 +168,9 @@ def location_sales_lines(transaction_lines: DataFrame, location_lines: DataFrame
     not depend on how rows were spread over partitions.  Amounts too large for
     the decimal type fall back to the double sum.
     """
-    tagged = tag(transaction_lines, TRANSACTIONS).filter("is_valid")
-    parts = F.split(F.col("line"), " ", -1)
-    rows = tagged.select("cust_id", "prod_id", "amount", as_exact_decimal(F.get(parts, 3)).alias("exact"))
+    valid = valid_rows(tag(transaction_lines, TRANSACTIONS), TRANSACTIONS, extra=("line",))
+    amount_text = F.get(F.split(F.col("line"), " ", -1), 3)
+    rows = valid.select("cust_id", "prod_id", "amount", as_exact_decimal(amount_text).alias("exact"))
     located = locate(rows, location_lines)
     totals = located.groupBy("location", "prod_id").agg(
         F.try_sum("exact").alias("exact_total"),

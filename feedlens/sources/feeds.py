@@ -62,9 +62,13 @@ def tag(lines: DataFrame, layout: Layout) -> DataFrame:
     null where the line is too short or the value does not parse) and
     ``is_valid``.  Casts sit inside the validity flag, so a bad number in a
     column that a later step prunes still rejects its line.
+
+    The work is staged over three projections (split; typed fields and field
+    count; flag) so that Catalyst keeps each stage's expressions computed once
+    per line instead of inlining the split into every reference.
     """
-    parts = split_parts(F.col("line"), layout.sep)
-    shape = has_exactly(parts, layout.n_fields) if layout.exact else has_at_least(parts, layout.n_fields)
+    parts = F.col("_parts")
+    with_parts = lines.select("line_id", "line", split_parts(F.col("line"), layout.sep).alias("_parts"))
     typed: dict[str, Column] = {}
     for i, name in enumerate(layout.fields):
         text = part(parts, i)
@@ -74,26 +78,36 @@ def tag(lines: DataFrame, layout: Layout) -> DataFrame:
             typed[name] = as_number(text)
         else:
             typed[name] = text
-    checks = [typed[name].isNotNull() for name in (*layout.ints, *layout.numbers)]
-    valid = shape
-    for check in checks:
-        valid = valid & check
-    return lines.select(
-        "line_id",
-        "line",
-        *[typed[name].alias(name) for name in layout.fields],
-        F.coalesce(valid, F.lit(False)).alias("is_valid"),
+    shape = has_exactly(parts, layout.n_fields) if layout.exact else has_at_least(parts, layout.n_fields)
+    fields = with_parts.select("line_id", "line", *[typed[n].alias(n) for n in layout.fields], shape.alias("_shape"))
+    valid = F.col("_shape")
+    for name in (*layout.ints, *layout.numbers):
+        valid = valid & F.col(name).isNotNull()
+    return fields.select("line_id", "line", *layout.fields, F.coalesce(valid, F.lit(False)).alias("is_valid"))
+
+
+def _rows_where(tagged: DataFrame, condition: Column, columns: list[str]) -> DataFrame:
+    """Rows meeting ``condition``, emitted by exploding a zero-or-one element array.
+
+    A plain filter on the derived flag would be pushed below the projections
+    of :func:`tag` and re-split each line for every field it mentions; a
+    generator is not a place Catalyst pushes filters into, so the split,
+    casts and checks stay evaluated once per line.
+    """
+    record = F.struct(*[F.col(c) for c in columns])
+    return tagged.select(F.explode(F.when(condition, F.array(record))).alias("_row")).select(
+        *[F.col(f"_row.{c}").alias(c) for c in columns]
     )
 
 
-def valid_rows(tagged: DataFrame, layout: Layout) -> DataFrame:
-    """Typed rows of the valid lines: ``line_id`` and the layout's fields."""
-    return tagged.filter("is_valid").select("line_id", *layout.fields)
+def valid_rows(tagged: DataFrame, layout: Layout, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Typed rows of the valid lines: ``line_id``, the layout's fields and any ``extra`` columns."""
+    return _rows_where(tagged, F.col("is_valid"), ["line_id", *layout.fields, *extra])
 
 
 def rejected_lines(tagged: DataFrame) -> DataFrame:
     """Rejected lines, verbatim, with their ``line_id``; null lines included."""
-    return tagged.filter(~F.col("is_valid")).select("line_id", "line")
+    return _rows_where(tagged, ~F.col("is_valid"), ["line_id", "line"])
 
 
 @dataclass(frozen=True)
@@ -170,3 +184,14 @@ class IngestedFeeds(Feeds):
         table = self.spark.read.parquet(path)
         # Partition values are read back as text; the cast still prunes partitions.
         return table.select("line_id", "line", *layout.fields, F.col("is_valid").cast("boolean").alias("is_valid"))
+
+    def valid(self, layout: Layout) -> DataFrame:
+        if layout not in self.tagged_tables:
+            return super().valid(layout)
+        # The flag is a stored partition column here, so a filter prunes whole files.
+        return self.tagged(layout).filter("is_valid").select("line_id", *layout.fields)
+
+    def rejected(self, layout: Layout) -> DataFrame:
+        if layout not in self.tagged_tables:
+            return super().rejected(layout)
+        return self.tagged(layout).filter(~F.col("is_valid")).select("line_id", "line")
