@@ -122,3 +122,34 @@ def test_all_reports_writes_every_report(spark, sf0001, tmp_path):
         table = name.replace("_shape", "")
         assert n_valid + quarantined[name] == spark.read.parquet(f"{sf0001}/{table}.parquet").count()
     assert spark.read.text(f"{out}/exports/location_sales_text").count() == reports_written["location_product_sales"]
+
+
+def test_write_ingested_splits_every_line_once(spark, sf001, tmp_path):
+    from feedlens.plans.ingest import write_ingested
+
+    out = str(tmp_path / "ratings")
+    write_ingested(spark, sf001, RATINGS, out)
+    n_lines = spark.read.parquet(f"{sf001}/rating_lines.parquet").count()
+    valid = spark.read.parquet(f"{out}/is_valid=true").count()
+    rejected = spark.read.parquet(f"{out}/is_valid=false").select("line_id", "line")
+    assert valid + rejected.count() == n_lines
+    assert rejected.filter("line IS NULL").count() == spark.read.parquet(f"{sf001}/rating_lines.parquet").filter(
+        "line IS NULL"
+    ).count()
+
+
+def test_scan_text_numbers_lines_in_file_order(spark, tmp_path):
+    from feedlens.sources.feeds import scan_text
+
+    folder = tmp_path / "text"
+    folder.mkdir()
+    # Made-up text files; lines must be numbered across files in path order.
+    (folder / "a.txt").write_text("".join(f"a{i}\n" for i in range(2000)))
+    (folder / "b.txt").write_text("x,y,\n\nlast\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = sorted(rows(scan_text(spark, str(folder))))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    want = [(i + 1, f"a{i}") for i in range(2000)] + [(2001, "x,y,"), (2002, ""), (2003, "last")]
+    assert got == want

@@ -13,9 +13,19 @@ import os
 import duckdb
 import pytest
 
-from feedlens.plans import movies, quality, sales, social, students, text
+from feedlens.plans import ingest, movies, quality, sales, social, students, text
 
 PAIRS = {
+    "ingest_purchases": (ingest.ingest_purchases, ingest.INGEST_PURCHASES_SQL),
+    "ingest_transactions": (ingest.ingest_transactions, ingest.INGEST_TRANSACTIONS_SQL),
+    "ingest_marks": (ingest.ingest_marks, ingest.INGEST_MARKS_SQL),
+    "ingest_friends": (ingest.ingest_friends, ingest.INGEST_FRIENDS_SQL),
+    "ingest_ratings": (ingest.ingest_ratings, ingest.INGEST_RATINGS_SQL),
+    "ingest_movies": (ingest.ingest_movies, ingest.INGEST_MOVIES_SQL),
+    "ingest_users": (ingest.ingest_users, ingest.INGEST_USERS_SQL),
+    "load_customers": (ingest.load_customers, ingest.LOAD_CUSTOMERS_SQL),
+    "load_students": (ingest.load_students, ingest.LOAD_STUDENTS_SQL),
+    "load_user_locations": (ingest.load_user_locations, ingest.LOAD_USER_LOCATIONS_SQL),
     "customer_sales": (sales.customer_sales, sales.CUSTOMER_SALES_SQL),
     "customer_purchase_totals": (sales.customer_purchase_totals, sales.CUSTOMER_PURCHASE_TOTALS_SQL),
     "top_customers": (sales.top_customers, sales.TOP_CUSTOMERS_SQL),
