@@ -1,21 +1,26 @@
 """Running reports: the streaming forms of the batch reports.
 
 Each function turns a streaming line table (and, where needed, static
-dimension line tables) into a streaming aggregation with a single stateful
+dimension tables) into a streaming aggregation with a single stateful
 operator, ready for :func:`feedlens.streaming.jobs.run_running_aggregate`.
-Once every line has been read, the running table equals the batch report.
+Static sides are derived from their feeds once and written as tables
+(``freeze_*``), so a micro-batch joins against a stored table instead of
+re-aggregating a whole dimension feed.  Once every line has been read, the
+running table equals the batch report.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.values import primary_genre
+from feedlens.operators.aggregates import lookup
 from feedlens.plans.movies import adult_users, rating_sums
-from feedlens.plans.sales import location_product_totals, purchase_totals
+from feedlens.plans.sales import UNKNOWN_LOCATION, purchase_totals
 from feedlens.plans.students import mark_summary
 from feedlens.plans.text import count_words
+from feedlens.sources.dimensions import load_user_locations
 from feedlens.sources.feeds import parse
 from feedlens.sources.layouts import MARKS, MOVIES, PURCHASES, RATINGS, TRANSACTIONS, USERS
 
@@ -44,23 +49,55 @@ def running_student_marks(mark_lines: DataFrame) -> DataFrame:
     return mark_summary(parse(mark_lines, MARKS))
 
 
-def running_location_product_sales(tran_lines: DataFrame, location_lines: DataFrame) -> DataFrame:
-    """Transactions stream joined to the static latest-location dimension, summed per location and product."""
-    return location_product_totals(parse(tran_lines, TRANSACTIONS), location_lines)
+def running_location_product_sales(tran_lines: DataFrame, locations: DataFrame) -> DataFrame:
+    """Transactions stream joined to a static key-unique location dimension, summed per location and product.
 
+    ``locations`` is ``(cust_id, location)`` with one row per id, e.g. a table
+    written by :func:`freeze_location_dimension`; buyers without a row get
+    the default location.
+    """
+    located = lookup(
+        parse(tran_lines, TRANSACTIONS).select("cust_id", "prod_id", "amount"),
+        locations,
+        "cust_id",
+        {"location": UNKNOWN_LOCATION},
+    )
+    return located.groupBy("location", "prod_id").agg(F.sum("amount").alias("total_amount"))
 
-def running_genre_scores(rating_lines: DataFrame, movie_lines: DataFrame, user_lines: DataFrame) -> DataFrame:
+
+def running_genre_scores(rating_lines: DataFrame, movies: DataFrame, adult_users_table: DataFrame) -> DataFrame:
     """Rating stream joined to every valid movie line and adult user line, summed per band, occupation and genre.
 
-    Both joins are stream-to-static and stateless; the only state is the
-    final aggregation, whose keys are bounded by bands x occupations x genres.
+    ``movies`` is ``(movie_id, genre)`` per valid movie line and
+    ``adult_users_table`` is ``(user_id, age_band, occupation_id)`` per valid
+    adult user line, as written by :func:`freeze_genre_dimensions`.  Both
+    joins are stream-to-static and stateless; the only state is the final
+    aggregation, whose keys are bounded by bands x occupations x genres.
     """
     ratings = parse(rating_lines, RATINGS).select("user_id", "movie_id", "rating")
-    users = adult_users(parse(user_lines, USERS)).select("user_id", "age_band", "occupation_id")
-    movies = parse(movie_lines, MOVIES).select("movie_id", primary_genre(F.col("genres")).alias("genre"))
     return (
-        ratings.join(users, "user_id")
+        ratings.join(adult_users_table, "user_id")
         .join(movies, "movie_id")
         .groupBy("age_band", "occupation_id", "genre")
         .agg(F.sum(F.col("rating").cast("long")).alias("rating_sum"))
     )
+
+
+def _freeze(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write a static side once and read it back, so micro-batches scan a small table instead of re-deriving it."""
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def freeze_location_dimension(spark: SparkSession, location_lines: DataFrame, path: str) -> DataFrame:
+    """The latest-location dimension of a location feed, written to ``path``."""
+    return _freeze(spark, load_user_locations(location_lines), path)
+
+
+def freeze_genre_dimensions(
+    spark: SparkSession, movie_lines: DataFrame, user_lines: DataFrame, path: str
+) -> tuple[DataFrame, DataFrame]:
+    """Movie genres and adult user bands of every valid line, written under ``path``."""
+    movies = parse(movie_lines, MOVIES).select("movie_id", primary_genre(F.col("genres")).alias("genre"))
+    users = adult_users(parse(user_lines, USERS)).select("user_id", "age_band", "occupation_id")
+    return _freeze(spark, movies, f"{path}/movies"), _freeze(spark, users, f"{path}/users")
