@@ -125,7 +125,8 @@ def rating_value_profile(spark: SparkSession, folder: str) -> DataFrame:
 def untitled_rated_movies(spark: SparkSession, folder: str) -> DataFrame:
     """Rated movies with no valid catalogue line, with their rating counts and sums."""
     f = Feeds.of(spark, folder)
-    catalogued = f.valid(MOVIES).select("movie_id")
+    # One row per catalogued id, so repeated catalogue lines cannot skew the anti join.
+    catalogued = f.valid(MOVIES).select("movie_id").distinct()
     return rating_sums(f.valid(RATINGS)).join(catalogued, "movie_id", "left_anti")
 
 

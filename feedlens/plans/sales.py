@@ -111,7 +111,9 @@ def named_customer_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def unmatched_purchase_customers_of(purchase_lines: DataFrame, customer_lines: DataFrame) -> DataFrame:
     totals = purchase_totals(parse(purchase_lines, PURCHASES))
-    known = load_customers(customer_lines).select("cust_id")
+    # One row per known id: an id repeated on many customer lines must not become
+    # a skewed partition on the side of an anti join that cannot be split.
+    known = load_customers(customer_lines).select("cust_id").distinct()
     return totals.join(known, "cust_id", "left_anti").select("cust_id", "n_purchases", "total_amount")
 
 

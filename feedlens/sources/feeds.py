@@ -36,8 +36,9 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
     ``line_id`` follows file order: files in path order, lines in file order.
     Each input split counts its lines (a cheap partial aggregate with one row
     per split), the per-split counts are turned into running offsets, and each
-    line's id is its split's offset plus its position inside the split.  No
-    step gathers the lines themselves in one place.
+    line's id is its split's offset plus its position inside the split.  Only
+    the per-split counts (one row per split) meet in one task; Spark joins
+    them back by broadcast while they are small and by shuffle beyond that.
     """
     raw = spark.read.text(path).select(
         F.col("value").alias("line"),
@@ -50,7 +51,7 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
     offsets = splits.select(
         "_file", "_block", "_first", F.coalesce(F.sum("_n").over(order), F.lit(0)).alias("_offset")
     )
-    return raw.join(F.broadcast(offsets), ["_file", "_block"]).select(
+    return raw.join(offsets, ["_file", "_block"]).select(
         (F.col("_offset") + F.col("_seq") - F.col("_first") + 1).alias("line_id"), "line"
     )
 
