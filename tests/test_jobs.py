@@ -153,3 +153,20 @@ def test_scan_text_numbers_lines_in_file_order(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     want = [(i + 1, f"a{i}") for i in range(2000)] + [(2001, "x,y,"), (2002, ""), (2003, "last")]
     assert got == want
+
+
+def test_running_totals_with_rocksdb_state(spark, tmp_path):
+    # Made-up purchase lines; the same job with state kept in RocksDB.
+    key = "spark.sql.streaming.stateStore.providerClass"
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        landing, result, ckpt = (str(tmp_path / p) for p in ("in", "out", "ckpt"))
+        for first, lines in ((1, ["t,01,p,1.5", "t,2,p,1"]), (3, ["t,1,p,2.5", "bad"])):
+            _land(spark, landing, first, lines)
+            stream = jobs.read_line_stream(spark, landing)
+            jobs.run_to_end(lambda s=stream: jobs.run_running_aggregate(reports.running_customer_totals(s), result, ckpt))
+    finally:
+        spark.conf.unset(key)
+    current = sorted(rows(jobs.read_running_table(spark, result, reports.CUSTOMER_KEYS).select(
+        "cust_id", "n_purchases", "total_amount")))
+    assert current == [(1, 2, 4.0), (2, 1, 1.0)]
