@@ -304,3 +304,35 @@ SELECT location, prod_id, total_amount,
 FROM (SELECT location, prod_id, sum(amount) AS total_amount FROM located GROUP BY location, prod_id)
 QUALIFY rank <= 5
 """
+
+LOCATION_SALES_TEXT_SQL = with_feeds(transactions=TRANSACTIONS, locations=LOCATIONS) + """
+, located_text AS (
+  SELECT coalesce(l.location, 'unkown') AS location, t.prod_id, t.f[4] AS amount_text
+  FROM transactions_tagged t LEFT JOIN locations_latest l USING (cust_id)
+  WHERE t.is_valid)
+, sums AS (
+  SELECT location, prod_id, CAST(sum(CAST(amount_text AS DECIMAL(38, 10))) AS DOUBLE) AS total
+  FROM located_text GROUP BY location, prod_id)
+, rendered AS (SELECT *, CAST(abs(total) AS VARCHAR) AS r FROM sums)
+, parts AS (
+  SELECT *,
+    CASE WHEN contains(r, 'e') THEN replace(split_part(r, 'e', 1), '.', '')
+         WHEN split_part(r, '.', 1) <> '0' THEN rtrim(split_part(r, '.', 1) || split_part(r, '.', 2), '0')
+         ELSE rtrim(ltrim(split_part(r, '.', 2), '0'), '0') END AS digits,
+    CASE WHEN contains(r, 'e') THEN CAST(split_part(r, 'e', 2) AS INTEGER)
+         WHEN split_part(r, '.', 1) <> '0' THEN length(split_part(r, '.', 1)) - 1
+         ELSE -(length(split_part(r, '.', 2)) - length(ltrim(split_part(r, '.', 2), '0')) + 1) END AS exp10
+  FROM rendered)
+SELECT location, prod_id,
+  '((' || location || ',' || CAST(prod_id AS VARCHAR) || '),' ||
+  CASE WHEN total = 0 THEN '0.0'
+  ELSE (CASE WHEN total < 0 THEN '-' ELSE '' END) ||
+    CASE WHEN abs(total) >= 0.001 AND abs(total) < 10000000 THEN
+      CASE WHEN exp10 >= 0
+           THEN left(rpad(digits, CAST(greatest(length(digits), exp10 + 1) AS INTEGER), '0'), exp10 + 1) || '.'
+                || coalesce(nullif(substr(digits, exp10 + 2), ''), '0')
+           ELSE '0.' || repeat('0', -exp10 - 1) || digits END
+    ELSE left(digits, 1) || '.' || coalesce(nullif(substr(digits, 2), ''), '0') || 'E' || CAST(exp10 AS VARCHAR) END
+  END || ')' AS line
+FROM parts
+"""

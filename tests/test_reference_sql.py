@@ -34,6 +34,7 @@ PAIRS = {
     "purchase_rejects": (sales.purchase_rejects, sales.PURCHASE_REJECTS_SQL),
     "repeated_purchase_ids": (sales.repeated_purchase_ids, sales.REPEATED_PURCHASE_IDS_SQL),
     "location_product_sales": (sales.location_product_sales, sales.LOCATION_PRODUCT_SALES_SQL),
+    "location_sales_text": (sales.location_sales_text, sales.LOCATION_SALES_TEXT_SQL),
     "transactions_located": (sales.transactions_located, sales.TRANSACTIONS_LOCATED_SQL),
     "product_sales_totals": (sales.product_sales_totals, sales.PRODUCT_SALES_TOTALS_SQL),
     "location_sales_totals": (sales.location_sales_totals, sales.LOCATION_SALES_TOTALS_SQL),
