@@ -36,6 +36,45 @@ def truncated_mean(total: str, count: str) -> Column:
     return F.expr(f"CAST((`{total}` div `{count}`) AS DOUBLE)")
 
 
+# Amounts are summed exactly in units of 1/AMOUNT_UNITS when every amount is a whole number of units.
+AMOUNT_UNITS = 10_000
+# Largest amount summed in units; beyond it the double sum is used.
+AMOUNT_UNITS_LIMIT = 1e11
+
+
+def amount_sum(amount: str, alias: str) -> list[Column]:
+    """Aggregate expressions for an order-independent sum of a double money column.
+
+    Each amount that is a whole number of 1/10,000 units (all amounts with at
+    most four decimals) is summed as a 64-bit count of units, which is exact
+    and so does not depend on how rows are spread over partitions; the total
+    is that count divided once by 10,000, i.e. the exact sum correctly
+    rounded.  If any amount is not such a number, or the count overflows, the
+    plain double sum is used.  Use with :func:`amount_total`.
+    """
+    value = F.col(amount)
+    units = F.rint(value * AMOUNT_UNITS)
+    whole = (F.abs(value) < AMOUNT_UNITS_LIMIT) & (units / AMOUNT_UNITS == value)
+    return [
+        F.try_sum(F.when(whole, units.cast("long"))).alias(f"_{alias}_units"),
+        F.count_if(~whole).alias(f"_{alias}_inexact"),
+        F.sum(value).alias(f"_{alias}_double"),
+    ]
+
+
+def amount_total(alias: str) -> Column:
+    """The total built from :func:`amount_sum`'s columns."""
+    units, inexact, double = F.col(f"_{alias}_units"), F.col(f"_{alias}_inexact"), F.col(f"_{alias}_double")
+    exact = (inexact == 0) & units.isNotNull()
+    return F.when(exact, units / AMOUNT_UNITS).otherwise(double).alias(alias)
+
+
+def with_amount_total(df: DataFrame, alias: str) -> DataFrame:
+    """Replace :func:`amount_sum`'s helper columns by the total column ``alias``."""
+    helpers = {f"_{alias}_units", f"_{alias}_inexact", f"_{alias}_double"}
+    return df.select(*[c for c in df.columns if c not in helpers], amount_total(alias))
+
+
 def lookup(
     fact: DataFrame,
     dim: DataFrame,
@@ -88,7 +127,7 @@ def top_k_per_group(
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
 
 
-def dense_rank_per_group(
+def rank_per_group(
     df: DataFrame, group: str | Sequence[str], order: Sequence[Column], rank_col: str = "rank"
 ) -> DataFrame:
     """Rank within each group where ties share a rank and the next rank skips (1, 1, 3)."""

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.fields import fields
 from feedlens.functions.values import ADULT_AGE, age_band, primary_genre
-from feedlens.operators.aggregates import dense_rank_per_group, top_k, top_k_per_group
+from feedlens.operators.aggregates import rank_per_group, top_k, top_k_per_group
 from feedlens.sources.dimensions import latest_movies, latest_users
 from feedlens.sources.feed_sql import with_feeds
 from feedlens.sources.feeds import Feeds, parse
@@ -220,7 +220,7 @@ def genre_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def genre_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """Genres ranked by rating sum within each age band and occupation; ties share a rank."""
-    ranked = dense_rank_per_group(
+    ranked = rank_per_group(
         _genre_band_sums_at(spark, folder), ["age_band", "occupation_id"], [F.desc("rating_sum")]
     )
     return ranked.select("age_band", "occupation_id", "genre", "rating_sum", F.col("rank").cast("int"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.fields import as_exact_decimal
 from feedlens.functions.values import tuple_text, with_double_text
-from feedlens.operators.aggregates import lookup, top_k, top_k_per_group
+from feedlens.operators.aggregates import amount_sum, lookup, top_k, top_k_per_group, with_amount_total
 from feedlens.operators.sinks import write_text_lines
 from feedlens.sources.dimensions import latest_customers, load_customers, load_user_locations
 from feedlens.sources.feed_sql import with_feeds
@@ -46,10 +46,9 @@ class CustomerSales:
 
 
 def purchase_totals(purchases: DataFrame) -> DataFrame:
-    """Per integer ``cust_id``: number of valid purchases and the double sum of amounts."""
-    return purchases.groupBy("cust_id").agg(
-        F.count("*").alias("n_purchases"), F.sum("amount").alias("total_amount")
-    )
+    """Per integer ``cust_id``: number of valid purchases and the sum of amounts (see :func:`amount_sum`)."""
+    totals = purchases.groupBy("cust_id").agg(F.count("*").alias("n_purchases"), *amount_sum("amount", "total_amount"))
+    return with_amount_total(totals, "total_amount")
 
 
 def customer_sales_outputs(purchase_lines: DataFrame, customer_lines: DataFrame) -> CustomerSales:
@@ -153,7 +152,8 @@ def locate(transactions: DataFrame, location_lines: DataFrame) -> DataFrame:
 def location_product_totals(transactions: DataFrame, location_lines: DataFrame) -> DataFrame:
     """Double sum of amounts per (location, prod_id)."""
     located = locate(transactions.select("cust_id", "prod_id", "amount"), location_lines)
-    return located.groupBy("location", "prod_id").agg(F.sum("amount").alias("total_amount"))
+    totals = located.groupBy("location", "prod_id").agg(*amount_sum("amount", "total_amount"))
+    return with_amount_total(totals, "total_amount")
 
 
 def location_product_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,21 +210,23 @@ def transactions_located(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_sales_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Transaction count and amount per product."""
-    return (
+    totals = (
         Feeds.of(spark, folder)
         .valid(TRANSACTIONS)
         .groupBy("prod_id")
-        .agg(F.count("*").alias("n_transactions"), F.sum("amount").alias("total_amount"))
+        .agg(F.count("*").alias("n_transactions"), *amount_sum("amount", "total_amount"))
     )
+    return with_amount_total(totals, "total_amount")
 
 
 def location_sales_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Transaction count and amount per buyer location."""
     f = Feeds.of(spark, folder)
     located = locate(f.valid(TRANSACTIONS).select("cust_id", "amount"), f.lines("location_lines"))
-    return located.groupBy("location").agg(
-        F.count("*").alias("n_transactions"), F.sum("amount").alias("total_amount")
+    totals = located.groupBy("location").agg(
+        F.count("*").alias("n_transactions"), *amount_sum("amount", "total_amount")
     )
+    return with_amount_total(totals, "total_amount")
 
 
 def top_products_per_location(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.values import primary_genre
-from feedlens.operators.aggregates import lookup
+from feedlens.operators.aggregates import amount_sum, lookup, with_amount_total
 from feedlens.plans.movies import adult_users, rating_sums
 from feedlens.plans.sales import UNKNOWN_LOCATION, purchase_totals
 from feedlens.plans.students import mark_summary
@@ -62,7 +62,8 @@ def running_location_product_sales(tran_lines: DataFrame, locations: DataFrame)
         "cust_id",
         {"location": UNKNOWN_LOCATION},
     )
-    return located.groupBy("location", "prod_id").agg(F.sum("amount").alias("total_amount"))
+    totals = located.groupBy("location", "prod_id").agg(*amount_sum("amount", "total_amount"))
+    return with_amount_total(totals, "total_amount")
 
 
 def running_genre_scores(rating_lines: DataFrame, movies: DataFrame, adult_users_table: DataFrame) -> DataFrame:
