@@ -170,3 +170,29 @@ def test_running_totals_with_rocksdb_state(spark, tmp_path):
     current = sorted(rows(jobs.read_running_table(spark, result, reports.CUSTOMER_KEYS).select(
         "cust_id", "n_purchases", "total_amount")))
     assert current == [(1, 2, 4.0), (2, 1, 1.0)]
+
+
+def test_windowed_counts_match_brute_force_on_real_ratings(spark, sf001, tmp_path):
+    from collections import Counter
+
+    from feedlens.sources.feeds import parse
+
+    landing, out, ckpt = (str(tmp_path / p) for p in ("in", "out", "ckpt"))
+    spark.read.parquet(f"{sf001}/rating_lines.parquet").write.parquet(landing)
+    stream = parse(jobs.read_line_stream(spark, landing), RATINGS)
+    jobs.run_to_end(lambda: jobs.run_windowed_counts(jobs.windowed_counts(stream), out, ckpt))
+    got = Counter({(r.movie_id, int(r.window_start.timestamp())): r.n_ratings for r in spark.read.parquet(out).collect()})
+
+    # Everything arrives in one batch, so no row is late; the batch moves the
+    # watermark to the largest event time minus one hour and every window
+    # ending by then is emitted.
+    from feedlens.sources.feeds import Feeds
+
+    events = [
+        (r.movie_id, int(r.ts))
+        for r in Feeds(spark, sf001).valid(RATINGS).select("movie_id", "ts").collect()
+        if r.ts.lstrip("+-").isdigit()
+    ]
+    watermark = max(ts for _, ts in events) - 3600
+    want = Counter((m, ts - ts % 3600) for m, ts in events if ts - ts % 3600 + 3600 <= watermark)
+    assert got == want
