@@ -37,3 +37,26 @@ def test_results_do_not_depend_on_partitioning(spark, sf001, tmp_path):
     for table in ("mark_lines", "student_lines"):
         spark.read.parquet(f"{sf001}/{table}.parquet").repartition(13).write.parquet(f"{folder}/{table}.parquet")
     assert sorted(map(tuple, students.student_totals(spark, folder).collect())) == base
+
+
+def test_top_movies_min_ratings_uses_bounded_top_k(spark, sf001):
+    assert "TakeOrderedAndProject" in _plan(movies.top_movies_min_ratings(spark, sf001))
+
+
+def test_lookup_keeps_every_transaction(spark, sf001):
+    from feedlens.sources.feeds import Feeds
+    from feedlens.sources.layouts import TRANSACTIONS
+
+    located = sales.transactions_located(spark, sf001)
+    assert located.count() == Feeds(spark, sf001).valid(TRANSACTIONS).count()
+    assert located.filter("location IS NULL").count() == 0
+
+
+def test_money_totals_do_not_depend_on_partitioning(spark, sf001, tmp_path):
+    base = sorted(map(tuple, sales.location_product_sales(spark, sf001).collect()))
+    top = list(map(tuple, sales.top_customers(spark, sf001).collect()))
+    folder = str(tmp_path / "split")
+    for table in ("tran_lines", "location_lines", "purchase_lines"):
+        spark.read.parquet(f"{sf001}/{table}.parquet").repartition(11).write.parquet(f"{folder}/{table}.parquet")
+    assert sorted(map(tuple, sales.location_product_sales(spark, folder).collect())) == base
+    assert list(map(tuple, sales.top_customers(spark, folder).collect())) == top
