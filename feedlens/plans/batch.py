@@ -11,6 +11,7 @@ written files, not a re-run of the ingest.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,33 +74,55 @@ def _folder_name(layout: Layout) -> str:
     return f"{layout.table}{suffix}"
 
 
-def ingest_all(spark: SparkSession, folder: str, output: str) -> IngestedFeeds:
+def _run_concurrently(actions: list[Callable[[], None]], parallel: int) -> None:
+    """Run independent Spark actions from a few driver threads so their jobs share the cluster."""
+    if parallel <= 1:
+        for action in actions:
+            action()
+        return
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        for future in [pool.submit(action) for action in actions]:
+            future.result()
+
+
+def ingest_all(spark: SparkSession, folder: str, output: str, parallel: int = 4) -> IngestedFeeds:
     """Tag every delimited feed once and write it under ``output/ingest``, split by validity."""
     base = Feeds(spark, folder)
-    written: dict[Layout, str] = {}
-    for layout in INGESTED_LAYOUTS:
-        path = f"{output}/ingest/{_folder_name(layout)}"
-        base.tagged(layout).write.mode("errorifexists").partitionBy("is_valid").parquet(path)
-        written[layout] = path
+    written = {layout: f"{output}/ingest/{_folder_name(layout)}" for layout in INGESTED_LAYOUTS}
+
+    def write(layout: Layout) -> Callable[[], None]:
+        return lambda: base.tagged(layout).write.mode("errorifexists").partitionBy("is_valid").parquet(written[layout])
+
+    _run_concurrently([write(layout) for layout in INGESTED_LAYOUTS], parallel)
     return IngestedFeeds(spark, folder, written)
 
 
 def run_all_reports(
-    spark: SparkSession, folder: str, output: str, reports: dict[str, Report] | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    reports: dict[str, Report] | None = None,
+    parallel: int = 4,
 ) -> DataFrame:
     """Ingest all feeds of ``folder`` once and write every report under ``output/reports``.
 
+    Up to ``parallel`` writes run at a time; each is an ordinary Spark job, so
+    a failed task is retried by Spark and a failed report fails the run.
     Returns a manifest with one row per written table: ``kind`` (``ingest``,
     ``quarantine`` or ``report``), ``name``, ``path`` and ``n_rows``.  Row
     counts come from the written Parquet files.
     """
-    feeds = ingest_all(spark, folder, output)
+    feeds = ingest_all(spark, folder, output, parallel)
     chosen = REPORTS if reports is None else reports
-    for name, report in chosen.items():
-        report(spark, feeds).write.mode("errorifexists").parquet(f"{output}/reports/{name}")
-    sales.location_sales_lines(feeds.lines("tran_lines"), feeds.lines("location_lines")).select("line").write.mode(
-        "errorifexists"
-    ).text(f"{output}/exports/location_sales_text")
+
+    def write(name: str, report: Report) -> Callable[[], None]:
+        return lambda: report(spark, feeds).write.mode("errorifexists").parquet(f"{output}/reports/{name}")
+
+    def export() -> None:
+        lines = sales.location_sales_lines(feeds.lines("tran_lines"), feeds.lines("location_lines"))
+        lines.select("line").write.mode("errorifexists").text(f"{output}/exports/location_sales_text")
+
+    _run_concurrently([write(name, report) for name, report in chosen.items()] + [export], parallel)
 
     parts: list[DataFrame] = []
     for layout, path in feeds.tagged_tables.items():
