@@ -21,7 +21,7 @@ def summary_capacity(error: float) -> int:
     return math.ceil(2.0 / error)
 
 
-def frequent_items(items: DataFrame, column: str, error: float) -> DataFrame:
+def frequent_items(items: DataFrame, column: str, error: float, min_candidates: int = 0) -> DataFrame:
     """Approximate counts of the frequent values of a string column.
 
     Returns ``(value, n_approx)`` for every value kept by some partition's
@@ -30,8 +30,13 @@ def frequent_items(items: DataFrame, column: str, error: float) -> DataFrame:
     summed over partitions, every estimate lies in ``[c - error*N/2, c]``
     where ``c`` is the exact count and ``N`` the number of items, because the
     Misra-Gries summaries of disjoint inputs merge by addition.
+
+    A decrement can empty a summary whose values are all rare; each
+    partition therefore also keeps its ``min_candidates`` largest counters,
+    floored at zero (still a valid lower bound), so that a top list of that
+    length can always be filled.
     """
-    capacity = summary_capacity(error)
+    capacity = max(summary_capacity(error), min_candidates)
 
     # Defined inside so that the task closure carries it by value and Python
     # workers need nothing but pandas.
@@ -41,7 +46,10 @@ def frequent_items(items: DataFrame, column: str, error: float) -> DataFrame:
             return counters
         threshold = counters.nlargest(keep + 1).iloc[-1]
         kept = counters - threshold
-        return kept[kept > 0]
+        positive = kept[kept > 0]
+        if len(positive) >= min_candidates:
+            return positive
+        return kept.nlargest(min_candidates).clip(lower=0)
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters = pd.Series(dtype="int64")

@@ -70,7 +70,7 @@ def approx_top_words(spark: SparkSession, folder: str, k: int = 100, error: floa
     Built from per-partition Misra-Gries summaries, so no task ever holds
     more than a fixed number of counters, whatever the vocabulary size.
     """
-    summary = frequent_items(words(Feeds.of(spark, folder).lines(TEXT_TABLE)), "word", error)
+    summary = frequent_items(words(Feeds.of(spark, folder).lines(TEXT_TABLE)), "word", error, min_candidates=k)
     return top_k(summary, k, [F.desc("n_approx"), F.asc("word")])
 
 

@@ -64,3 +64,12 @@ def test_quartiles_are_occurring_values_near_their_rank(spark, sf001):
         for p, got in ((0.25, r.p25), (0.5, r.p50), (0.75, r.p75)):
             ranks = [i + 1 for i, x in enumerate(v) if x == got]
             assert ranks and min(abs(k - p * len(v)) for k in ranks) <= max(1, 0.01 * len(v)) + 1
+
+
+def test_approx_top_words_fills_k_rows_when_all_words_are_rare(spark, make_folder):
+    # Made-up text in which every token occurs once.
+    lines = [" ".join(f"w{i}_{j}" for j in range(50)) for i in range(200)]
+    folder = make_folder(text_lines=lines)
+    top = text.approx_top_words(spark, folder).collect()
+    assert len(top) == 100 and len({r.word for r in top}) == 100
+    assert all(0 <= r.n_approx <= 1 for r in top)
