@@ -13,7 +13,7 @@ import os
 import duckdb
 import pytest
 
-from feedlens.plans import ingest, movies, quality, sales, social, students, text
+from feedlens.plans import arrival, ingest, movies, quality, sales, social, students, text
 
 PAIRS = {
     "ingest_purchases": (ingest.ingest_purchases, ingest.INGEST_PURCHASES_SQL),
@@ -69,6 +69,7 @@ PAIRS = {
     "reject_counts": (quality.reject_counts, quality.REJECT_COUNTS_SQL),
     "field_count_profile": (quality.field_count_profile, quality.FIELD_COUNT_PROFILE_SQL),
     "repeated_dimension_ids": (quality.repeated_dimension_ids, quality.REPEATED_DIMENSION_IDS_SQL),
+    "rating_lateness_profile": (arrival.rating_lateness_profile, arrival.RATING_LATENESS_PROFILE_SQL),
 }
 
 # Reports whose row order is part of the result.

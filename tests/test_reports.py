@@ -146,3 +146,24 @@ def test_quality_reports(spark, make_folder):
     assert counts == [("rating_lines", 5, 1, 4), ("customer_lines", 4, 3, 1)]
     repeated = rows(quality.repeated_ids(Feeds(spark, folder).tagged(CUSTOMERS), CUSTOMERS))
     assert repeated == [("customer_lines", 1, 3, 2)]
+
+
+def test_lateness_prefix_scan_matches_brute_force(spark):
+    import random
+
+    from feedlens.plans.arrival import lateness
+
+    rng = random.Random(5)
+    # Made-up event times: mostly increasing, some far behind, ids with gaps.
+    events, t = [], 0
+    for i in range(3000):
+        t += rng.randint(0, 50)
+        late = rng.random() < 0.05
+        events.append((i * 3 + rng.randint(0, 2), t - rng.randint(100, 5000) if late else t))
+    df = spark.createDataFrame(events, "line_id BIGINT, event_seconds BIGINT")
+    got = dict((r.line_id, r.lateness) for r in lateness(df, range_lines=97).collect())
+    seen, want = None, {}
+    for line_id, ts in sorted(events):
+        want[line_id] = max(0, seen - ts) if seen is not None else 0
+        seen = ts if seen is None else max(seen, ts)
+    assert got == want
