@@ -65,6 +65,16 @@ REPORTS: dict[str, Report] = {
     "repeated_dimension_ids": quality.repeated_dimension_ids,
 }
 
+# Intermediate results that several reports start from, written once per run.
+SHARED: dict[str, Callable[[Feeds], DataFrame]] = {
+    "purchase_totals": sales.shared_purchase_totals,
+    "location_product_totals": sales.shared_location_product_totals,
+    "mark_summary": students.shared_mark_summary,
+    "rating_sums": movies.shared_rating_sums,
+    "genre_band_sums": movies.shared_genre_band_sums,
+    "word_counts": text.shared_word_counts,
+}
+
 # Feeds ingested once up front: every validated layout plus the count-only purchase layout.
 INGESTED_LAYOUTS: tuple[Layout, ...] = (*QUALITY_RULES, PURCHASE_TEXT)
 
@@ -106,13 +116,23 @@ def run_all_reports(
 ) -> DataFrame:
     """Ingest all feeds of ``folder`` once and write every report under ``output/reports``.
 
-    Up to ``parallel`` writes run at a time; each is an ordinary Spark job, so
+    After the ingest, the intermediate results several reports share (per
+    customer, per movie, per student, per word ...) are written once under
+    ``output/shared``, and the reports start from those.  Up to ``parallel``
+    writes run at a time; each is an ordinary Spark job, so
     a failed task is retried by Spark and a failed report fails the run.
     Returns a manifest with one row per written table: ``kind`` (``ingest``,
     ``quarantine`` or ``report``), ``name``, ``path`` and ``n_rows``.  Row
     counts come from the written Parquet files.
     """
-    feeds = ingest_all(spark, folder, output, parallel)
+    ingested = ingest_all(spark, folder, output, parallel)
+    shared_paths = {name: f"{output}/shared/{name}" for name in SHARED}
+
+    def build(name: str) -> Callable[[], None]:
+        return lambda: SHARED[name](ingested).write.mode("errorifexists").parquet(shared_paths[name])
+
+    _run_concurrently([build(name) for name in SHARED], parallel)
+    feeds = IngestedFeeds(spark, folder, ingested.tagged_tables, shared_paths)
     chosen = REPORTS if reports is None else reports
 
     def write(name: str, report: Report) -> Callable[[], None]:

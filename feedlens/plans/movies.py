@@ -51,9 +51,14 @@ def _titled(chosen: DataFrame, movie_lines: DataFrame) -> DataFrame:
     return F.broadcast(chosen).join(titles, "movie_id")
 
 
-def top_movies_of(rating_lines: DataFrame, movie_lines: DataFrame, k: int = 10) -> DataFrame:
-    sums = rating_sums(parse(rating_lines, RATINGS)).select("movie_id", "rating_sum")
-    chosen = top_k(sums, k, [F.desc("rating_sum"), F.asc("movie_id")])
+def shared_rating_sums(f: Feeds) -> DataFrame:
+    """Per-movie rating count and sum, shared by the movie reports."""
+    return f.shared("rating_sums", lambda: rating_sums(f.valid(RATINGS)))
+
+
+def top_movies_from(sums: DataFrame, movie_lines: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` largest rating sums (ties by smaller id), then titled."""
+    chosen = top_k(sums.select("movie_id", "rating_sum"), k, [F.desc("rating_sum"), F.asc("movie_id")])
     return (
         _titled(chosen, movie_lines)
         .orderBy(F.desc("rating_sum"), F.asc("movie_id"))
@@ -61,44 +66,50 @@ def top_movies_of(rating_lines: DataFrame, movie_lines: DataFrame, k: int = 10)
     )
 
 
+def top_movies_of(rating_lines: DataFrame, movie_lines: DataFrame, k: int = 10) -> DataFrame:
+    return top_movies_from(rating_sums(parse(rating_lines, RATINGS)), movie_lines, k)
+
+
 def top_movies(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` movies with the largest rating sums, titled after the cut."""
     f = Feeds.of(spark, folder)
-    return top_movies_of(f.lines("rating_lines"), f.lines("movie_lines"), k)
+    return top_movies_from(shared_rating_sums(f), f.lines("movie_lines"), k)
 
 
-def movies_min_ratings_of(ratings: DataFrame, min_ratings: int = 40) -> DataFrame:
-    """Movies with at least ``min_ratings`` valid ratings (repeats by one user count)."""
-    return rating_sums(ratings).filter(F.col("n_ratings") >= min_ratings)
+def movies_min_ratings_of(sums: DataFrame, min_ratings: int = 40) -> DataFrame:
+    """Movies with at least ``min_ratings`` valid ratings (repeats by one user count), from per-movie sums."""
+    return sums.filter(F.col("n_ratings") >= min_ratings)
 
 
 def movies_min_ratings(spark: SparkSession, folder: str, min_ratings: int = 40) -> DataFrame:
-    return movies_min_ratings_of(Feeds.of(spark, folder).valid(RATINGS), min_ratings).select(
+    return movies_min_ratings_of(shared_rating_sums(Feeds.of(spark, folder)), min_ratings).select(
         "movie_id", "n_ratings", "rating_sum"
     )
 
 
+def top_movies_min_ratings_from(
+    sums: DataFrame, movie_lines: DataFrame, k: int = 20, min_ratings: int = 40
+) -> DataFrame:
+    return top_movies_from(movies_min_ratings_of(sums, min_ratings), movie_lines, k).select(
+        "movie_id", "rating_sum", "title"
+    )
+
+
 def top_movies_min_ratings_of(
     rating_lines: DataFrame, movie_lines: DataFrame, k: int = 20, min_ratings: int = 40
 ) -> DataFrame:
-    sums = movies_min_ratings_of(parse(rating_lines, RATINGS), min_ratings).select("movie_id", "rating_sum")
-    chosen = top_k(sums, k, [F.desc("rating_sum"), F.asc("movie_id")])
-    return (
-        _titled(chosen, movie_lines)
-        .orderBy(F.desc("rating_sum"), F.asc("movie_id"))
-        .select("movie_id", "rating_sum", "title")
-    )
+    return top_movies_min_ratings_from(rating_sums(parse(rating_lines, RATINGS)), movie_lines, k, min_ratings)
 
 
 def top_movies_min_ratings(spark: SparkSession, folder: str, k: int = 20, min_ratings: int = 40) -> DataFrame:
     """Top ``k`` rating sums among movies with at least ``min_ratings`` ratings, titled after the cut."""
     f = Feeds.of(spark, folder)
-    return top_movies_min_ratings_of(f.lines("rating_lines"), f.lines("movie_lines"), k, min_ratings)
+    return top_movies_min_ratings_from(shared_rating_sums(f), f.lines("movie_lines"), k, min_ratings)
 
 
 def movie_rating_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Count, 64-bit sum and mean of valid rating values per movie."""
-    sums = rating_sums(Feeds.of(spark, folder).valid(RATINGS))
+    sums = shared_rating_sums(Feeds.of(spark, folder))
     return sums.withColumn("avg_rating", F.col("rating_sum") / F.col("n_ratings"))
 
 
@@ -127,7 +138,7 @@ def untitled_rated_movies(spark: SparkSession, folder: str) -> DataFrame:
     f = Feeds.of(spark, folder)
     # One row per catalogued id, so repeated catalogue lines cannot skew the anti join.
     catalogued = f.valid(MOVIES).select("movie_id").distinct()
-    return rating_sums(f.valid(RATINGS)).join(catalogued, "movie_id", "left_anti")
+    return shared_rating_sums(f).join(catalogued, "movie_id", "left_anti")
 
 
 def approx_distinct_raters_per_movie(spark: SparkSession, folder: str) -> DataFrame:
@@ -198,9 +209,9 @@ def genre_band_sums(ratings: DataFrame, movies: DataFrame, users: DataFrame) ->
     )
 
 
-def _genre_band_sums_at(spark: SparkSession, folder: str) -> DataFrame:
-    f = Feeds.of(spark, folder)
-    return genre_band_sums(f.valid(RATINGS), f.valid(MOVIES), f.valid(USERS))
+def shared_genre_band_sums(f: Feeds) -> DataFrame:
+    """Rating sums per band, occupation and genre, shared by the genre score and rank reports."""
+    return f.shared("genre_band_sums", lambda: genre_band_sums(f.valid(RATINGS), f.valid(MOVIES), f.valid(USERS)))
 
 
 def nest_genres(sums: DataFrame) -> DataFrame:
@@ -215,13 +226,13 @@ def nest_genres(sums: DataFrame) -> DataFrame:
 
 def genre_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Rating sums per adult age band, occupation and primary genre, nested per band and occupation."""
-    return nest_genres(_genre_band_sums_at(spark, folder))
+    return nest_genres(shared_genre_band_sums(Feeds.of(spark, folder)))
 
 
 def genre_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """Genres ranked by rating sum within each age band and occupation; ties share a rank."""
     ranked = rank_per_group(
-        _genre_band_sums_at(spark, folder), ["age_band", "occupation_id"], [F.desc("rating_sum")]
+        shared_genre_band_sums(Feeds.of(spark, folder)), ["age_band", "occupation_id"], [F.desc("rating_sum")]
     )
     return ranked.select("age_band", "occupation_id", "genre", "rating_sum", F.col("rank").cast("int"))
 
@@ -234,7 +245,7 @@ def _movie_genres(movie_lines: DataFrame) -> DataFrame:
 def genre_rating_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Number and sum of ratings per primary genre (movies described by their latest line)."""
     f = Feeds.of(spark, folder)
-    per_movie = rating_sums(f.valid(RATINGS))
+    per_movie = shared_rating_sums(f)
     return (
         per_movie.join(_movie_genres(f.lines("movie_lines")), "movie_id")
         .groupBy("genre")
@@ -245,7 +256,7 @@ def genre_rating_totals(spark: SparkSession, folder: str) -> DataFrame:
 def top_movies_per_genre(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """In each primary genre, the ``k`` movies with the largest rating sums, ranked 1..k."""
     f = Feeds.of(spark, folder)
-    per_movie = rating_sums(f.valid(RATINGS)).join(_movie_genres(f.lines("movie_lines")), "movie_id")
+    per_movie = shared_rating_sums(f).join(_movie_genres(f.lines("movie_lines")), "movie_id")
     ranked = top_k_per_group(per_movie, "genre", k, [F.desc("rating_sum"), F.asc("movie_id")])
     return ranked.select("genre", "movie_id", "rating_sum", F.col("rank").cast("int"))
 

@@ -22,7 +22,7 @@ from feedlens.operators.aggregates import amount_sum, lookup, top_k, top_k_per_g
 from feedlens.operators.sinks import write_text_lines
 from feedlens.sources.dimensions import latest_customers, load_customers, load_user_locations
 from feedlens.sources.feed_sql import with_feeds
-from feedlens.sources.feeds import Feeds, ingest, parse, rejected_lines, tag, valid_rows
+from feedlens.sources.feeds import Feeds, ingest, rejected_lines, tag, valid_rows
 from feedlens.sources.layouts import CUSTOMERS, LOCATIONS, PURCHASE_TEXT, PURCHASES, TRANSACTIONS
 
 # Location given to a buyer with no location line (this spelling is the report's).
@@ -51,6 +51,21 @@ def purchase_totals(purchases: DataFrame) -> DataFrame:
     return with_amount_total(totals, "total_amount")
 
 
+def shared_purchase_totals(f: Feeds) -> DataFrame:
+    """Per-customer purchase totals, shared by every purchase report."""
+    return f.shared("purchase_totals", lambda: purchase_totals(f.valid(PURCHASES)))
+
+
+def name_customers(totals: DataFrame, customer_lines: DataFrame) -> DataFrame:
+    """Label per-customer totals with every matching customer line, ordered by id."""
+    return (
+        totals.select("cust_id", "total_amount")
+        .join(load_customers(customer_lines), "cust_id")
+        .orderBy("cust_id", "line_id")
+        .select("cust_id", "name", "total_amount")
+    )
+
+
 def customer_sales_outputs(purchase_lines: DataFrame, customer_lines: DataFrame) -> CustomerSales:
     """Valid purchases summed per customer, joined to every matching customer line.
 
@@ -60,44 +75,36 @@ def customer_sales_outputs(purchase_lines: DataFrame, customer_lines: DataFrame)
     """
     purchases = ingest(purchase_lines, PURCHASES)
     totals = purchase_totals(purchases.valid).select("cust_id", "total_amount")
-    customers = load_customers(customer_lines)
-    report = (
-        totals.join(customers, "cust_id")
-        .orderBy("cust_id", "line_id")
-        .select("cust_id", "name", "total_amount")
-    )
     return CustomerSales(
         valid=purchases.valid,
         rejected=purchases.rejected,
         totals=totals.orderBy("cust_id"),
-        customers=customers.select("cust_id", "name"),
-        report=report,
+        customers=load_customers(customer_lines).select("cust_id", "name"),
+        report=name_customers(totals, customer_lines),
     )
 
 
 def customer_sales(spark: SparkSession, folder: str) -> DataFrame:
     f = Feeds.of(spark, folder)
-    return customer_sales_outputs(f.lines("purchase_lines"), f.lines("customer_lines")).report
+    return name_customers(shared_purchase_totals(f), f.lines("customer_lines"))
 
 
 def customer_purchase_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Purchase count and total per customer id, before any name lookup, by id."""
-    return purchase_totals(Feeds.of(spark, folder).valid(PURCHASES)).orderBy("cust_id")
+    return shared_purchase_totals(Feeds.of(spark, folder)).orderBy("cust_id")
 
 
-def top_customers_of(purchases: DataFrame, k: int = 10) -> DataFrame:
-    totals = purchase_totals(purchases)
+def top_customers_of(totals: DataFrame, k: int = 10) -> DataFrame:
     ranked = top_k(totals, k, [F.desc("total_amount"), F.asc("cust_id")], rank_col="rank")
     return ranked.select("cust_id", "total_amount", F.col("rank").cast("int"))
 
 
 def top_customers(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` customers with the largest purchase totals, ranked 1..k."""
-    return top_customers_of(Feeds.of(spark, folder).valid(PURCHASES), k)
+    return top_customers_of(shared_purchase_totals(Feeds.of(spark, folder)), k)
 
 
-def named_customer_totals_of(purchase_lines: DataFrame, customer_lines: DataFrame) -> DataFrame:
-    totals = purchase_totals(parse(purchase_lines, PURCHASES))
+def named_customer_totals_of(totals: DataFrame, customer_lines: DataFrame) -> DataFrame:
     named = lookup(totals, latest_customers(customer_lines), "cust_id", {"name": UNKNOWN_NAME})
     return named.select("cust_id", "name", "n_purchases", "total_amount")
 
@@ -105,11 +112,10 @@ def named_customer_totals_of(purchase_lines: DataFrame, customer_lines: DataFram
 def named_customer_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Every purchasing customer with the name of its latest customer line, or ``unknown``."""
     f = Feeds.of(spark, folder)
-    return named_customer_totals_of(f.lines("purchase_lines"), f.lines("customer_lines"))
+    return named_customer_totals_of(shared_purchase_totals(f), f.lines("customer_lines"))
 
 
-def unmatched_purchase_customers_of(purchase_lines: DataFrame, customer_lines: DataFrame) -> DataFrame:
-    totals = purchase_totals(parse(purchase_lines, PURCHASES))
+def unmatched_purchase_customers_of(totals: DataFrame, customer_lines: DataFrame) -> DataFrame:
     # One row per known id: an id repeated on many customer lines must not become
     # a skewed partition on the side of an anti join that cannot be split.
     known = load_customers(customer_lines).select("cust_id").distinct()
@@ -119,7 +125,7 @@ def unmatched_purchase_customers_of(purchase_lines: DataFrame, customer_lines: D
 def unmatched_purchase_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Purchasing customers that no usable customer line names, with their totals."""
     f = Feeds.of(spark, folder)
-    return unmatched_purchase_customers_of(f.lines("purchase_lines"), f.lines("customer_lines"))
+    return unmatched_purchase_customers_of(shared_purchase_totals(f), f.lines("customer_lines"))
 
 
 def purchase_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,10 +162,16 @@ def location_product_totals(transactions: DataFrame, location_lines: DataFrame)
     return with_amount_total(totals, "total_amount")
 
 
+def shared_location_product_totals(f: Feeds) -> DataFrame:
+    """Per (location, product) totals, shared by the location and product reports."""
+    return f.shared(
+        "location_product_totals", lambda: location_product_totals(f.valid(TRANSACTIONS), f.lines("location_lines"))
+    )
+
+
 def location_product_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Sales per buyer location and product; see :func:`export_location_product_sales` for the text export."""
-    f = Feeds.of(spark, folder)
-    return location_product_totals(f.valid(TRANSACTIONS), f.lines("location_lines"))
+    return shared_location_product_totals(Feeds.of(spark, folder))
 
 
 def location_sales_lines(transaction_lines: DataFrame, location_lines: DataFrame) -> DataFrame:

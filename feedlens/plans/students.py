@@ -43,22 +43,35 @@ class StudentTotals:
     rejected: DataFrame
 
 
-def student_totals_outputs(mark_lines: DataFrame, student_lines: DataFrame) -> StudentTotals:
-    """Totals per student with current standard, name and city, largest total first."""
-    marks = ingest(mark_lines, MARKS)
-    summary = mark_summary(marks.valid).select("student_id", "total_marks", "standard")
+def shared_mark_summary(f: Feeds) -> DataFrame:
+    """Per-student mark summary, shared by the student reports."""
+    return f.shared("mark_summary", lambda: mark_summary(f.valid(MARKS)))
+
+
+def name_students(summary: DataFrame, student_lines: DataFrame) -> DataFrame:
+    """Totals with name and city of the latest student line (or ``unknown``), largest total first."""
     named = lookup(
-        summary, load_students(student_lines), "student_id", {"name": UNKNOWN_STUDENT, "city": UNKNOWN_STUDENT}
+        summary.select("student_id", "total_marks", "standard"),
+        load_students(student_lines),
+        "student_id",
+        {"name": UNKNOWN_STUDENT, "city": UNKNOWN_STUDENT},
     )
-    report = named.orderBy(F.desc("total_marks"), F.asc("student_id")).select(
+    return named.orderBy(F.desc("total_marks"), F.asc("student_id")).select(
         "student_id", "name", "city", "standard", "total_marks"
     )
-    return StudentTotals(report=report, rejected=marks.rejected.orderBy("line_id"))
+
+
+def student_totals_outputs(mark_lines: DataFrame, student_lines: DataFrame) -> StudentTotals:
+    """Totals per student with current standard, name and city, largest total first."""
+    marks = ingest(mark_lines, MARKS)
+    return StudentTotals(
+        report=name_students(mark_summary(marks.valid), student_lines), rejected=marks.rejected.orderBy("line_id")
+    )
 
 
 def student_totals(spark: SparkSession, folder: str) -> DataFrame:
     f = Feeds.of(spark, folder)
-    return student_totals_outputs(f.lines("mark_lines"), f.lines("student_lines")).report
+    return name_students(shared_mark_summary(f), f.lines("student_lines"))
 
 
 def mark_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +81,7 @@ def mark_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def student_mark_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per student: total marks, number of marks and current standard."""
-    return mark_summary(Feeds.of(spark, folder).valid(MARKS)).select("student_id", "n_marks", "total_marks", "standard")
+    return shared_mark_summary(Feeds.of(spark, folder)).select("student_id", "n_marks", "total_marks", "standard")
 
 
 def subject_mark_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,7 +97,7 @@ def subject_mark_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_students_per_standard(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     """In each current standard, the ``k`` students with the largest totals, ranked 1..k."""
-    summary = mark_summary(Feeds.of(spark, folder).valid(MARKS))
+    summary = shared_mark_summary(Feeds.of(spark, folder))
     ranked = top_k_per_group(summary, "standard", k, [F.desc("total_marks"), F.asc("student_id")])
     return ranked.select("standard", "student_id", "total_marks", F.col("rank").cast("int"))
 

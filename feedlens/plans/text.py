@@ -45,13 +45,18 @@ def word_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return explode_words(Feeds.of(spark, folder).lines(TEXT_TABLE))
 
 
+def shared_word_counts(f: Feeds) -> DataFrame:
+    """Occurrences per token, shared by the word reports."""
+    return f.shared("word_counts", lambda: count_words(f.lines(TEXT_TABLE)))
+
+
 def word_count(spark: SparkSession, folder: str) -> DataFrame:
-    return count_words(Feeds.of(spark, folder).lines(TEXT_TABLE))
+    return shared_word_counts(Feeds.of(spark, folder))
 
 
 def top_words(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
     """The ``k`` most frequent tokens, ties by code-point order, ranked 1..k."""
-    counts = count_words(Feeds.of(spark, folder).lines(TEXT_TABLE))
+    counts = shared_word_counts(Feeds.of(spark, folder))
     ranked = top_k(counts, k, [F.desc("n"), F.asc("word")], rank_col="rank")
     return ranked.select("word", "n", F.col("rank").cast("int"))
 

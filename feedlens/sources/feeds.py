@@ -9,6 +9,7 @@ input once per action and pushes nothing through Python.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -164,6 +165,15 @@ class Feeds:
     def rejected(self, layout: Layout) -> DataFrame:
         return rejected_lines(self.tagged(layout))
 
+    def shared(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """An intermediate result that several reports start from (e.g. rating sums per movie).
+
+        Built on demand here; a job that wrote it once (see
+        :class:`IngestedFeeds`) reads it back instead, so the fact table is
+        aggregated once for all those reports.
+        """
+        return build()
+
 
 class IngestedFeeds(Feeds):
     """Feeds whose tagged tables were written once and are read back instead of re-split.
@@ -171,12 +181,24 @@ class IngestedFeeds(Feeds):
     ``tagged_tables`` maps a feed's table name to the folder holding its tagged
     rows, partitioned by ``is_valid`` so that reading the valid rows prunes the
     rejected ones at the file level.  Layouts without a written table fall
-    back to splitting the raw lines.
+    back to splitting the raw lines.  ``shared_tables`` maps names of shared
+    intermediate results to folders where they were written.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, tagged_tables: dict[Layout, str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        tagged_tables: dict[Layout, str],
+        shared_tables: dict[str, str] | None = None,
+    ):
         super().__init__(spark, folder)
         self.tagged_tables = dict(tagged_tables)
+        self.shared_tables = dict(shared_tables or {})
+
+    def shared(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        path = self.shared_tables.get(name)
+        return build() if path is None else self.spark.read.parquet(path)
 
     def tagged(self, layout: Layout) -> DataFrame:
         path = self.tagged_tables.get(layout)
