@@ -66,7 +66,10 @@ def amount_total(alias: str) -> Column:
     """The total built from :func:`amount_sum`'s columns."""
     units, inexact, double = F.col(f"_{alias}_units"), F.col(f"_{alias}_inexact"), F.col(f"_{alias}_double")
     exact = (inexact == 0) & units.isNotNull()
-    return F.when(exact, units / AMOUNT_UNITS).otherwise(double).alias(alias)
+    # Dividing as decimals keeps the quotient exact, so the one rounding to
+    # double is correct even for counts beyond 2^53 units.
+    quotient = (units.cast("decimal(38,0)") / F.lit(AMOUNT_UNITS).cast("decimal(38,0)")).cast("double")
+    return F.when(exact, quotient).otherwise(double).alias(alias)
 
 
 def with_amount_total(df: DataFrame, alias: str) -> DataFrame:

@@ -42,3 +42,11 @@ def test_top_k_breaks_ties_by_key(spark):
     grouped = spark.createDataFrame([("a", 1, 5), ("a", 2, 5), ("a", 3, 9), ("b", 4, 1)], "g STRING, id INT, n INT")
     ranked = sorted(map(tuple, top_k_per_group(grouped, "g", 2, [F.desc("n"), F.asc("id")]).collect()))
     assert ranked == [("a", 1, 5, 2), ("a", 3, 9, 1), ("b", 4, 1, 1)]
+
+
+def test_amount_sum_rounds_large_totals_once(spark):
+    from decimal import Decimal
+
+    amounts = [99_999_999_999.99] * 300
+    exact = Decimal("99999999999.99") * 300
+    assert _total(spark, amounts) == float(exact)
