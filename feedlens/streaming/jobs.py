@@ -11,7 +11,9 @@ Two kinds of output are written, both keyed by micro-batch id:
   ``<table>/batch=<id>``;
 * running aggregates run in ``update`` mode and append only the keys whose
   totals changed under ``<table>/batch=<id>``; :func:`read_running_table`
-  keeps, per key, the row of the latest batch, which is the current total.
+  keeps, per key, the row of the latest batch, which is the current total,
+  and :func:`compact_running_table` snapshots those totals so that reads
+  only scan the batches written since.
 
 A batch whose output folder is already complete is not written again, and
 an incomplete one is replaced by the replay of the same batch, so a restart
@@ -30,7 +32,7 @@ from feedlens.functions.fields import INTEGER_PATTERN
 from feedlens.operators.aggregates import last_per_key
 from feedlens.sources.feeds import LINE_SCHEMA, rejected_lines, tag, valid_rows
 from feedlens.sources.layouts import Layout
-from feedlens.sources.storage import COMMIT_MARKER, exists
+from feedlens.sources.storage import COMMIT_MARKER, exists, read_current, write_next_version
 
 BATCH_COLUMN = "batch"
 
@@ -108,11 +110,36 @@ def run_running_aggregate(
     return _start(totals.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
 
 
-def read_running_table(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
-    """Current totals of a running aggregate: per key, the row written by the latest batch."""
+def _snapshots(table: str) -> str:
+    # A leading underscore keeps the snapshots out of the table's own partition listing.
+    return f"{table}/_snapshots"
+
+
+def _latest_rows(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
+    """Per key, the latest row with its batch number: the last snapshot plus the updates after it."""
     updates = spark.read.parquet(table)
+    snapshot = read_current(spark, _snapshots(table))
+    if snapshot is not None:
+        covered = snapshot.agg(F.max(BATCH_COLUMN)).first()[0]
+        if covered is not None:
+            updates = snapshot.unionByName(updates.filter(F.col(BATCH_COLUMN) > covered))
     values = [c for c in updates.columns if c not in keys and c != BATCH_COLUMN]
-    return last_per_key(updates, list(keys), BATCH_COLUMN, values)
+    return last_per_key(updates, list(keys), BATCH_COLUMN, [*values, BATCH_COLUMN])
+
+
+def read_running_table(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
+    """Current totals of a running aggregate: per key, the row written by the latest batch."""
+    return _latest_rows(spark, table, keys).drop(BATCH_COLUMN)
+
+
+def compact_running_table(spark: SparkSession, table: str, keys: Sequence[str]) -> int:
+    """Write the current totals as a snapshot; later reads scan only the batches after it.
+
+    Safe to run while the job is running: a batch that lands during the
+    compaction has a larger batch number than the snapshot records and is
+    still read from its own folder.  Returns the snapshot's version.
+    """
+    return write_next_version(spark, _snapshots(table), _latest_rows(spark, table, keys))
 
 
 def event_time(ts: str = "ts") -> F.Column:

@@ -44,11 +44,16 @@ def test_running_totals_across_restarts(spark, tmp_path):
 
     _land(spark, landing, 1, ["1,Art,5,9th", "2,Art,7,8th"])
     run()
+    jobs.compact_running_table(spark, result, reports.STUDENT_KEYS)
     _land(spark, landing, 3, ["1,Art,6,10th", "x,Art,1,9th"])
     run()
     current = sorted(rows(jobs.read_running_table(spark, result, reports.STUDENT_KEYS).select(
         "student_id", "n_marks", "total_marks", "standard")))
     assert current == [(1, 2, 11, "10th"), (2, 1, 7, "8th")]
+    jobs.compact_running_table(spark, result, reports.STUDENT_KEYS)
+    compacted = sorted(rows(jobs.read_running_table(spark, result, reports.STUDENT_KEYS).select(
+        "student_id", "n_marks", "total_marks", "standard")))
+    assert compacted == current
 
 
 def test_windowed_counts_drop_late_rows(spark, tmp_path):
