@@ -127,6 +127,14 @@ def test_all_reports_writes_every_report(spark, sf0001, tmp_path):
         table = name.replace("_shape", "")
         assert n_valid + quarantined[name] == spark.read.parquet(f"{sf0001}/{table}.parquet").count()
     assert spark.read.text(f"{out}/exports/location_sales_text").count() == reports_written["location_product_sales"]
+    # Reports built from the ingested tables and shared intermediates equal the
+    # same reports computed straight from the raw feeds.
+    for name, report in batch.REPORTS.items():
+        if name.startswith("approx"):
+            continue
+        written = sorted(map(repr, map(tuple, spark.read.parquet(f"{out}/reports/{name}").collect())))
+        direct = sorted(map(repr, map(tuple, report(spark, sf0001).collect())))
+        assert written == direct, name
 
 
 def test_write_ingested_splits_every_line_once(spark, sf001, tmp_path):
