@@ -209,3 +209,16 @@ def test_windowed_counts_match_brute_force_on_real_ratings(spark, sf001, tmp_pat
     watermark = max(ts for _, ts in events) - 3600
     want = Counter((m, ts - ts % 3600) for m, ts in events if ts - ts % 3600 + 3600 <= watermark)
     assert got == want
+
+
+def test_command_line_writes_reports(spark, sf0001, tmp_path):
+    from feedlens import cli
+
+    out = str(tmp_path / "top_movies")
+    assert cli.main(["report", "top_movies", "--input", sf0001, "--output", out]) == 0
+    from feedlens.plans import movies
+
+    assert sorted(rows(spark.read.parquet(out))) == sorted(rows(movies.top_movies(spark, sf0001)))
+    typed = str(tmp_path / "ratings")
+    assert cli.main(["ingest", "rating_lines", "--input", sf0001, "--output", typed]) == 0
+    assert spark.read.parquet(typed).count() == spark.read.parquet(f"{sf0001}/rating_lines.parquet").count()
