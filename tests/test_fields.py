@@ -31,7 +31,8 @@ def _java_split(line: str | None, sep: str) -> list[str] | None:
     return parts
 
 
-CASES = ["", ",", ",,", "a", "a,b,,", "a,,c,d", ",a", "a:::b", "a:::", "a:::::", "a::::b", "::", " x ", "a  b ", "  ", None]
+CASES = ["", ",", ",,", "a", "a,b,,", "a,,c,d", ",a", "a:::b", "a:::", "a:::::", "a::::b", "::", " x ", "a  b ", "  ", None,
+         "a,b,\r", "a b \r\n", "x\u00a0y z", "ä, ö ,", "\t,\t", "a::b::\u2028"]
 
 
 @pytest.mark.parametrize("sep", [",", " ", "::"])
