@@ -17,10 +17,26 @@ import argparse
 import sys
 
 from feedlens.operators.sinks import write_table
-from feedlens.plans import batch, ingest, sales
+from feedlens.plans import arrival, batch, ingest, movies, sales, students, text
 from feedlens.session import build_session
 from feedlens.sources.layouts import PURCHASE_TEXT, QUALITY_RULES
 
+# Reports the report command can write: everything the all-reports job writes plus the
+# row-level and diagnostic reports it leaves out.
+CLI_REPORTS = {
+    **batch.REPORTS,
+    "ratings_enriched": movies.ratings_enriched,
+    "transactions_located": sales.transactions_located,
+    "purchase_rejects": sales.purchase_rejects,
+    "mark_rejects": students.mark_rejects,
+    "tag_rating_lines": movies.tag_rating_lines,
+    "primary_genres": movies.primary_genres,
+    "adult_user_age_bands": movies.adult_user_age_bands,
+    "word_tokens": text.word_tokens,
+    "rating_lateness_profile": arrival.rating_lateness_profile,
+    "location_sales_text": sales.location_sales_text,
+}
+
 # Feeds the ingest command knows, by table name; purchases are ingested by field count only.
 INGEST_LAYOUTS = {layout.table: layout for layout in QUALITY_RULES}
 INGEST_LAYOUTS[PURCHASE_TEXT.table] = PURCHASE_TEXT
@@ -30,7 +46,7 @@ def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="feedlens", description=__doc__.split("\n\n")[0])
     sub = p.add_subparsers(dest="command", required=True)
     report = sub.add_parser("report", help="write one report")
-    report.add_argument("name", choices=sorted(batch.REPORTS))
+    report.add_argument("name", choices=sorted(CLI_REPORTS))
     feed = sub.add_parser("ingest", help="write a feed's typed table and quarantine")
     feed.add_argument("feed", choices=sorted(INGEST_LAYOUTS))
     sub.add_parser("all-reports", help="ingest every feed once and write every report")
@@ -46,7 +62,7 @@ def main(argv: list[str] | None = None) -> int:
     args = parser().parse_args(argv)
     spark = build_session(shuffle_partitions=args.shuffle_partitions)
     if args.command == "report":
-        write_table(batch.REPORTS[args.name](spark, args.input), args.output)
+        write_table(CLI_REPORTS[args.name](spark, args.input), args.output)
     elif args.command == "ingest":
         ingest.write_ingested(spark, args.input, INGEST_LAYOUTS[args.feed], args.output)
     elif args.command == "all-reports":

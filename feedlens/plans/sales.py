@@ -4,9 +4,11 @@ Purchases (``,``-separated, ids as text) are summed per customer and labelled
 with customer names; transactions (space-separated, typed) are located through
 the latest location line of their buyer and summed per location and product.
 
-Each report has a DataFrame-level function (line tables in, DataFrame out)
-and a folder-level function ``name(spark, folder)`` that reads the line tables
-of a data folder.
+Each report is a folder-level function ``name(spark, folder)`` that reads the
+line tables of a data folder; the DataFrame-level functions it is built from
+(``*_outputs``, ``*_of``, ``location_sales_lines`` ...) take line tables or
+per-customer totals directly.  Money is summed exactly where possible (see
+:func:`feedlens.operators.aggregates.amount_sum`).
 """
 
 from __future__ import annotations
@@ -156,7 +158,7 @@ def locate(transactions: DataFrame, location_lines: DataFrame) -> DataFrame:
 
 
 def location_product_totals(transactions: DataFrame, location_lines: DataFrame) -> DataFrame:
-    """Double sum of amounts per (location, prod_id)."""
+    """Sum of amounts per (location, prod_id); buyers without a location count under ``unkown``."""
     located = locate(transactions.select("cust_id", "prod_id", "amount"), location_lines)
     totals = located.groupBy("location", "prod_id").agg(*amount_sum("amount", "total_amount"))
     return with_amount_total(totals, "total_amount")
