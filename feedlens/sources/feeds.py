@@ -27,8 +27,12 @@ def table_path(folder: str, table: str) -> str:
 
 
 def read_lines(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The ``(line_id, line)`` columns of a line table stored as Parquet."""
-    return spark.read.parquet(table_path(folder, table)).select("line_id", "line")
+    """The ``(line_id, line)`` columns of a line table stored as Parquet.
+
+    The schema is given rather than inferred, so no file footer is read while
+    the plan is built and only these two columns are ever scanned.
+    """
+    return spark.read.schema(LINE_SCHEMA).parquet(table_path(folder, table))
 
 
 def scan_text(spark: SparkSession, path: str) -> DataFrame:
@@ -65,12 +69,12 @@ def tag(lines: DataFrame, layout: Layout) -> DataFrame:
     ``is_valid``.  Casts sit inside the validity flag, so a bad number in a
     column that a later step prunes still rejects its line.
 
-    The work is staged over three projections (split; typed fields and field
-    count; flag) so that Catalyst keeps each stage's expressions computed once
-    per line instead of inlining the split into every reference.
+    The select names the split pieces and the field count check once and
+    refers to them by name (lateral column aliases), which Spark plans as
+    stacked projections: the split, the casts and the checks are each
+    computed once per line instead of being inlined into every reference.
     """
     parts = F.col("_parts")
-    with_parts = lines.select("line_id", "line", split_parts(F.col("line"), layout.sep).alias("_parts"))
     typed: dict[str, Column] = {}
     for i, name in enumerate(layout.fields):
         text = part(parts, i)
@@ -81,15 +85,21 @@ def tag(lines: DataFrame, layout: Layout) -> DataFrame:
         else:
             typed[name] = text
     shape = has_exactly(parts, layout.n_fields) if layout.exact else has_at_least(parts, layout.n_fields)
-    fields = with_parts.select("line_id", "line", *[typed[n].alias(n) for n in layout.fields], shape.alias("_shape"))
     valid = F.col("_shape")
     for name in (*layout.ints, *layout.numbers):
         valid = valid & F.col(name).isNotNull()
-    return fields.select("line_id", "line", *layout.fields, F.coalesce(valid, F.lit(False)).alias("is_valid"))
+    return lines.select(
+        "line_id",
+        "line",
+        split_parts(F.col("line"), layout.sep).alias("_parts"),
+        *[typed[n].alias(n) for n in layout.fields],
+        shape.alias("_shape"),
+        F.coalesce(valid, F.lit(False)).alias("is_valid"),
+    ).drop("_parts", "_shape")
 
 
 def _rows_where(tagged: DataFrame, condition: Column, columns: list[str]) -> DataFrame:
-    """Rows meeting ``condition``, emitted by exploding a zero-or-one element array.
+    """Rows meeting ``condition``, emitted by a generator over a zero-or-one element array.
 
     A plain filter on the derived flag would be pushed below the projections
     of :func:`tag` and re-split each line for every field it mentions; a
@@ -97,9 +107,7 @@ def _rows_where(tagged: DataFrame, condition: Column, columns: list[str]) -> Dat
     casts and checks stay evaluated once per line.
     """
     record = F.struct(*[F.col(c) for c in columns])
-    return tagged.select(F.explode(F.when(condition, F.array(record))).alias("_row")).select(
-        *[F.col(f"_row.{c}").alias(c) for c in columns]
-    )
+    return tagged.select(F.inline(F.when(condition, F.array(record))))
 
 
 def valid_rows(tagged: DataFrame, layout: Layout, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -139,14 +147,18 @@ def reject_count(tagged: DataFrame) -> DataFrame:
 class Feeds:
     """Typed access to the line tables of one data folder.
 
-    ``Feeds(spark, folder).valid(RATINGS)`` gives the valid rating rows; every
-    call builds a fresh lazy plan, so Catalyst prunes each use to the columns
-    it needs.
+    ``Feeds(spark, folder).valid(RATINGS)`` gives the valid rating rows.  The
+    line and tagged DataFrames of each feed are built once per ``Feeds`` and
+    reused (they are lazy plans, not data), so a report that reads a feed
+    twice plans it once, and Catalyst still prunes each use to the columns it
+    needs.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._lines: dict[str, DataFrame] = {}
+        self._tagged: dict[Layout, DataFrame] = {}
 
     @staticmethod
     def of(spark: SparkSession, folder: str | Feeds) -> Feeds:
@@ -154,10 +166,14 @@ class Feeds:
         return folder if isinstance(folder, Feeds) else Feeds(spark, folder)
 
     def lines(self, table: str) -> DataFrame:
-        return read_lines(self.spark, self.folder, table)
+        if table not in self._lines:
+            self._lines[table] = read_lines(self.spark, self.folder, table)
+        return self._lines[table]
 
     def tagged(self, layout: Layout) -> DataFrame:
-        return tag(self.lines(layout.table), layout)
+        if layout not in self._tagged:
+            self._tagged[layout] = tag(self.lines(layout.table), layout)
+        return self._tagged[layout]
 
     def valid(self, layout: Layout) -> DataFrame:
         return valid_rows(self.tagged(layout), layout)
