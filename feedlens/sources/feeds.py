@@ -104,10 +104,14 @@ def _rows_where(tagged: DataFrame, condition: Column, columns: list[str]) -> Dat
     A plain filter on the derived flag would be pushed below the projections
     of :func:`tag` and re-split each line for every field it mentions; a
     generator is not a place Catalyst pushes filters into, so the split,
-    casts and checks stay evaluated once per line.
+    casts and checks stay evaluated once per line.  Fields are read out of the
+    generated struct by name, which lets Catalyst prune the ones a report
+    never uses down to the scan.
     """
     record = F.struct(*[F.col(c) for c in columns])
-    return tagged.select(F.inline(F.when(condition, F.array(record))))
+    return tagged.select(F.explode(F.when(condition, F.array(record))).alias("_row")).select(
+        *[F.col(f"_row.{c}").alias(c) for c in columns]
+    )
 
 
 def valid_rows(tagged: DataFrame, layout: Layout, extra: tuple[str, ...] = ()) -> DataFrame:
