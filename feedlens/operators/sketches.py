@@ -1,21 +1,59 @@
 """Bounded-memory summaries that Spark builds per partition and merges.
 
-Distinct counts and quantiles use Spark's own mergeable sketches
-(``hll_sketch_agg``, ``percentile_approx``).  Frequent items have no built-in
-sketch, so :func:`frequent_items` builds a Misra-Gries summary inside each
-partition with pandas and lets Spark shuffle and merge the summaries.
+Distinct counts and quantiles use Spark's own mergeable sketches (HLL and
+KLL).  Each input task builds one sketch per key; merging all of them in the
+key's single reducer would make a hot key (one movie, one age, or the one
+group of a global count) receive a sketch from every task of the job.  The
+merges therefore run in two levels: a task's sketches go to one of
+``salt_buckets`` merge groups chosen by its partition number, and the few
+merged sketches per key are combined last.
+
+Frequent items have no built-in sketch, so :func:`frequent_items` builds a
+Misra-Gries summary inside each partition with pandas and lets Spark shuffle
+and merge the summaries.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+# Merge groups per key in the first level of a sketch merge.
+SALT_BUCKETS = 64
+
+
+def _task_bucket(salt_buckets: int) -> Column:
+    """Merge group of a task's partial sketches: its partition number modulo the bucket count."""
+    return F.spark_partition_id() % salt_buckets
+
+
+def distinct_count_sketches(
+    df: DataFrame, keys: Sequence[str], column: str, lg_k: int, salt_buckets: int = SALT_BUCKETS
+) -> DataFrame:
+    """One HLL sketch of ``column`` per key (``_sketch``), merged in two levels."""
+    partial = df.groupBy(*keys, _task_bucket(salt_buckets).alias("_bucket")).agg(
+        F.hll_sketch_agg(column, lg_k).alias("_sketch")
+    )
+    return partial.groupBy(*keys).agg(F.hll_union_agg("_sketch").alias("_sketch"))
+
+
+def quantile_sketches(
+    df: DataFrame, keys: Sequence[str], column: str, k: int, salt_buckets: int = SALT_BUCKETS
+) -> DataFrame:
+    """One KLL sketch of the integer ``column`` per key (``_sketch``) plus the exact row count ``_n``."""
+    partial = df.groupBy(*keys, _task_bucket(salt_buckets).alias("_bucket")).agg(
+        F.kll_sketch_agg_bigint(F.col(column).cast("long"), k).alias("_sketch"), F.count("*").alias("_n")
+    )
+    return partial.groupBy(*keys).agg(
+        F.kll_merge_agg_bigint("_sketch").alias("_sketch"), F.sum("_n").alias("_n")
+    )
+
+
 def summary_capacity(error: float) -> int:
     """Counters per summary so that every count is under-estimated by at most ``error / 2`` of the total."""
     return math.ceil(2.0 / error)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from feedlens.functions.fields import fields
 from feedlens.functions.values import ADULT_AGE, age_band, primary_genre
 from feedlens.operators.aggregates import rank_per_group, top_k, top_k_per_group
+from feedlens.operators.sketches import distinct_count_sketches
 from feedlens.sources.dimensions import latest_movies, latest_users
 from feedlens.sources.feed_sql import with_feeds
 from feedlens.sources.feeds import Feeds, parse
@@ -145,15 +146,13 @@ def approx_distinct_raters_per_movie(spark: SparkSession, folder: str) -> DataFr
     """Approximate number of distinct users per rated movie, from mergeable HLL sketches.
 
     Each input partition builds one small sketch per movie and only sketches
-    are shuffled and merged, so memory per movie is bounded however many
-    ratings it has; small counts are exact.
+    are shuffled and merged (in two levels, so a movie rated in every
+    partition does not funnel every partition's sketch into one task);
+    memory per movie is bounded however many ratings it has, and small
+    counts are exact.
     """
-    sketches = (
-        Feeds.of(spark, folder)
-        .valid(RATINGS)
-        .groupBy("movie_id")
-        .agg(F.hll_sketch_agg("user_id", RATERS_SKETCH_LG_K).alias("_sketch"))
-    )
+    ratings = Feeds.of(spark, folder).valid(RATINGS)
+    sketches = distinct_count_sketches(ratings, ["movie_id"], "user_id", RATERS_SKETCH_LG_K)
     return sketches.select("movie_id", F.hll_sketch_estimate("_sketch").alias("n_users_approx"))
 
 

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.values import ADULT_AGE, age_band
 from feedlens.operators.aggregates import truncated_mean
+from feedlens.operators.sketches import quantile_sketches
 from feedlens.sources.feed_sql import with_feeds
 from feedlens.sources.feeds import Feeds
 from feedlens.sources.layouts import FRIENDS
 
-# Rank accuracy of the quartile sketch: the rank error is at most n / QUANTILE_ACCURACY.
-QUANTILE_ACCURACY = 10_000
+# Size of the KLL quartile sketch; its normalized rank error is well under 0.5% at this size.
+QUANTILE_SKETCH_K = 2_000
 
 
 def friends_by_age(profiles: DataFrame) -> DataFrame:
@@ -39,27 +40,22 @@ def friends_by_age_band(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_friends_quantiles_by_age(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate quartiles of friend counts per age, from a mergeable quantile sketch.
+    """Approximate quartiles of friend counts per age, from mergeable KLL sketches.
 
-    ``percentile_approx`` keeps a bounded summary per age and merges the
-    partial summaries of each input partition, so a very common age costs no
-    more memory than a rare one.  Each quartile is a value that occurs.
+    Each input partition keeps a bounded sketch per age and the sketches are
+    merged in two levels, so a very common age costs no more memory than a
+    rare one and no task merges a sketch from every partition.  Each quartile
+    is a value that occurs; ages with fewer values than the sketch holds are
+    exact.
     """
-    grouped = (
-        Feeds.of(spark, folder)
-        .valid(FRIENDS)
-        .groupBy("age")
-        .agg(
-            F.count("*").alias("n_profiles"),
-            F.percentile_approx("num_friends", [0.25, 0.5, 0.75], QUANTILE_ACCURACY).alias("_q"),
-        )
-    )
-    return grouped.select(
+    sketches = quantile_sketches(Feeds.of(spark, folder).valid(FRIENDS), ["age"], "num_friends", QUANTILE_SKETCH_K)
+    quartile = {q: F.kll_sketch_get_quantile_bigint("_sketch", F.lit(q)).cast("int") for q in (0.25, 0.5, 0.75)}
+    return sketches.select(
         "age",
-        "n_profiles",
-        F.col("_q")[0].alias("p25"),
-        F.col("_q")[1].alias("p50"),
-        F.col("_q")[2].alias("p75"),
+        F.col("_n").alias("n_profiles"),
+        quartile[0.25].alias("p25"),
+        quartile[0.5].alias("p50"),
+        quartile[0.75].alias("p75"),
     )
 
 

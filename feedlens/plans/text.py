@@ -20,6 +20,8 @@ from feedlens.sources.layouts import TEXT_TABLE
 
 # log2 of the buckets of the distinct-word sketch: 2^14 buckets, about 0.8% standard error.
 WORDS_SKETCH_LG_K = 14
+# Groups of the first merge level of the distinct-word sketch.
+WORDS_MERGE_GROUPS = 1024
 # Allowed error of approximate word counts, as a share of all tokens.
 TOP_WORDS_ERROR = 0.001
 
@@ -62,10 +64,18 @@ def top_words(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
 
 
 def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate number of distinct tokens (HLL sketch) and the exact number of tokens."""
-    return words(Feeds.of(spark, folder).lines(TEXT_TABLE)).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("word", WORDS_SKETCH_LG_K)).alias("n_words_approx"),
-        F.count("*").alias("n_tokens"),
+    """Approximate number of distinct tokens (HLL sketch) and the exact number of tokens.
+
+    Task sketches are first merged in ``WORDS_MERGE_GROUPS`` groups, so the
+    final single-row merge combines that many sketches rather than one per
+    input task.
+    """
+    tokens_per_task = words(Feeds.of(spark, folder).lines(TEXT_TABLE)).groupBy(
+        (F.spark_partition_id() % WORDS_MERGE_GROUPS).alias("_bucket")
+    ).agg(F.hll_sketch_agg("word", WORDS_SKETCH_LG_K).alias("_sketch"), F.count("*").alias("_n"))
+    return tokens_per_task.agg(
+        F.hll_sketch_estimate(F.hll_union_agg("_sketch")).alias("n_words_approx"),
+        F.sum("_n").cast("long").alias("n_tokens"),
     )
 
 

@@ -73,3 +73,28 @@ def test_approx_top_words_fills_k_rows_when_all_words_are_rare(spark, make_folde
     top = text.approx_top_words(spark, folder).collect()
     assert len(top) == 100 and len({r.word for r in top}) == 100
     assert all(0 <= r.n_approx <= 1 for r in top)
+
+
+def test_quantile_sketch_on_one_hot_group(spark):
+    # Made-up counts: one key holds most rows, spread over many partitions.
+    from pyspark.sql import functions as F
+
+    from feedlens.operators.sketches import quantile_sketches
+
+    n = 400_000
+    df = spark.range(n).select(
+        F.when(F.col("id") % 10 == 0, F.lit(2)).otherwise(F.lit(1)).alias("k"),
+        ((F.col("id") * 7919) % 100_003).cast("int").alias("v"),
+    ).repartition(32)
+    sketches = quantile_sketches(df, ["k"], "v", 2_000, salt_buckets=4)
+    row = sketches.filter("k = 1").select(
+        "_n", *[F.kll_sketch_get_quantile_bigint("_sketch", F.lit(q)).alias(f"q{int(q * 100)}") for q in (0.25, 0.5, 0.75)]
+    ).first()
+    values = sorted(r.v for r in df.filter("k = 1").select("v").collect())
+    assert row._n == len(values)
+    import bisect
+
+    for q, got in ((0.25, row.q25), (0.5, row.q50), (0.75, row.q75)):
+        lo, hi = bisect.bisect_left(values, got), bisect.bisect_right(values, got)
+        target = q * len(values)
+        assert lo <= target + 0.01 * len(values) and hi >= target - 0.01 * len(values)
