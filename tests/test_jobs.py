@@ -222,3 +222,27 @@ def test_command_line_writes_reports(spark, sf0001, tmp_path):
     typed = str(tmp_path / "ratings")
     assert cli.main(["ingest", "rating_lines", "--input", sf0001, "--output", typed]) == 0
     assert spark.read.parquet(typed).count() == spark.read.parquet(f"{sf0001}/rating_lines.parquet").count()
+
+
+def test_stream_ingest_stopped_mid_run_loses_and_repeats_nothing(spark, sf001, tmp_path):
+    import time
+
+    landing, typed, quarantine, ckpt = (str(tmp_path / p) for p in ("in", "typed", "q", "ckpt"))
+    lines = spark.read.parquet(f"{sf001}/rating_lines.parquet")
+    lines.repartitionByRange(6, "line_id").write.parquet(landing)
+    stream = jobs.read_line_stream(spark, landing, max_files_per_trigger=1)
+    query = jobs.ingest_stream(stream, RATINGS, typed, quarantine, ckpt, trigger={"processingTime": "100 milliseconds"})
+    deadline = time.time() + 120
+    while query.lastProgress is None and time.time() < deadline:
+        time.sleep(0.05)
+    query.stop()
+    jobs.run_to_end(lambda: jobs.ingest_stream(jobs.read_line_stream(spark, landing), RATINGS, typed, quarantine, ckpt))
+    got_typed = jobs.read_appended_table(spark, typed)
+    got_rejected = jobs.read_appended_table(spark, quarantine)
+    n_lines = lines.count()
+    assert got_typed.count() + got_rejected.count() == n_lines
+    assert got_typed.select("line_id").distinct().count() == got_typed.count()
+    assert got_rejected.select("line_id").distinct().count() == got_rejected.count()
+    from feedlens.sources.feeds import Feeds
+
+    assert got_typed.count() == Feeds(spark, sf001).valid(RATINGS).count()
