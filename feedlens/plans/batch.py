@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from feedlens.plans import movies, quality, sales, social, students, text
 from feedlens.sources.feeds import Feeds, IngestedFeeds
-from feedlens.sources.layouts import PURCHASE_TEXT, QUALITY_RULES, Layout
+from feedlens.sources.layouts import PURCHASE_TEXT, QUALITY_RULES, TRANSACTIONS, Layout
 from feedlens.sources.storage import exists, new_run_folder
 
 Report = Callable[[SparkSession, Feeds], DataFrame]
@@ -139,7 +139,7 @@ def run_all_reports(
         return lambda: report(spark, feeds).write.mode("errorifexists").parquet(f"{output}/reports/{name}")
 
     def export() -> None:
-        lines = sales.location_sales_lines(feeds.lines("tran_lines"), feeds.lines("location_lines"))
+        lines = sales.location_sales_lines(feeds.valid_with_line(TRANSACTIONS), feeds.lines("location_lines"))
         lines.select("line").write.mode("errorifexists").text(f"{output}/exports/location_sales_text")
 
     _run_concurrently([write(name, report) for name, report in chosen.items()] + [export], parallel)

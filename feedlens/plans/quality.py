@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.fields import field_count
 from feedlens.sources.feed_sql import fields_sql, with_feeds
-from feedlens.sources.feeds import Feeds, valid_rows
+from feedlens.sources.feeds import Feeds
 from feedlens.sources.layouts import CUSTOMERS, LOCATIONS, MOVIES, QUALITY_RULES, STUDENTS, USERS, Layout
 
 
@@ -59,13 +59,12 @@ def field_count_profile(spark: SparkSession, folder: str, rules: tuple[Layout, .
 DIMENSION_RULES: tuple[Layout, ...] = (CUSTOMERS, STUDENTS, LOCATIONS, MOVIES, USERS)
 
 
-def repeated_ids(tagged: DataFrame, layout: Layout) -> DataFrame:
-    """Ids on two or more usable lines, with how many distinct line texts they have."""
+def repeated_ids(usable: DataFrame, layout: Layout) -> DataFrame:
+    """Ids on two or more usable lines (given with their ``line``), with how many distinct line texts they have."""
     id_column = layout.fields[0]
     dataset = layout.table
     return (
-        valid_rows(tagged, layout, extra=("line",))
-        .groupBy(F.col(id_column).alias("id"))
+        usable.groupBy(F.col(id_column).alias("id"))
         .agg(F.count("*").alias("n_lines"), F.countDistinct("line").alias("n_versions"))
         .filter(F.col("n_lines") >= 2)
         .select(F.lit(dataset).alias("dataset"), "id", "n_lines", "n_versions")
@@ -75,7 +74,7 @@ def repeated_ids(tagged: DataFrame, layout: Layout) -> DataFrame:
 def repeated_dimension_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated ids of every dimension feed."""
     f = Feeds.of(spark, folder)
-    return _union([repeated_ids(f.tagged(rule), rule) for rule in DIMENSION_RULES])
+    return _union([repeated_ids(f.valid_with_line(rule), rule) for rule in DIMENSION_RULES])
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -6,8 +6,8 @@ the latest location line of their buyer and summed per location and product.
 
 Each report is a folder-level function ``name(spark, folder)`` that reads the
 line tables of a data folder; the DataFrame-level functions it is built from
-(``*_outputs``, ``*_of``, ``location_sales_lines`` ...) take line tables or
-per-customer totals directly.  Money is summed exactly where possible (see
+(``*_outputs``, ``*_of``, ``location_sales_lines`` ...) take line tables,
+typed rows or per-customer totals directly.  Money is summed exactly where possible (see
 :func:`feedlens.operators.aggregates.amount_sum`).
 """
 
@@ -24,7 +24,7 @@ from feedlens.operators.aggregates import amount_sum, lookup, top_k, top_k_per_g
 from feedlens.operators.sinks import write_text_lines
 from feedlens.sources.dimensions import latest_customers, load_customers, load_user_locations
 from feedlens.sources.feed_sql import with_feeds
-from feedlens.sources.feeds import Feeds, ingest, rejected_lines, tag, valid_rows
+from feedlens.sources.feeds import Feeds, ingest, rejected_lines
 from feedlens.sources.layouts import CUSTOMERS, LOCATIONS, PURCHASE_TEXT, PURCHASES, TRANSACTIONS
 
 # Location given to a buyer with no location line (this spelling is the report's).
@@ -135,8 +135,8 @@ def purchase_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return rejected_lines(Feeds.of(spark, folder).tagged(PURCHASES)).orderBy("line_id")
 
 
-def repeated_purchase_ids_of(purchase_lines: DataFrame) -> DataFrame:
-    well_formed = valid_rows(tag(purchase_lines, PURCHASE_TEXT), PURCHASE_TEXT, extra=("line",))
+def repeated_purchase_ids_of(well_formed: DataFrame) -> DataFrame:
+    """Transaction ids on two or more well-formed purchase rows (given with their ``line``)."""
     return (
         well_formed.groupBy("tran_id")
         .agg(F.count("*").alias("n_lines"), F.countDistinct("line").alias("n_texts"))
@@ -146,7 +146,7 @@ def repeated_purchase_ids_of(purchase_lines: DataFrame) -> DataFrame:
 
 def repeated_purchase_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Transaction ids on more than one well-formed purchase line, with their distinct texts."""
-    return repeated_purchase_ids_of(Feeds.of(spark, folder).lines("purchase_lines"))
+    return repeated_purchase_ids_of(Feeds.of(spark, folder).valid_with_line(PURCHASE_TEXT))
 
 
 # ---------------------------------------------------------------- transactions
@@ -176,17 +176,16 @@ def location_product_sales(spark: SparkSession, folder: str) -> DataFrame:
     return shared_location_product_totals(Feeds.of(spark, folder))
 
 
-def location_sales_lines(transaction_lines: DataFrame, location_lines: DataFrame) -> DataFrame:
-    """``((location,prod_id),total)`` text per location and product.
+def location_sales_lines(valid_transactions: DataFrame, location_lines: DataFrame) -> DataFrame:
+    """``((location,prod_id),total)`` text per location and product, from valid transactions with their line.
 
     The total is the exact decimal sum of the amounts, rounded once to the
     nearest double and printed in shortest round-trip form, so the text does
     not depend on how rows were spread over partitions.  Amounts too large for
     the decimal type fall back to the double sum.
     """
-    valid = valid_rows(tag(transaction_lines, TRANSACTIONS), TRANSACTIONS, extra=("line",))
     amount_text = F.get(F.split(F.col("line"), " ", -1), 3)
-    rows = valid.select("cust_id", "prod_id", "amount", as_exact_decimal(amount_text).alias("exact"))
+    rows = valid_transactions.select("cust_id", "prod_id", "amount", as_exact_decimal(amount_text).alias("exact"))
     located = locate(rows, location_lines)
     totals = located.groupBy("location", "prod_id").agg(
         F.try_sum("exact").alias("exact_total"),
@@ -204,7 +203,7 @@ def location_sales_lines(transaction_lines: DataFrame, location_lines: DataFrame
 def location_sales_text(spark: SparkSession, folder: str) -> DataFrame:
     """Location and product totals as nested tuple text lines."""
     f = Feeds.of(spark, folder)
-    return location_sales_lines(f.lines("tran_lines"), f.lines("location_lines"))
+    return location_sales_lines(f.valid_with_line(TRANSACTIONS), f.lines("location_lines"))
 
 
 def export_location_product_sales(spark: SparkSession, folder: str, output: str) -> None:

@@ -185,6 +185,10 @@ class Feeds:
     def rejected(self, layout: Layout) -> DataFrame:
         return rejected_lines(self.tagged(layout))
 
+    def valid_with_line(self, layout: Layout) -> DataFrame:
+        """Valid rows with their raw ``line`` kept, for reports that also look at the text."""
+        return valid_rows(self.tagged(layout), layout, extra=("line",))
+
     def shared(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """An intermediate result that several reports start from (e.g. rating sums per movie).
 
@@ -238,3 +242,8 @@ class IngestedFeeds(Feeds):
         if layout not in self.tagged_tables:
             return super().rejected(layout)
         return self.tagged(layout).filter(~F.col("is_valid")).select("line_id", "line")
+
+    def valid_with_line(self, layout: Layout) -> DataFrame:
+        if layout not in self.tagged_tables:
+            return super().valid_with_line(layout)
+        return self.tagged(layout).filter("is_valid").select("line_id", *layout.fields, "line")

@@ -144,7 +144,7 @@ def test_quality_reports(spark, make_folder):
 
     counts = rows(quality.reject_counts(spark, folder, rules=(RATINGS, CUSTOMERS)))
     assert counts == [("rating_lines", 5, 1, 4), ("customer_lines", 4, 3, 1)]
-    repeated = rows(quality.repeated_ids(Feeds(spark, folder).tagged(CUSTOMERS), CUSTOMERS))
+    repeated = rows(quality.repeated_ids(Feeds(spark, folder).valid_with_line(CUSTOMERS), CUSTOMERS))
     assert repeated == [("customer_lines", 1, 3, 2)]
 
 
