@@ -219,18 +219,27 @@ class IngestedFeeds(Feeds):
         super().__init__(spark, folder)
         self.tagged_tables = dict(tagged_tables)
         self.shared_tables = dict(shared_tables or {})
+        self._shared: dict[str, DataFrame] = {}
 
     def shared(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         path = self.shared_tables.get(name)
-        return build() if path is None else self.spark.read.parquet(path)
+        if path is None:
+            return build()
+        if name not in self._shared:
+            self._shared[name] = self.spark.read.parquet(path)
+        return self._shared[name]
 
     def tagged(self, layout: Layout) -> DataFrame:
         path = self.tagged_tables.get(layout)
         if path is None:
             return super().tagged(layout)
-        table = self.spark.read.parquet(path)
-        # Partition values are read back as text; the cast still prunes partitions.
-        return table.select("line_id", "line", *layout.fields, F.col("is_valid").cast("boolean").alias("is_valid"))
+        if layout not in self._tagged:
+            table = self.spark.read.parquet(path)
+            # Partition values are read back as text; the cast still prunes partitions.
+            self._tagged[layout] = table.select(
+                "line_id", "line", *layout.fields, F.col("is_valid").cast("boolean").alias("is_valid")
+            )
+        return self._tagged[layout]
 
     def valid(self, layout: Layout) -> DataFrame:
         if layout not in self.tagged_tables:
