@@ -55,7 +55,7 @@ def field_count_profile(spark: SparkSession, folder: str, rules: tuple[Layout, .
     return _union([field_counts(f.lines(rule.table), rule.sep, rule.table) for rule in rules])
 
 
-# Dimension feeds whose ids may repeat, judged by the rule that makes a line usable.
+# Dimension feeds whose ids may repeat, each with the rule that makes a line usable.
 DIMENSION_RULES: tuple[Layout, ...] = (CUSTOMERS, STUDENTS, LOCATIONS, MOVIES, USERS)
 
 

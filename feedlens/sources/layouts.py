@@ -1,6 +1,6 @@
 """Layouts of the delimited feeds: separator, field names, field count and typed fields.
 
-A layout is the whole contract of a feed line.  A line is *valid* for a
+A layout is the whole specification of a feed line.  A line is *valid* for a
 layout when it has the required number of fields (exactly, or at least, after
 trailing empty fields are dropped) and every integer field holds an integer
 (optional sign, ASCII digits, 32-bit range) and every number field a number
@@ -83,7 +83,7 @@ LOCATIONS = Layout(
     "location_lines", SPACE, ("cust_id", "email", "lang", "location"), exact=False, ints=("cust_id",)
 )
 
-# The rule each delimited feed is judged by in data-quality reports.
+# The rule each delimited feed is checked against in data-quality reports.
 QUALITY_RULES: tuple[Layout, ...] = (
     PURCHASES,
     TRANSACTIONS,
