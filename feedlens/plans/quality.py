@@ -12,8 +12,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.functions.fields import field_count
-from feedlens.sources.feed_sql import fields_sql, with_feeds
+from feedlens.functions.fields import as_int, as_number, field_count, has_at_least, has_exactly, part, split_parts
+from feedlens.operators.aggregates import top_k_per_group
+from feedlens.sources.feed_sql import SQL_INTEGER, SQL_NUMBER, fields_sql, with_feeds
 from feedlens.sources.feeds import Feeds
 from feedlens.sources.layouts import CUSTOMERS, LOCATIONS, MOVIES, QUALITY_RULES, STUDENTS, USERS, Layout
 
@@ -77,6 +78,49 @@ def repeated_dimension_ids(spark: SparkSession, folder: str) -> DataFrame:
     return _union([repeated_ids(f.valid_with_line(rule), rule) for rule in DIMENSION_RULES])
 
 
+def invalid_values(lines: DataFrame, layout: Layout) -> DataFrame:
+    """``(dataset, field, value)`` for every numeric field that fails its check on a line of the right shape.
+
+    Lines with the wrong number of fields are left to the field count
+    profile; here each such line contributes one row per failing field.
+    """
+    parts = split_parts(F.col("line"), layout.sep)
+    shape = has_exactly(parts, layout.n_fields) if layout.exact else has_at_least(parts, layout.n_fields)
+    failures = []
+    for i, name in enumerate(layout.fields):
+        if name in layout.ints or name in layout.numbers:
+            text = part(parts, i)
+            parsed = as_int(text) if name in layout.ints else as_number(text)
+            failures.append(F.when(parsed.isNull(), F.struct(F.lit(name).alias("field"), text.alias("value"))))
+    if not failures:
+        return lines.sparkSession.createDataFrame([], "dataset STRING, field STRING, value STRING")
+    flagged = lines.select(F.when(shape, F.array(*failures)).alias("_failures"))
+    return (
+        flagged.select(F.explode("_failures").alias("_f"))
+        .filter(F.col("_f").isNotNull())
+        .select(F.lit(layout.table).alias("dataset"), "_f.field", "_f.value")
+    )
+
+
+def invalid_value_profile(
+    spark: SparkSession, folder: str, k: int = 5, rules: tuple[Layout, ...] = QUALITY_RULES
+) -> DataFrame:
+    """Per feed and numeric field, the ``k`` most common values that fail the field's check.
+
+    Counts are merged map-side per value and the per-field limit is applied
+    before the final shuffle, so a value repeated on millions of lines costs
+    one row per partition.
+    """
+    f = Feeds.of(spark, folder)
+    counts = (
+        _union([invalid_values(f.lines(rule.table), rule) for rule in rules])
+        .groupBy("dataset", "field", "value")
+        .agg(F.count("*").alias("n_lines"))
+    )
+    ranked = top_k_per_group(counts, ["dataset", "field"], k, [F.desc("n_lines"), F.asc("value")])
+    return ranked.select("dataset", "field", "value", "n_lines", F.col("rank").cast("int"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 
@@ -112,3 +156,31 @@ def _repeated_dimension_ids_sql() -> str:
 REJECT_COUNTS_SQL = _reject_counts_sql()
 FIELD_COUNT_PROFILE_SQL = _field_count_profile_sql()
 REPEATED_DIMENSION_IDS_SQL = _repeated_dimension_ids_sql()
+
+
+def _invalid_value_profile_sql() -> str:
+    selects = []
+    for rule in QUALITY_RULES:
+        fields = fields_sql("line", rule.sep)
+        count = f"len(f) = {rule.n_fields}" if rule.exact else f"len(f) >= {rule.n_fields}"
+        for i, name in enumerate(rule.fields, 1):
+            if name in rule.ints:
+                bad = f"NOT (regexp_full_match(f[{i}], '{SQL_INTEGER}') AND TRY_CAST(f[{i}] AS INTEGER) IS NOT NULL)"
+            elif name in rule.numbers:
+                bad = f"NOT (regexp_full_match(f[{i}], '{SQL_NUMBER}') AND TRY_CAST(f[{i}] AS DOUBLE) IS NOT NULL)"
+            else:
+                continue
+            selects.append(
+                f"SELECT '{rule.table}' AS dataset, '{name}' AS field, f[{i}] AS value "
+                f"FROM (SELECT {fields} AS f FROM {rule.table} WHERE line IS NOT NULL) WHERE {count} AND {bad}"
+            )
+    return (
+        "WITH failures AS (\n" + "\nUNION ALL\n".join(selects) + "\n),\n"
+        "counts AS (SELECT dataset, field, value, count(*) AS n_lines FROM failures GROUP BY ALL)\n"
+        "SELECT dataset, field, value, n_lines, CAST(row_number() OVER "
+        "(PARTITION BY dataset, field ORDER BY n_lines DESC, value) AS INTEGER) AS rank\n"
+        "FROM counts QUALIFY rank <= 5"
+    )
+
+
+INVALID_VALUE_PROFILE_SQL = _invalid_value_profile_sql()

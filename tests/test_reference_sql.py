@@ -70,6 +70,7 @@ PAIRS = {
     "field_count_profile": (quality.field_count_profile, quality.FIELD_COUNT_PROFILE_SQL),
     "repeated_dimension_ids": (quality.repeated_dimension_ids, quality.REPEATED_DIMENSION_IDS_SQL),
     "rating_lateness_profile": (arrival.rating_lateness_profile, arrival.RATING_LATENESS_PROFILE_SQL),
+    "invalid_value_profile": (quality.invalid_value_profile, quality.INVALID_VALUE_PROFILE_SQL),
 }
 
 # Reports whose row order is part of the result.

@@ -167,3 +167,16 @@ def test_lateness_prefix_scan_matches_brute_force(spark):
         want[line_id] = max(0, seen - ts) if seen is not None else 0
         seen = ts if seen is None else max(seen, ts)
     assert got == want
+
+
+def test_invalid_value_profile_counts_failing_fields_of_well_shaped_lines(spark, make_folder):
+    from feedlens.sources.layouts import RATINGS
+
+    # Made-up rating lines: two bad user ids, one line failing two fields, one short line.
+    folder = make_folder(rating_lines=["1::1::5::0", "a::1::5::0", "1::x::y::0", "a::1::5::0", "1::1::5", None])
+    got = rows(quality.invalid_value_profile(spark, folder, rules=(RATINGS,)))
+    assert sorted(got) == [
+        ("rating_lines", "movie_id", "x", 1, 1),
+        ("rating_lines", "rating", "y", 1, 1),
+        ("rating_lines", "user_id", "a", 2, 1),
+    ]
