@@ -17,7 +17,7 @@ import argparse
 import sys
 
 from feedlens.operators.sinks import write_table
-from feedlens.plans import arrival, batch, ingest, movies, sales, students, text
+from feedlens.plans import batch, ingest, movies, sales, students, text
 from feedlens.session import build_session
 from feedlens.sources.layouts import PURCHASE_TEXT, QUALITY_RULES
 
@@ -33,7 +33,6 @@ CLI_REPORTS = {
     "primary_genres": movies.primary_genres,
     "adult_user_age_bands": movies.adult_user_age_bands,
     "word_tokens": text.word_tokens,
-    "rating_lateness_profile": arrival.rating_lateness_profile,
     "location_sales_text": sales.location_sales_text,
 }
 

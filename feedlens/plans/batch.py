@@ -16,7 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.plans import movies, quality, sales, social, students, text
+from feedlens.plans import arrival, movies, quality, sales, social, students, text
 from feedlens.sources.feeds import Feeds, IngestedFeeds
 from feedlens.sources.layouts import PURCHASE_TEXT, QUALITY_RULES, TRANSACTIONS, Layout
 from feedlens.sources.storage import exists, new_run_folder
@@ -63,6 +63,8 @@ REPORTS: dict[str, Report] = {
     "reject_counts": quality.reject_counts,
     "field_count_profile": quality.field_count_profile,
     "repeated_dimension_ids": quality.repeated_dimension_ids,
+    "invalid_value_profile": quality.invalid_value_profile,
+    "rating_lateness_profile": arrival.rating_lateness_profile,
 }
 
 # Intermediate results that several reports start from, written once per run.
