@@ -96,3 +96,30 @@ def write_next_version(spark: SparkSession, table: str, df: DataFrame) -> int:
     number = (versions[-1] + 1) if versions else 1
     df.write.mode("errorifexists").parquet(f"{table}/{VERSION_PREFIX}{number}")
     return number
+
+
+def committed_attempts(spark: SparkSession, table: str, prefix: str) -> list[tuple[int, str]]:
+    """``(number, path)`` of each ``<prefix><number>`` folder's first attempt that finished writing.
+
+    Attempts live in ``attempt=<id>`` folders; a finished one holds the
+    ``_SUCCESS`` marker.  Unfinished attempts are left where they are and
+    ignored.
+    """
+    fs, root = _fs(spark, table)
+    if not fs.exists(root):
+        return []
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    found = []
+    for numbered in fs.listStatus(root):
+        name = numbered.getPath().getName()
+        if not (numbered.isDirectory() and name.startswith(prefix)):
+            continue
+        attempts = sorted(
+            (a for a in fs.listStatus(numbered.getPath()) if a.isDirectory() and a.getPath().getName().startswith("attempt=")),
+            key=lambda a: a.getPath().getName(),
+        )
+        for attempt in attempts:
+            if fs.exists(jvm_path(attempt.getPath(), COMMIT_MARKER)):
+                found.append((int(name[len(prefix):]), attempt.getPath().toString()))
+                break
+    return sorted(found)

@@ -8,20 +8,22 @@ next unprocessed file after a restart.
 Two kinds of output are written, both keyed by micro-batch id:
 
 * ingest jobs append each batch's typed rows and rejected lines under
-  ``<table>/batch=<id>``;
+  ``<table>/batch=<id>/attempt=<id>``;
 * running aggregates run in ``update`` mode and append only the keys whose
-  totals changed under ``<table>/batch=<id>``; :func:`read_running_table`
+  totals changed the same way; :func:`read_running_table`
   keeps, per key, the row of the latest batch, which is the current total,
   and :func:`compact_running_table` snapshots those totals so that reads
   only scan the batches written since.
 
-A batch whose output folder is already complete is not written again, and
-an incomplete one is replaced by the replay of the same batch, so a restart
-neither loses nor repeats lines.
+A batch whose output is already complete is not written again; a replay of
+a batch whose earlier attempt did not finish writes a new attempt folder, and
+readers take exactly one finished attempt per batch.  A restart therefore
+neither loses nor repeats lines, and no output is ever overwritten.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +34,7 @@ from feedlens.functions.fields import INTEGER_PATTERN
 from feedlens.operators.aggregates import last_per_key
 from feedlens.sources.feeds import LINE_SCHEMA, rejected_lines, tag, valid_rows
 from feedlens.sources.layouts import Layout
-from feedlens.sources.storage import COMMIT_MARKER, exists, read_current, write_next_version
+from feedlens.sources.storage import committed_attempts, read_current, write_next_version
 
 BATCH_COLUMN = "batch"
 
@@ -45,15 +47,25 @@ def read_line_stream(spark: SparkSession, landing: str, max_files_per_trigger: i
     return reader.parquet(landing)
 
 
-def _batch_path(table: str, batch_id: int) -> str:
-    return f"{table}/{BATCH_COLUMN}={batch_id}"
-
-
 def _write_batch_once(df: DataFrame, table: str, batch_id: int) -> None:
-    path = _batch_path(table, batch_id)
-    if exists(df.sparkSession, f"{path}/{COMMIT_MARKER}"):
+    """Write a micro-batch's rows under ``<table>/batch=<id>/attempt=<new id>`` unless the batch is already written.
+
+    A replayed batch whose earlier attempt finished is skipped; an earlier
+    attempt that did not finish is left in place and ignored by readers, so
+    nothing on disk is ever overwritten or removed.
+    """
+    spark = df.sparkSession
+    if any(number == batch_id for number, _ in committed_attempts(spark, table, f"{BATCH_COLUMN}=")):
         return
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(f"{table}/{BATCH_COLUMN}={batch_id}/attempt={uuid.uuid4().hex}")
+
+
+def _read_batches(spark: SparkSession, table: str, after: int | None = None) -> DataFrame:
+    """Rows of every finished batch (one attempt each), with the ``batch`` column; only batches after ``after``."""
+    paths = [path for number, path in committed_attempts(spark, table, f"{BATCH_COLUMN}=") if after is None or number > after]
+    if not paths:
+        raise FileNotFoundError(f"no finished batch under {table}")
+    return spark.read.option("basePath", table).parquet(*paths).drop("attempt")
 
 
 def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
@@ -91,7 +103,7 @@ def ingest_stream(
 
 def read_appended_table(spark: SparkSession, table: str) -> DataFrame:
     """All rows appended to a batch-keyed table, without the batch column."""
-    return spark.read.parquet(table).drop(BATCH_COLUMN)
+    return _read_batches(spark, table).drop(BATCH_COLUMN)
 
 
 def run_running_aggregate(
@@ -117,12 +129,13 @@ def _snapshots(table: str) -> str:
 
 def _latest_rows(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
     """Per key, the latest row with its batch number: the last snapshot plus the updates after it."""
-    updates = spark.read.parquet(table)
     snapshot = read_current(spark, _snapshots(table))
-    if snapshot is not None:
-        covered = snapshot.agg(F.max(BATCH_COLUMN)).first()[0]
-        if covered is not None:
-            updates = snapshot.unionByName(updates.filter(F.col(BATCH_COLUMN) > covered))
+    covered = snapshot.agg(F.max(BATCH_COLUMN)).first()[0] if snapshot is not None else None
+    if covered is None:
+        updates = _read_batches(spark, table)
+    else:
+        newer = [n for n, _ in committed_attempts(spark, table, f"{BATCH_COLUMN}=") if n > covered]
+        updates = snapshot.unionByName(_read_batches(spark, table, after=covered)) if newer else snapshot
     values = [c for c in updates.columns if c not in keys and c != BATCH_COLUMN]
     return last_per_key(updates, list(keys), BATCH_COLUMN, [*values, BATCH_COLUMN])
 

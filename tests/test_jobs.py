@@ -246,3 +246,19 @@ def test_stream_ingest_stopped_mid_run_loses_and_repeats_nothing(spark, sf001, t
     from feedlens.sources.feeds import Feeds
 
     assert got_typed.count() == Feeds(spark, sf001).valid(RATINGS).count()
+
+
+def test_unfinished_batch_attempt_is_ignored_not_overwritten(spark, tmp_path):
+    import os
+
+    landing, typed, quarantine, ckpt = (str(tmp_path / p) for p in ("in", "typed", "q", "ckpt"))
+    # Made-up leftover of a crashed attempt at batch 0: data files but no success marker.
+    leftover = f"{typed}/batch=0/attempt=0"
+    spark.createDataFrame([(99, 9, 9, 9, "x")], "line_id BIGINT, user_id INT, movie_id INT, rating INT, ts STRING").write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
+    ).parquet(leftover)
+    assert not os.path.exists(f"{leftover}/_SUCCESS")
+    _land(spark, landing, 1, ["1::1::5::0", "bad"])
+    jobs.run_to_end(lambda: jobs.ingest_stream(jobs.read_line_stream(spark, landing), RATINGS, typed, quarantine, ckpt))
+    assert rows(jobs.read_appended_table(spark, typed)) == [(1, 1, 1, 5, "0")]
+    assert any(name.endswith(".parquet") for name in os.listdir(leftover))
