@@ -46,26 +46,32 @@ def ingest_purchases(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed rows of the valid transaction lines."""
     return Feeds.of(spark, folder).valid(TRANSACTIONS)
 
 
 def ingest_marks(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed rows of the valid mark lines."""
     return Feeds.of(spark, folder).valid(MARKS)
 
 
 def ingest_friends(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed rows of the valid profile lines."""
     return Feeds.of(spark, folder).valid(FRIENDS)
 
 
 def ingest_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed rows of the valid rating lines."""
     return Feeds.of(spark, folder).valid(RATINGS)
 
 
 def ingest_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed rows of the valid catalogue lines."""
     return Feeds.of(spark, folder).valid(MOVIES)
 
 
 def ingest_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed rows of the valid user lines."""
     return Feeds.of(spark, folder).valid(USERS)
 
 

@@ -68,6 +68,7 @@ def top_movies_from(sums: DataFrame, movie_lines: DataFrame, k: int = 10) -> Dat
 
 
 def top_movies_of(rating_lines: DataFrame, movie_lines: DataFrame, k: int = 10) -> DataFrame:
+    """Top movies straight from rating and movie line tables."""
     return top_movies_from(rating_sums(parse(rating_lines, RATINGS)), movie_lines, k)
 
 
@@ -83,6 +84,7 @@ def movies_min_ratings_of(sums: DataFrame, min_ratings: int = 40) -> DataFrame:
 
 
 def movies_min_ratings(spark: SparkSession, folder: str, min_ratings: int = 40) -> DataFrame:
+    """Count and sum of ratings of the movies with at least ``min_ratings`` valid ratings."""
     return movies_min_ratings_of(shared_rating_sums(Feeds.of(spark, folder)), min_ratings).select(
         "movie_id", "n_ratings", "rating_sum"
     )
@@ -91,6 +93,7 @@ def movies_min_ratings(spark: SparkSession, folder: str, min_ratings: int = 40)
 def top_movies_min_ratings_from(
     sums: DataFrame, movie_lines: DataFrame, k: int = 20, min_ratings: int = 40
 ) -> DataFrame:
+    """Top rating sums among movies with enough ratings, from per-movie sums, then titled."""
     return top_movies_from(movies_min_ratings_of(sums, min_ratings), movie_lines, k).select(
         "movie_id", "rating_sum", "title"
     )
@@ -99,6 +102,7 @@ def top_movies_min_ratings_from(
 def top_movies_min_ratings_of(
     rating_lines: DataFrame, movie_lines: DataFrame, k: int = 20, min_ratings: int = 40
 ) -> DataFrame:
+    """Top movies with enough ratings straight from rating and movie line tables."""
     return top_movies_min_ratings_from(rating_sums(parse(rating_lines, RATINGS)), movie_lines, k, min_ratings)
 
 

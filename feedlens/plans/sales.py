@@ -87,6 +87,7 @@ def customer_sales_outputs(purchase_lines: DataFrame, customer_lines: DataFrame)
 
 
 def customer_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchase totals per customer, one row per matching customer line, by customer id."""
     f = Feeds.of(spark, folder)
     return name_customers(shared_purchase_totals(f), f.lines("customer_lines"))
 
@@ -97,6 +98,7 @@ def customer_purchase_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_customers_of(totals: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` largest per-customer totals, ranked 1..k, ties by smaller id."""
     ranked = top_k(totals, k, [F.desc("total_amount"), F.asc("cust_id")], rank_col="rank")
     return ranked.select("cust_id", "total_amount", F.col("rank").cast("int"))
 
@@ -107,6 +109,7 @@ def top_customers(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
 
 
 def named_customer_totals_of(totals: DataFrame, customer_lines: DataFrame) -> DataFrame:
+    """Per-customer totals named from the latest customer line, or ``unknown``."""
     named = lookup(totals, latest_customers(customer_lines), "cust_id", {"name": UNKNOWN_NAME})
     return named.select("cust_id", "name", "n_purchases", "total_amount")
 
@@ -118,6 +121,7 @@ def named_customer_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unmatched_purchase_customers_of(totals: DataFrame, customer_lines: DataFrame) -> DataFrame:
+    """Per-customer totals of ids that no usable customer line names."""
     # One row per known id: an id repeated on many customer lines must not become
     # a skewed partition on the side of an anti join that cannot be split.
     known = load_customers(customer_lines).select("cust_id").distinct()

@@ -27,6 +27,7 @@ def friends_by_age(profiles: DataFrame) -> DataFrame:
 
 
 def avg_friends_by_age(spark: SparkSession, folder: str) -> DataFrame:
+    """Truncated mean friend count per age, largest mean first."""
     return friends_by_age(Feeds.of(spark, folder).valid(FRIENDS))
 
 

@@ -70,6 +70,7 @@ def student_totals_outputs(mark_lines: DataFrame, student_lines: DataFrame) -> S
 
 
 def student_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Total marks per student with current standard, name and city, largest total first."""
     f = Feeds.of(spark, folder)
     return name_students(shared_mark_summary(f), f.lines("student_lines"))
 

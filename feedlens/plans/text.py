@@ -44,6 +44,7 @@ def count_words(text_lines: DataFrame) -> DataFrame:
 
 
 def word_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per token occurrence: line, 0-based position and token."""
     return explode_words(Feeds.of(spark, folder).lines(TEXT_TABLE))
 
 
@@ -53,6 +54,7 @@ def shared_word_counts(f: Feeds) -> DataFrame:
 
 
 def word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences of every distinct token over all lines."""
     return shared_word_counts(Feeds.of(spark, folder))
 
 

@@ -34,18 +34,22 @@ GENRE_BAND_KEYS = ("age_band", "occupation_id", "genre")
 
 
 def running_word_count(text_lines: DataFrame) -> DataFrame:
+    """Running occurrences per token."""
     return count_words(text_lines)
 
 
 def running_movie_rating_sums(rating_lines: DataFrame) -> DataFrame:
+    """Running count and 64-bit sum of valid ratings per movie."""
     return rating_sums(parse(rating_lines, RATINGS))
 
 
 def running_customer_totals(purchase_lines: DataFrame) -> DataFrame:
+    """Running purchase count and total per customer."""
     return purchase_totals(parse(purchase_lines, PURCHASES))
 
 
 def running_student_marks(mark_lines: DataFrame) -> DataFrame:
+    """Running mark count, total and current standard per student."""
     return mark_summary(parse(mark_lines, MARKS))
 
 
