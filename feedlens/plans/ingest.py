@@ -9,10 +9,11 @@ over its lines.  The ``load_*`` functions build the dimension tables and
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedlens.sources import dimensions
 from feedlens.sources.feed_sql import with_feeds
-from feedlens.sources.feeds import Feeds
+from feedlens.sources.feeds import Feeds, Ingested
 from feedlens.sources.layouts import (
     CUSTOMERS,
     FRIENDS,
@@ -40,6 +41,21 @@ def write_ingested(spark: SparkSession, folder: str, layout: Layout, output: str
     Feeds.of(spark, folder).tagged(layout).write.mode("errorifexists").partitionBy("is_valid").parquet(output)
 
 
+def read_ingested(spark: SparkSession, output: str, layout: Layout) -> Ingested:
+    """The typed table and the quarantine written by :func:`write_ingested`.
+
+    ``valid`` has ``line_id`` and the layout's typed fields; ``rejected`` has
+    ``line_id`` and the raw ``line`` (null for a lost line).  Each reads only
+    its own partition of the written files.
+    """
+    table = spark.read.parquet(output)
+    flag = F.col("is_valid").cast("boolean")
+    return Ingested(
+        valid=table.filter(flag).select("line_id", *layout.fields),
+        rejected=table.filter(~flag).select("line_id", "line"),
+    )
+
+
 def ingest_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """Purchase lines with exactly four fields, every field kept as text."""
     return Feeds.of(spark, folder).valid(PURCHASE_TEXT)

@@ -138,13 +138,15 @@ def test_all_reports_writes_every_report(spark, sf0001, tmp_path):
 
 
 def test_write_ingested_splits_every_line_once(spark, sf001, tmp_path):
-    from feedlens.plans.ingest import write_ingested
+    from feedlens.plans.ingest import read_ingested, write_ingested
 
     out = str(tmp_path / "ratings")
     write_ingested(spark, sf001, RATINGS, out)
     n_lines = spark.read.parquet(f"{sf001}/rating_lines.parquet").count()
-    valid = spark.read.parquet(f"{out}/is_valid=true").count()
-    rejected = spark.read.parquet(f"{out}/is_valid=false").select("line_id", "line")
+    ingested = read_ingested(spark, out, RATINGS)
+    assert ingested.valid.columns == ["line_id", "user_id", "movie_id", "rating", "ts"]
+    valid = ingested.valid.count()
+    rejected = ingested.rejected
     assert valid + rejected.count() == n_lines
     assert rejected.filter("line IS NULL").count() == spark.read.parquet(f"{sf001}/rating_lines.parquet").filter(
         "line IS NULL"
