@@ -60,3 +60,38 @@ def test_money_totals_do_not_depend_on_partitioning(spark, sf001, tmp_path):
         spark.read.parquet(f"{sf001}/{table}.parquet").repartition(11).write.parquet(f"{folder}/{table}.parquet")
     assert sorted(map(tuple, sales.location_product_sales(spark, folder).collect())) == base
     assert list(map(tuple, sales.top_customers(spark, folder).collect())) == top
+
+
+def test_hot_movie_join_is_split_by_adaptive_execution(spark, make_folder):
+    # Made-up feeds: movie 1 holds a third of all ratings; dimensions are forced
+    # to be shuffled rather than broadcast so the skewed join is visible.
+    ratings = [f"{u % 500}::{1 if u % 3 == 0 else 2 + u % 400}::{1 + u % 5}::{u}" for u in range(60_000)]
+    movies_lines = [f"{m}::Title {m}::Drama|War" for m in range(1, 402)]
+    users = [f"{u}::F::{18 + u % 60}::{u % 21}::00000" for u in range(500)]
+    folder = make_folder(movie_lines=movies_lines, user_lines=users)
+    # Several files, as a large feed would have: adaptive execution splits a hot
+    # partition by ranges of the map tasks that wrote it.
+    spark.createDataFrame(list(enumerate(ratings, 1)), "line_id BIGINT, line STRING").repartition(16).write.parquet(
+        f"{folder}/rating_lines.parquet"
+    )
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        df = movies.ratings_enriched(spark, folder)
+        assert len(df.collect()) == len(ratings)
+        final = _plan(df)
+        assert "isFinalPlan=true" in final and "skew=true" in final
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
