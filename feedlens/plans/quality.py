@@ -1,8 +1,9 @@
 """Data-quality reports across the delimited feeds.
 
 Every report here is one small aggregate per feed, combined with
-``unionByName``; each feed is read once per report and nothing but counts
-leave the executors.
+``unionByName``; each feed is read once per report and only counts (and, for
+the invalid-value profile, the few most common failing values) leave the
+executors.
 """
 
 from __future__ import annotations
