@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.fields import as_exact_decimal
 from feedlens.functions.values import tuple_text, with_double_text
-from feedlens.operators.aggregates import amount_sum, lookup, top_k, top_k_per_group, with_amount_total
+from feedlens.operators.aggregates import AMOUNT_UNITS, amount_sum, lookup, top_k, top_k_per_group, with_amount_total
 from feedlens.operators.sinks import write_text_lines
 from feedlens.sources.dimensions import latest_customers, load_customers, load_user_locations
 from feedlens.sources.feed_sql import with_feeds
@@ -180,25 +180,51 @@ def location_product_sales(spark: SparkSession, folder: str) -> DataFrame:
     return shared_location_product_totals(Feeds.of(spark, folder))
 
 
+# Amount texts with at most 11 integer digits and 4 decimals: their double times 10^4,
+# rounded, is exactly their number of 1/10,000 units.
+SHORT_AMOUNT_PATTERN = r"^[+-]?[0-9]{1,11}(\.[0-9]{1,4})?$"
+
+
 def location_sales_lines(valid_transactions: DataFrame, location_lines: DataFrame) -> DataFrame:
     """``((location,prod_id),total)`` text per location and product, from valid transactions with their line.
 
     The total is the exact decimal sum of the amounts, rounded once to the
     nearest double and printed in shortest round-trip form, so the text does
-    not depend on how rows were spread over partitions.  Amounts too large for
-    the decimal type fall back to the double sum.
+    not depend on how rows were spread over partitions.  Amounts with at most
+    four decimals are summed as 64-bit counts of 1/10,000 units; only other
+    amounts are parsed and summed as decimals, and the two parts are added
+    exactly.  Totals beyond the decimal range fall back to the double sum.
     """
     amount_text = F.get(F.split(F.col("line"), " ", -1), 3)
-    rows = valid_transactions.select("cust_id", "prod_id", "amount", as_exact_decimal(amount_text).alias("exact"))
-    located = locate(rows, location_lines)
-    totals = located.groupBy("location", "prod_id").agg(
+    short = amount_text.rlike(SHORT_AMOUNT_PATTERN)
+    rows = valid_transactions.select(
+        "cust_id",
+        "prod_id",
+        "amount",
+        F.when(short, F.rint(F.col("amount") * AMOUNT_UNITS).cast("long")).alias("units"),
+        F.when(~short, as_exact_decimal(amount_text)).alias("exact"),
+        (~short).alias("other"),
+    )
+    totals = locate(rows, location_lines).groupBy("location", "prod_id").agg(
+        F.try_sum("units").alias("units_total"),
+        F.count_if(~F.col("other")).alias("n_short"),
         F.try_sum("exact").alias("exact_total"),
-        F.count_if(F.col("exact").isNull()).alias("n_inexact"),
+        F.count_if("other").alias("n_other"),
+        F.count_if(F.col("other") & F.col("exact").isNull()).alias("n_unparsed"),
         F.sum("amount").alias("double_total"),
     )
-    total = F.when(
-        (F.col("n_inexact") == 0) & F.col("exact_total").isNotNull(), F.col("exact_total").cast("double")
-    ).otherwise(F.col("double_total"))
+    units_part = (F.coalesce(F.col("units_total"), F.lit(0)).cast("decimal(37,0)") / AMOUNT_UNITS).try_cast(
+        "decimal(37,10)"
+    )
+    other_part = F.coalesce(F.col("exact_total"), F.lit(0)).try_cast("decimal(37,10)")
+    exact_ok = (
+        ((F.col("n_short") == 0) | F.col("units_total").isNotNull())
+        & ((F.col("n_other") == 0) | F.col("exact_total").isNotNull())
+        & (F.col("n_unparsed") == 0)
+        & units_part.isNotNull()
+        & other_part.isNotNull()
+    )
+    total = F.when(exact_ok, (units_part + other_part).cast("double")).otherwise(F.col("double_total"))
     rendered = with_double_text(totals.select("location", "prod_id", total.alias("total")), "total", "total_text")
     line = tuple_text(tuple_text(F.col("location"), F.col("prod_id").cast("string")), F.col("total_text"))
     return rendered.select("location", "prod_id", line.alias("line"))

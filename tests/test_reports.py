@@ -180,3 +180,13 @@ def test_invalid_value_profile_counts_failing_fields_of_well_shaped_lines(spark,
         ("rating_lines", "rating", "y", 1, 1),
         ("rating_lines", "user_id", "a", 2, 1),
     ]
+
+
+def test_tuple_text_sums_mixed_amount_forms_exactly(spark, make_folder):
+    # Made-up transactions: short amounts, a long decimal and an exponent in one group.
+    folder = make_folder(
+        tran_lines=["1 7 1 0.1 x", "2 7 1 0.2 x", "3 7 1 0.123456789 x", "4 7 1 1e3 x", "5 8 1 12500000 x"],
+        location_lines=["1 a EN FR"],
+    )
+    got = sorted(r.line for r in sales.location_sales_text(spark, folder).collect())
+    assert got == ["((FR,7),1000.423456789)", "((FR,8),1.25E7)"]
