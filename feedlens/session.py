@@ -10,7 +10,8 @@ matter at scale so deployments start from the same place:
   adaptive coalescing shrinks it for small stages;
 * streaming state lives in RocksDB, so running aggregates over many keys do
   not sit on the JVM heap;
-* time is UTC, so event-time windows mean the same everywhere.
+* time is UTC, so event-time windows mean the same everywhere;
+* the web UI is off unless turned on through ``extra``.
 """
 
 from __future__ import annotations
@@ -39,6 +40,8 @@ def build_session(
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
+        # No web UI unless asked for (extra={"spark.ui.enabled": "true"}).
+        "spark.ui.enabled": "false",
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
