@@ -50,3 +50,11 @@ def test_amount_sum_rounds_large_totals_once(spark):
     amounts = [99_999_999_999.99] * 300
     exact = Decimal("99999999999.99") * 300
     assert _total(spark, amounts) == float(exact)
+
+
+def test_session_builder_settings():
+    from feedlens.session import build_session
+
+    spark = build_session(master="local[2]", shuffle_partitions=8)
+    assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
