@@ -52,9 +52,18 @@ def test_amount_sum_rounds_large_totals_once(spark):
     assert _total(spark, amounts) == float(exact)
 
 
-def test_session_builder_settings():
+def test_session_builder_settings(spark):
     from feedlens.session import build_session
 
-    spark = build_session(master="local[2]", shuffle_partitions=8)
-    assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    state_key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(state_key, None)
+    try:
+        built = build_session(shuffle_partitions=8)
+        assert built.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+        assert built.conf.get("spark.sql.shuffle.partitions") == "8"
+        assert built.conf.get(state_key).endswith("RocksDBStateStoreProvider")
+    finally:
+        if before is None:
+            spark.conf.unset(state_key)
+        else:
+            spark.conf.set(state_key, before)
