@@ -90,7 +90,8 @@ def write_next_version(spark: SparkSession, table: str, df: DataFrame) -> int:
     ``_SUCCESS`` marker, so readers never see a half-written table and a
     failed write leaves the previous version current.  The new version takes
     a number above every existing folder, finished or not, so nothing already
-    on disk is overwritten.
+    on disk is overwritten; of two writers racing for the same number, the
+    second fails instead of replacing the first one's version.
     """
     versions = _versions(spark, table, committed=False)
     number = (versions[-1] + 1) if versions else 1
