@@ -7,8 +7,9 @@ empty field; a line made only of separators has no field at all; a null line
 has no fields (null).  Quotes, tabs and other white space are ordinary
 characters.
 
-Everything here is a built-in Spark expression, so it runs inside the JVM and,
-except for :func:`fields`, inside whole-stage code generation.
+Everything here is a built-in Spark expression, so it runs inside the JVM and
+inside whole-stage code generation (a rare line that :func:`fields` handles
+with an array lambda is evaluated by interpretation).
 """
 
 from __future__ import annotations
@@ -25,6 +26,10 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
 
+# A control character used to count trailing empty pieces of multi-character separators.
+_MARKER = "\u0001"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -74,8 +79,8 @@ def fields(line: Column | str, sep: str) -> Column:
 
     A single-character separator is handled by stripping trailing separators
     first.  A longer one cannot be stripped from the right (``a:::`` splits
-    into ``a`` and ``:``), so there the last non-empty piece is found with an
-    array lambda.
+    into ``a`` and ``:``), so the line is split first and the trailing empty
+    pieces are counted afterwards.
     """
     line = _col(line)
     if len(sep) == 1:
@@ -86,8 +91,18 @@ def fields(line: Column | str, sep: str) -> Column:
             .otherwise(F.split(stripped, separator_pattern(sep), -1))
         )
     parts = split_parts(line, sep)
+    # Trailing empty pieces are the leading markers of the pieces joined in
+    # reverse order with a marker character; lines that contain the marker
+    # themselves take the slower lambda over the pieces instead.
+    trailing = F.length(F.regexp_extract(F.array_join(F.reverse(parts), _MARKER), "^" + _MARKER + "*", 0))
+    by_marker = (
+        F.when(line == "", F.array(F.lit("")))
+        .when(F.array_join(parts, "") == "", F.array().cast("array<string>"))
+        .otherwise(F.slice(parts, 1, F.size(parts) - trailing))
+    )
     keep = F.array_max(F.transform(parts, lambda x, i: F.when(x == "", 0).otherwise(i + 1)))
-    return F.when(line == "", F.array(F.lit(""))).otherwise(F.slice(parts, 1, keep))
+    by_lambda = F.when(line == "", F.array(F.lit(""))).otherwise(F.slice(parts, 1, keep))
+    return F.when(F.instr(line, _MARKER) > 0, by_lambda).otherwise(by_marker)
 
 
 def field_count(line: Column | str, sep: str) -> Column:

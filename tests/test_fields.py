@@ -32,7 +32,9 @@ def _java_split(line: str | None, sep: str) -> list[str] | None:
 
 
 CASES = ["", ",", ",,", "a", "a,b,,", "a,,c,d", ",a", "a:::b", "a:::", "a:::::", "a::::b", "::", " x ", "a  b ", "  ", None,
-         "a,b,\r", "a b \r\n", "x\u00a0y z", "ä, ö ,", "\t,\t", "a::b::\u2028"]
+         "a,b,\r", "a b \r\n", "x\u00a0y z", "ä, ö ,", "\t,\t", "a::b::\u2028",
+         # Made-up lines holding the control character \u0001 next to separators.
+         "a::\u0001::", "\u0001::::", "a::::\u0001b::", "\u0001", "::\u0001"]
 
 
 @pytest.mark.parametrize("sep", [",", " ", "::"])
@@ -117,3 +119,14 @@ def test_double_text_is_shortest_round_trip(spark):
     out = with_double_text(df, "x", "t").collect()
     assert [r.t for r in out] == [_shortest_java_text(r.x) for r in out]
     assert [r.t for r in out[:4]] == ["300.0", "12.5", "1.25E7", "0.001"]
+
+
+@pytest.mark.parametrize("sep", [",", " ", "::"])
+def test_fields_on_random_lines(spark, sep):
+    rng = random.Random(11)
+    # Made-up lines over a small alphabet that includes the separator characters
+    # and the control character used internally to count trailing pieces.
+    alphabet = ["a", ":", ",", " ", "", "\u0001"]
+    values = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 10))) for _ in range(600)]
+    got = _eval(spark, values, lambda c: fields(c, sep))
+    assert [list(g) for g in got] == [_java_split(v, sep) for v in values]
