@@ -4,6 +4,7 @@
     python -m feedlens.cli ingest rating_lines --input /data/feeds --output /data/typed/rating_lines
     python -m feedlens.cli all-reports --input /data/feeds --output /data/out/2027-01-09
     python -m feedlens.cli export-location-sales --input /data/feeds --output /data/exports/location_sales
+    python -m feedlens.cli text-to-lines --input /landing/ratings/*.dat --output /data/feeds/rating_lines.parquet
 
 On a cluster, ship the package (e.g. ``--py-files feedlens.zip``) and run
 this file with ``spark-submit``; the session takes its master and resources
@@ -19,6 +20,7 @@ import sys
 from feedlens.operators.sinks import write_table
 from feedlens.plans import batch, ingest, movies, sales, students, text
 from feedlens.session import build_session
+from feedlens.sources.feeds import scan_text
 from feedlens.sources.layouts import PURCHASE_TEXT, QUALITY_RULES
 
 # Reports the report command can write: everything the all-reports job writes plus the
@@ -50,8 +52,9 @@ def parser() -> argparse.ArgumentParser:
     feed.add_argument("feed", choices=sorted(INGEST_LAYOUTS))
     sub.add_parser("all-reports", help="ingest every feed once and write every report")
     sub.add_parser("export-location-sales", help="write location and product totals as tuple text")
+    sub.add_parser("text-to-lines", help="turn raw text files into a line table numbered in file order")
     for cmd in sub.choices.values():
-        cmd.add_argument("--input", required=True, help="folder holding the line tables as <table>.parquet")
+        cmd.add_argument("--input", required=True, help="folder holding the line tables (text files for text-to-lines)")
         cmd.add_argument("--output", required=True, help="path to write; must not exist")
         cmd.add_argument("--shuffle-partitions", type=int, default=None)
     return p
@@ -68,6 +71,8 @@ def main(argv: list[str] | None = None) -> int:
         batch.run_all_reports(spark, args.input, args.output).show(200, truncate=False)
     elif args.command == "export-location-sales":
         sales.export_location_product_sales(spark, args.input, args.output)
+    elif args.command == "text-to-lines":
+        write_table(scan_text(spark, args.input), args.output)
     return 0
 
 

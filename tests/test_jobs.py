@@ -264,3 +264,18 @@ def test_unfinished_batch_attempt_is_ignored_not_overwritten(spark, tmp_path):
     jobs.run_to_end(lambda: jobs.ingest_stream(jobs.read_line_stream(spark, landing), RATINGS, typed, quarantine, ckpt))
     assert rows(jobs.read_appended_table(spark, typed)) == [(1, 1, 1, 5, "0")]
     assert any(name.endswith(".parquet") for name in os.listdir(leftover))
+
+
+def test_command_line_turns_text_files_into_a_line_table(spark, tmp_path):
+    from feedlens import cli
+    from feedlens.plans import movies
+
+    # Made-up rating and movie text files, as the original jobs read them.
+    (tmp_path / "ratings.dat").write_text("1::1::5::0\n2::1::4::0\nbad\n3::2::1::0\n")
+    (tmp_path / "movies.dat").write_text("1::Alpha::Drama\n2::Beta::Comedy\n")
+    folder = tmp_path / "feeds"
+    for name, table in (("ratings.dat", "rating_lines"), ("movies.dat", "movie_lines")):
+        args = ["text-to-lines", "--input", str(tmp_path / name), "--output", str(folder / f"{table}.parquet")]
+        assert cli.main(args) == 0
+    assert rows(spark.read.parquet(str(folder / "rating_lines.parquet")).orderBy("line_id"))[2] == (3, "bad")
+    assert rows(movies.top_movies(spark, str(folder))) == [(1, "Alpha", 9), (2, "Beta", 1)]
