@@ -23,7 +23,9 @@ _UPPER = (_BYTES >= 65) & (_BYTES <= 90)
 WHITE_SPACE = (_BYTES == 32) | ((_BYTES >= 9) & (_BYTES <= 13))
 #: All ASCII signs but letters and digits.
 NOT_ALPHANUMERIC = (_BYTES < 128) & ~np.char.isalnum(np.array([chr(b) for b in _BYTES]))
-_CODES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
+#: What each byte adds to a hash.
+BYTE_CODES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
+_CODES = BYTE_CODES.copy()
 _CODES[_BYTES[_UPPER]] = _CODES[_BYTES[_UPPER] + 32]  # A-Z hash like a-z
 _BASE, _INVERSE = np.uint64(0x9E3779B97F4A7C15), np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
