@@ -124,7 +124,7 @@ def binary_column(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     values = np.ascontiguousarray(values)
     offsets = np.asarray(bounds, np.int64) * values.itemsize
     return pa.Array.from_buffers(
-        pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(np.ascontiguousarray(offsets)), pa.py_buffer(values)]
+        pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(np.ascontiguousarray(offsets)), pa.py_buffer(values.view(np.uint8))]
     ).cast(pa.binary())
 
 
