@@ -211,7 +211,8 @@ def encode(text: Column, rank_file: bytes) -> Column:
         tables = vocabulary(rank_file)
         return _lists([np.fromiter(tables.encode(t.as_py() or ""), np.int32) for t in texts])
 
-    return token_ids(text)
+    # counts as nondeterministic so that a plan that uses the ids twice still encodes once
+    return token_ids.asNondeterministic()(text)
 
 
 def decode(ids: Column, rank_file: bytes) -> Column:
