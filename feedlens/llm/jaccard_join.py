@@ -89,6 +89,8 @@ def _shared_shingles(n_parts: int):
         times = np.repeat(times, times)
         kept = times > 1
         order, value, times = order[kept], value[kept], times[kept].astype(np.int32)
+        by_doc = np.argsort(doc[order], kind="stable")  # equal ids in a row take little room
+        order, value, times = order[by_doc], value[by_doc], times[by_doc]
         doc = doc[order]
         part = (arrays.mix(doc.view(np.uint64)) % np.uint64(n_parts)).astype(np.int32)
         packed = arrays.pack_by(part, {"doc": doc, "size": size[order], "value": value, "times": times})
