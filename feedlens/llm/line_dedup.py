@@ -1,12 +1,12 @@
 """Removal of lines that resemble an earlier line, by an exact set-similarity join.
 
-A line is the set of its words.  Words are ordered by how many lines have them,
-the rarest first.  Two sets with a Jaccard similarity of at least ``PERCENT`` % share
+A line is the set of its words.  Words are ordered by how often they
+occur, the rarest first.  Two sets with a Jaccard similarity of at least ``PERCENT`` % share
 one of their first few words (prefix filter), differ little in size (length
 filter) and have few other words before it (positional filter); 128-bit
 signatures rule out most of what remains before the words themselves are compared.
 
-Word frequencies come from one table of ``BUCKETS`` counters over all lines.  Words
+Word frequencies come from one table of ``BUCKETS`` counters over all documents.  Words
 that share a counter only blur the order, which costs time but loses no match.
 """
 
@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,9 +27,11 @@ PERCENT = 80
 #: Lines with fewer different words say too little to be called copies; they stay.
 LEAST_WORDS = 5
 BUCKETS, SEGMENTS = 1 << 20, 64
-#: What the join finds: the first line of each set, lines that repeat a set, and pairs of sets to compare.
-FIRST, REPEAT, PAIR = 0, 1, 2
-FOUND = "kind INT, a LONG, b LONG, c LONG"
+#: What the join finds: lines that repeat a set, lines whose words are needed to decide, and for each of
+#: these that has earlier candidates the one whose signature is nearest, with all others packed in ``rest``.
+REPEAT, ASK, PAIR = 0, 1, 2
+FOUND = "kind INT, doc_id LONG, line INT, near_id LONG, near_line INT, rest BINARY"
+LINE = np.dtype([("doc_id", ">i8"), ("line", ">i4")])
 _PACKED = {"doc": np.int64, "line": np.int32, "set": np.uint64, "word": np.uint64, "size": np.int32, "place": np.int32, "low": np.uint64, "high": np.uint64}
 
 
@@ -46,7 +49,10 @@ class Lines:
         breaks = np.concatenate([[0], np.cumsum(data == 10)])
         line = breaks[starts] + owner  # grows with every line and document
         rank = rarity[words & np.uint64(BUCKETS - 1)] if rarity is not None else np.zeros(len(words), np.uint32)
-        order = np.lexsort((words, rank, line))
+        # one sort key: line, then rank by its logarithm, then 36 bits of the word
+        level = np.minimum(np.log2(rank + 1.0) * 4, 127).astype(np.uint64)
+        key = line.astype(np.uint64) << np.uint64(43) | level << np.uint64(36) | words >> np.uint64(28)
+        order = np.argsort(key)
         words, line, owner, starts = words[order], line[order], owner[order], starts[order]
         new = np.concatenate([[True], (words[1:] != words[:-1]) | (line[1:] != line[:-1])]) if len(words) else np.zeros(0, bool)
         words, line, owner, starts = words[new], line[new], owner[new], starts[new]
@@ -68,12 +74,13 @@ class Lines:
 
 
 def word_frequencies(docs: DataFrame) -> np.ndarray:
-    """Counters of the lines that have each word, over all documents; their number is fixed."""
+    """Counters of the occurrences of words over all documents; their number is fixed."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(BUCKETS, np.int64)
         for batch in arrays.slices(batches, "text"):
-            counts += np.bincount((Lines(batch.column("text")).words & np.uint64(BUCKETS - 1)).astype(np.int64), minlength=BUCKETS)
+            words, _, _ = arrays.words(*arrays.text_bytes(batch.column("text")))
+            counts += np.bincount((words & np.uint64(BUCKETS - 1)).astype(np.int64), minlength=BUCKETS)
         bounds = np.arange(SEGMENTS + 1) * (BUCKETS // SEGMENTS)
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.arange(SEGMENTS, dtype=np.int32)), arrays.binary_column(counts, bounds)], ["part", "counts"]
@@ -119,19 +126,15 @@ def _deal_lines(n_parts: int, rarity):
             place = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
             word = lines.words[lines.bounds[:-1][row] + place]
             yield rows(
-                (word >> np.uint64(20)) % np.uint64(n_parts), word=word, set=sets[row], size=lines.size[row].astype(np.int32),
+                (word >> np.uint64(20)) % np.uint64(n_parts), doc=doc[row], line=lines.line[row], word=word, set=sets[row], size=lines.size[row].astype(np.int32),
                 place=place.astype(np.int32), low=signs[0][row], high=signs[1][row],
             )
 
     return deal
 
 
-def similar_sets(word: np.ndarray, sets: np.ndarray, size: np.ndarray, place: np.ndarray, low: np.ndarray, high: np.ndarray) -> Iterator[np.ndarray]:
-    """Pairs of sets that share a word and pass the length, positional and signature filters."""
-    order = np.lexsort((sets, size, word))
-    word, sets, size, place, low, high = (x[order] for x in (word, sets, size, place, low, high))
-    new = np.concatenate([[True], (word[1:] != word[:-1]) | (sets[1:] != sets[:-1])]) if len(word) else np.zeros(0, bool)
-    word, sets, size, place, low, high = (x[new] for x in (word, sets, size, place, low, high))
+def similar_sets(word: np.ndarray, size: np.ndarray, place: np.ndarray, low: np.ndarray, high: np.ndarray) -> Iterator[tuple]:
+    """Rows, sorted by word and size, that share a word and pass all filters: both places and how far signatures differ."""
     left, step = np.arange(len(word)), 1
     while True:
         left = left[left + step < len(word)]
@@ -142,33 +145,72 @@ def similar_sets(word: np.ndarray, sets: np.ndarray, size: np.ndarray, place: np
             return
         total = size[left].astype(np.int64) + size[right]
         apart = total - 2 * -(-PERCENT * total // (100 + PERCENT))  # most words that only one of the two may have
-        differ = np.bitwise_count(low[left] ^ low[right]) + np.bitwise_count(high[left] ^ high[right])
+        differ = np.bitwise_count(low[left] ^ low[right]).astype(np.int64) + np.bitwise_count(high[left] ^ high[right])
         kept = (place[left] + place[right] <= apart) & (differ <= apart)
-        yield np.column_stack([sets[left[kept]], sets[right[kept]]])
+        yield left[kept], right[kept], differ[kept]
         step += 1
 
 
-def _join_part(table: pa.Table) -> pa.Table:
-    kinds = []
-    valid = {c: table.filter(table.column(c).is_valid()) for c in ("word", "set", "doc")}
-    read = lambda rows, *names: [arrays.unpack(rows.column(c), _PACKED[c]) for c in names]
+def _read(table: pa.Table, *names: str) -> list[np.ndarray]:
+    return [arrays.unpack(table.column(c), _PACKED[c]) for c in names]
+
 
-    passed = valid["doc"].filter(valid["doc"].column("set").is_null())
-    kinds.append((REPEAT, *read(passed, "doc", "line")))
-    doc, line, sets = read(valid["set"].filter(valid["set"].column("doc").is_valid()), "doc", "line", "set")
+def _found(kind: int, doc: np.ndarray, line: np.ndarray, near: np.ndarray | None = None, rest: pa.Array | None = None) -> pa.Table:
+    none = pa.nulls(len(doc))
+    near = [none.cast(pa.int64()), none.cast(pa.int32())] if near is None else [pa.array(near["doc_id"].astype(np.int64)), pa.array(near["line"].astype(np.int32))]
+    columns = [pa.array(np.full(len(doc), kind, np.int32)), pa.array(doc.astype(np.int64)), pa.array(line.astype(np.int32)), *near]
+    return pa.table([*columns, none.cast(pa.binary()) if rest is None else rest], ["kind", "doc_id", "line", "near_id", "near_line", "rest"])
+
+
+def _repeats(table: pa.Table) -> pa.Table:
+    """Lines that are not the first with their set."""
+    doc, line, sets = _read(table, "doc", "line", "set")
     order = np.lexsort((line, doc, sets))
-    doc, line, sets = doc[order], line[order], sets[order]
-    new = np.concatenate([[True], sets[1:] != sets[:-1]]) if len(sets) else np.zeros(0, bool)
-    kinds += [(FIRST, sets[new].view(np.int64), doc[new], line[new]), (REPEAT, doc[~new], line[~new])]
+    again = order[1:][sets[order][1:] == sets[order][:-1]]
+    return _found(REPEAT, doc[again], line[again])
+
 
-    pairs = [np.zeros((0, 2), np.uint64), *similar_sets(*read(valid["word"], "word", "set", "size", "place", "low", "high"))]
-    pairs = np.unique(np.sort(np.concatenate(pairs), axis=1), axis=0).view(np.int64)
-    kinds.append((PAIR, pairs[:, 0], pairs[:, 1]))
-    tables = []
-    for kind, *columns in kinds:
-        columns += [np.zeros(len(columns[0]), np.int64)] * (3 - len(columns))
-        tables.append(pa.table([pa.array(np.full(len(columns[0]), kind, np.int32)), *(pa.array(c.astype(np.int64)) for c in columns)], ["kind", "a", "b", "c"]))
-    return pa.concat_tables(tables)
+def _pairs(table: pa.Table) -> list[pa.Table]:
+    """For every set, as its first line, the earlier lines that may resemble it."""
+    columns = _read(table, "word", "size", "set", "doc", "line", "place", "low", "high")
+    order = np.lexsort((columns[4], columns[3], columns[2], columns[1], columns[0]))
+    word, size, sets, doc, line, place, low, high = (c[order] for c in columns)
+    new = np.concatenate([[True], (word[1:] != word[:-1]) | (sets[1:] != sets[:-1])]) if len(word) else np.zeros(0, bool)
+    word, size, doc, line, place, low, high = (c[new] for c in (word, size, doc, line, place, low, high))
+    found = [np.zeros((3, 0), np.int64), *map(np.stack, similar_sets(word, size, place, low, high))]
+    left, right, differ = np.concatenate(found, axis=1)
+    # a number for every line, in the order of documents
+    order = np.lexsort((line, doc))
+    number = np.empty(len(doc), np.int64)
+    if len(doc):
+        number[order] = np.cumsum(np.concatenate([[0], (doc[order][1:] != doc[order][:-1]) | (line[order][1:] != line[order][:-1])]))
+    lines = np.zeros(number.max(initial=-1) + 1, LINE)
+    lines["doc_id"][number], lines["line"][number] = doc, line
+    later, earlier = np.maximum(number[left], number[right]), np.minimum(number[left], number[right])
+    order = np.lexsort((earlier, differ, later))
+    later, earlier = later[order], earlier[order]
+    new = np.concatenate([[True], (later[1:] != later[:-1]) | (earlier[1:] != earlier[:-1])]) if len(later) else np.zeros(0, bool)
+    later, earlier = later[new], earlier[new]
+    first = np.flatnonzero(np.concatenate([[True], later[1:] != later[:-1]])) if len(later) else later
+    others = np.ones(len(later), bool)
+    others[first] = False
+    rest = np.diff(np.concatenate([first, [len(later)]])) - 1
+    asked = lines[np.unique(np.concatenate([later, earlier]))]
+    return [
+        _found(ASK, asked["doc_id"], asked["line"]),
+        _found(
+            PAIR, lines["doc_id"][later[first]], lines["line"][later[first]], lines[earlier[first]],
+            arrays.binary_column(lines[earlier[others]], np.concatenate([[0], np.cumsum(rest)])),
+        ),
+    ]
+
+
+def _join_part(table: pa.Table) -> pa.Table:
+    has = {c: table.column(c).is_valid() for c in ("set", "word")}
+    passed, lines, words = (
+        table.filter(pc.invert(has["set"])), table.filter(pc.and_not(has["set"], has["word"])), table.filter(has["word"]),
+    )
+    return pa.concat_tables([_found(REPEAT, *_read(passed, "doc", "line")), _repeats(lines), *_pairs(words)])
 
 
 def _fetch_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,7 +222,8 @@ def _fetch_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chosen = np.flatnonzero(np.isin(lines.doc.astype(np.int64) << 32 | lines.line, doc << 32 | number))
         words = [lines.words[lines.bounds[i] : lines.bounds[i + 1]].view(np.int64) for i in chosen]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(lines.sets()[chosen].view(np.int64)), pa.array(words, pa.list_(pa.int64()))], ["set", "words"]
+            [batch.column("doc_id").take(pa.array(lines.doc[chosen])), pa.array(lines.line[chosen]), pa.array(words, pa.list_(pa.int64()))],
+            ["doc_id", "line", "words"],
         )
 
 
@@ -193,21 +236,29 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     rarity = spark.sparkContext.broadcast(word_frequencies(docs))  # BUCKETS counters
     dealt = docs.mapInArrow(_deal_lines(parts(spark), rarity), "part INT, " + ", ".join(f"{c} BINARY" for c in _PACKED))
     found = stored(dealt.groupBy("part").applyInArrow(_join_part, FOUND), "lines")
-    first = found.filter(F.col("kind") == FIRST).selectExpr("a set", "b doc_id", "c line")
-    pairs = found.filter(F.col("kind") == PAIR).select("a", "b").distinct()
-    where = lambda side: first.select(F.col("set").alias(side), F.struct("doc_id", "line").alias(f"{side}_at"))
-    pairs = stored(pairs.join(where("a"), "a").join(where("b"), "b"), "pairs")
-
-    asked = pairs.select(F.explode(F.array("a_at", "b_at")).alias("at")).select("at.*")
-    asked = asked.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
-    sets = docs.join(asked, "doc_id").select("text", "lines").mapInArrow(_fetch_sets, "set LONG, words ARRAY<LONG>")
-    sets = stored(sets.dropDuplicates(["set"]), "sets")
-    words = lambda side: sets.select(F.col("set").alias(side), F.col("words").alias(f"{side}_words"))
-    common = F.size(F.array_intersect("a_words", "b_words"))
-    alike = 100 * common >= PERCENT * (F.size("a_words") + F.size("b_words") - common)
-    later = pairs.join(words("a"), "a").join(words("b"), "b").filter(alike).select(F.greatest("a_at", "b_at").alias("at"))
-    again = found.filter(F.col("kind") == REPEAT).selectExpr("a doc_id", "b line")
-    return again.union(later.select("at.*")).groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("lines"))
+    asked = found.filter(F.col("kind") == ASK).groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
+    sets = docs.join(asked, "doc_id").select("doc_id", "text", "lines")
+    sets = stored(sets.mapInArrow(_fetch_sets, "doc_id LONG, line INT, words ARRAY<LONG>").dropDuplicates(["doc_id", "line"]), "sets")
+    near = sets.select(F.col("doc_id").alias("near_id"), F.col("line").alias("near_line"), F.col("words").alias("near_words"))
+
+    def alike(pairs: DataFrame) -> DataFrame:
+        common = F.size(F.array_intersect("words", "near_words"))
+        enough = 100 * common >= PERCENT * (F.size("words") + F.size("near_words") - common)
+        pairs = pairs.select("doc_id", "line", "near_id", "near_line").distinct()
+        return pairs.join(sets, ["doc_id", "line"]).join(near, ["near_id", "near_line"]).filter(enough).select("doc_id", "line").distinct()
+
+    pairs = found.filter(F.col("kind") == PAIR)
+    later = stored(alike(pairs), "later")
+    # where the likeliest earlier line is none, all the others are looked at
+    width = LINE.itemsize
+    open_ = pairs.filter(F.length("rest") > 0).join(later, ["doc_id", "line"], "left_anti")
+    places = F.sequence(F.lit(0), F.floor(F.length("rest") / width).cast("int") - 1)
+    number = lambda at, size: F.conv(F.hex(F.substring("rest", F.col("at") * width + at, F.lit(size))), 16, -10).cast("long")
+    others = open_.withColumn("at", F.explode(places)).select(
+        "doc_id", "line", number(1, 8).alias("near_id"), number(9, 4).cast("int").alias("near_line")
+    )
+    again = found.filter(F.col("kind") == REPEAT).select("doc_id", "line")
+    return again.union(later).union(alike(others)).groupBy("doc_id").agg(F.sort_array(F.collect_set(F.col("line").cast("long"))).alias("lines"))
 
 
 def dedupe_lines(docs: DataFrame) -> DataFrame:
