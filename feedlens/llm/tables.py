@@ -14,12 +14,13 @@ NO_ID = -(1 << 63)
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a table to the cluster's shared folder and read it back: later reads survive lost executors.
 
-    The shuffle files that led to the table aren't needed any more.  Spark deletes them once the driver's
-    JVM has collected the finished job, which is asked for here; otherwise they pile up over a long job.
+    The shuffle files behind a finished table aren't needed any more.  Spark deletes them once the driver's
+    JVM has collected the finished job; that is asked for before the next table is made, so that they don't
+    pile up over a long job.
     """
     path = new_run_folder(df.sparkSession, name)
-    df.write.parquet(path)
     df.sparkSession.sparkContext._jvm.System.gc()
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
