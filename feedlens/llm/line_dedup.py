@@ -258,7 +258,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         "doc_id", "line", number(1, 8).alias("near_id"), number(9, 4).cast("int").alias("near_line")
     )
     again = found.filter(F.col("kind") == REPEAT).select("doc_id", "line")
-    return again.union(later).union(alike(others)).groupBy("doc_id").agg(F.sort_array(F.collect_set(F.col("line").cast("long"))).alias("lines"))
+    removed = again.union(later).union(alike(others)).groupBy("doc_id")
+    return stored(removed.agg(F.sort_array(F.collect_set(F.col("line").cast("long"))).alias("lines")), "removed")
 
 
 def dedupe_lines(docs: DataFrame) -> DataFrame:
