@@ -19,11 +19,12 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end with \z, because $ also matches before a final line terminator.
 # An integer field: optional sign and ASCII digits; the 32-bit range is
 # enforced by the cast that follows.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # A number field: optional sign, digits, optional fraction and exponent.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 # A control character used to count trailing empty pieces of multi-character separators.
@@ -125,6 +126,6 @@ def as_number(text: Column) -> Column:
     return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
 
 
-def as_exact_decimal(text: Column, precision: int = 38, scale: int = 10) -> Column:
+def as_exact_decimal(text: Column, precision: int = 38, scale: int = 18) -> Column:
     """Exact decimal value of a number field, for sums that must not round per row."""
     return F.when(text.rlike(NUMBER_PATTERN), text.try_cast(f"decimal({precision},{scale})"))

@@ -36,45 +36,68 @@ def truncated_mean(total: str, count: str) -> Column:
     return F.expr(f"CAST((`{total}` div `{count}`) AS DOUBLE)")
 
 
-# Amounts are summed exactly in units of 1/AMOUNT_UNITS when every amount is a whole number of units.
+# Amounts that are a whole number of units of 1/AMOUNT_UNITS are summed as 64-bit counts.
 AMOUNT_UNITS = 10_000
-# Largest amount summed in units; beyond it the double sum is used.
+# Largest amount summed in units.
 AMOUNT_UNITS_LIMIT = 1e11
+# Up to this count a division of doubles rounds the exact total correctly.
+_EXACT_DOUBLE = 1 << 53
+_FINE, _COARSE = "decimal(38,18)", "decimal(38,0)"
+_PARTS = ("units", "fine", "coarse", "double", "beyond")
 
 
 def amount_sum(amount: str, alias: str) -> list[Column]:
     """Aggregate expressions for an order-independent sum of a double money column.
 
-    Each amount that is a whole number of 1/10,000 units (all amounts with at
-    most four decimals) is summed as a 64-bit count of units, which is exact
-    and so does not depend on how rows are spread over partitions; the total
-    is that count divided once by 10,000, i.e. the exact sum correctly
-    rounded.  If any amount is not such a number, or the count overflows, the
-    plain double sum is used.  Use with :func:`amount_total`.
+    Every amount goes, exactly, into one of three sums: a 64-bit count of 1/10,000
+    units (all amounts with at most four decimals below 1e11), a decimal with 18
+    fractional digits, or, from 1e18 up, a decimal of whole numbers.  So the total
+    does not depend on how rows are spread over partitions.  Only amounts from 1e38 up
+    are summed as doubles.  Use with :func:`amount_total`.
     """
     value = F.col(amount)
     units = F.rint(value * AMOUNT_UNITS)
     whole = (F.abs(value) < AMOUNT_UNITS_LIMIT) & (units / AMOUNT_UNITS == value)
+    fine, coarse = ~whole & (F.abs(value) < 1e18), (F.abs(value) >= 1e18) & (F.abs(value) < 1e38)
     return [
-        F.try_sum(F.when(whole, units.cast("long"))).alias(f"_{alias}_units"),
-        F.count_if(~whole).alias(f"_{alias}_inexact"),
+        F.try_sum(F.when(whole, units.cast("long")).otherwise(F.lit(0))).alias(f"_{alias}_units"),
+        F.try_sum(F.when(fine, value.try_cast(_FINE))).alias(f"_{alias}_fine"),
+        F.try_sum(F.when(coarse, value.try_cast(_COARSE))).alias(f"_{alias}_coarse"),
         F.sum(value).alias(f"_{alias}_double"),
+        F.count_if(F.abs(value) >= 1e38).alias(f"_{alias}_beyond"),
+    ]
+
+
+def merge_amount_sums(alias: str) -> list[Column]:
+    """Aggregate expressions that add up the helper columns of :func:`amount_sum` over groups."""
+    units = F.col(f"_{alias}_units")
+    return [
+        F.when(F.count_if(units.isNull()) == 0, F.try_sum(units)).alias(f"_{alias}_units"),
+        F.try_sum(f"_{alias}_fine").alias(f"_{alias}_fine"),
+        F.try_sum(f"_{alias}_coarse").alias(f"_{alias}_coarse"),
+        F.sum(f"_{alias}_double").alias(f"_{alias}_double"),
+        F.sum(f"_{alias}_beyond").alias(f"_{alias}_beyond"),
     ]
 
 
 def amount_total(alias: str) -> Column:
-    """The total built from :func:`amount_sum`'s columns."""
-    units, inexact, double = F.col(f"_{alias}_units"), F.col(f"_{alias}_inexact"), F.col(f"_{alias}_double")
-    exact = (inexact == 0) & units.isNotNull()
-    # Dividing as decimals keeps the quotient exact, so the one rounding to
-    # double is correct even for counts beyond 2^53 units.
-    quotient = (units.cast("decimal(38,0)") / F.lit(AMOUNT_UNITS).cast("decimal(38,0)")).cast("double")
-    return F.when(exact, quotient).otherwise(double).alias(alias)
+    """The total built from :func:`amount_sum`'s columns, rounded to a double once where 38 digits hold it."""
+    units, fine, coarse, double, beyond = (F.col(f"_{alias}_{part}") for part in _PARTS)
+    ordinary = fine.isNull() & coarse.isNull() & (F.abs(units) < _EXACT_DOUBLE)
+    counted = units.cast("decimal(20,0)") * F.lit("0.0001").cast("decimal(5,4)")
+    small = F.try_add(counted.try_cast(_FINE), F.coalesce(fine, F.lit(0).cast(_FINE)))
+    parts = F.coalesce(small.cast("double"), counted.cast("double") + fine.cast("double")) + F.coalesce(coarse.cast("double"), F.lit(0.0))
+    return (
+        F.when(ordinary & (beyond == 0), units.cast("double") / AMOUNT_UNITS)
+        .when(units.isNotNull() & (beyond == 0), parts)
+        .otherwise(double)
+        .alias(alias)
+    )
 
 
 def with_amount_total(df: DataFrame, alias: str) -> DataFrame:
     """Replace :func:`amount_sum`'s helper columns by the total column ``alias``."""
-    helpers = {f"_{alias}_units", f"_{alias}_inexact", f"_{alias}_double"}
+    helpers = {f"_{alias}_{part}" for part in _PARTS}
     return df.select(*[c for c in df.columns if c not in helpers], amount_total(alias))
 
 

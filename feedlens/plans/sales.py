@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.fields import as_exact_decimal
 from feedlens.functions.values import tuple_text, with_double_text
-from feedlens.operators.aggregates import AMOUNT_UNITS, amount_sum, lookup, top_k, top_k_per_group, with_amount_total
+from feedlens.operators.aggregates import AMOUNT_UNITS, amount_sum, lookup, merge_amount_sums, top_k, top_k_per_group, with_amount_total
 from feedlens.operators.sinks import write_text_lines
 from feedlens.sources.dimensions import latest_customers, load_customers, load_user_locations
 from feedlens.sources.feed_sql import with_feeds
@@ -182,7 +182,7 @@ def location_product_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 # Amount texts with at most 11 integer digits and 4 decimals: their double times 10^4,
 # rounded, is exactly their number of 1/10,000 units.
-SHORT_AMOUNT_PATTERN = r"^[+-]?[0-9]{1,11}(\.[0-9]{1,4})?$"
+SHORT_AMOUNT_PATTERN = r"^[+-]?[0-9]{1,11}(\.[0-9]{1,4})?\z"
 
 
 def location_sales_lines(valid_transactions: DataFrame, location_lines: DataFrame) -> DataFrame:
@@ -193,7 +193,8 @@ def location_sales_lines(valid_transactions: DataFrame, location_lines: DataFram
     not depend on how rows were spread over partitions.  Amounts with at most
     four decimals are summed as 64-bit counts of 1/10,000 units; only other
     amounts are parsed and summed as decimals, and the two parts are added
-    exactly.  Totals beyond the decimal range fall back to the double sum.
+    exactly.  Amounts count to 18 decimals.  Totals beyond the decimal range are
+    those of :func:`amount_sum`.
     """
     amount_text = F.get(F.split(F.col("line"), " ", -1), 3)
     short = amount_text.rlike(SHORT_AMOUNT_PATTERN)
@@ -211,12 +212,13 @@ def location_sales_lines(valid_transactions: DataFrame, location_lines: DataFram
         F.try_sum("exact").alias("exact_total"),
         F.count_if("other").alias("n_other"),
         F.count_if(F.col("other") & F.col("exact").isNull()).alias("n_unparsed"),
-        F.sum("amount").alias("double_total"),
+        *amount_sum("amount", "double_total"),
     )
+    totals = with_amount_total(totals, "double_total")
     units_part = (F.coalesce(F.col("units_total"), F.lit(0)).cast("decimal(37,0)") / AMOUNT_UNITS).try_cast(
-        "decimal(37,10)"
+        "decimal(37,18)"
     )
-    other_part = F.coalesce(F.col("exact_total"), F.lit(0)).try_cast("decimal(37,10)")
+    other_part = F.coalesce(F.col("exact_total"), F.lit(0)).try_cast("decimal(37,18)")
     exact_ok = (
         ((F.col("n_short") == 0) | F.col("units_total").isNotNull())
         & ((F.col("n_other") == 0) | F.col("exact_total").isNotNull())
@@ -265,10 +267,12 @@ def product_sales_totals(spark: SparkSession, folder: str) -> DataFrame:
 def location_sales_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Transaction count and amount per buyer location."""
     f = Feeds.of(spark, folder)
-    located = locate(f.valid(TRANSACTIONS).select("cust_id", "amount"), f.lines("location_lines"))
-    totals = located.groupBy("location").agg(
+    per_customer = f.valid(TRANSACTIONS).groupBy("cust_id").agg(
         F.count("*").alias("n_transactions"), *amount_sum("amount", "total_amount")
     )
+    totals = locate(per_customer, f.lines("location_lines")).groupBy("location").agg(
+        F.sum("n_transactions").alias("n_transactions"), *merge_amount_sums("total_amount")
+    )
     return with_amount_total(totals, "total_amount")
 
 

@@ -25,13 +25,18 @@ UNKNOWN_STUDENT = "unknown"
 def mark_summary(marks: DataFrame) -> DataFrame:
     """Per student: number of marks, 64-bit total, and standard of the latest line.
 
-    ``max_by`` keeps the standard of the largest ``line_id`` and merges
-    partially per input partition, so a student's lines are never gathered.
+    Lines are first summed per student and standard, with numbers only, which
+    needs no sort; the standard of the latest line is then chosen among those few rows.
     """
-    return marks.groupBy("student_id").agg(
+    per_standard = marks.groupBy("student_id", "standard").agg(
         F.count("*").alias("n_marks"),
         F.sum(F.col("marks").cast("long")).alias("total_marks"),
-        F.max_by("standard", "line_id").alias("standard"),
+        F.max("line_id").alias("last_line"),
+    )
+    return per_standard.groupBy("student_id").agg(
+        F.sum("n_marks").alias("n_marks"),
+        F.sum("total_marks").alias("total_marks"),
+        F.max_by("standard", "last_line").alias("standard"),
     )
 
 

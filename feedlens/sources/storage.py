@@ -99,6 +99,17 @@ def write_next_version(spark: SparkSession, table: str, df: DataFrame) -> int:
     return number
 
 
+def finished_attempt(spark: SparkSession, folder: str) -> str | None:
+    """Path of the first attempt in one numbered folder that finished writing, looking at no other folder."""
+    fs, root = _fs(spark, folder)
+    if not fs.exists(root):
+        return None
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    attempts = (a.getPath() for a in fs.listStatus(root) if a.isDirectory() and a.getPath().getName().startswith("attempt="))
+    finished = (a.toString() for a in attempts if fs.exists(jvm_path(a, COMMIT_MARKER)))
+    return min(finished, default=None)
+
+
 def committed_attempts(spark: SparkSession, table: str, prefix: str) -> list[tuple[int, str]]:
     """``(number, path)`` of each ``<prefix><number>`` folder's first attempt that finished writing.
 
@@ -109,18 +120,12 @@ def committed_attempts(spark: SparkSession, table: str, prefix: str) -> list[tup
     fs, root = _fs(spark, table)
     if not fs.exists(root):
         return []
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     found = []
     for numbered in fs.listStatus(root):
         name = numbered.getPath().getName()
         if not (numbered.isDirectory() and name.startswith(prefix)):
             continue
-        attempts = sorted(
-            (a for a in fs.listStatus(numbered.getPath()) if a.isDirectory() and a.getPath().getName().startswith("attempt=")),
-            key=lambda a: a.getPath().getName(),
-        )
-        for attempt in attempts:
-            if fs.exists(jvm_path(attempt.getPath(), COMMIT_MARKER)):
-                found.append((int(name[len(prefix):]), attempt.getPath().toString()))
-                break
+        attempt = finished_attempt(spark, numbered.getPath().toString())
+        if attempt:
+            found.append((int(name[len(prefix):]), attempt))
     return sorted(found)

@@ -34,7 +34,7 @@ from feedlens.functions.fields import INTEGER_PATTERN
 from feedlens.operators.aggregates import last_per_key
 from feedlens.sources.feeds import LINE_SCHEMA, rejected_lines, tag, valid_rows
 from feedlens.sources.layouts import Layout
-from feedlens.sources.storage import committed_attempts, read_current, write_next_version
+from feedlens.sources.storage import committed_attempts, finished_attempt, read_current, write_next_version
 
 BATCH_COLUMN = "batch"
 
@@ -55,7 +55,7 @@ def _write_batch_once(df: DataFrame, table: str, batch_id: int) -> None:
     nothing on disk is ever overwritten or removed.
     """
     spark = df.sparkSession
-    if any(number == batch_id for number, _ in committed_attempts(spark, table, f"{BATCH_COLUMN}=")):
+    if finished_attempt(spark, f"{table}/{BATCH_COLUMN}={batch_id}"):
         return
     df.write.mode("errorifexists").parquet(f"{table}/{BATCH_COLUMN}={batch_id}/attempt={uuid.uuid4().hex}")
 

@@ -130,3 +130,10 @@ def test_fields_on_random_lines(spark, sep):
     values = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 10))) for _ in range(600)]
     got = _eval(spark, values, lambda c: fields(c, sep))
     assert [list(g) for g in got] == [_java_split(v, sep) for v in values]
+
+
+def test_numbers_with_a_line_terminator_are_not_numbers(spark):
+    """Made-up fields: ``$`` in a Java pattern would accept these."""
+    rows = [("385\r",), ("4\n",), ("40.5\r",), ("7 ",), ("385",)]
+    df = spark.createDataFrame(rows, "field STRING").select(as_int(F.col("field")), as_number(F.col("field")))
+    assert [tuple(r) for r in df.collect()] == [(None, None)] * 4 + [(385, 385.0)]

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import functools
+import math
 import operator
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedlens.operators.aggregates import amount_sum, last_per_key, lookup, top_k, top_k_per_group, with_amount_total
@@ -67,3 +69,17 @@ def test_session_builder_settings(spark):
             spark.conf.unset(state_key)
         else:
             spark.conf.set(state_key, before)
+
+
+def test_money_totals_do_not_depend_on_partitions(spark):
+    """Made-up amounts with six decimals, beyond 1e11 and beyond 1e18 give one exact total."""
+    amounts = [i / 7 // 1e-6 * 1e-6 for i in range(1500)] + [1e12 + i / 8 for i in range(1000)] + [0.1 * i for i in range(500)]
+    for values in (amounts, [*amounts, 3e20, -1e20]):
+        df = spark.createDataFrame([(v,) for v in values], "amount DOUBLE")
+        totals = {
+            with_amount_total(df.repartition(n).agg(*amount_sum("amount", "total")), "total").first().total for n in (1, 3, 7, 11)
+        }
+        assert len(totals) == 1
+        assert totals.pop() == pytest.approx(math.fsum(values), rel=1e-15)
+    tiny = spark.createDataFrame([(4e-12,), (4e-12,)], "amount DOUBLE").agg(*amount_sum("amount", "total"))
+    assert with_amount_total(tiny, "total").first().total == 8e-12
