@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.functions.fields import INTEGER_PATTERN
+
 # Age bands of adult users: 18 to 35, 36 to 50, and everything above 50.
 AGE_BAND_YOUNG = "18-35"
 AGE_BAND_MIDDLE = "36-50"
@@ -86,3 +88,16 @@ def with_double_text(df: DataFrame, source: str, target: str) -> DataFrame:
 def tuple_text(*parts: Column) -> Column:
     """Parenthesised, comma-joined text of already rendered parts, with no spaces or quoting."""
     return F.concat(F.lit("("), F.concat_ws(",", *parts), F.lit(")"))
+
+
+# Event times outside of these Unix seconds (1970 to 2099) are taken for errors, such as milliseconds.
+EARLIEST_EVENT, LATEST_EVENT = 0, 4_102_444_799
+
+
+def event_seconds(text: Column) -> Column:
+    """Unix seconds of an event, or null when the text is not a plausible time.
+
+    One time far in the future would move a stream's watermark past everything that follows.
+    """
+    seconds = F.when(text.rlike(INTEGER_PATTERN), text.try_cast("long"))
+    return F.when(seconds.between(EARLIEST_EVENT, LATEST_EVENT), seconds)

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedlens.functions.fields import INTEGER_PATTERN
+from feedlens.functions.values import event_seconds
 from feedlens.sources.feed_sql import with_feeds
 from feedlens.sources.feeds import Feeds
 from feedlens.sources.layouts import RATINGS
@@ -64,12 +64,11 @@ def lateness_band(seconds: F.Column) -> F.Column:
 def rating_lateness_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Valid rating lines per lateness band, with the band's lower bound and share of lines.
 
-    Lines whose ``ts`` is not an integer number of seconds have no event time
+    Lines whose ``ts`` is not a plausible number of seconds have no event time
     and are left out.
     """
     ratings = Feeds.of(spark, folder).valid(RATINGS)
-    ts = F.col("ts")
-    events = ratings.select("line_id", F.when(ts.rlike(INTEGER_PATTERN), ts.try_cast("long")).alias("event_seconds"))
+    events = ratings.select("line_id", event_seconds(F.col("ts")).alias("event_seconds"))
     late = lateness(events.filter(F.col("event_seconds").isNotNull()))
     bounds = F.create_map(*[x for label, lower in LATENESS_BANDS for x in (F.lit(label), F.lit(lower))])
     counts = late.groupBy(lateness_band(F.col("lateness")).alias("band")).agg(

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedlens.functions.fields import INTEGER_PATTERN
+from feedlens.functions.values import event_seconds
 from feedlens.operators.aggregates import last_per_key
 from feedlens.sources.feeds import LINE_SCHEMA, rejected_lines, tag, valid_rows
 from feedlens.sources.layouts import Layout
@@ -156,9 +156,14 @@ def compact_running_table(spark: SparkSession, table: str, keys: Sequence[str])
 
 
 def event_time(ts: str = "ts") -> F.Column:
-    """Event time of a rating from its Unix-seconds text; null when the text is not an integer."""
-    seconds = F.when(F.col(ts).rlike(INTEGER_PATTERN), F.col(ts).try_cast("long"))
-    return F.timestamp_seconds(seconds)
+    """Event time of a rating from its Unix-seconds text; null when the text is not a plausible time."""
+    return F.timestamp_seconds(event_seconds(F.col(ts)))
+
+
+def run_untimed_ratings(ratings: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append the ratings that :func:`windowed_counts` leaves out, those without a plausible time, to a side table."""
+    writer = ratings.filter(event_time().isNull()).writeStream.outputMode("append").format("parquet").option("path", output)
+    return _start(writer, checkpoint, trigger)
 
 
 def windowed_counts(
@@ -166,6 +171,8 @@ def windowed_counts(
 ) -> DataFrame:
     """Ratings per movie and event-time window; rows later than the watermark are dropped.
 
+    Ratings without a plausible time take no part; :func:`run_untimed_ratings` keeps them.
+
     The watermark trails the largest event time seen by ``lateness`` and
     moves at the end of each micro-batch.  Spark drops a row that is older
     than the watermark of the previous micro-batch (rows a single batch
