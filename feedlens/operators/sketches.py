@@ -8,8 +8,8 @@ merges therefore run in two levels: a task's sketches go to one of
 ``salt_buckets`` merge groups chosen by its partition number, and the few
 merged sketches per key are combined last.
 
-Frequent items have no built-in sketch, so :func:`frequent_items` builds a
-Misra-Gries summary inside each partition with pandas and lets Spark shuffle
+Spark's ``approx_top_k`` functions may return fewer items than asked for when
+all are rare, so :func:`frequent_items` builds a Misra-Gries summary inside each partition with pandas and lets Spark shuffle
 and merge the summaries.
 """
 

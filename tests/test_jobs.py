@@ -270,7 +270,7 @@ def test_command_line_turns_text_files_into_a_line_table(spark, tmp_path):
     from feedlens import cli
     from feedlens.plans import movies
 
-    # Made-up rating and movie text files, as the original jobs read them.
+    # Made-up rating and movie text files.
     (tmp_path / "ratings.dat").write_text("1::1::5::0\n2::1::4::0\nbad\n3::2::1::0\n")
     (tmp_path / "movies.dat").write_text("1::Alpha::Drama\n2::Beta::Comedy\n")
     folder = tmp_path / "feeds"
