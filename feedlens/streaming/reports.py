@@ -18,7 +18,6 @@ from feedlens.functions.values import primary_genre
 from feedlens.operators.aggregates import amount_sum, lookup, with_amount_total
 from feedlens.plans.movies import adult_users, rating_sums
 from feedlens.plans.sales import UNKNOWN_LOCATION, purchase_totals
-from feedlens.plans.students import mark_summary
 from feedlens.plans.text import count_words
 from feedlens.sources.dimensions import load_user_locations
 from feedlens.sources.feeds import parse
@@ -49,8 +48,12 @@ def running_customer_totals(purchase_lines: DataFrame) -> DataFrame:
 
 
 def running_student_marks(mark_lines: DataFrame) -> DataFrame:
-    """Running mark count, total and current standard per student."""
-    return mark_summary(parse(mark_lines, MARKS))
+    """Running mark count, total and current standard per student, in the one aggregation that a stream allows."""
+    return parse(mark_lines, MARKS).groupBy("student_id").agg(
+        F.count("*").alias("n_marks"),
+        F.sum(F.col("marks").cast("long")).alias("total_marks"),
+        F.max_by("standard", "line_id").alias("standard"),
+    )
 
 
 def running_location_product_sales(tran_lines: DataFrame, locations: DataFrame) -> DataFrame:
