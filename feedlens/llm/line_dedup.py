@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm import arrays
-from feedlens.llm.tables import NO_ID, parts, stored, texts
+from feedlens.llm.tables import NO_ID, parts, stored, stored_by
 
 PERCENT = 80
 #: Lines with fewer different words say too little to be called copies; they stay.
@@ -249,13 +249,15 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     pairs = found.filter(F.col("kind") == PAIR)
     later = stored(alike(pairs), "later")
-    # where the likeliest earlier line is none, all the others are looked at
+    # where no part's likeliest earlier line is one, all others are looked at; parts name many of them more than once
     width = LINE.itemsize
-    open_ = pairs.filter(F.length("rest") > 0).join(later, ["doc_id", "line"], "left_anti")
     places = F.sequence(F.lit(0), F.floor(F.length("rest") / width).cast("int") - 1)
-    number = lambda at, size: F.conv(F.hex(F.substring("rest", F.col("at") * width + at, F.lit(size))), 16, -10).cast("long")
-    others = open_.withColumn("at", F.explode(places)).select(
-        "doc_id", "line", number(1, 8).alias("near_id"), number(9, 4).cast("int").alias("near_line")
+    names = F.transform(places, lambda at: F.hex(F.substring("rest", at * width + 1, F.lit(width))))
+    number = lambda at, size: F.conv(F.substring("other", at, 2 * size), 16, -10).cast("long")
+    open_ = pairs.filter(F.length("rest") > 0).join(later, ["doc_id", "line"], "left_anti")
+    open_ = open_.groupBy("doc_id", "line").agg(F.array_distinct(F.flatten(F.collect_list(names))).alias("others"))
+    others = open_.select("doc_id", "line", F.explode("others").alias("other")).select(
+        "doc_id", "line", number(1, 8).alias("near_id"), number(17, 4).cast("int").alias("near_line")
     )
     again = found.filter(F.col("kind") == REPEAT).select("doc_id", "line")
     removed = again.union(later).union(alike(others)).groupBy("doc_id")
@@ -269,14 +271,19 @@ def dedupe_lines(docs: DataFrame) -> DataFrame:
     them empty and null texts, stay as they are.  Other columns stay; one named ``lines_removed`` is
     replaced.  Rows that repeat a doc_id are treated alike.
     """
-    known = texts(docs)
-    removed = repeated_lines(known).select(F.col("doc_id").alias("_id"), F.col("lines").alias("_lines"))
-    lines = F.split("text", "\n", -1)
-    left = F.array_join(F.filter(F.transform(lines, lambda t, i: F.when(~F.array_contains("_lines", i.cast("long")), t)), F.isnotnull), "\n")
-    others = [c for c in docs.columns if c.lower() != "lines_removed"]
-    return docs.join(removed, F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)) == F.col("_id"), "left").select(
-        *(F.when(F.col("_lines").isNull(), F.col("text")).otherwise(left).alias(c) if c == "text" else F.col(f"`{c}`") for c in others),
-        F.coalesce("_lines", F.array().cast("array<long>")).alias("lines_removed"),
+    names = {c: f"c{i}" for i, c in enumerate(docs.columns)}
+    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id")
+    dealt = stored_by(docs.select(key, *(F.col(f"`{c}`").alias(name) for c, name in names.items())), "doc_id", "documents")
+    text = next(name for c, name in names.items() if c.lower() == "text")
+    removed = repeated_lines(dealt.select("doc_id", F.col(text).alias("text"))).withColumnRenamed("lines", "removed")
+    lines = F.split(text, "\n", -1)
+    left = F.array_join(F.filter(F.transform(lines, lambda t, i: F.when(~F.array_contains("removed", i.cast("long")), t)), F.isnotnull), "\n")
+    return dealt.join(removed, "doc_id", "left").select(
+        *(
+            (F.when(F.col("removed").isNull(), F.col(name)).otherwise(left) if name == text else F.col(name)).alias(c)
+            for c, name in names.items() if c.lower() != "lines_removed"
+        ),
+        F.coalesce("removed", F.array().cast("array<long>")).alias("lines_removed"),
     )
 
 

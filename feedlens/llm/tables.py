@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_by(df: DataFrame, column: str, name: str) -> DataFrame:
+    """Like :func:`stored`, with the rows dealt out by ``column`` once: joins on it then move only their other side."""
+    spark = df.sparkSession
+    path, table, n = new_run_folder(spark, name), f"dealt_{uuid4().hex}", parts(spark)
+    spark.sparkContext._jvm.System.gc()
+    df.repartition(n, column).write.bucketBy(n, column).option("path", path).format("parquet").saveAsTable(table)
+    rows = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")  # only its name: the files stay, and ``rows`` knows them
+    return rows
+
+
 def parts(spark: SparkSession) -> int:
     """Number of parts that packed arrays are dealt to: the session's shuffle partitions."""
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
