@@ -180,6 +180,29 @@ def location_product_sales(spark: SparkSession, folder: str) -> DataFrame:
     return shared_location_product_totals(Feeds.of(spark, folder))
 
 
+def customer_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer that any sales or customer feed mentions: name, location and totals of both sales feeds.
+
+    Each feed is reduced to one row per customer before the joins, so no customer's
+    sales meet in one task.
+    """
+    f = Feeds.of(spark, folder)
+    purchases = shared_purchase_totals(f).withColumnRenamed("total_amount", "purchase_total")
+    transactions = f.valid(TRANSACTIONS).groupBy("cust_id").agg(
+        F.count("*").alias("n_transactions"), *amount_sum("amount", "transaction_total")
+    )
+    profiles = (
+        purchases.join(with_amount_total(transactions, "transaction_total"), "cust_id", "full")
+        .join(latest_customers(f.lines("customer_lines")), "cust_id", "full")
+        .join(load_user_locations(f.lines("location_lines")), "cust_id", "full")
+    )
+    missing = {
+        "name": UNKNOWN_NAME, "location": UNKNOWN_LOCATION,
+        "n_purchases": 0, "purchase_total": 0.0, "n_transactions": 0, "transaction_total": 0.0,
+    }
+    return profiles.select("cust_id", *[F.coalesce(c, F.lit(default)).alias(c) for c, default in missing.items()])
+
+
 # Amount texts with at most 11 integer digits and 4 decimals: their double times 10^4,
 # rounded, is exactly their number of 1/10,000 units.
 SHORT_AMOUNT_PATTERN = r"^[+-]?[0-9]{1,11}(\.[0-9]{1,4})?\z"
@@ -385,3 +408,19 @@ SELECT location, prod_id,
   END || ')' AS line
 FROM parts
 """
+
+CUSTOMER_PROFILES_SQL = with_feeds(
+    purchases=PURCHASES, transactions=TRANSACTIONS, customers=CUSTOMERS, locations=LOCATIONS
+) + """
+, known AS (
+  SELECT cust_id FROM purchases UNION SELECT cust_id FROM transactions
+  UNION SELECT cust_id FROM customers UNION SELECT cust_id FROM locations
+)
+, bought AS (SELECT cust_id, count(*) AS n, sum(amount) AS total FROM purchases GROUP BY cust_id)
+, traded AS (SELECT cust_id, count(*) AS n, sum(amount) AS total FROM transactions GROUP BY cust_id)
+SELECT k.cust_id, coalesce(c.name, 'unknown') AS name, coalesce(l.location, 'unkown') AS location,
+       coalesce(b.n, 0) AS n_purchases, coalesce(b.total, 0) AS purchase_total,
+       coalesce(t.n, 0) AS n_transactions, coalesce(t.total, 0) AS transaction_total
+FROM known k LEFT JOIN customers_latest c USING (cust_id) LEFT JOIN locations_latest l USING (cust_id)
+LEFT JOIN bought b USING (cust_id) LEFT JOIN traded t USING (cust_id)
+"""

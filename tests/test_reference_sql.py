@@ -13,7 +13,7 @@ import os
 import duckdb
 import pytest
 
-from feedlens.plans import arrival, ingest, movies, quality, sales, social, students, text
+from feedlens.plans import arrival, ingest, movies, quality, recommend, sales, social, students, text
 
 PAIRS = {
     "ingest_purchases": (ingest.ingest_purchases, ingest.INGEST_PURCHASES_SQL),
@@ -32,6 +32,8 @@ PAIRS = {
     "named_customer_totals": (sales.named_customer_totals, sales.NAMED_CUSTOMER_TOTALS_SQL),
     "unmatched_purchase_customers": (sales.unmatched_purchase_customers, sales.UNMATCHED_PURCHASE_CUSTOMERS_SQL),
     "purchase_rejects": (sales.purchase_rejects, sales.PURCHASE_REJECTS_SQL),
+    "customer_profiles": (sales.customer_profiles, sales.CUSTOMER_PROFILES_SQL),
+    "trending_movies": (recommend.trending_movies, recommend.TRENDING_MOVIES_SQL),
     "repeated_purchase_ids": (sales.repeated_purchase_ids, sales.REPEATED_PURCHASE_IDS_SQL),
     "location_product_sales": (sales.location_product_sales, sales.LOCATION_PRODUCT_SALES_SQL),
     "location_sales_text": (sales.location_sales_text, sales.LOCATION_SALES_TEXT_SQL),
