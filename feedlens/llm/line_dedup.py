@@ -32,7 +32,7 @@ BUCKETS, SEGMENTS = 1 << 20, 64
 REPEAT, ASK, PAIR = 0, 1, 2
 FOUND = "kind INT, doc_id LONG, line INT, near_id LONG, near_line INT, rest BINARY"
 LINE = np.dtype([("doc_id", ">i8"), ("line", ">i4")])
-_PACKED = {"doc": np.int64, "line": np.int32, "set": np.uint64, "word": np.uint64, "size": np.int32, "place": np.int32, "low": np.uint64, "high": np.uint64}
+_PACKED = {"doc": np.int64, "line": np.int32, "set": np.uint64, "word": np.uint32, "size": np.int32, "place": np.int32, "low": np.uint64, "high": np.uint64}
 
 
 class Lines:
@@ -124,9 +124,10 @@ def _deal_lines(n_parts: int, rarity):
             length = np.where(new, lines.size - least + 1, 0)
             row = np.repeat(np.arange(len(sets)), length)
             place = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
-            word = lines.words[lines.bounds[:-1][row] + place]
+            # half of a word's bits: words that share them only make more candidates
+            word = (lines.words[lines.bounds[:-1][row] + place] >> np.uint64(20)).astype(np.uint32)
             yield rows(
-                (word >> np.uint64(20)) % np.uint64(n_parts), doc=doc[row], line=lines.line[row], word=word, set=sets[row], size=lines.size[row].astype(np.int32),
+                word % np.uint32(n_parts), doc=doc[row], line=lines.line[row], word=word, set=sets[row], size=lines.size[row].astype(np.int32),
                 place=place.astype(np.int32), low=signs[0][row], high=signs[1][row],
             )
 

@@ -31,7 +31,7 @@ def stored_by(df: DataFrame, column: str, name: str) -> DataFrame:
     spark = df.sparkSession
     path, table, n = new_run_folder(spark, name), f"dealt_{uuid4().hex}", parts(spark)
     spark.sparkContext._jvm.System.gc()
-    df.repartition(n, column).write.bucketBy(n, column).option("path", path).format("parquet").saveAsTable(table)
+    df.repartition(n, column).write.bucketBy(n, column).option("path", path).option("compression", "zstd").format("parquet").saveAsTable(table)
     rows = spark.table(table)
     spark.sql(f"DROP TABLE {table}")  # only its name: the files stay, and ``rows`` knows them
     return rows
