@@ -6,8 +6,9 @@ versioned tables.  After people repair some quarantined lines (same
 repairs with the feed's layout, appends the now-valid rows to the typed
 table unless their ``line_id`` is already there, and removes them from the
 quarantine.  Lines whose repair is still invalid stay quarantined with their
-original text.  Both tables are written as new versions, so running the same
-repairs twice leaves them unchanged.
+original text.  Repaired rows are appended to the typed table's current version, whose
+files stay as they are; the much smaller quarantine is written as a new version.  Running
+the same repairs again, also after a stop in between, adds nothing twice.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from feedlens.sources.feeds import rejected_lines, tag, valid_rows
 from feedlens.sources.layouts import Layout
-from feedlens.sources.storage import read_current, write_next_version
+from feedlens.sources.storage import VERSION_PREFIX, committed_versions, read_current, write_next_version
 
 
 @dataclass(frozen=True)
@@ -56,7 +57,8 @@ def reprocess_quarantine(spark: SparkSession, tables: FeedTables, repairs: DataF
     )
     fixed = valid_rows(tag(candidates, tables.layout), tables.layout)
     fresh = fixed.join(typed.select("line_id"), "line_id", "left_anti")
-    write_next_version(spark, tables.typed, typed.unionByName(fresh))
+    current = committed_versions(spark, tables.typed)[-1]
+    fresh.write.mode("append").parquet(f"{tables.typed}/{VERSION_PREFIX}{current}")
     write_next_version(
         spark, tables.quarantine, quarantine.join(fixed.select("line_id"), "line_id", "left_anti")
     )

@@ -107,7 +107,9 @@ def test_quarantine_reprocessing_merges_repairs_once(spark, tmp_path):
                                   "line_id BIGINT, line STRING")
     ingest_to_tables(spark, lines, tables)
     repairs = spark.createDataFrame([(2, "2,Art,7,9th"), (3, "3,Art,y,9th"), (1, "1,Art,6,9th")], "line_id BIGINT, line STRING")
+    files = {p: p.stat().st_mtime_ns for p in tmp_path.rglob("*.parquet")}
     reprocess_quarantine(spark, tables, repairs)
+    assert files == {p: p.stat().st_mtime_ns for p in files}  # repairs are added beside what is there
     reprocess_quarantine(spark, tables, repairs)
     typed = sorted(rows(read_current(spark, tables.typed)))
     assert typed == [(1, 1, "Art", 5, "9th"), (2, 2, "Art", 7, "9th")]
