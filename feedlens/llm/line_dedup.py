@@ -24,8 +24,6 @@ from feedlens.llm import arrays
 from feedlens.llm.tables import NO_ID, parts, stored, stored_by
 
 PERCENT = 80
-#: Lines with fewer different words say too little to be called copies; they stay.
-LEAST_WORDS = 5
 BUCKETS, SEGMENTS = 1 << 20, 64
 #: What the join finds: lines that repeat a set, lines whose words are needed to decide, and for each of
 #: these that has earlier candidates the one whose signature is nearest, with all others packed in ``rest``.
@@ -36,7 +34,7 @@ _PACKED = {"doc": np.int64, "line": np.int32, "set": np.uint64, "word": np.uint3
 
 
 class Lines:
-    """The distinct words of every line of a slice, for lines with at least LEAST_WORDS of them.
+    """The distinct words of every line of a slice, for lines that have any.
 
     Line i has document ``doc[i]`` (a row of the slice), number ``line[i]`` within it and the
     words between ``bounds[i]`` and ``bounds[i + 1]``, in the order of ``rarity``.
@@ -57,11 +55,8 @@ class Lines:
         new = np.concatenate([[True], (words[1:] != words[:-1]) | (line[1:] != line[:-1])]) if len(words) else np.zeros(0, bool)
         words, line, owner, starts = words[new], line[new], owner[new], starts[new]
         first = np.flatnonzero(np.concatenate([[True], line[1:] != line[:-1]])) if len(words) else np.zeros(0, np.int64)
-        size = np.diff(np.concatenate([first, [len(words)]]))
-        enough = size >= LEAST_WORDS
-        self.words = words[np.repeat(enough, size)]
-        self.size, first = size[enough], first[enough]
-        self.bounds = np.concatenate([[0], np.cumsum(self.size)])
+        self.words, self.bounds = words, np.concatenate([first, [len(words)]])
+        self.size = np.diff(self.bounds)
         self.doc = owner[first]
         self.line = (breaks[starts[first]] - breaks[offsets[owner[first]]]).astype(np.int32)
 
@@ -121,7 +116,8 @@ def _deal_lines(n_parts: int, rarity):
             upper = (lines.words >> np.uint64(45) & np.uint64(1)).astype(bool)
             signs = [lines.combine(np.where(upper == side, bit, np.uint64(0)), np.bitwise_or) for side in (False, True)]
             least = -(-PERCENT * lines.size // 100)
-            length = np.where(new, lines.size - least + 1, 0)
+            # a very short set resembles only its equals, which are found by the set itself
+            length = np.where(new & (100 * lines.size >= PERCENT * (lines.size + 1)), lines.size - least + 1, 0)
             row = np.repeat(np.arange(len(sets)), length)
             place = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
             # half of a word's bits: words that share them only make more candidates
@@ -268,8 +264,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 def dedupe_lines(docs: DataFrame) -> DataFrame:
     """Documents whose ``text`` has lost every line that resembles an earlier one; ``lines_removed`` lists these.
 
-    Lines end with a line feed.  Lines with fewer than ``LEAST_WORDS`` different words, and with
-    them empty and null texts, stay as they are.  Other columns stay; one named ``lines_removed`` is
+    Lines end with a line feed.  Lines without words, and with them empty and null texts, stay
+    as they are.  Other columns stay; one named ``lines_removed`` is
     replaced.  Rows that repeat a doc_id are treated alike.
     """
     names = {c: f"c{i}" for i, c in enumerate(docs.columns)}

@@ -116,7 +116,7 @@ def test_line_dedup_matches_all_pairs(docs, texts):
         gone = []
         for k, line in enumerate((text or "").split("\n")):
             words = frozenset(WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), line)))
-            if len(words) >= 5:
+            if words:
                 if any(100 * len(words & e) >= 80 * len(words | e) for e in earlier):
                     gone.append(k)
                 earlier.append(words)
@@ -127,6 +127,13 @@ def test_line_dedup_matches_all_pairs(docs, texts):
     assert {i: (r.text, r.lines_removed) for i, r in by_id(found).items()} == expected
 
 
+def test_short_lines_are_removed_too(spark):
+    rows = [(1, "All rights reserved.\none two three four\nno"), (2, "x y\nall  RIGHTS reserved.\n\none two three four five"), (3, "no no no no no no\n\nx z")]
+    found = by_id(line_dedup.dedupe_lines(spark.createDataFrame(rows, "doc_id LONG, text STRING")))
+    assert {i: r.lines_removed for i, r in found.items()} == {1: [], 2: [1, 3], 3: [0]}
+    assert found[3].text == "\nx z"
+
+
 def test_byte_pair_ids_and_round_trip(docs, texts):
     raw = byte_pair.read_rank_file()
     known = byte_pair.vocabulary(raw)
