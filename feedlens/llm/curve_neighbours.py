@@ -9,15 +9,19 @@ best of all orderings are ranked together.
 Axes are scaled and ranges cut by a bounded sample of ``SAMPLE`` vectors; every vector is
 indexed.  Where a range holds many vectors, because they are many or alike, it is
 split into tiles of bounded size, and no pair is lost.
+
+A cosine needs two vectors of the same length, so each length is searched among its own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -133,12 +137,25 @@ def _deal(curves):
     return deal
 
 
-def _search(size: int, kind: str):
-    """The nearest candidates of every query in one tile."""
+def _deal_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Vectors dealt out by their length alone, queries a second time as such."""
+    for batch in batches:
+        sizes = pc.list_value_length(batch.column("embedding")).to_numpy()
+        for size in np.unique(sizes):
+            same = batch.filter(pa.array(sizes == size))
+            ids, vectors = same.column("vec_id").to_numpy(), np.ascontiguousarray(_vectors(same.column("embedding")))
+            rows, queries = vectors.view(f"V{size * vectors.itemsize}").ravel(), np.flatnonzero(ids % QUERY_EVERY == 0)
+            for role, row in ((0, np.arange(len(ids))), (1, queries)):
+                columns = {"id": ids[row], "vector": rows[row], "role": np.full(len(row), role, np.int8)}
+                yield arrays.pack_by(np.full(len(row), size), columns)
+
+
+def _search(kind: str):
+    """The nearest candidates of every query in one tile, which holds vectors of one length."""
 
     def search(table: pa.Table) -> pa.Table:
         ids, role = arrays.unpack(table.column("id"), np.int64), arrays.unpack(table.column("role"), np.int8)
-        vectors = arrays.unpack(table.column("vector"), kind).reshape(-1, size).astype(np.float64)
+        vectors = arrays.unpack(table.column("vector"), kind).reshape(len(ids), -1).astype(np.float64)
         lengths = np.sqrt(np.einsum("nd,nd->n", vectors, vectors))
         rows = np.flatnonzero(role == 0)
         rows = rows[np.argsort(ids[rows], kind="stable")]
@@ -161,29 +178,32 @@ def nearest(embeddings: DataFrame) -> DataFrame:
     """The ``NEAREST`` vectors by cosine found for every row whose vec_id is divisible by ``QUERY_EVERY``.
 
     Columns: query_id, rank (from 1), vec_id and score, the cosine in double precision.
-    Ties go to the smaller vec_id.  A query isn't its own neighbour.  Vectors that are null, zero,
-    of another length than the longest, or hold a null or a number that isn't finite take no part.
+    Ties go to the smaller vec_id.  A query isn't its own neighbour.  Vectors that are null or
+    zero, or hold a null or a number that isn't finite take no part; all others are compared with those of their length.
     """
     spark, vector = embeddings.sparkSession, F.col("embedding")
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     sound = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), vector).filter(
         F.col("vec_id").isNotNull() & vector.isNotNull() & finite & F.exists(vector, lambda x: x != 0)
     )
-    longest, count = sound.agg(F.max(F.size(vector)), F.count("*")).first()
-    result = "query_id LONG, vec_id LONG, score DOUBLE"
-    if not count:
+    lengths = sound.groupBy(F.size(vector).alias("size")).count().orderBy(F.desc("count"), "size").collect()
+    result, packed = "query_id LONG, vec_id LONG, score DOUBLE", "part INT, id BINARY, vector BINARY, role BINARY"
+    if not lengths:
         return spark.createDataFrame([], result).select("query_id", F.lit(1).alias("rank"), "vec_id", "score")
-    sound = sound.filter(F.size(vector) == longest)
-    sample = sound.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("embedding").toArrow()
-    sample = np.concatenate([_vectors(c) for c in sample.column("embedding").chunks])
-    curves = spark.sparkContext.broadcast(Curves.fit(_unit(sample), count))
-    found = (
-        sound.mapInArrow(_deal(curves), "part INT, id BINARY, vector BINARY, role BINARY")
-        .groupBy("part")
-        .applyInArrow(_search(longest, sample.dtype.str), result)
-        .groupBy("query_id", "vec_id")
-        .agg(F.max("score").alias("score"))
-    )
+    # the most frequent length, and any other that is too frequent for one tile
+    indexed = [r for i, r in enumerate(lengths) if not i or r["count"] > TILE]
+    tiles = []
+    for length in indexed:
+        alike = sound.filter(F.size(vector) == length["size"])
+        sample = alike.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("embedding").toArrow()
+        sample = np.concatenate([_vectors(c) for c in sample.column("embedding").chunks])
+        curves = spark.sparkContext.broadcast(Curves.fit(_unit(sample), length["count"]))
+        tiles.append(alike.mapInArrow(_deal(curves), packed))
+    if len(indexed) < len(lengths):
+        tiles.append(sound.filter(~F.size(vector).isin([r["size"] for r in indexed])).mapInArrow(_deal_whole, packed))
+    search = _search(sample.dtype.str)
+    near = reduce(DataFrame.union, [t.groupBy("part").applyInArrow(search, result) for t in tiles])
+    found = near.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= NEAREST)
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -213,6 +213,23 @@ def test_neighbours_reach_recall_and_skip_unsound_vectors(spark):
     assert [r.vec_id for r in found if r.query_id == 50 and r["rank"] == 1] == [7]
 
 
+def test_neighbours_of_every_length(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    sizes = [8] * 60 + [9] + [3] * 55
+    rows = [(i, rng.normal(size=n).tolist()) for i, n in enumerate(sizes)]
+    embeddings = spark.createDataFrame(rows, "vec_id LONG, embedding ARRAY<DOUBLE>")
+    for tile in (curve_neighbours.TILE, 50):  # few vectors of a length are compared directly, many by curves
+        monkeypatch.setattr(curve_neighbours, "TILE", tile)
+        found = curve_neighbours.nearest(embeddings).collect()
+        assert {r.query_id for r in found} == {0, 50, 100}
+        assert all(sizes[r.query_id] == sizes[r.vec_id] for r in found)
+        if tile > 50:
+            unit = np.array([v for _, v in rows[61:]])
+            unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+            best = np.argsort(-(unit @ unit[100 - 61]))[1:6] + 61
+            assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == 100] == best.tolist()
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     for result in (
