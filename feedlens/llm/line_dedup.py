@@ -6,6 +6,10 @@ one of their first few words (prefix filter), differ little in size (length
 filter) and have few other words before it (positional filter); 128-bit
 signatures rule out most of what remains before the words themselves are compared.
 
+Each line is first compared with the likeliest earlier one.  Lines that this doesn't decide
+meet all others that share a word with them in cells of bounded size, where a line is done with
+its first match.  Pairs are never listed, so memory grows with the lines and not with their square.
+
 Word frequencies come from one table of ``BUCKETS`` counters over all documents.  Words
 that share a counter only blur the order, which costs time but loses no match.
 """
@@ -25,11 +29,16 @@ from feedlens.llm.tables import NO_ID, parts, stored, stored_by
 
 PERCENT = 80
 BUCKETS, SEGMENTS = 1 << 20, 64
-#: What the join finds: lines that repeat a set, lines whose words are needed to decide, and for each of
-#: these that has earlier candidates the one whose signature is nearest, with all others packed in ``rest``.
-REPEAT, ASK, PAIR = 0, 1, 2
-FOUND = "kind INT, doc_id LONG, line INT, near_id LONG, near_line INT, rest BINARY"
-LINE = np.dtype([("doc_id", ">i8"), ("line", ">i4")])
+#: Rows of one word that are all compared by signature in one task.  In larger groups each row only meets its
+#: next STEPS ones, to find a likely line, and the cells do the rest.
+GROUP, STEPS = 20_000, 100
+#: Lines of each side that meet in one cell, about, and pairs and words that are compared at a time there.
+CELL, PAIRS, WORDS = 4_000, 1 << 18, 1 << 22
+#: What the join finds: lines that repeat a set, lines whose words are needed to decide, the likeliest earlier
+#: line of these, and who shares a word where that may not be enough (``asks``: for this line).
+REPEAT, ASK, PAIR, MEMBER = 0, 1, 2, 3
+FOUND = "kind INT, doc_id LONG, line INT, near_id LONG, near_line INT, word LONG, asks BOOLEAN"
+LINE = np.dtype([("doc_id", np.int64), ("line", np.int32)])
 _PACKED = {"doc": np.int64, "line": np.int32, "set": np.uint64, "word": np.uint32, "size": np.int32, "place": np.int32, "low": np.uint64, "high": np.uint64}
 
 
@@ -130,11 +139,16 @@ def _deal_lines(n_parts: int, rarity):
     return deal
 
 
-def similar_sets(word: np.ndarray, size: np.ndarray, place: np.ndarray, low: np.ndarray, high: np.ndarray) -> Iterator[tuple]:
-    """Rows, sorted by word and size, that share a word and pass all filters: both places and how far signatures differ."""
+def similar_sets(word: np.ndarray, size: np.ndarray, place: np.ndarray, low: np.ndarray, high: np.ndarray, large: np.ndarray) -> Iterator[tuple]:
+    """Rows, sorted by word and size, that share a word and pass all filters: both places and how far signatures differ.
+
+    Rows in ``large`` groups meet only the next ``STEPS`` ones.
+    """
     left, step = np.arange(len(word)), 1
     while True:
         left = left[left + step < len(word)]
+        if step == STEPS + 1:
+            left = left[~large[left]]
         right = left + step
         near = (word[left] == word[right]) & (100 * size[left].astype(np.int64) >= PERCENT * size[right].astype(np.int64))
         left, right = left[near], right[near]  # sizes only grow, so the others have no further partner
@@ -152,11 +166,18 @@ def _read(table: pa.Table, *names: str) -> list[np.ndarray]:
     return [arrays.unpack(table.column(c), _PACKED[c]) for c in names]
 
 
-def _found(kind: int, doc: np.ndarray, line: np.ndarray, near: np.ndarray | None = None, rest: pa.Array | None = None) -> pa.Table:
-    none = pa.nulls(len(doc))
-    near = [none.cast(pa.int64()), none.cast(pa.int32())] if near is None else [pa.array(near["doc_id"].astype(np.int64)), pa.array(near["line"].astype(np.int32))]
-    columns = [pa.array(np.full(len(doc), kind, np.int32)), pa.array(doc.astype(np.int64)), pa.array(line.astype(np.int32)), *near]
-    return pa.table([*columns, none.cast(pa.binary()) if rest is None else rest], ["kind", "doc_id", "line", "near_id", "near_line", "rest"])
+def _found(kind: int, lines: np.ndarray, near: np.ndarray | None = None, word: np.ndarray | None = None, asks: np.ndarray | None = None) -> pa.Table:
+    none = pa.nulls(len(lines))
+    near = [none.cast(pa.int64()), none.cast(pa.int32())] if near is None else [pa.array(near["doc_id"]), pa.array(near["line"])]
+    group = [none.cast(pa.int64()), none.cast(pa.bool_())] if word is None else [pa.array(word.astype(np.int64)), pa.array(asks)]
+    columns = [pa.array(np.full(len(lines), kind, np.int32)), pa.array(lines["doc_id"]), pa.array(lines["line"]), *near, *group]
+    return pa.table(columns, ["kind", "doc_id", "line", "near_id", "near_line", "word", "asks"])
+
+
+def _lines(doc: np.ndarray, line: np.ndarray) -> np.ndarray:
+    lines = np.zeros(len(doc), LINE)
+    lines["doc_id"], lines["line"] = doc, line
+    return lines
 
 
 def _repeats(table: pa.Table) -> pa.Table:
@@ -164,18 +185,16 @@ def _repeats(table: pa.Table) -> pa.Table:
     doc, line, sets = _read(table, "doc", "line", "set")
     order = np.lexsort((line, doc, sets))
     again = order[1:][sets[order][1:] == sets[order][:-1]]
-    return _found(REPEAT, doc[again], line[again])
+    return _found(REPEAT, _lines(doc[again], line[again]))
 
 
 def _pairs(table: pa.Table) -> list[pa.Table]:
-    """For every set, as its first line, the earlier lines that may resemble it."""
+    """For every set, as its first line, the likeliest earlier line, and the groups in which there may be others."""
     columns = _read(table, "word", "size", "set", "doc", "line", "place", "low", "high")
     order = np.lexsort((columns[4], columns[3], columns[2], columns[1], columns[0]))
     word, size, sets, doc, line, place, low, high = (c[order] for c in columns)
     new = np.concatenate([[True], (word[1:] != word[:-1]) | (sets[1:] != sets[:-1])]) if len(word) else np.zeros(0, bool)
     word, size, doc, line, place, low, high = (c[new] for c in (word, size, doc, line, place, low, high))
-    found = [np.zeros((3, 0), np.int64), *map(np.stack, similar_sets(word, size, place, low, high))]
-    left, right, differ = np.concatenate(found, axis=1)
     # a number for every line, in the order of documents
     order = np.lexsort((line, doc))
     number = np.empty(len(doc), np.int64)
@@ -183,22 +202,32 @@ def _pairs(table: pa.Table) -> list[pa.Table]:
         number[order] = np.cumsum(np.concatenate([[0], (doc[order][1:] != doc[order][:-1]) | (line[order][1:] != line[order][:-1])]))
     lines = np.zeros(number.max(initial=-1) + 1, LINE)
     lines["doc_id"][number], lines["line"][number] = doc, line
-    later, earlier = np.maximum(number[left], number[right]), np.minimum(number[left], number[right])
-    order = np.lexsort((earlier, differ, later))
-    later, earlier = later[order], earlier[order]
-    new = np.concatenate([[True], (later[1:] != later[:-1]) | (earlier[1:] != earlier[:-1])]) if len(later) else np.zeros(0, bool)
-    later, earlier = later[new], earlier[new]
-    first = np.flatnonzero(np.concatenate([[True], later[1:] != later[:-1]])) if len(later) else later
-    others = np.ones(len(later), bool)
-    others[first] = False
-    rest = np.diff(np.concatenate([first, [len(later)]])) - 1
-    asked = lines[np.unique(np.concatenate([later, earlier]))]
+
+    group = np.cumsum(np.concatenate([[0], word[1:] != word[:-1]])) if len(word) else np.zeros(0, np.int64)
+    large = np.bincount(group)[group] > GROUP
+    shared, count = np.zeros(len(word), bool), np.zeros(len(word), np.int64)
+    least, near = np.full(len(word), 1 << 30), np.full(len(word), -1)
+    for left, right, differ in similar_sets(word, size, place, low, high, large):
+        shared[left] = shared[right] = True
+        for row, other in ((left, right), (right, left)):
+            later = number[row] > number[other]
+            row, other, apart = row[later], number[other[later]], differ[later]
+            count[row] += 1
+            better = apart < least[row]
+            least[row[better]], near[row[better]] = apart[better], other[better]
+    # of all words of a line, the one with the likeliest
+    some = np.flatnonzero(count)
+    some = some[np.lexsort((near[some], least[some], number[some]))]
+    first = some[np.concatenate([[True], number[some][1:] != number[some][:-1]])] if len(some) else some
+    likeliest = np.full(len(lines), -1)
+    likeliest[number[first]] = near[first]
+
+    asks = large | (count > 1) | (count == 1) & (near != likeliest[number])
+    member = (shared | large) & (np.bincount(group, asks)[group] > 0)
     return [
-        _found(ASK, asked["doc_id"], asked["line"]),
-        _found(
-            PAIR, lines["doc_id"][later[first]], lines["line"][later[first]], lines[earlier[first]],
-            arrays.binary_column(lines[earlier[others]], np.concatenate([[0], np.cumsum(rest)])),
-        ),
+        _found(ASK, lines[np.unique(number[shared | large])]),
+        _found(PAIR, lines[number[first]], lines[near[first]]),
+        _found(MEMBER, lines[number[member]], word=word[member], asks=asks[member]),
     ]
 
 
@@ -207,7 +236,7 @@ def _join_part(table: pa.Table) -> pa.Table:
     passed, lines, words = (
         table.filter(pc.invert(has["set"])), table.filter(pc.and_not(has["set"], has["word"])), table.filter(has["word"]),
     )
-    return pa.concat_tables([_found(REPEAT, *_read(passed, "doc", "line")), _repeats(lines), *_pairs(words)])
+    return pa.concat_tables([_found(REPEAT, _lines(*_read(passed, "doc", "line"))), _repeats(lines), *_pairs(words)])
 
 
 def _fetch_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,6 +253,80 @@ def _fetch_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _ranges(start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """``length`` whole numbers from every start on, one after the other."""
+    return np.arange(length.sum()) + np.repeat(start - np.cumsum(length) + length, length)
+
+
+def _resemble(left: np.ndarray, right: np.ndarray, first: np.ndarray, size: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Which pairs of rows are alike; ``words`` are small numbers, those of row i start at ``first[i]``."""
+    alike, total = np.zeros(len(left), bool), size[left] + size[right]
+    for some in np.split(np.arange(len(left)), np.flatnonzero(np.diff(np.cumsum(total) // WORDS)) + 1):
+        pair = np.arange(len(some))
+        keys = [np.repeat(pair, size[side[some]]) << 32 | words[_ranges(first[side[some]], size[side[some]])] for side in (left, right)]
+        keys = np.sort(np.concatenate(keys))
+        common = np.bincount(keys[1:][keys[1:] == keys[:-1]] >> 32, minlength=len(some))
+        alike[some] = 100 * common >= PERCENT * (total[some] - common)
+    return alike
+
+
+def _search_cells(table: pa.Table) -> pa.Table:
+    """Lines that ask and resemble an earlier line of their cell."""
+    table = table.combine_chunks()
+    doc, line, word, cell, asks = (table.column(c).to_numpy() for c in ("doc_id", "line", "word", "cell", "asks"))
+    column = pa.concat_arrays(table.column("words").chunks)
+    size, hashes = pc.list_value_length(column).to_numpy().astype(np.int64), column.flatten().to_numpy()
+    first = np.cumsum(size) - size
+    bits = hashes.view(np.uint64) >> np.uint64(33)
+    bit, upper = np.uint64(1) << (bits & np.uint64(63)), (bits >> np.uint64(12) & np.uint64(1)).astype(bool)
+    low, high = (np.bitwise_or.reduceat(np.where(upper == side, bit, np.uint64(0)), first) for side in (False, True))
+    words = np.unique(hashes, return_inverse=True)[1]
+    number = np.unique(_lines(doc, line), return_inverse=True)[1]
+    order = np.lexsort((cell, word))
+    group = np.empty(len(word), np.int64)
+    group[order] = np.cumsum(np.concatenate([[0], (word[order][1:] != word[order][:-1]) | (cell[order][1:] != cell[order][:-1])]))
+
+    # earlier lines of each cell by size, and for every line that asks the stretch of sizes that fit
+    held = np.flatnonzero(~asks)
+    held = held[np.lexsort((number[held], size[held], group[held]))]
+    key = group[held] << 32 | size[held]
+    row = np.flatnonzero(asks)
+    at = np.searchsorted(key, group[row] << 32 | -(-PERCENT * size[row] // 100))
+    end = np.searchsorted(key, group[row] << 32 | 100 * size[row] // PERCENT, "right")
+    found, open_, width = np.zeros(len(row), bool), np.flatnonzero(at < end), 1
+    while len(open_):
+        for start in range(0, len(open_), max(1, PAIRS // width)):
+            some = open_[start : start + max(1, PAIRS // width)]
+            length = np.minimum(end[some] - at[some], width)
+            asking, other = np.repeat(some, length), held[_ranges(at[some], length)]
+            at[some] += length
+            mine = row[asking]
+            total = size[mine] + size[other]
+            differ = np.bitwise_count(low[mine] ^ low[other]).astype(np.int64) + np.bitwise_count(high[mine] ^ high[other])
+            kept = (number[other] < number[mine]) & (differ <= total - 2 * -(-PERCENT * total // (100 + PERCENT)))
+            asking, mine, other = asking[kept], mine[kept], other[kept]
+            found[asking[_resemble(mine, other, first, size, words)]] = True
+        open_ = open_[~found[open_] & (at[open_] < end[open_])]
+        width = min(2 * width, PAIRS)
+    return pa.table([pa.array(doc[row[found]]), pa.array(line[row[found]])], ["doc_id", "line"])
+
+
+def _deal_cells(members: DataFrame, decided: DataFrame, sets: DataFrame) -> DataFrame:
+    """Undecided lines and all that share a word with them, so that each of the first meets each of the others in a cell."""
+    line = ["doc_id", "line"]
+    undecided = members.filter("asks").select(*line).distinct().join(decided, line, "left_anti").withColumn("open", F.lit(True))
+    rows = members.join(undecided, line, "left").withColumn("asks", F.col("asks") & F.col("open").isNotNull()).drop("open")
+    cells = lambda n: F.ceil(n / CELL).cast("int")
+    groups = rows.groupBy("word").agg(cells(F.count_if("asks")).alias("down"), cells(F.count("*")).alias("across")).filter("down > 0")
+    place = lambda n: F.pmod(F.xxhash64(*line), F.col(n)).cast("int")
+    copy = lambda asks, i, j: F.struct(F.lit(asks).alias("asks"), (i * F.col("across") + j).cast("int").alias("cell"))
+    held = F.transform(F.sequence(F.lit(0), F.col("down") - 1), lambda i: copy(False, i, place("across")))
+    asking = F.transform(F.sequence(F.lit(0), F.col("across") - 1), lambda j: copy(True, place("down"), j))
+    copies = F.explode(F.when(F.col("asks"), F.concat(held, asking)).otherwise(held)).alias("copy")
+    dealt = rows.join(groups, "word").join(sets, line).select(*line, "word", "words", copies).select(*line, "word", "words", "copy.*")
+    return dealt.withColumn("part", F.pmod(F.xxhash64("word", "cell"), F.lit(parts(members.sparkSession))))
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """doc_id and the ``lines`` (sorted 0-based numbers) that resemble an earlier line, for documents that have any.
 
@@ -246,18 +349,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     pairs = found.filter(F.col("kind") == PAIR)
     later = stored(alike(pairs), "later")
-    # where no part's likeliest earlier line is one, all others are looked at; parts name many of them more than once
-    width = LINE.itemsize
-    places = F.sequence(F.lit(0), F.floor(F.length("rest") / width).cast("int") - 1)
-    names = F.transform(places, lambda at: F.hex(F.substring("rest", at * width + 1, F.lit(width))))
-    number = lambda at, size: F.conv(F.substring("other", at, 2 * size), 16, -10).cast("long")
-    open_ = pairs.filter(F.length("rest") > 0).join(later, ["doc_id", "line"], "left_anti")
-    open_ = open_.groupBy("doc_id", "line").agg(F.array_distinct(F.flatten(F.collect_list(names))).alias("others"))
-    others = open_.select("doc_id", "line", F.explode("others").alias("other")).select(
-        "doc_id", "line", number(1, 8).alias("near_id"), number(17, 4).cast("int").alias("near_line")
-    )
+    # where no part's likeliest earlier line is one, all others are looked at
     again = found.filter(F.col("kind") == REPEAT).select("doc_id", "line")
-    removed = again.union(later).union(alike(others)).groupBy("doc_id")
+    members = found.filter(F.col("kind") == MEMBER).select("doc_id", "line", "word", "asks")
+    others = _deal_cells(members, later.union(again), sets).groupBy("part").applyInArrow(_search_cells, "doc_id LONG, line INT")
+    removed = again.union(later).union(others).groupBy("doc_id")
     return stored(removed.agg(F.sort_array(F.collect_set(F.col("line").cast("long"))).alias("lines")), "removed")
 
 

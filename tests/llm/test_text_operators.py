@@ -6,8 +6,12 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import sentencepiece
 import tiktoken
@@ -134,6 +138,32 @@ def test_short_lines_are_removed_too(spark):
     assert found[3].text == "\nx z"
 
 
+def test_lines_are_compared_with_all_that_share_a_word(spark, monkeypatch):
+    """Many lines of one template, for which the likeliest earlier line is often not alike."""
+    monkeypatch.setattr(line_dedup, "CELL", 20)
+    rng = random.Random(6)
+    lines = [" ".join([*(f"w{k}" for k in range(10)), *(f"v{rng.randrange(40)}" for _ in range(rng.randrange(1, 5)))]) for _ in range(300)]
+    sets = [frozenset(t.split()) for t in lines]
+    expected = {i for i, a in enumerate(sets) if any(100 * len(a & b) >= 80 * len(a | b) for b in sets[:i])}
+    found = line_dedup.dedupe_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id LONG, text STRING")).collect()
+    assert {r.doc_id for r in found if r.lines_removed} == expected
+    assert 20 < len(expected) < 290
+
+
+@pytest.mark.parametrize("group", [20_000, 1_000])
+def test_lines_of_one_template_take_little_memory(monkeypatch, group):
+    monkeypatch.setattr(line_dedup, "GROUP", group, raising=False)
+    docs = pa.record_batch({"doc_id": np.arange(4000), "text": [f"one two three four five six seven eight nine no{i}" for i in range(4000)]})
+    rarity = SimpleNamespace(value=np.ones(line_dedup.BUCKETS, np.uint32))
+    dealt = pa.Table.from_batches(line_dedup._deal_lines(1, rarity)(iter([docs])))
+    tracemalloc.start()
+    found = line_dedup._join_part(dealt)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(set(found.filter(pc.field("kind") == line_dedup.PAIR)["doc_id"].to_pylist())) > 3900
+    assert peak < 20_000_000  # all pairs would take ten times that
+
+
 def test_byte_pair_ids_and_round_trip(docs, texts):
     raw = byte_pair.read_rank_file()
     known = byte_pair.vocabulary(raw)
