@@ -22,6 +22,7 @@ Shingles travel as packed arrays of 64-bit hashes, dealt out by value.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -209,9 +210,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def keep_first(docs: DataFrame) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest id, with the columns it came with."""
-    later = near_duplicates(docs).filter("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(*(f"`{c}`" for c in docs.columns))
+    """One document of each group of near-duplicates, the one with the smallest id, with the columns it came with.
+
+    A missing id counts as the smallest.  Where ids are missing or repeat, every row is a document of its own.
+    """
+    key, rows = "doc_id", docs
+    if not docs.groupBy("doc_id").count().filter("doc_id IS NULL OR count > 1").isEmpty():
+        # numbers that grow with the ids; stored, so that each row keeps its number
+        key = f"row_{uuid4().hex}"
+        rows = stored(docs.orderBy("doc_id", F.xxhash64("text")).withColumn(key, F.monotonically_increasing_id()), "rows")
+    groups = near_duplicates(rows.select(F.col(key).alias("doc_id"), "text"))
+    later = groups.filter("component_id < doc_id").select(F.col("doc_id").alias(key))
+    return rows.join(later, key, "left_anti").select(*(f"`{c}`" for c in docs.columns))
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

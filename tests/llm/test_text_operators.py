@@ -78,6 +78,14 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert {r.doc_id for r in kept.collect()} == set(group)
 
 
+def test_one_of_each_group_stays_where_ids_are_missing_or_repeat(spark):
+    rng = random.Random(9)
+    a, b, c, d = (" ".join(sentence(rng, 30)) for _ in range(4))
+    rows = [(None, a), (4, a), (5, a), (1, b), (1, b), (2, b), (None, c), (1, d), (7, None), (7, None)]
+    kept = jaccard_join.keep_first(spark.createDataFrame(rows, "doc_id LONG, text STRING")).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(None, a), (1, b), (None, c), (1, d), (7, None), (7, None)]))
+
+
 def test_region_join_links_through_others():
     """A chain: neighbours link, ends don't."""
     sets = [set(range(i * 5, i * 5 + 100)) for i in range(12)] + [set(range(500, 600))]
