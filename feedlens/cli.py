@@ -2,6 +2,7 @@
 
     python -m feedlens.cli report top_movies --input /data/feeds --output /data/reports/top_movies
     python -m feedlens.cli ingest rating_lines --input /data/feeds --output /data/typed/rating_lines
+    python -m feedlens.cli dimension students --input /data/feeds --output /data/dimensions/students
     python -m feedlens.cli all-reports --input /data/feeds --output /data/out/2027-01-09
     python -m feedlens.cli export-location-sales --input /data/feeds --output /data/exports/location_sales
     python -m feedlens.cli text-to-lines --input /landing/ratings/*.dat --output /data/feeds/rating_lines.parquet
@@ -50,6 +51,8 @@ def parser() -> argparse.ArgumentParser:
     report.add_argument("name", choices=sorted(CLI_REPORTS))
     feed = sub.add_parser("ingest", help="write a feed's typed table and quarantine")
     feed.add_argument("feed", choices=sorted(INGEST_LAYOUTS))
+    dimension = sub.add_parser("dimension", help="write a dimension table with the latest line of every id")
+    dimension.add_argument("name", choices=sorted(ingest.DIMENSIONS))
     sub.add_parser("all-reports", help="ingest every feed once and write every report")
     sub.add_parser("export-location-sales", help="write location and product totals as tuple text")
     sub.add_parser("text-to-lines", help="turn raw text files into a line table numbered in file order")
@@ -67,6 +70,8 @@ def main(argv: list[str] | None = None) -> int:
         write_table(CLI_REPORTS[args.name](spark, args.input), args.output)
     elif args.command == "ingest":
         ingest.write_ingested(spark, args.input, INGEST_LAYOUTS[args.feed], args.output)
+    elif args.command == "dimension":
+        ingest.write_dimension(spark, args.input, args.name, args.output)
     elif args.command == "all-reports":
         batch.run_all_reports(spark, args.input, args.output).show(200, truncate=False)
     elif args.command == "export-location-sales":

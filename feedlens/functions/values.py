@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.fields import INTEGER_PATTERN
-
 # Age bands of adult users: 18 to 35, 36 to 50, and everything above 50.
 AGE_BAND_YOUNG = "18-35"
 AGE_BAND_MIDDLE = "36-50"
@@ -94,10 +92,10 @@ def tuple_text(*parts: Column) -> Column:
 EARLIEST_EVENT, LATEST_EVENT = 0, 4_102_444_799
 
 
-def event_seconds(text: Column) -> Column:
-    """Unix seconds of an event, or null when the text is not a plausible time.
+def event_seconds(text: Column, latest: int = LATEST_EVENT) -> Column:
+    """Unix seconds of an event, or null when the text isn't made of digits or the time is after ``latest``.
 
     One time far in the future would move a stream's watermark past everything that follows.
     """
-    seconds = F.when(text.rlike(INTEGER_PATTERN), text.try_cast("long"))
-    return F.when(seconds.between(EARLIEST_EVENT, LATEST_EVENT), seconds)
+    seconds = F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("long"))
+    return F.when(seconds.between(EARLIEST_EVENT, latest), seconds)

@@ -6,6 +6,8 @@ Every function returns a lazy DataFrame; none collects rows to the driver.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,57 +44,63 @@ AMOUNT_UNITS = 10_000
 AMOUNT_UNITS_LIMIT = 1e11
 # Up to this count a division of doubles rounds the exact total correctly.
 _EXACT_DOUBLE = 1 << 53
-_FINE, _COARSE = "decimal(38,18)", "decimal(38,0)"
-_PARTS = ("units", "fine", "coarse", "double", "beyond")
+# Other amounts are summed as decimals, by size: (name, from, below, decimals).  A double has up to 17 digits, so each
+# sum holds all digits of its amounts and has room for 10 ** 10 of them.
+_SIZES = (("huge", 1e11, 1e22, 5), ("large", 1.0, 1e11, 16), ("small", 1e-11, 1.0, 27), ("tiny", 1e-22, 1e-11, 38))
+# Counts of units are summed as blocks of this many (a power of two) and the units beyond, so that neither sum overflows.
+_BLOCK = 1 << 26
+_PARTS = ("blocks", "units", *(name for name, *_ in _SIZES), "rest")
 
 
 def amount_sum(amount: str, alias: str) -> list[Column]:
     """Aggregate expressions for an order-independent sum of a double money column.
 
-    Every amount goes, exactly, into one of three sums: a 64-bit count of 1/10,000
-    units (all amounts with at most four decimals below 1e11), a decimal with 18
-    fractional digits, or, from 1e18 up, a decimal of whole numbers.  So the total
-    does not depend on how rows are spread over partitions.  Only amounts from 1e38 up
-    are summed as doubles.  Use with :func:`amount_total`.
+    Every amount goes, exactly, into one sum: a 64-bit count of 1/10,000 units (all amounts
+    with at most four decimals below 1e11) or a decimal for amounts of its size.  So the total does not depend
+    on how rows are spread over partitions.  Only amounts under 1e-22 and from 1e22 up are
+    summed as doubles.  Use with :func:`amount_total`.
     """
     value = F.col(amount)
+    size = F.abs(value)
     units = F.rint(value * AMOUNT_UNITS)
-    whole = (F.abs(value) < AMOUNT_UNITS_LIMIT) & (units / AMOUNT_UNITS == value)
-    fine, coarse = ~whole & (F.abs(value) < 1e18), (F.abs(value) >= 1e18) & (F.abs(value) < 1e38)
+    whole = (size < AMOUNT_UNITS_LIMIT) & (units / AMOUNT_UNITS == value)
+    sized = [
+        F.sum(F.when(~whole & (size >= least) & (size < below), value.try_cast(f"decimal(38,{decimals})"))).alias(f"_{alias}_{name}")
+        for name, least, below, decimals in _SIZES
+    ]
+    count = F.when(whole, units.cast("long")).otherwise(F.lit(0))
     return [
-        F.try_sum(F.when(whole, units.cast("long")).otherwise(F.lit(0))).alias(f"_{alias}_units"),
-        F.try_sum(F.when(fine, value.try_cast(_FINE))).alias(f"_{alias}_fine"),
-        F.try_sum(F.when(coarse, value.try_cast(_COARSE))).alias(f"_{alias}_coarse"),
-        F.sum(value).alias(f"_{alias}_double"),
-        F.count_if(F.abs(value) >= 1e38).alias(f"_{alias}_beyond"),
+        F.sum(F.shiftright(count, _BLOCK.bit_length() - 1)).alias(f"_{alias}_blocks"),
+        F.sum(count.bitwiseAND(F.lit(_BLOCK - 1))).alias(f"_{alias}_units"),
+        *sized,
+        F.sum(F.when(~whole & ~size.between(_SIZES[-1][1], _SIZES[0][2]) | (size == _SIZES[0][2]), value)).alias(f"_{alias}_rest"),
     ]
 
 
 def merge_amount_sums(alias: str) -> list[Column]:
     """Aggregate expressions that add up the helper columns of :func:`amount_sum` over groups."""
-    units = F.col(f"_{alias}_units")
-    return [
-        F.when(F.count_if(units.isNull()) == 0, F.try_sum(units)).alias(f"_{alias}_units"),
-        F.try_sum(f"_{alias}_fine").alias(f"_{alias}_fine"),
-        F.try_sum(f"_{alias}_coarse").alias(f"_{alias}_coarse"),
-        F.sum(f"_{alias}_double").alias(f"_{alias}_double"),
-        F.sum(f"_{alias}_beyond").alias(f"_{alias}_beyond"),
-    ]
+    return [F.sum(f"_{alias}_{part}").alias(f"_{alias}_{part}") for part in _PARTS]
 
 
 def amount_total(alias: str) -> Column:
-    """The total built from :func:`amount_sum`'s columns, rounded to a double once where 38 digits hold it."""
-    units, fine, coarse, double, beyond = (F.col(f"_{alias}_{part}") for part in _PARTS)
-    ordinary = fine.isNull() & coarse.isNull() & (F.abs(units) < _EXACT_DOUBLE)
-    counted = units.cast("decimal(20,0)") * F.lit("0.0001").cast("decimal(5,4)")
-    small = F.try_add(counted.try_cast(_FINE), F.coalesce(fine, F.lit(0).cast(_FINE)))
-    parts = F.coalesce(small.cast("double"), counted.cast("double") + fine.cast("double")) + F.coalesce(coarse.cast("double"), F.lit(0.0))
-    return (
-        F.when(ordinary & (beyond == 0), units.cast("double") / AMOUNT_UNITS)
-        .when(units.isNotNull() & (beyond == 0), parts)
-        .otherwise(double)
-        .alias(alias)
-    )
+    """The total built from :func:`amount_sum`'s columns.
+
+    Sums that fit into one decimal together are added exactly and rounded once; what is
+    much larger or smaller is added to that, the largest first.
+    """
+    blocks, units, huge, large, small, tiny, rest = (F.col(f"_{alias}_{part}") for part in _PARTS)
+    exact = "decimal(38,16)"
+    few = (F.abs(blocks) < _EXACT_DOUBLE // _BLOCK - 1) & (units < _BLOCK)
+    ordinary = F.coalesce(huge, large, small, tiny).isNull() & rest.isNull()
+    counted = (blocks.cast("decimal(20,0)") * _BLOCK + units).cast("decimal(32,0)") * F.lit("0.0001").cast("decimal(5,4)")
+    aligns = lambda part: part.try_cast(exact) == part
+    middle = counted.cast(exact)
+    beside = []
+    for part in (huge, large, small):
+        middle = F.when(aligns(part), middle + part.try_cast(exact)).otherwise(middle).cast(exact)
+        beside.append(F.when(~F.coalesce(aligns(part), F.lit(False)), part.cast("double")))
+    total = reduce(add, (F.coalesce(part, F.lit(0.0)) for part in (rest, *beside[:2], middle.cast("double"), beside[2], tiny.cast("double"))))
+    return F.when(ordinary & few, (blocks * _BLOCK + units) / AMOUNT_UNITS).otherwise(total).alias(alias)
 
 
 def with_amount_total(df: DataFrame, alias: str) -> DataFrame:

@@ -87,7 +87,7 @@ def rating_lateness_profile(spark: SparkSession, folder: str) -> DataFrame:
 RATING_LATENESS_PROFILE_SQL = with_feeds(ratings=RATINGS) + """
 , events AS (
   SELECT line_id, TRY_CAST(ts AS BIGINT) AS t FROM ratings
-  WHERE regexp_full_match(ts, '[+-]?[0-9]+') AND TRY_CAST(ts AS BIGINT) IS NOT NULL),
+  WHERE regexp_full_match(ts, '[0-9]+') AND TRY_CAST(ts AS BIGINT) IS NOT NULL),
 late AS (
   SELECT greatest(coalesce(max(t) OVER (ORDER BY line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - t, 0), 0)
            AS lateness

@@ -2,8 +2,7 @@
 
 ``ingest_<feed>(spark, folder)`` returns the typed valid rows of one feed;
 :func:`write_ingested` writes a feed's typed table and quarantine in one pass
-over its lines.  The ``load_*`` functions build the dimension tables and
-:func:`write_dimension` stores one.
+over its lines.  The ``load_*`` functions write the dimension tables and return what they hold.
 """
 
 from __future__ import annotations
@@ -27,6 +26,7 @@ from feedlens.sources.layouts import (
     USERS,
     Layout,
 )
+from feedlens.sources.storage import new_run_folder
 
 
 def write_ingested(spark: SparkSession, folder: str, layout: Layout, output: str) -> None:
@@ -96,19 +96,43 @@ def load_customers(spark: SparkSession, folder: str) -> DataFrame:
     return dimensions.load_customers(Feeds.of(spark, folder).lines(CUSTOMERS.table))
 
 
-def load_students(spark: SparkSession, folder: str) -> DataFrame:
-    """Student dimension: one row per id from its latest usable line."""
-    return dimensions.load_students(Feeds.of(spark, folder).lines(STUDENTS.table))
+#: Dimension tables by name: their feed, how they are built from its lines, and their key.
+DIMENSIONS = {
+    "students": (STUDENTS, dimensions.load_students, "student_id"),
+    "user_locations": (LOCATIONS, dimensions.load_user_locations, "cust_id"),
+}
 
 
-def load_user_locations(spark: SparkSession, folder: str) -> DataFrame:
-    """Customer location dimension: one row per id from its latest usable line."""
-    return dimensions.load_user_locations(Feeds.of(spark, folder).lines(LOCATIONS.table))
+def write_dimension(spark: SparkSession, folder: str, name: str, output: str) -> None:
+    """Write a dimension as a Parquet table keyed by its id, failing if ``output`` exists.
 
+    There is one row per id.  All files hold their rows in the order of the ids, so a lookup of a few ids reads few row groups.
+    """
+    layout, build, key = DIMENSIONS[name]
+    rows = build(Feeds.of(spark, folder).lines(layout.table))
+    rows.sortWithinPartitions(key).write.mode("errorifexists").parquet(output)
+
+
+def _written(spark: SparkSession, folder: str, name: str, output: str | None) -> DataFrame:
+    output = output or f"{new_run_folder(spark, f'dimension-{name}')}/{name}"
+    write_dimension(spark, folder, name, output)
+    return spark.read.parquet(output)
+
+
+def load_students(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the student dimension, one row per id from its latest usable line, and return the table.
 
-def write_dimension(dimension: DataFrame, output: str) -> None:
-    """Write a key-unique dimension table as Parquet, failing if ``output`` exists."""
-    dimension.write.mode("errorifexists").parquet(output)
+    Without ``output`` it goes to a new folder under the cluster's shared one.
+    """
+    return _written(spark, folder, "students", output)
+
+
+def load_user_locations(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the customer location dimension, one row per id from its latest usable line, and return the table.
+
+    Without ``output`` it goes to a new folder under the cluster's shared one.
+    """
+    return _written(spark, folder, "user_locations", output)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

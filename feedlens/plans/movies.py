@@ -48,13 +48,13 @@ def _titled(chosen: DataFrame, movie_lines: DataFrame) -> DataFrame:
     The cut happens first, so a chosen movie with no title is dropped and not
     replaced.  The top list holds ``k`` rows, so Spark broadcasts it.
     """
-    titles = parse(movie_lines, MOVIES).select("movie_id", "title")
+    titles = parse(movie_lines, MOVIES, "movie_id", "title")
     return F.broadcast(chosen).join(titles, "movie_id")
 
 
 def shared_rating_sums(f: Feeds) -> DataFrame:
     """Per-movie rating count and sum, shared by the movie reports."""
-    return f.shared("rating_sums", lambda: rating_sums(f.valid(RATINGS)))
+    return f.shared("rating_sums", lambda: rating_sums(f.valid(RATINGS, "movie_id", "rating")))
 
 
 def top_movies_from(sums: DataFrame, movie_lines: DataFrame, k: int = 10) -> DataFrame:
@@ -122,7 +122,7 @@ def user_rating_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per user: number and sum of ratings and the number of distinct movies rated."""
     return (
         Feeds.of(spark, folder)
-        .valid(RATINGS)
+        .valid(RATINGS, "user_id", "movie_id", "rating")
         .groupBy("user_id")
         .agg(
             F.count("*").alias("n_ratings"),
@@ -134,7 +134,7 @@ def user_rating_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def rating_value_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Valid ratings per rating value, flagging values outside 1 to 5."""
-    counts = Feeds.of(spark, folder).valid(RATINGS).groupBy("rating").agg(F.count("*").alias("n"))
+    counts = Feeds.of(spark, folder).valid(RATINGS, "rating").groupBy("rating").agg(F.count("*").alias("n"))
     return counts.withColumn("in_range", F.col("rating").between(1, 5))
 
 
@@ -142,7 +142,7 @@ def untitled_rated_movies(spark: SparkSession, folder: str) -> DataFrame:
     """Rated movies with no valid catalogue line, with their rating counts and sums."""
     f = Feeds.of(spark, folder)
     # One row per catalogued id, so repeated catalogue lines cannot skew the anti join.
-    catalogued = f.valid(MOVIES).select("movie_id").distinct()
+    catalogued = f.valid(MOVIES, "movie_id").distinct()
     return shared_rating_sums(f).join(catalogued, "movie_id", "left_anti")
 
 
@@ -155,7 +155,7 @@ def approx_distinct_raters_per_movie(spark: SparkSession, folder: str) -> DataFr
     memory per movie is bounded however many ratings it has, and small
     counts are exact.
     """
-    ratings = Feeds.of(spark, folder).valid(RATINGS)
+    ratings = Feeds.of(spark, folder).valid(RATINGS, "movie_id", "user_id")
     sketches = distinct_count_sketches(ratings, ["movie_id"], "user_id", RATERS_SKETCH_LG_K)
     return sketches.select("movie_id", F.hll_sketch_estimate("_sketch").alias("n_users_approx"))
 
@@ -214,7 +214,12 @@ def genre_band_sums(ratings: DataFrame, movies: DataFrame, users: DataFrame) ->
 
 def shared_genre_band_sums(f: Feeds) -> DataFrame:
     """Rating sums per band, occupation and genre, shared by the genre score and rank reports."""
-    return f.shared("genre_band_sums", lambda: genre_band_sums(f.valid(RATINGS), f.valid(MOVIES), f.valid(USERS)))
+    return f.shared(
+        "genre_band_sums",
+        lambda: genre_band_sums(
+            f.valid(RATINGS, "user_id", "movie_id", "rating"), f.valid(MOVIES, "movie_id", "genres"), f.valid(USERS, "user_id", "age", "occupation_id")
+        ),
+    )
 
 
 def nest_genres(sums: DataFrame) -> DataFrame:
@@ -268,7 +273,7 @@ def occupation_rating_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Number, sum and mean of ratings per occupation of the rating user's latest line."""
     f = Feeds.of(spark, folder)
     per_user = (
-        f.valid(RATINGS)
+        f.valid(RATINGS, "user_id", "rating")
         .groupBy("user_id")
         .agg(F.count("*").alias("n_ratings"), _sum_long("rating").alias("rating_sum"))
     )
@@ -286,8 +291,7 @@ def gender_genre_scores(spark: SparkSession, folder: str) -> DataFrame:
     f = Feeds.of(spark, folder)
     users = latest_users(f.lines("user_lines")).select("user_id", "gender")
     per_movie = (
-        f.valid(RATINGS)
-        .select("user_id", "movie_id", "rating")
+        f.valid(RATINGS, "user_id", "movie_id", "rating")
         .join(users, "user_id")
         .groupBy("gender", "movie_id")
         .agg(F.count("*").alias("n_ratings"), _sum_long("rating").alias("rating_sum"))

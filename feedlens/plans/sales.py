@@ -55,7 +55,7 @@ def purchase_totals(purchases: DataFrame) -> DataFrame:
 
 def shared_purchase_totals(f: Feeds) -> DataFrame:
     """Per-customer purchase totals, shared by every purchase report."""
-    return f.shared("purchase_totals", lambda: purchase_totals(f.valid(PURCHASES)))
+    return f.shared("purchase_totals", lambda: purchase_totals(f.valid(PURCHASES, "cust_id", "amount")))
 
 
 def name_customers(totals: DataFrame, customer_lines: DataFrame) -> DataFrame:
@@ -171,7 +171,8 @@ def location_product_totals(transactions: DataFrame, location_lines: DataFrame)
 def shared_location_product_totals(f: Feeds) -> DataFrame:
     """Per (location, product) totals, shared by the location and product reports."""
     return f.shared(
-        "location_product_totals", lambda: location_product_totals(f.valid(TRANSACTIONS), f.lines("location_lines"))
+        "location_product_totals",
+        lambda: location_product_totals(f.valid(TRANSACTIONS, "cust_id", "prod_id", "amount"), f.lines("location_lines")),
     )
 
 
@@ -188,7 +189,7 @@ def customer_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """
     f = Feeds.of(spark, folder)
     purchases = shared_purchase_totals(f).withColumnRenamed("total_amount", "purchase_total")
-    transactions = f.valid(TRANSACTIONS).groupBy("cust_id").agg(
+    transactions = f.valid(TRANSACTIONS, "cust_id", "amount").groupBy("cust_id").agg(
         F.count("*").alias("n_transactions"), *amount_sum("amount", "transaction_total")
     )
     profiles = (
@@ -216,8 +217,8 @@ def location_sales_lines(valid_transactions: DataFrame, location_lines: DataFram
     not depend on how rows were spread over partitions.  Amounts with at most
     four decimals are summed as 64-bit counts of 1/10,000 units; only other
     amounts are parsed and summed as decimals, and the two parts are added
-    exactly.  Amounts count to 18 decimals.  Totals beyond the decimal range are
-    those of :func:`amount_sum`.
+    exactly.  Where an amount or total has digits beyond 18 decimals or the decimal range,
+    the total is that of :func:`amount_sum`.
     """
     amount_text = F.get(F.split(F.col("line"), " ", -1), 3)
     short = amount_text.rlike(SHORT_AMOUNT_PATTERN)
@@ -234,7 +235,7 @@ def location_sales_lines(valid_transactions: DataFrame, location_lines: DataFram
         F.count_if(~F.col("other")).alias("n_short"),
         F.try_sum("exact").alias("exact_total"),
         F.count_if("other").alias("n_other"),
-        F.count_if(F.col("other") & F.col("exact").isNull()).alias("n_unparsed"),
+        F.count_if(F.col("other") & ~F.equal_null(F.col("exact").cast("double"), F.col("amount"))).alias("n_unparsed"),
         *amount_sum("amount", "double_total"),
     )
     totals = with_amount_total(totals, "double_total")
@@ -280,7 +281,7 @@ def product_sales_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Transaction count and amount per product."""
     totals = (
         Feeds.of(spark, folder)
-        .valid(TRANSACTIONS)
+        .valid(TRANSACTIONS, "prod_id", "amount")
         .groupBy("prod_id")
         .agg(F.count("*").alias("n_transactions"), *amount_sum("amount", "total_amount"))
     )
@@ -290,7 +291,7 @@ def product_sales_totals(spark: SparkSession, folder: str) -> DataFrame:
 def location_sales_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Transaction count and amount per buyer location."""
     f = Feeds.of(spark, folder)
-    per_customer = f.valid(TRANSACTIONS).groupBy("cust_id").agg(
+    per_customer = f.valid(TRANSACTIONS, "cust_id", "amount").groupBy("cust_id").agg(
         F.count("*").alias("n_transactions"), *amount_sum("amount", "total_amount")
     )
     totals = locate(per_customer, f.lines("location_lines")).groupBy("location").agg(

@@ -28,12 +28,12 @@ def friends_by_age(profiles: DataFrame) -> DataFrame:
 
 def avg_friends_by_age(spark: SparkSession, folder: str) -> DataFrame:
     """Truncated mean friend count per age, largest mean first."""
-    return friends_by_age(Feeds.of(spark, folder).valid(FRIENDS))
+    return friends_by_age(Feeds.of(spark, folder).valid(FRIENDS, "age", "num_friends"))
 
 
 def friends_by_age_band(spark: SparkSession, folder: str) -> DataFrame:
     """Number of adult profiles and truncated mean friend count per age band."""
-    adults = Feeds.of(spark, folder).valid(FRIENDS).filter(F.col("age") >= ADULT_AGE)
+    adults = Feeds.of(spark, folder).valid(FRIENDS, "age", "num_friends").filter(F.col("age") >= ADULT_AGE)
     grouped = adults.groupBy(age_band(F.col("age")).alias("age_band")).agg(
         F.count("*").alias("n_profiles"), F.sum(F.col("num_friends").cast("long")).alias("_total")
     )
@@ -49,7 +49,7 @@ def approx_friends_quantiles_by_age(spark: SparkSession, folder: str) -> DataFra
     is a value that occurs; ages with fewer values than the sketch holds are
     exact.
     """
-    sketches = quantile_sketches(Feeds.of(spark, folder).valid(FRIENDS), ["age"], "num_friends", QUANTILE_SKETCH_K)
+    sketches = quantile_sketches(Feeds.of(spark, folder).valid(FRIENDS, "age", "num_friends"), ["age"], "num_friends", QUANTILE_SKETCH_K)
     quartile = {q: F.kll_sketch_get_quantile_bigint("_sketch", F.lit(q)).cast("int") for q in (0.25, 0.5, 0.75)}
     return sketches.select(
         "age",

@@ -50,7 +50,7 @@ class StudentTotals:
 
 def shared_mark_summary(f: Feeds) -> DataFrame:
     """Per-student mark summary, shared by the student reports."""
-    return f.shared("mark_summary", lambda: mark_summary(f.valid(MARKS)))
+    return f.shared("mark_summary", lambda: mark_summary(f.valid(MARKS, "student_id", "marks", "standard", "line_id")))
 
 
 def name_students(summary: DataFrame, student_lines: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def subject_mark_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Number, 64-bit total and mean of marks per (standard, subject)."""
     grouped = (
         Feeds.of(spark, folder)
-        .valid(MARKS)
+        .valid(MARKS, "standard", "subject", "marks")
         .groupBy("standard", "subject")
         .agg(F.count("*").alias("n_marks"), F.sum(F.col("marks").cast("long")).alias("total_marks"))
     )

@@ -18,7 +18,7 @@ from feedlens.sources.layouts import CUSTOMERS, LOCATIONS, MOVIES, STUDENTS, USE
 
 def load_customers(customer_lines: DataFrame) -> DataFrame:
     """Every usable customer line: ``line_id``, ``cust_id``, ``name``; repeated ids kept."""
-    return parse(customer_lines, CUSTOMERS).select("line_id", "cust_id", "name")
+    return parse(customer_lines, CUSTOMERS, "line_id", "cust_id", "name")
 
 
 def latest_customers(customer_lines: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def load_students(student_lines: DataFrame) -> DataFrame:
 
 def load_user_locations(location_lines: DataFrame) -> DataFrame:
     """One row per customer id: the location of its latest usable line, case kept."""
-    return last_per_key(parse(location_lines, LOCATIONS), "cust_id", "line_id", ["location"])
+    return last_per_key(parse(location_lines, LOCATIONS, "line_id", "cust_id", "location"), "cust_id", "line_id", ["location"])
 
 
 def latest_movies(movie_lines: DataFrame) -> DataFrame:

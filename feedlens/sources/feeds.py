@@ -104,9 +104,8 @@ def _rows_where(tagged: DataFrame, condition: Column, columns: list[str]) -> Dat
     A plain filter on the derived flag would be pushed below the projections
     of :func:`tag` and re-split each line for every field it mentions; a
     generator is not a place Catalyst pushes filters into, so the split,
-    casts and checks stay evaluated once per line.  Fields are read out of the
-    generated struct by name, which lets Catalyst prune the ones a report
-    never uses down to the scan.
+    casts and checks stay evaluated once per line.  Catalyst keeps every column
+    that goes into the generator once two of them are used, so callers name those they need.
     """
     record = F.struct(*[F.col(c) for c in columns])
     return tagged.select(F.explode(F.when(condition, F.array(record))).alias("_row")).select(
@@ -114,9 +113,12 @@ def _rows_where(tagged: DataFrame, condition: Column, columns: list[str]) -> Dat
     )
 
 
-def valid_rows(tagged: DataFrame, layout: Layout, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Typed rows of the valid lines: ``line_id``, the layout's fields and any ``extra`` columns."""
-    return _rows_where(tagged, F.col("is_valid"), ["line_id", *layout.fields, *extra])
+def valid_rows(tagged: DataFrame, layout: Layout, *columns: str) -> DataFrame:
+    """Typed rows of the valid lines: the named ``columns``, or else ``line_id`` and the layout's fields.
+
+    Only the named columns are read and built; fields that decide on validity are still checked.
+    """
+    return _rows_where(tagged, F.col("is_valid"), list(columns) or ["line_id", *layout.fields])
 
 
 def rejected_lines(tagged: DataFrame) -> DataFrame:
@@ -138,9 +140,9 @@ def ingest(lines: DataFrame, layout: Layout) -> Ingested:
     return Ingested(valid_rows(tagged, layout), rejected_lines(tagged))
 
 
-def parse(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Typed rows of the valid lines only."""
-    return valid_rows(tag(lines, layout), layout)
+def parse(lines: DataFrame, layout: Layout, *columns: str) -> DataFrame:
+    """Typed rows of the valid lines only; see :func:`valid_rows`."""
+    return valid_rows(tag(lines, layout), layout, *columns)
 
 
 def reject_count(tagged: DataFrame) -> DataFrame:
@@ -179,15 +181,16 @@ class Feeds:
             self._tagged[layout] = tag(self.lines(layout.table), layout)
         return self._tagged[layout]
 
-    def valid(self, layout: Layout) -> DataFrame:
-        return valid_rows(self.tagged(layout), layout)
+    def valid(self, layout: Layout, *columns: str) -> DataFrame:
+        """Valid rows of a feed: the named ``columns``, or else ``line_id`` and all fields."""
+        return valid_rows(self.tagged(layout), layout, *columns)
 
     def rejected(self, layout: Layout) -> DataFrame:
         return rejected_lines(self.tagged(layout))
 
     def valid_with_line(self, layout: Layout) -> DataFrame:
         """Valid rows with their raw ``line`` kept, for reports that also look at the text."""
-        return valid_rows(self.tagged(layout), layout, extra=("line",))
+        return valid_rows(self.tagged(layout), layout, "line_id", *layout.fields, "line")
 
     def shared(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """An intermediate result that several reports start from (e.g. rating sums per movie).
@@ -241,11 +244,11 @@ class IngestedFeeds(Feeds):
             )
         return self._tagged[layout]
 
-    def valid(self, layout: Layout) -> DataFrame:
+    def valid(self, layout: Layout, *columns: str) -> DataFrame:
         if layout not in self.tagged_tables:
-            return super().valid(layout)
+            return super().valid(layout, *columns)
         # The flag is a stored partition column here, so a filter prunes whole files.
-        return self.tagged(layout).filter("is_valid").select("line_id", *layout.fields)
+        return self.tagged(layout).filter("is_valid").select(*(columns or ("line_id", *layout.fields)))
 
     def rejected(self, layout: Layout) -> DataFrame:
         if layout not in self.tagged_tables:

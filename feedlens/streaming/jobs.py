@@ -26,17 +26,19 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedlens.functions.values import event_seconds
+from feedlens.functions.values import LATEST_EVENT, event_seconds
 from feedlens.operators.aggregates import last_per_key
 from feedlens.sources.feeds import LINE_SCHEMA, rejected_lines, tag, valid_rows
 from feedlens.sources.layouts import Layout
 from feedlens.sources.storage import committed_attempts, finished_attempt, read_current, write_next_version
 
 BATCH_COLUMN = "batch"
+#: Keys of the running table of windowed counts.
+WINDOW_KEYS = ("movie_id", "window_start")
 
 
 def read_line_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -155,19 +157,21 @@ def compact_running_table(spark: SparkSession, table: str, keys: Sequence[str])
     return write_next_version(spark, _snapshots(table), _latest_rows(spark, table, keys))
 
 
-def event_time(ts: str = "ts") -> F.Column:
-    """Event time of a rating from its Unix-seconds text; null when the text is not a plausible time."""
-    return F.timestamp_seconds(event_seconds(F.col(ts)))
+def event_time(latest: int = LATEST_EVENT) -> Column:
+    """Event time of a rating from its Unix-seconds text; null when the text is not a plausible time up to ``latest``."""
+    return F.timestamp_seconds(event_seconds(F.col("ts"), latest))
 
 
-def run_untimed_ratings(ratings: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def run_untimed_ratings(
+    ratings: DataFrame, output: str, checkpoint: str, trigger: dict | None = None, latest: int = LATEST_EVENT
+) -> StreamingQuery:
     """Append the ratings that :func:`windowed_counts` leaves out, those without a plausible time, to a side table."""
-    writer = ratings.filter(event_time().isNull()).writeStream.outputMode("append").format("parquet").option("path", output)
+    writer = ratings.filter(event_time(latest).isNull()).writeStream.outputMode("append").format("parquet").option("path", output)
     return _start(writer, checkpoint, trigger)
 
 
 def windowed_counts(
-    ratings: DataFrame, window: str = "1 hour", lateness: str = "1 hour"
+    ratings: DataFrame, window: str = "1 hour", lateness: str = "1 hour", latest: int = LATEST_EVENT
 ) -> DataFrame:
     """Ratings per movie and event-time window; rows later than the watermark are dropped.
 
@@ -176,11 +180,13 @@ def windowed_counts(
     The watermark trails the largest event time seen by ``lateness`` and
     moves at the end of each micro-batch.  Spark drops a row that is older
     than the watermark of the previous micro-batch (rows a single batch
-    behind are still counted); a window is emitted once, when the watermark
-    passes its end, and its state is then removed, so state stays bounded
-    however long the stream runs.
+    behind are still counted).  Once the watermark passes a window's end its state
+    is removed, so state stays bounded however long the stream runs.
+
+    :func:`run_windowed_counts` emits each window once, when it is finished.  For counts that are always up
+    to date, open windows included, use :func:`run_running_aggregate` with WINDOW_KEYS.
     """
-    timed = ratings.select("movie_id", event_time().alias("event_time")).filter(F.col("event_time").isNotNull())
+    timed = ratings.select("movie_id", event_time(latest).alias("event_time")).filter(F.col("event_time").isNotNull())
     return (
         timed.withWatermark("event_time", lateness)
         .groupBy(F.window("event_time", window).alias("w"), "movie_id")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from conftest import rows
 
 from feedlens.plans import batch
@@ -190,29 +191,25 @@ def test_running_totals_with_rocksdb_state(spark, tmp_path):
 
 
 def test_windowed_counts_match_brute_force_on_real_ratings(spark, sf001, tmp_path):
+    """The running table holds every rating up to the latest time, in finished and open windows, after a restart as well."""
     from collections import Counter
 
-    from feedlens.sources.feeds import parse
+    from feedlens.sources.feeds import Feeds, parse
 
     landing, out, ckpt = (str(tmp_path / p) for p in ("in", "out", "ckpt"))
-    spark.read.parquet(f"{sf001}/rating_lines.parquet").write.parquet(landing)
-    stream = parse(jobs.read_line_stream(spark, landing), RATINGS)
-    jobs.run_to_end(lambda: jobs.run_windowed_counts(jobs.windowed_counts(stream), out, ckpt))
-    got = Counter({(r.movie_id, int(r.window_start.timestamp())): r.n_ratings for r in spark.read.parquet(out).collect()})
-
-    # Everything arrives in one batch, so no row is late; the batch moves the
-    # watermark to the largest event time minus one hour and every window
-    # ending by then is emitted.
-    from feedlens.sources.feeds import Feeds
-
-    events = [
-        (r.movie_id, int(r.ts))
-        for r in Feeds(spark, sf001).valid(RATINGS).select("movie_id", "ts").collect()
-        if r.ts.lstrip("+-").isdigit()
-    ]
-    watermark = max(ts for _, ts in events) - 3600
-    want = Counter((m, ts - ts % 3600) for m, ts in events if ts - ts % 3600 + 3600 <= watermark)
-    assert got == want
+    latest = 1_672_531_199
+    events = [(r.line_id, r.movie_id, r.ts) for r in Feeds(spark, sf001).valid(RATINGS, "line_id", "movie_id", "ts").collect()]
+    lines = spark.read.parquet(f"{sf001}/rating_lines.parquet")
+    middle = events[len(events) // 2][0]
+    for part in (lines.filter(f"line_id <= {middle}"), lines.filter(f"line_id > {middle}")):
+        part.coalesce(1).write.mode("append").parquet(landing)
+        stream = parse(jobs.read_line_stream(spark, landing), RATINGS)
+        counts = jobs.windowed_counts(stream, lateness="30 days", latest=latest)
+        jobs.run_to_end(lambda c=counts: jobs.run_running_aggregate(c, out, ckpt))
+    result = jobs.read_running_table(spark, out, jobs.WINDOW_KEYS)
+    got = Counter({(r.movie_id, int(r.window_start.timestamp())): r.n_ratings for r in result.collect()})
+    timed = [(m, int(ts)) for _, m, ts in events if ts.isascii() and ts.isdigit() and int(ts) <= latest]
+    assert got == Counter((m, ts - ts % 3600) for m, ts in timed)
 
 
 def test_command_line_writes_reports(spark, sf0001, tmp_path):
@@ -281,3 +278,25 @@ def test_command_line_turns_text_files_into_a_line_table(spark, tmp_path):
         assert cli.main(args) == 0
     assert rows(spark.read.parquet(str(folder / "rating_lines.parquet")).orderBy("line_id"))[2] == (3, "bad")
     assert rows(movies.top_movies(spark, str(folder))) == [(1, "Alpha", 9), (2, "Beta", 1)]
+
+
+@pytest.mark.parametrize(
+    "name, lines, expected",
+    [
+        ("students", ["1,Ann,Oslo", "2,Bo", "x,Cy,Rome", "1,Ann,Bergen,", None, "007,Di,Lima,more"], [(1, "Ann", "Bergen"), (7, "Di", "Lima")]),
+        ("user_locations", ["1 a@b.c en us", "1 a@b.c en US", "2 a@b.c en", "3 a@b.c de DE x"], [(1, "US"), (3, "DE")]),
+    ],
+)
+def test_dimension_command_writes_one_row_per_id(spark, make_folder, tmp_path, name, lines, expected):
+    """Lines made up for the test; the table can't be written twice to one place."""
+    from feedlens import cli
+    from feedlens.plans import ingest
+
+    layout = ingest.DIMENSIONS[name][0]
+    folder, output = make_folder(**{layout.table: lines}), str(tmp_path / "dimension")
+    assert cli.main(["dimension", name, "--input", folder, "--output", output]) == 0
+    assert sorted(map(tuple, spark.read.parquet(output).collect())) == expected
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        ingest.write_dimension(spark, folder, name, output)
+    load = {"students": ingest.load_students, "user_locations": ingest.load_user_locations}[name]
+    assert sorted(map(tuple, load(spark, folder).collect())) == expected

@@ -83,3 +83,25 @@ def test_money_totals_do_not_depend_on_partitions(spark):
         assert totals.pop() == pytest.approx(math.fsum(values), rel=1e-15)
     tiny = spark.createDataFrame([(4e-12,), (4e-12,)], "amount DOUBLE").agg(*amount_sum("amount", "total"))
     assert with_amount_total(tiny, "total").first().total == 8e-12
+
+
+@pytest.mark.parametrize(
+    "amounts, total",
+    [
+        ([9e17] * 200, 1.8e20),
+        ([1e-20] * 2, 2e-20),
+        ([1e-30] * 2, 2e-30),
+        ([1e22, 1e22, 5.0], 2e22),
+        ([3e300, -1e300], 2e300),
+        ([1e15, 0.1, -1e15], 0.1),
+        ([0.123456, 1.1], 1.223456),
+        ([1234567.891234, 0.000001], 1234567.891235),
+        ([1e-12, -1.0, 1.0], 1e-12),
+        ([99_999_999_999.99] * 20_000, 1_999_999_999_999_800.0),
+        ([-99_999_999_999.99] * 20_000 + [0.01], -1_999_999_999_999_799.99),
+    ],
+    ids=str,
+)
+def test_amounts_of_any_size_count(spark, amounts, total):
+    """Made-up amounts far above and below ordinary ones, and both together."""
+    assert {_total(spark, amounts, n) for n in (1, 3, 7)} == {total}

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from feedlens.plans import movies, sales, students, text
+import re
+
+from feedlens.plans import movies, sales, social, students, text
 
 
 def _plan(df) -> str:
@@ -26,6 +28,15 @@ def test_scans_read_only_the_needed_columns(spark, sf001):
     assert "ReadSchema: struct<line:string>" in plan
 
 
+def test_reports_with_two_fields_build_only_those(spark, sf001):
+    """Neither the line's number nor the texts that no report column needs are read or built."""
+    for report in (movies.movie_rating_stats, sales.customer_purchase_totals, social.avg_friends_by_age, sales.product_sales_totals):
+        plan = _plan(report(spark, sf001))
+        assert "ReadSchema: struct<line:string>" in plan, report.__name__
+    built = re.search(r"Generate explode.*", _plan(sales.customer_purchase_totals(spark, sf001)))[0]
+    assert "cust_id" in built and "amount" in built and "tran_id" not in built and "prod_id" not in built
+
+
 def test_per_group_top_k_limits_before_the_shuffle(spark, sf001):
     plan = _plan(students.top_students_per_standard(spark, sf001))
     assert "WindowGroupLimit" in plan
