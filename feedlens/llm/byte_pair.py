@@ -20,6 +20,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 from itertools import chain
 
 import ahocorasick
@@ -38,10 +39,10 @@ SPLIT_PATTERN = (
 )
 #: A space next to other white space or to an end of the text.
 _CLUSTERED_SPACE = re.compile(r" \s|\s |\A | \Z")
-#: Pieces and token pairs remembered per Python worker; beyond that the memory starts afresh.
+#: Pieces, words and token pairs remembered per Python worker (of each so many); beyond that the memory starts afresh.
 REMEMBERED = 400_000
-#: Pieces over this many characters are encoded without being remembered.
-LONGEST_REMEMBERED = 64
+#: Pieces over this many characters are encoded without being remembered, so all that is remembered stays under 300 MB.
+LONGEST_REMEMBERED = 32
 
 
 class BytePairVocabulary:
@@ -51,6 +52,7 @@ class BytePairVocabulary:
         rows = (line.split() for line in rank_file.splitlines() if line.strip())
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in rows}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.names = {rank: str(rank) for rank in self.tokens}
         self._split = regex.compile(SPLIT_PATTERN)
         self._pieces: dict[str, tuple[int, ...]] = {}
         self._words: dict[str, tuple[int, ...]] = {}
@@ -231,18 +233,28 @@ def encode_documents(docs: DataFrame, rank_file: bytes, text: str = "text") -> D
     return docs.withColumn("token_ids", encode(F.col(text), rank_file))
 
 
-def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Encode every document, decode the ids again, and return the size and digests of both.
+def round_trips(docs: DataFrame, rank_file: bytes, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Encode every text, decode its ids, and return the size and digests of both.
 
-    Columns: doc_id, n_tokens, ids_sha256 (of the decimal ids joined by commas)
-    and decoded_sha256 (of the decoded bytes).  A null text counts as empty.
+    Columns: doc_id, n_tokens, ids_sha256 (of the decimal ids joined by commas) and decoded_sha256 (of the decoded
+    bytes).  All of it happens in one step, so a worker holds the tables once and no ids travel.
     """
-    rank_file = read_rank_file()
-    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    encoded = encode_documents(docs, rank_file).select("doc_id", "token_ids")
-    return encoded.select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("token_ids"), rank_file), 256).alias("decoded_sha256"),
-    )
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = vocabulary(rank_file)
+        for batch in batches:
+            sizes, written, decoded = [], [], []
+            for value in batch.column("text"):
+                ids = list(tables.encode(value.as_py() or ""))
+                sizes.append(len(ids))
+                written.append(sha256(",".join(map(tables.names.__getitem__, ids)).encode()).hexdigest())
+                decoded.append(sha256(tables.decode(ids)).hexdigest())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(written, pa.string()), pa.array(decoded, pa.string())], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    return rows.mapInArrow(digests, "doc_id LONG, n_tokens LONG, ids_sha256 STRING, decoded_sha256 STRING")
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document, decode the ids again, and return the size and digests of both.  A null text counts as empty."""
+    return round_trips(spark.read.parquet(f"{folder}/documents.parquet"), read_rank_file())

@@ -186,6 +186,30 @@ def test_byte_pair_ids_and_round_trip(docs, texts):
         assert list(known.encode(text)) == reference.encode_ordinary(text)
 
 
+def test_round_trips_digest_ids_and_bytes(docs, texts):
+    raw = byte_pair.read_rank_file()
+    known = byte_pair.vocabulary(raw)
+    digest = lambda data: hashlib.sha256(data).hexdigest()
+    for i, row in by_id(byte_pair.round_trips(docs, raw)).items():
+        ids = list(known.encode(texts[i] or ""))
+        assert (row.n_tokens, row.ids_sha256) == (len(ids), digest(",".join(map(str, ids)).encode()))
+        assert row.decoded_sha256 == digest((texts[i] or "").encode())
+
+
+def test_encoder_memory_is_bounded():
+    """Made-up words that never repeat fill what the encoder remembers."""
+    tables = byte_pair.BytePairVocabulary(byte_pair.read_rank_file())
+    rng = random.Random(1)
+    tracemalloc.start()
+    for _ in range(60):
+        for _ in tables.encode(" ".join("".join(rng.choices("étaoinshr", k=14)) for _ in range(10_000))):
+            pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(tables._words) <= byte_pair.REMEMBERED + 10_000
+    assert peak < 300_000_000
+
+
 def test_token_counts_match_the_unigram_tokenizer(docs, texts):
     raw = token_counts.read_model()
     pieces = sentencepiece.SentencePieceProcessor(model_proto=raw)
