@@ -196,18 +196,19 @@ def test_round_trips_digest_ids_and_bytes(docs, texts):
         assert row.decoded_sha256 == digest((texts[i] or "").encode())
 
 
-def test_encoder_memory_is_bounded():
-    """Made-up words that never repeat fill what the encoder remembers."""
+def test_encoder_memory_is_bounded(monkeypatch):
+    """Made-up words that never repeat don't pile up in what the encoder remembers."""
+    monkeypatch.setattr(byte_pair, "REMEMBERED", 10_000)
     tables = byte_pair.BytePairVocabulary(byte_pair.read_rank_file())
     rng = random.Random(1)
     tracemalloc.start()
-    for _ in range(60):
-        for _ in tables.encode(" ".join("".join(rng.choices("étaoinshr", k=14)) for _ in range(10_000))):
+    for _ in range(40):
+        for _ in tables.encode(" ".join("".join(rng.choices("étaoinshr", k=14)) for _ in range(1000))):
             pass
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
-    assert len(tables._words) <= byte_pair.REMEMBERED + 10_000
-    assert peak < 300_000_000
+    assert max(map(len, (tables._words, tables._pieces, tables._pairs))) <= byte_pair.REMEMBERED + 1000
+    assert peak < byte_pair.REMEMBERED * 750
 
 
 def test_token_counts_match_the_unigram_tokenizer(docs, texts):
