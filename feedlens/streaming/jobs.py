@@ -124,6 +124,27 @@ def run_running_aggregate(
     return _start(totals.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
 
 
+def run_batches(
+    rows: DataFrame, changed: Callable[[DataFrame], DataFrame], table: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Append ``changed(batch)`` of every micro-batch to the running table ``table``.
+
+    For results that depend on their own current state: ``changed`` may read the table, which holds the
+    batches before this one.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if not finished_attempt(batch.sparkSession, f"{table}/{BATCH_COLUMN}={batch_id}"):
+            _write_batch_once(changed(batch), table, batch_id)
+
+    return _start(rows.writeStream.foreachBatch(write), checkpoint, trigger)
+
+
+def has_batches(spark: SparkSession, table: str) -> bool:
+    """Whether a running table holds any finished batch."""
+    return bool(committed_attempts(spark, table, f"{BATCH_COLUMN}="))
+
+
 def _snapshots(table: str) -> str:
     # A leading underscore keeps the snapshots out of the table's own partition listing.
     return f"{table}/_snapshots"

@@ -13,7 +13,7 @@ import os
 import duckdb
 import pytest
 
-from feedlens.plans import arrival, ingest, movies, quality, recommend, sales, social, students, text
+from feedlens.plans import arrival, audience, corrections, ingest, movies, quality, recommend, sales, social, students, text
 
 PAIRS = {
     "ingest_purchases": (ingest.ingest_purchases, ingest.INGEST_PURCHASES_SQL),
@@ -34,6 +34,9 @@ PAIRS = {
     "purchase_rejects": (sales.purchase_rejects, sales.PURCHASE_REJECTS_SQL),
     "customer_profiles": (sales.customer_profiles, sales.CUSTOMER_PROFILES_SQL),
     "trending_movies": (recommend.trending_movies, recommend.TRENDING_MOVIES_SQL),
+    "similar_movies": (audience.similar_movies, audience.SIMILAR_MOVIES_SQL),
+    "rater_retention": (audience.rater_retention, audience.RATER_RETENTION_SQL),
+    "repaired_totals": (corrections.repaired_totals, corrections.REPAIRED_TOTALS_SQL),
     "repeated_purchase_ids": (sales.repeated_purchase_ids, sales.REPEATED_PURCHASE_IDS_SQL),
     "location_product_sales": (sales.location_product_sales, sales.LOCATION_PRODUCT_SALES_SQL),
     "location_sales_text": (sales.location_sales_text, sales.LOCATION_SALES_TEXT_SQL),
