@@ -30,6 +30,9 @@ from feedlens.llm import arrays
 NEAREST, QUERY_EVERY = 5, 50
 #: Orderings, axes and bits per axis of each, and ranges that a curve is cut into.
 ORDERINGS, AXES, BITS, RANGES = 20, 8, 6, 36
+#: Vectors that a range has at least, on average: small tables are cut into fewer ranges, the smallest into one.
+LEAST_IN_RANGE = 4 * NEAREST
+LAST_KEY = np.uint64(2**64 - 1)
 SAMPLE = 20_000
 #: Most vectors of each kind that meet in one tile, about.
 TILE = 20_000
@@ -80,9 +83,12 @@ class Curves:
         # three deviations to both sides take two thirds of the cube, the shift up to a third
         offset = middle - width * (3 + 3 * random.uniform(size=middle.shape))
         curves = cls(turns, offset, 1 / (9 * width), np.zeros((ORDERINGS, RANGES - 1), np.uint64), *np.ones((2, ORDERINGS, RANGES), np.int64))
+        ranges = max(1, min(RANGES, count // LEAST_IN_RANGE))
         for t in range(ORDERINGS):
             keys = np.sort(curves.keys(sample, t))
-            curves.ends[t] = keys[np.arange(1, RANGES) * len(keys) // RANGES]
+            # an end that repeats would leave an empty range between two neighbours; unused ranges come last
+            ends = np.unique(keys[np.arange(1, ranges) * len(keys) // ranges])
+            curves.ends[t] = np.append(ends, np.full(RANGES - 1 - len(ends), LAST_KEY))
             share = np.bincount(np.searchsorted(curves.ends[t], keys, "right"), minlength=RANGES) / len(keys) * count
             around = share + np.concatenate([[0], share[:-1]]) + np.concatenate([share[1:], [0]])
             curves.splits[t] = np.ceil(np.maximum(share, 1) / TILE)

@@ -276,6 +276,19 @@ def test_neighbours_reach_recall_and_skip_unsound_vectors(spark):
     assert [r.vec_id for r in found if r.query_id == 50 and r["rank"] == 1] == [7]
 
 
+@pytest.mark.parametrize("n, alike", [(1, False), (3, False), (6, False), (12, False), (12, True), (200, True)])
+def test_small_tables_and_equal_vectors_give_full_lists(spark, n, alike):
+    rng = np.random.default_rng(n)
+    rows = [(i, [1.0, 2.0, 3.0] if alike and i % 4 else rng.normal(size=3).tolist()) for i in range(n)]
+    found = curve_neighbours.nearest(spark.createDataFrame(rows, "vec_id LONG, embedding ARRAY<DOUBLE>")).collect()
+    queries = range(0, n, curve_neighbours.QUERY_EVERY)
+    assert sorted((r.query_id, r["rank"]) for r in found) == [(q, i) for q in queries for i in range(1, min(5, n - 1) + 1)]
+    if n <= 12:
+        cosine = lambda a, b: np.dot(a, b) / np.linalg.norm(a) / np.linalg.norm(b)
+        best = sorted(range(1, n), key=lambda i: (-round(cosine(rows[0][1], rows[i][1]), 12), i))[:5]
+        assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"])] == best
+
+
 def test_neighbours_of_every_length(spark, monkeypatch):
     rng = np.random.default_rng(4)
     sizes = [8] * 60 + [9] + [3] * 55
