@@ -22,7 +22,6 @@ Shingles travel as packed arrays of 64-bit hashes, dealt out by value.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +30,7 @@ from pyspark.sql import functions as F
 
 from feedlens.llm import arrays
 from feedlens.llm.components import connected
-from feedlens.llm.tables import parts, real_id, stored, texts
+from feedlens.llm.tables import parts, real_id, row_keys, stored, texts
 
 #: Two documents link when 100 * common >= PERCENT * united shingles.
 PERCENT = 80
@@ -214,11 +213,7 @@ def keep_first(docs: DataFrame) -> DataFrame:
 
     A missing id counts as the smallest.  Where ids are missing or repeat, every row is a document of its own.
     """
-    key, rows = "doc_id", docs
-    if not docs.groupBy("doc_id").count().filter("doc_id IS NULL OR count > 1").isEmpty():
-        # numbers that grow with the ids; stored, so that each row keeps its number
-        key = f"row_{uuid4().hex}"
-        rows = stored(docs.orderBy("doc_id", F.xxhash64("text")).withColumn(key, F.monotonically_increasing_id()), "rows")
+    rows, key = row_keys(docs)
     groups = near_duplicates(rows.select(F.col(key).alias("doc_id"), "text"))
     later = groups.filter("component_id < doc_id").select(F.col("doc_id").alias(key))
     return rows.join(later, key, "left_anti").select(*(f"`{c}`" for c in docs.columns))

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm import arrays
-from feedlens.llm.tables import NO_ID, parts, stored, stored_by
+from feedlens.llm.tables import parts, row_keys, stored, stored_by
 
 PERCENT = 80
 BUCKETS, SEGMENTS = 1 << 20, 64
@@ -58,8 +58,11 @@ class Lines:
         rank = rarity[words & np.uint64(BUCKETS - 1)] if rarity is not None else np.zeros(len(words), np.uint32)
         # one sort key: line, then rank by its logarithm, then 36 bits of the word
         level = np.minimum(np.log2(rank + 1.0) * 4, 127).astype(np.uint64)
-        key = line.astype(np.uint64) << np.uint64(43) | level << np.uint64(36) | words >> np.uint64(28)
-        order = np.argsort(key)
+        within = level << np.uint64(36) | words >> np.uint64(28)
+        if breaks[-1] + len(column) < 1 << 21:
+            order = np.argsort(line.astype(np.uint64) << np.uint64(43) | within)
+        else:  # more lines than the key has room for
+            order = np.lexsort((within, line))
         words, line, owner, starts = words[order], line[order], owner[order], starts[order]
         new = np.concatenate([[True], (words[1:] != words[:-1]) | (line[1:] != line[:-1])]) if len(words) else np.zeros(0, bool)
         words, line, owner, starts = words[new], line[new], owner[new], starts[new]
@@ -357,26 +360,30 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     return stored(removed.agg(F.sort_array(F.collect_set(F.col("line").cast("long"))).alias("lines")), "removed")
 
 
-def dedupe_lines(docs: DataFrame) -> DataFrame:
-    """Documents whose ``text`` has lost every line that resembles an earlier one; ``lines_removed`` lists these.
+def dedupe_lines(docs: DataFrame, listed: str = "lines_removed") -> DataFrame:
+    """Documents whose ``text`` has lost every line that resembles an earlier one; the column ``listed`` has their numbers.
 
     Lines end with a line feed.  Lines without words, and with them empty and null texts, stay
-    as they are.  Other columns stay; one named ``lines_removed`` is
-    replaced.  Rows that repeat a doc_id are treated alike.
+    as they are.  Other columns stay; one named like ``listed`` is
+    replaced.  Where ids are missing or repeat, every row is a document of its own.
     """
+    rows, row_key = row_keys(docs)
     names = {c: f"c{i}" for i, c in enumerate(docs.columns)}
-    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id")
-    dealt = stored_by(docs.select(key, *(F.col(f"`{c}`").alias(name) for c, name in names.items())), "doc_id", "documents")
+    key = F.col(row_key).cast("long").alias("doc_id")
+    dealt = stored_by(rows.select(key, *(F.col(f"`{c}`").alias(name) for c, name in names.items())), "doc_id", "documents")
     text = next(name for c, name in names.items() if c.lower() == "text")
     removed = repeated_lines(dealt.select("doc_id", F.col(text).alias("text"))).withColumnRenamed("lines", "removed")
     lines = F.split(text, "\n", -1)
-    left = F.array_join(F.filter(F.transform(lines, lambda t, i: F.when(~F.array_contains("removed", i.cast("long")), t)), F.isnotnull), "\n")
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed").cast("array<int>"))
+    # both arrays are made once for a text, not once for a line
+    both = F.array(F.struct(lines.alias("lines"), kept.alias("kept")))
+    left = F.get(F.transform(both, lambda t: F.array_join(F.transform(t["kept"], lambda i: F.get(t["lines"], i)), "\n")), F.lit(0))
     return dealt.join(removed, "doc_id", "left").select(
         *(
             (F.when(F.col("removed").isNull(), F.col(name)).otherwise(left) if name == text else F.col(name)).alias(c)
-            for c, name in names.items() if c.lower() != "lines_removed"
+            for c, name in names.items() if c.lower() != listed.lower()
         ),
-        F.coalesce("removed", F.array().cast("array<long>")).alias("lines_removed"),
+        F.coalesce("removed", F.array().cast("array<long>")).alias(listed),
     )
 
 

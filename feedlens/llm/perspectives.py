@@ -4,8 +4,9 @@ The chosen participant speaks as the assistant; all others are users who carry
 their own names, so that a model can tell them apart.  System turns stay system
 turns.  The parts of the text to learn from are the assistant's turns.
 
-Long dialogues are cut into blocks of turn numbers, so no row or group holds
-more than one block of a conversation.  All steps are DataFrame operations.
+Long dialogues give several samples, each for one block of turn numbers.  A later sample starts with the system
+turn and the block before as history; only its own block is to be learned from, so each turn counts once.  No row or
+group holds more than two blocks of a conversation.  All steps are DataFrame operations.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 SYSTEM = "system"
 #: Name of a participant whose role is missing.
 NAMELESS = "unknown"
-#: Turn numbers that one rendered sample covers.
+#: Turn numbers that one rendered sample adds to its history.
 TURNS_PER_SAMPLE = 64
 
 
@@ -24,7 +25,7 @@ def rotate_perspectives(turns: DataFrame, turns_per_sample: int = TURNS_PER_SAMP
     """Render ``turns`` (conv_id, turn, role, text) once for each participant.
 
     Columns: conv_id, perspective (the participant who is the assistant), sample
-    (number of the block of turns), n_turns, text, and loss_spans: the stretches
+    (number of the block of turns), n_turns (history included), text, and loss_spans: the stretches
     of the text to learn from, as structs of a 0-based character ``start`` and an
     ``end`` behind the last one.  A span covers what the assistant says and the
     sign that ends the turn, not the header before it.
@@ -42,8 +43,15 @@ def rotate_perspectives(turns: DataFrame, turns_per_sample: int = TURNS_PER_SAMP
         F.coalesce("role", F.lit(NAMELESS)).alias("speaker"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    blocks = said.groupBy("conv_id", "sample").agg(
-        F.sort_array(F.collect_list(F.struct("turn", "speaker", "text"))).alias("turns")
+    turn = lambda own: F.struct("turn", "speaker", "text", F.lit(own).alias("own"))
+    placed = F.explode(F.array(F.struct("sample", turn(True).alias("turn")), F.struct((F.col("sample") + 1).alias("sample"), turn(False).alias("turn"))))
+    blocks = said.select("conv_id", placed.alias("at")).groupBy("conv_id", "at.sample").agg(F.sort_array(F.collect_list("at.turn")).alias("turns"))
+    blocks = blocks.filter(F.exists("turns", lambda t: t["own"]))
+    system = said.filter(F.col("speaker") == SYSTEM).groupBy(F.col("conv_id").alias("_conv")).agg(F.min(turn(False)).alias("system"))
+    # the system turn, unless the sample has it already
+    missing = F.col("system").isNotNull() & ~F.exists("turns", lambda t: t["speaker"] == SYSTEM) & (F.col("sample") > 0)
+    blocks = blocks.join(system, F.col("conv_id").eqNullSafe(F.col("_conv")), "left").select(
+        "conv_id", "sample", F.when(missing, F.concat(F.array("system"), "turns")).otherwise(F.col("turns")).alias("turns")
     )
     speakers = said.filter(F.col("speaker") != SYSTEM).select(F.col("conv_id").alias("_conv"), F.col("speaker").alias("perspective"))
     views = blocks.join(speakers.distinct(), F.col("conv_id").eqNullSafe(F.col("_conv")))
@@ -58,7 +66,7 @@ def rotate_perspectives(turns: DataFrame, turns_per_sample: int = TURNS_PER_SAMP
         lambda t: F.struct(
             header(t).alias("header"),
             F.concat(t["text"], F.lit("<|im_end|>")).alias("body"),
-            (t["speaker"] == F.col("perspective")).alias("learn"),
+            (t["own"] & (t["speaker"] == F.col("perspective"))).alias("learn"),
         ),
     )
     length = lambda t: F.length(t["header"]) + F.length(t["body"]) + 1

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm import arrays
+from feedlens.llm.tables import row_keys
 
 #: Most labelled documents, and most unlabelled ones, that the classifiers are fitted on.
 LABELLED, POOL = 16_000, 8_000
@@ -254,9 +255,11 @@ def score_documents(docs: DataFrame, model: QualityModel | None) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents that the classifier accepts, with the columns they came with."""
-    rejected = score_documents(docs, fit_quality(docs, labels)).filter(F.col("chance") < CUT)
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(*(f"`{c}`" for c in docs.columns))
+    """Documents that the classifier accepts, with the columns they came with.  Every row is judged on its own, also where ids are missing or repeat."""
+    rows, key = row_keys(docs)
+    judged = rows.select(F.col(key).alias("doc_id"), "text", "lang", "source", "n_chars")
+    rejected = score_documents(judged, fit_quality(docs, labels)).filter(F.col("chance") < CUT).select(F.col("doc_id").alias(key))
+    return rows.join(rejected, key, "left_anti").select(*(f"`{c}`" for c in docs.columns))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm import arrays
+from feedlens.llm.tables import row_keys
 
 #: Shortest run of words that counts as a match.
 LEAST_MATCH = 5
@@ -51,11 +52,11 @@ def _runs(hashes: np.ndarray, length: int) -> np.ndarray:
     return (sums[length:] - sums[:-length]) * np.cumprod(down)[: len(sums) - length]
 
 
-def _seeds(hashes: np.ndarray) -> np.ndarray:
-    """Hashes of the runs of LEAST_MATCH words, by their first word."""
-    count = max(len(hashes) - LEAST_MATCH + 1, 0)
+def _seeds(hashes: np.ndarray, length: int = LEAST_MATCH) -> np.ndarray:
+    """Hashes of the runs of ``length`` words, by their first word."""
+    count = max(len(hashes) - length + 1, 0)
     value = np.zeros(count, np.uint64)
-    for k in range(LEAST_MATCH):
+    for k in range(length):
         value = value * _STEP + hashes[k : k + count]
     return value
 
@@ -107,6 +108,9 @@ class Benchmark:
         hashes, starts, offsets = _words(pa.array(texts, pa.string()))
         self.ids = ids
         self.items = np.split(hashes, np.searchsorted(starts, offsets[1:-1])) if ids else []
+        # items too short for a seed are looked up whole
+        sizes = np.array([len(item) for item in self.items], np.int64)
+        self.short = {n: (np.flatnonzero(sizes == n), np.array([_seeds(item, n)[0] for item in self.items if len(item) == n])) for n in set(sizes.tolist()) if 0 < n < LEAST_MATCH}
         seeds = [_seeds(item) for item in self.items]
         owner = np.repeat(np.arange(len(ids)), [len(s) for s in seeds])
         seeds = np.concatenate(seeds) if seeds else np.zeros(0, np.uint64)
@@ -125,6 +129,16 @@ class Benchmark:
         return np.repeat(maybe, times), self.owner[np.repeat(first, times) + within]
 
 
+def _short_leaks(hashes: np.ndarray, starts: np.ndarray, offsets: np.ndarray, benchmark: Benchmark) -> Iterator[tuple[int, int]]:
+    """(document, item) for every item of fewer than LEAST_MATCH words that the document holds as it is."""
+    doc = arrays.owners(starts, offsets)
+    for length, (items, values) in benchmark.short.items():
+        runs = _seeds(hashes, length)
+        at = np.flatnonzero(np.isin(runs, values) & (doc[: len(runs)] == doc[length - 1 :]))
+        for d, value in np.unique(np.column_stack([doc[at].astype(np.uint64), runs[at]]), axis=0).tolist():
+            yield from ((d, i) for i in items[values == np.uint64(value)].tolist())
+
+
 def _leaks(batch: pa.RecordBatch, benchmark: Benchmark, coverage: float) -> list[tuple]:
     hashes, starts, offsets = _words(batch.column("text"))
     place, item = benchmark.sharing(_seeds(hashes))
@@ -138,6 +152,8 @@ def _leaks(batch: pa.RecordBatch, benchmark: Benchmark, coverage: float) -> list
         matched, tiles = tile(words, hashes[bounds[d] : bounds[d + 1]])
         if matched >= coverage * len(words):
             found.append((batch.column("doc_id")[d].as_py(), benchmark.ids[i], matched / len(words), len(words), tiles))
+    for d, i in _short_leaks(hashes, starts, offsets, benchmark):
+        found.append((batch.column("doc_id")[d].as_py(), benchmark.ids[i], 1.0, len(benchmark.items[i]), 1))
     return found
 
 
@@ -145,9 +161,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
     """Pairs of documents and benchmark items where the document holds at least ``coverage`` of the item's words.
 
     Columns: doc_id, item_id, coverage, n_words of the item and n_tiles, the
-    number of pieces it was found in.  A null or empty text matches nothing, and
-    neither does an item of fewer than ``LEAST_MATCH`` words.  Repeated documents
-    or items give repeated rows.
+    number of pieces it was found in.  A null or empty text matches nothing.  An item of fewer than
+    ``LEAST_MATCH`` words must be there as it is.  Repeated documents or items give repeated rows.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -171,9 +186,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Documents that hold no benchmark item, with the columns they came with."""
-    leaks = find_leaks(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*(f"`{c}`" for c in docs.columns))
+    """Documents that hold no benchmark item, with the columns they came with.  Every row is judged on its own, also where ids are missing or repeat."""
+    rows, key = row_keys(docs)
+    leaks = find_leaks(rows.select(F.col(key).alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias(key)).distinct()
+    return rows.join(leaks, key, "left_anti").select(*(f"`{c}`" for c in docs.columns))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

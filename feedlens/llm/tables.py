@@ -47,6 +47,18 @@ def texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFr
     return docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID)).alias("doc_id"), F.col(text).alias("text"))
 
 
+def row_keys(docs: DataFrame, doc_id: str = "doc_id") -> tuple[DataFrame, str]:
+    """The documents and the name of a column that tells their rows apart and grows with the ids.
+
+    That is the id itself where ids are complete and unique.  Otherwise the documents are stored once more
+    with numbers, so that each row keeps its own; a missing id comes first.
+    """
+    if docs.groupBy(doc_id).count().filter(F.col(doc_id).isNull() | (F.col("count") > 1)).isEmpty():
+        return docs, doc_id
+    key = f"row_{uuid4().hex}"
+    return stored(docs.orderBy(doc_id, F.xxhash64("text")).withColumn(key, F.monotonically_increasing_id()), "rows"), key
+
+
 def real_id(column: str):
     """The id without its stand-in."""
     return F.nullif(F.col(column), F.lit(NO_ID)).alias(column)

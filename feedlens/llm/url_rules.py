@@ -28,7 +28,7 @@ RULES = (
 )
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Signs of the models: letters, a digit, punctuation, anything else, start and end.
-SIGNS = LOWER + "0" + "-._~%/:@" + "*^$"
+SIGNS = LOWER + "0" + "-._~%/:@?#=&+" + "*^$"
 #: Length of the character sequences that are counted.
 ORDER = 4
 #: Weight of the next shorter context, in observations.
@@ -54,9 +54,9 @@ def _choose(rules, value) -> Column:
 
 
 def _signs() -> Column:
-    """Host and path in the models' alphabet, with start and end signs."""
-    text = F.translate(F.concat("host", "path"), UPPER + "123456789", LOWER + "0" * 9)
-    text = F.regexp_replace(text, r"[^a-z0\-._~%/:@]", "*")
+    """The whole URL in the models' alphabet, with start and end signs."""
+    text = F.translate(F.coalesce("_url", F.lit("")), UPPER + "123456789", LOWER + "0" * 9)
+    text = F.regexp_replace(text, r"[^a-z0\-._~%/:@?#=&+]", "*")
     return F.concat(F.lit("^" * (ORDER - 1)), text, F.lit("$"))
 
 
@@ -106,6 +106,7 @@ def judge_urls(pages: DataFrame, url: str = "url", rules=RULES) -> DataFrame:
     ruled = (
         with_host_and_path(pages.select(*(f"`{c}`" for c in others)), url)
         .withColumn("rule", _choose(rules, lambda r: r[0] + r[1]))
+        .withColumn("_url", F.col(f"`{url}`"))
         .withColumn("_ruled", _choose(rules, lambda r: r[2]))
         .withColumn("_signs", _signs())
     )

@@ -321,3 +321,37 @@ def test_digest_query_columns(spark, sf0001):
     docs = {r.doc_id: r.text for r in spark.read.parquet(os.path.join(sf0001, "documents.parquet")).collect()}
     for row in byte_pair.token_round_trip(spark, sf0001).collect():
         assert row.decoded_sha256 == hashlib.sha256(docs[row.doc_id].encode()).hexdigest()
+
+
+def test_filters_judge_rows_with_odd_ids_on_their_own(spark):
+    """Made-up rows: ids that are missing or repeat, columns with clashing and dotted names."""
+    item = "the quick brown fox jumps over the lazy dog near the river bank"
+    rows = [(None, f"start {item} end"), (None, "harmless words about gardens"), (3, item), (3, "another harmless text of words"), (4, "say cheese now")]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id LONG, text STRING, `a.b` STRING")
+    kept = string_tiling.drop_leaks(docs, spark.createDataFrame([(1, item), (2, "Cheese"), (3, None)], "item_id LONG, text STRING"))
+    assert kept.columns == docs.columns
+    assert {r.text for r in kept.collect()} == {rows[1][1], rows[3][1]}
+
+
+def test_short_items_are_found_as_they_are(spark):
+    docs = spark.createDataFrame([(1, "one two three"), (2, "Two, three!"), (3, "two one three"), (4, "two"), (5, "three")], "doc_id LONG, text STRING")
+    items = spark.createDataFrame([(1, "two three"), (2, "four"), (3, "..."), (4, "Two  Three")], "item_id LONG, text STRING")
+    found = string_tiling.find_leaks(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id, r.coverage, r.n_words) for r in found) == [(d, i, 1.0, 2) for d in (1, 2) for i in (1, 4)]
+
+
+def test_lines_of_rows_with_odd_ids(spark):
+    """Made-up rows that share an id: a line goes from the row that repeats it only."""
+    rows = [(1, "first line of the first text\nshared words stand in this line"), (2, "shared words stand in this line\nleft one"), (2, "only here\nleft two"), (None, "no id\nleft three")]
+    kept = line_dedup.dedupe_lines(spark.createDataFrame(rows, "doc_id LONG, text STRING")).collect()
+    assert sorted((str(r.doc_id), r.text) for r in kept) == sorted(
+        [("1", rows[0][1]), ("2", "left one"), ("2", rows[2][1]), ("None", rows[3][1])]
+    )
+
+
+def test_texts_of_very_many_lines(spark):
+    many = [f"line number {i // 2} of them" for i in range(80_000)]
+    rows = [(1, "\n".join(many)), (2, "\n" * 3_000_000 + "line number 5 of them\nthe end")]
+    kept = by_id(line_dedup.dedupe_lines(spark.createDataFrame(rows, "doc_id LONG, text STRING")))
+    assert len(kept[1].lines_removed) >= 40_000 and kept[1].text.startswith(many[0])
+    assert kept[2].lines_removed == [3_000_000] and kept[2].text == "\n" * 3_000_000 + "the end"

@@ -34,6 +34,15 @@ def test_models_follow_the_ruled_urls(spark):
     assert found[120].rule is None
 
 
+def test_what_follows_the_path_counts(spark):
+    """Made-up URLs that differ after the question mark only."""
+    good = [f"http://shop{i}.org/page?topic=roses{i}" for i in range(60)]
+    bad = [f"http://shop{i}.com/de/page?topic=jackpot{i}" for i in range(60)]
+    found = judged(spark, [*good, *bad, "http://shop.net/page?topic=roses", "http://shop.net/page?topic=jackpot", "topic=roses", "jackpot"])
+    assert found[120].score > found[121].score
+    assert found[122].score > found[123].score
+
+
 def test_every_participant_is_the_assistant_once(spark):
     turns = [
         (1, 0, "system", "Be kind."), (1, 1, "ann", "Hello"), (1, 2, "bob", "Hi Ann"), (1, 3, "ann", None),
@@ -50,7 +59,18 @@ def test_every_participant_is_the_assistant_once(spark):
     assert [found[1, "bob"].text[s.start : s.end] for s in found[1, "bob"].loss_spans] == ["Hi Ann<|im_end|>"]
 
 
-def test_long_dialogues_are_cut_by_turn_number(spark):
-    turns = [(1, i, "ann" if i % 2 else "bob", str(i)) for i in range(10)]
+def test_long_dialogues_keep_their_system_turn_and_history(spark):
+    turns = [(1, 0, "system", "Rules"), *((1, i, "ann" if i % 2 else "bob", f"say {i}") for i in range(1, 14))]
     found = perspectives.rotate_perspectives(spark.createDataFrame(turns, "conv_id LONG, turn LONG, role STRING, text STRING"), 4).collect()
-    assert sorted((r.perspective, r["sample"], r.n_turns) for r in found) == [(p, s, n) for p in ("ann", "bob") for s, n in ((0, 4), (1, 4), (2, 2))]
+    assert sorted((r.perspective, r["sample"], r.n_turns) for r in found) == [(p, s, n) for p in ("ann", "bob") for s, n in ((0, 4), (1, 8), (2, 9), (3, 7))]
+    assert all(r.text.startswith("<|im_start|>system\nRules<|im_end|>\n") for r in found)
+    for name, first in (("ann", 1), ("bob", 2)):
+        mine = sorted((r for r in found if r.perspective == name), key=lambda r: r["sample"])
+        assert "say 3<|im_end|>" in mine[1].text and "say 3<|im_end|>" not in mine[2].text
+        learned = [r.text[s.start : s.end] for r in mine for s in r.loss_spans]
+        assert learned == [f"say {i}<|im_end|>" for i in range(first, 14, 2)]
+
+
+def test_no_turns_and_no_urls(spark):
+    assert perspectives.rotate_perspectives(spark.createDataFrame([], "conv_id LONG, turn LONG, role STRING, text STRING")).collect() == []
+    assert url_rules.judge_urls(spark.createDataFrame([], "page_id LONG, url STRING")).collect() == []
