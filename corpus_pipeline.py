@@ -7,6 +7,8 @@ stage's result to the cluster's shared folder and reads it back for the next.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,10 +23,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove lines that resemble an earlier one, and documents of which nothing is left by that."""
-    changed = F.size("lines_removed") > 0
-    left = line_dedup.dedupe_lines(docs).filter(~changed | (F.trim(F.regexp_replace("text", r"\s+", " ")) != ""))
+    removed = f"removed_{uuid4().hex}"
+    changed = F.size(removed) > 0
+    left = line_dedup.dedupe_lines(docs, listed=removed).filter(~changed | (F.trim(F.regexp_replace("text", r"\s+", " ")) != ""))
     length = F.when(changed, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
-    return left.withColumn("n_chars", length).select(*docs.columns)
+    return left.withColumn("n_chars", length).select(*(f"`{c}`" for c in docs.columns))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
