@@ -1,34 +1,35 @@
 """Document quality by co-training a text classifier and a metadata classifier.
 
 Two classifiers see different sides of a document: its words and the shape of its
-text, or its metadata (language, source and length).  In every round each labels
-the documents of an unlabelled pool that it is sure about, and the other learns
-from them.  The scores of both, calibrated on labelled documents kept aside, are
-combined into the chance that a document is good.
-
-The classifiers are fitted on bounded samples (``LABELLED`` and ``POOL``
-documents, chosen by a hash of the id), so fitting fits on the driver at any
-scale.  Scoring covers every document and its whole text.
+text, or its metadata (language, source and length).  Both first learn from labelled
+documents.  In every round each labels the other documents that it is sure about, and
+the other classifier learns from them.  The scores of both, calibrated on labelled
+documents kept aside, are combined into the chance that a document is good.
+
+Weights for labelled documents are fitted on the driver, on a bounded sample of them
+(``LABELLED``, chosen by a hash of the id).  All other documents can teach: tasks count
+how often each feature occurs in documents taken for good and for bad, and only these
+counts, a fixed number, reach the driver.  Scoring covers every document and its whole text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm import arrays
-from feedlens.llm.tables import row_keys
+from feedlens.llm.tables import row_keys, stored
 
-#: Most labelled documents, and most unlabelled ones, that the classifiers are fitted on.
-LABELLED, POOL = 16_000, 8_000
+#: Most labelled documents that the classifiers are fitted on.
+LABELLED = 16_000
 ROUNDS = 3
-#: A view labels a document of the pool only from this calibrated chance up (or down from its complement).
+#: A view labels a document for the other only from this calibrated chance up (or down from its complement).
 SURE = 0.98
 #: Documents that are less likely to be good than this are rejected.
 CUT = 0.5
@@ -99,14 +100,26 @@ def metadata_features(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class View:
-    """A logistic model over selected features; ``place`` has the place of each one's weight, 0 for the rest."""
+    """A logistic model over selected features, and what the other view's labels say about all features.
+
+    ``place`` has the place of each feature's weight, 0 for the rest.  ``odds`` has each feature's log odds
+    to occur in good documents by the other view's labels, 0 where nothing is known; a document has their mean.
+    """
 
     place: np.ndarray
     weights: np.ndarray
-    scale: tuple[float, float] = (1.0, 0.0)
+    odds: np.ndarray | None = None
+    scale: np.ndarray = field(default_factory=lambda: np.array([1.0, 0.0, 0.0]))
+
+    def columns(self, features: Features) -> np.ndarray:
+        fitted = features.sums(self.weights[self.place]) + self.weights[0]
+        taught = np.zeros(len(fitted))
+        if self.odds is not None:
+            taught = features.sums(self.odds) / np.maximum(features.sums((self.odds != 0).astype(float)), 1)
+        return np.column_stack([fitted, taught, np.ones(len(fitted))])
 
     def logit(self, features: Features) -> np.ndarray:
-        return self.scale[0] * (features.sums(self.weights[self.place]) + self.weights[0]) + self.scale[1]
+        return self.columns(features) @ self.scale
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -156,10 +169,14 @@ def fit_view(features: Features, good: np.ndarray, size: int, penalty: float = 2
 
 def calibrate(view: View, features: Features, good: np.ndarray) -> View:
     """Scale a view's logits to the chances seen on documents it was not fitted on."""
-    view.scale = (1.0, 0.0)
-    slope, shift = _descend(np.column_stack([view.logit(features), np.ones(len(good))]), good)
-    view.scale = (max(float(slope), 0.0), float(shift))
-    return view
+    columns, used = view.columns(features), np.array([True, view.odds is not None, True])
+    view.scale = np.zeros(3)
+    while True:
+        found = _descend(columns[:, used], good)
+        if (found[:-1] >= 0).all():
+            view.scale[used] = found
+            return view
+        used[np.flatnonzero(used)[found[:-1].argmin()]] = False  # evidence that points the wrong way is left out
 
 
 @dataclass
@@ -173,58 +190,97 @@ class QualityModel:
         return _sigmoid(np.column_stack([self.text.logit(text), self.metadata.logit(metadata), np.ones(len(text.bounds) - 1)]) @ self.blend)
 
 
-TEXT_SIZE = WORDS + _SHAPES * BINS
+#: Features of the text view and of the metadata view.
+SIZES = (WORDS + _SHAPES * BINS, WORDS)
 
 
-def co_train(text: Features, metadata: Features, good: np.ndarray) -> QualityModel:
-    """Fit both views; ``good`` is 1, 0 or -1 (not labelled) for every document."""
-    labelled = np.flatnonzero(good >= 0)
-    aside, known, pool = labelled[::5], np.delete(labelled, np.s_[::5]), np.flatnonzero(good < 0)
-    sides = {"text": (text, TEXT_SIZE), "metadata": (metadata, WORDS)}
-    learned = {side: (known, good[known].astype(float)) for side in sides}
-    for turn in range(ROUNDS):
-        views = {}
-        for side, (features, size) in sides.items():
-            rows, target = learned[side]
-            views[side] = calibrate(fit_view(features.take(rows), target, size), features.take(aside), good[aside].astype(float))
-        if turn + 1 == ROUNDS:
-            break
-        for side, other in (("text", "metadata"), ("metadata", "text")):
-            chance = _sigmoid(views[side].logit(sides[side][0].take(pool)))
-            sure = (chance >= SURE) | (chance <= 1 - SURE)
-            learned[other] = (
-                np.concatenate([known, pool[sure]]),
-                np.concatenate([good[known], chance[sure] >= 0.5]).astype(float),
-            )
-    logits = [views[side].logit(features.take(aside)) for side, (features, _) in sides.items()]
-    return QualityModel(views["text"], views["metadata"], _descend(np.column_stack([*logits, np.ones(len(aside))]), good[aside].astype(float)))
+def _both_sides(batch: pa.RecordBatch) -> list[Features]:
+    return [Features.of(*found, len(batch)) for found in (text_features(batch.column("text")), metadata_features(batch))]
+
+
+def taught_counts(docs: DataFrame, views: list[View]) -> list[np.ndarray]:
+    """What each view learns from the other's labels on all of ``docs``.
+
+    For either view, one row each for bad and good documents: how many of them have each feature,
+    and last how many there are.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(views)  # a fixed number of weights
+    starts = np.cumsum([0, *(size + 1 for size in SIZES)])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros((2, starts[-1]), np.int64)
+        for batch in arrays.slices(batches, "text"):
+            sides = _both_sides(batch)
+            for learner, teacher in ((0, 1), (1, 0)):
+                chance = _sigmoid(shared.value[teacher].logit(sides[teacher]))
+                owner = np.repeat(np.arange(len(batch)), np.diff(sides[learner].bounds))
+                for label, sure in enumerate((chance <= 1 - SURE, chance >= SURE)):
+                    found = np.bincount(sides[learner].ids[sure[owner]], minlength=SIZES[learner] + 1)
+                    found[-1] = sure.sum()
+                    seen[label, starts[learner] : starts[learner + 1]] += found
+        features = np.flatnonzero(seen.any(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(features), *map(pa.array, seen[:, features])], ["feature", "bad", "good"])
+
+    counts = docs.mapInArrow(count, "feature LONG, bad LONG, good LONG").groupBy("feature").agg(F.sum("bad"), F.sum("good")).toArrow()
+    sums = np.zeros((2, starts[-1]), np.int64)
+    feature, *found = (column.to_numpy() for column in counts.columns)
+    sums[:, feature] = found
+    return [sums[:, start:end] for start, end in zip(starts, starts[1:], strict=False)]
+
+
+def log_odds(counts: np.ndarray) -> np.ndarray | None:
+    """Log odds of every feature that tells good from bad by more than chance; None if one kind is missing."""
+    bad, good = counts[:, -1]
+    if not bad or not good:
+        return None
+    with_bad, with_good = counts[:, :-1]
+    seen, rate = with_bad + with_good, good / (bad + good)
+    surprise = np.abs(with_good - seen * rate) / np.sqrt(np.maximum(seen * rate * (1 - rate), 1e-9))
+    odds = np.log((with_good + 1) / (good + 2)) - np.log((with_bad + 1) / (bad + 2))
+    return np.where((seen >= LEAST_DOCUMENTS) & (surprise > SURPRISE), odds, 0.0)
+
+
+def co_train(sides: list[Features], good: np.ndarray, others: DataFrame) -> QualityModel:
+    """Fit both views on labelled documents (``good`` is 1 or 0) and let them teach each other on the ``others``."""
+    aside = np.arange(0, len(good), 5)
+    known = np.delete(np.arange(len(good)), aside)
+    target, kept = good[known].astype(float), good[aside].astype(float)
+    held = [features.take(aside) for features in sides]
+    views = [calibrate(fit_view(f.take(known), target, size), h, kept) for f, h, size in zip(sides, held, SIZES, strict=True)]
+    for _ in range(ROUNDS - 1):
+        for view, features, counts in zip(views, held, taught_counts(others, views), strict=True):
+            view.odds = log_odds(counts)
+            calibrate(view, features, kept)
+    logits = [view.logit(features) for view, features in zip(views, held, strict=True)]
+    return QualityModel(*views, _descend(np.column_stack([*logits, np.ones(len(aside))]), kept))
+
+
+def _inputs() -> list[Column]:
+    """What both views read of a document."""
+    return [F.col("text"), F.col("lang"), F.col("source"), F.col("n_chars").cast("long").alias("n_chars")]
 
 
 def _sample_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.slices(batches, "text"):
-        columns = [batch.column("good")]
-        for owner, ids in (text_features(batch.column("text")), metadata_features(batch)):
-            found = Features.of(owner, ids, len(batch))
-            columns.append(arrays.binary_column(found.ids.astype(np.int32), found.bounds))
+        columns = [batch.column("good"), *(arrays.binary_column(f.ids.astype(np.int32), f.bounds) for f in _both_sides(batch))]
         yield pa.RecordBatch.from_arrays(columns, ["good", "text", "metadata"])
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
     """Fit on documents labelled with ``quality`` and ``toxic``; a good one has quality 1 and is not toxic.
 
-    Labels with a null are ignored.  Without documents of both kinds there is nothing to learn
+    Labels with a null are ignored.  Documents outside the labelled sample, those without an id among them,
+    teach through the labels that the classifiers give them.  Without documents of both kinds there is nothing to learn
     and the result is None.
     """
     marks = labels.dropna(subset=["doc_id", "quality", "toxic"]).groupBy("doc_id").agg(
         F.min(((F.col("quality") == 1) & (F.col("toxic") == 0)).cast("int")).alias("good")
     )
-    order = F.xxhash64("doc_id")
-    known = marks.orderBy(order, "doc_id").limit(LABELLED)
-    pool = docs.select("doc_id").join(marks, "doc_id", "left_anti").distinct().orderBy(order, "doc_id").limit(POOL)
-    sample = known.unionByName(pool.withColumn("good", F.lit(-1)))
+    # a written table: the sample has to be the same ids in every round
+    known = stored(marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED), "labelled")
+    columns = docs.select("doc_id", *_inputs())
     rows = (
-        docs.select("doc_id", "text", "lang", "source", F.col("n_chars").cast("long").alias("n_chars"))
-        .join(F.broadcast(sample), "doc_id")  # at most LABELLED + POOL ids
+        columns.join(F.broadcast(known), "doc_id")  # at most LABELLED ids
         .mapInArrow(_sample_features, "good INT, text BINARY, metadata BINARY")
         .toArrow()
     )
@@ -236,7 +292,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
         ids = arrays.unpack(rows.column(name), np.int32).astype(np.int64)
         lengths = np.concatenate([np.asarray(pa.compute.binary_length(c)) for c in rows.column(name).chunks]) // 4
         sides.append(Features(ids, np.concatenate([[0], np.cumsum(lengths)])))
-    return co_train(*sides, good)
+    return co_train(sides, good, columns.join(F.broadcast(known), "doc_id", "left_anti"))
 
 
 def score_documents(docs: DataFrame, model: QualityModel | None) -> DataFrame:
@@ -247,11 +303,10 @@ def score_documents(docs: DataFrame, model: QualityModel | None) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.slices(batches, "text"):
-            views = [Features.of(*found, len(batch)) for found in (text_features(batch.column("text")), metadata_features(batch))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(shared.value.chance(*views))], ["doc_id", "chance"])
+            chance = shared.value.chance(*_both_sides(batch))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(chance)], ["doc_id", "chance"])
 
-    columns = ("doc_id", "text", "lang", "source", F.col("n_chars").cast("long").alias("n_chars"))
-    return docs.select(*columns).mapInArrow(score, "doc_id LONG, chance DOUBLE")
+    return docs.select("doc_id", *_inputs()).mapInArrow(score, "doc_id LONG, chance DOUBLE")
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:

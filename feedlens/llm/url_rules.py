@@ -1,23 +1,26 @@
 """URL filter: host and path rules, then a character language-model ratio for the rest.
 
 The URLs that a rule accepts and those that one rejects train two character
-models.  Each predicts the next character from up to three before it; the
-estimate of every order leans on the next shorter one, so rare contexts fall
-back smoothly.  A URL's score is the difference of its two log-likelihoods per
-character.  The cut lies between the mean scores of the accepted and the rejected
-URLs, nearer to the class that scatters less.
+models of variable order.  Each predicts the next character from the ones before
+it: up to ``SHORT - 1`` of them always, and up to ``LONGEST - 1`` where the model has
+seen those often enough, so more URLs make for longer memories.  The estimate of every
+order leans on the next shorter one, so rare contexts fall back smoothly.  A URL's
+score is the difference of its two log-likelihoods per character.  The cut lies between
+the mean scores of the accepted and the rejected URLs, nearer to the class that
+scatters less.
 
 URLs are first written in a small alphabet (letters, one sign for digits, some
-punctuation, one sign for anything else).  The table of character sequences
-therefore has at most ``len(SIGNS) ** ORDER`` rows, whatever the input, and is
-small enough to broadcast.  All steps are DataFrame operations.
+punctuation, one sign for anything else).  The table of character sequences grows with
+the URLs and is joined like any other table.  All steps are DataFrame operations.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.llm.tables import stored
+
 #: (host, path, verdict): a rule fits its host and all subdomains if the path starts with the rule's.
 RULES = (
     ("org", "/", "allow"),
@@ -29,8 +32,10 @@ RULES = (
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Signs of the models: letters, a digit, punctuation, anything else, start and end.
 SIGNS = LOWER + "0" + "-._~%/:@?#=&+" + "*^$"
-#: Length of the character sequences that are counted.
-ORDER = 4
+#: Length of the character sequences that are counted, and up to which they always count.
+LONGEST, SHORT = 8, 4
+#: Times that a model must have seen a longer context to go by it.
+ENOUGH = 16
 #: Weight of the next shorter context, in observations.
 LEAN = 2.0
 
@@ -57,13 +62,13 @@ def _signs() -> Column:
     """The whole URL in the models' alphabet, with start and end signs."""
     text = F.translate(F.coalesce("_url", F.lit("")), UPPER + "123456789", LOWER + "0" * 9)
     text = F.regexp_replace(text, r"[^a-z0\-._~%/:@?#=&+]", "*")
-    return F.concat(F.lit("^" * (ORDER - 1)), text, F.lit("$"))
+    return F.concat(F.lit("^" * (LONGEST - 1)), text, F.lit("$"))
 
 
 def _sequences(signs: str) -> Column:
-    """Every run of ORDER signs; each stands for its last sign and the ones before it."""
-    starts = F.sequence(F.lit(1), F.length(signs) - (ORDER - 1))
-    return F.explode(F.transform(starts, lambda i: F.substring(F.col(signs), i, F.lit(ORDER))))
+    """Every run of LONGEST signs; each stands for its last sign and the ones before it."""
+    starts = F.sequence(F.lit(1), F.length(signs) - (LONGEST - 1))
+    return F.explode(F.transform(starts, lambda i: F.substring(F.col(signs), i, F.lit(LONGEST))))
 
 
 def likelihood_ratios(counts: DataFrame) -> DataFrame:
@@ -71,26 +76,29 @@ def likelihood_ratios(counts: DataFrame) -> DataFrame:
 
     ``counts`` has one row per sequence (``run``) with its occurrences in accepted
     (``allow``) and rejected (``block``) URLs.
+
+    From the shortest to the longest, the runs of each length meet their contexts and the
+    runs without their first sign.  Either has at most one partner for every sign, so no key is hot.
     """
-    totals = counts.agg(F.sum("allow").alias("allow_before_1"), F.sum("block").alias("block_before_1"))
-    sums = {}
-    for order in range(1, ORDER + 1):
-        same = Window.partitionBy(F.right("run", F.lit(order)))
-        before = Window.partitionBy(F.substring("run", ORDER - order + 1, order - 1))
-        for label in ("allow", "block"):
-            sums[f"{label}_{order}"] = F.sum(label).over(same)
-            if order > 1:
-                sums[f"{label}_before_{order}"] = F.sum(label).over(before)
-    table = counts.select("run", *(total.alias(name) for name, total in sums.items())).join(F.broadcast(totals))  # one row
-
-    def log_chance(label: str) -> Column:
-        chance = F.lit(1.0 / len(SIGNS))
-        for order in range(1, ORDER + 1):
-            chance = (F.col(f"{label}_{order}") + LEAN * chance) / (F.col(f"{label}_before_{order}") + LEAN)
-        return F.log(chance)
-
-    ratio = log_chance("allow") - log_chance("block")
-    return table.select("run", ratio.alias("ratio"))
+    labels = ("allow", "block")
+    chances = None
+    for order in range(1, LONGEST + 1):
+        runs = counts.groupBy(F.right("run", F.lit(order)).alias("run")).agg(*(F.sum(c).alias(c) for c in labels))
+        runs = runs.withColumn("context", F.substring("run", 1, order - 1))
+        before = runs.groupBy("context").agg(*(F.sum(c).alias(f"{c}_before") for c in labels))
+        runs = runs.join(before, "context")
+        if chances is None:
+            runs = runs.withColumns({f"{c}_shorter": F.lit(1.0 / len(SIGNS)) for c in labels})
+        else:
+            shorter = chances.select(F.col("run").alias("rest"), *(F.col(f"{c}_chance").alias(f"{c}_shorter") for c in labels))
+            runs = runs.withColumn("rest", F.right("run", F.lit(order - 1))).join(shorter, "rest")
+
+        def chance(label: str, least: int = ENOUGH if order > SHORT else 0) -> Column:
+            seen, shorter = F.col(f"{label}_before"), F.col(f"{label}_shorter")
+            return F.when(seen >= least, (F.col(label) + LEAN * shorter) / (seen + LEAN)).otherwise(shorter)
+
+        chances = runs.select("run", *(chance(c).alias(f"{c}_chance") for c in labels))
+    return chances.select("run", (F.log("allow_chance") - F.log("block_chance")).alias("ratio"))
 
 
 def judge_urls(pages: DataFrame, url: str = "url", rules=RULES) -> DataFrame:
@@ -113,13 +121,11 @@ def judge_urls(pages: DataFrame, url: str = "url", rules=RULES) -> DataFrame:
     texts = ruled.groupBy("_signs").agg(
         F.count_if(F.col("_ruled") == "allow").alias("allow"), F.count_if(F.col("_ruled") == "block").alias("block")
     )
-    runs = texts.select("_signs", "allow", "block", _sequences("_signs").alias("run"))
-    counts = runs.groupBy("run").agg(F.sum("allow").alias("allow"), F.sum("block").alias("block"))
-    scores = (
-        runs.join(F.broadcast(likelihood_ratios(counts)), "run")  # at most len(SIGNS) ** ORDER rows
-        .groupBy("_signs", "allow", "block")
-        .agg(F.avg("ratio").alias("_ratio"))
-    )
+    texts = stored(texts.withColumn("_text", F.monotonically_increasing_id()), "urls")
+    runs = texts.select("_text", "allow", "block", _sequences("_signs").alias("run"))
+    counts = stored(runs.groupBy("run").agg(F.sum("allow").alias("allow"), F.sum("block").alias("block")), "runs")
+    ratios = runs.select("_text", "run").join(likelihood_ratios(counts), "run").groupBy("_text").agg(F.avg("ratio").alias("_ratio"))
+    scores = stored(texts.join(ratios, "_text"), "ratios")
     moment = lambda label, power: F.sum(F.col(label) * F.pow("_ratio", F.lit(power))) / F.sum(label)
     spread = lambda label: F.sqrt(F.greatest(F.col(f"{label}_2") - F.pow(f"{label}_1", F.lit(2)), F.lit(1e-12)))
     cut = scores.agg(*(moment(c, p).alias(f"{c}_{p}") for c in ("allow", "block") for p in (1, 2))).select(

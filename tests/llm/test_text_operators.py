@@ -255,6 +255,22 @@ def test_quality_on_held_out_documents(spark, sf001):
     assert quality.keep_good(docs, labels.limit(0)).count() == docs.count()
 
 
+def test_every_other_document_teaches(spark):
+    """A metadata view that knows two languages labels made-up documents; the text view learns the words of all it labelled."""
+    names = pa.RecordBatch.from_pydict({"lang": ["aa", "bb"], "source": ["s", "s"], "n_chars": [1, 1]})
+    place = np.full(quality.SIZES[1], 3)
+    place[quality.metadata_features(names)[1][:2]] = [1, 2]
+    metadata = quality.View(place, np.array([0.0, 9.0, -9.0, 0.0]))
+    unsure = quality.View(np.full(quality.SIZES[0], 1), np.zeros(2))
+    rows = [(None, f"garden word{i}", lang, "s", 12) for i in range(100) for lang in ("aa", "bb", "bb", "cc", None)]
+    docs = spark.createDataFrame(rows, "doc_id LONG, text STRING, lang STRING, source STRING, n_chars LONG").repartition(3)
+    text, nothing = quality.taught_counts(docs, [unsure, metadata])
+    owner, words = quality.text_features(pa.array(["garden"]))
+    assert text[:, -1].tolist() == text[:, words[0]].tolist() == [200, 100]
+    assert not nothing.any() and quality.log_odds(nothing) is None
+    assert quality.log_odds(text)[words[0]] == 0  # it is in every document, good or bad
+
+
 def test_neighbours_reach_recall_and_skip_unsound_vectors(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(2000, 16)).astype(float)

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+
+import pytest
+
 from feedlens.llm import perspectives, url_rules
 
 
@@ -43,6 +47,25 @@ def test_what_follows_the_path_counts(spark):
     assert found[122].score > found[123].score
 
 
+def test_ratios_equal_a_plain_model(spark):
+    """Chances by plain counting; one run is frequent enough for its longest context, the others are not."""
+    size, enough = url_rules.LONGEST, url_rules.ENOUGH
+    counts = {"^^^^^^^a": (3, 1), "^^^^^^ab": (enough, 2), "^^^^^^ac": (1, enough - 3), "abcdefgh": (0, 0), "xbcdefgh": (2, 5), "xbcdefgi": (enough, 0)}
+
+    def chance(run, label):
+        found = 1 / len(url_rules.SIGNS)
+        for order in range(1, size + 1):
+            tail = run[-order:]
+            seen = sum(n[label] for r, n in counts.items() if r[-order:][:-1] == tail[:-1])
+            if order <= url_rules.SHORT or seen >= enough:
+                found = (sum(n[label] for r, n in counts.items() if r.endswith(tail)) + url_rules.LEAN * found) / (seen + url_rules.LEAN)
+        return found
+
+    rows = spark.createDataFrame([(r, *n) for r, n in counts.items()], "run STRING, allow LONG, block LONG")
+    found = {r.run: r.ratio for r in url_rules.likelihood_ratios(rows).collect()}
+    assert found == {r: pytest.approx(math.log(chance(r, 0) / chance(r, 1))) for r in counts}
+
+
 def test_every_participant_is_the_assistant_once(spark):
     turns = [
         (1, 0, "system", "Be kind."), (1, 1, "ann", "Hello"), (1, 2, "bob", "Hi Ann"), (1, 3, "ann", None),
