@@ -141,7 +141,9 @@ def ingest(lines: DataFrame, layout: Layout) -> Ingested:
 
 
 def parse(lines: DataFrame, layout: Layout, *columns: str) -> DataFrame:
-    """Typed rows of the valid lines only; see :func:`valid_rows`."""
+    """Typed rows of the valid lines only; see :func:`valid_rows`.  Lines that come with their fields aren't split again."""
+    if {"is_valid", *layout.fields} <= set(lines.columns):
+        return lines.filter("is_valid").select(*(columns or ("line_id", *layout.fields)))
     return valid_rows(tag(lines, layout), layout, *columns)
 
 
@@ -232,6 +234,11 @@ class IngestedFeeds(Feeds):
             self._shared[name] = self.spark.read.parquet(path)
         return self._shared[name]
 
+    def lines(self, table: str) -> DataFrame:
+        """Lines of a feed, with their fields and validity where the feed was written in one layout only."""
+        written = [layout for layout in self.tagged_tables if layout.table == table]
+        return self.tagged(written[0]) if len(written) == 1 else super().lines(table)
+
     def tagged(self, layout: Layout) -> DataFrame:
         path = self.tagged_tables.get(layout)
         if path is None:

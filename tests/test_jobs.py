@@ -140,6 +140,13 @@ def test_all_reports_writes_every_report(spark, sf0001, tmp_path):
         assert written == direct, name
 
 
+def test_reports_read_ingested_dimensions(spark, sf0001, tmp_path):
+    feeds = batch.ingest_all(spark, sf0001, str(tmp_path / "all"))
+    for name in ("student_totals", "named_customer_totals", "location_product_sales", "top_movies", "occupation_rating_totals"):
+        files = batch.REPORTS[name](spark, feeds).inputFiles()
+        assert files and all(str(tmp_path) in f for f in files), name
+
+
 def test_write_ingested_splits_every_line_once(spark, sf001, tmp_path):
     from feedlens.plans.ingest import read_ingested, write_ingested
 
