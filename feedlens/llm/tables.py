@@ -7,25 +7,14 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.sources.storage import new_run_folder
+from feedlens.sources.storage import new_run_folder, stored
+
+__all__ = ["NO_ID", "parts", "real_id", "row_keys", "stored", "stored_by", "texts"]
 
 #: Stands for a missing document id inside a job, so that such rows keep their place.
 NO_ID = -(1 << 63)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a table to the cluster's shared folder and read it back: later reads survive lost executors.
-
-    The shuffle files behind a finished table aren't needed any more.  Spark deletes them once the driver's
-    JVM has collected the finished job; that is asked for before the next table is made, so that they don't
-    pile up over a long job.
-    """
-    path = new_run_folder(df.sparkSession, name)
-    df.sparkSession.sparkContext._jvm.System.gc()
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def stored_by(df: DataFrame, column: str, name: str) -> DataFrame:
     """Like :func:`stored`, with the rows dealt out by ``column`` once: joins on it then move only their other side."""
     spark = df.sparkSession

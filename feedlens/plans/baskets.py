@@ -2,24 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.sources.feeds import Feeds
 from feedlens.sources.layouts import TRANSACTIONS
+from feedlens.sources.storage import stored
+
+
+def wider_sets(held: DataFrame) -> DataFrame:
+    """Every set with one more item that a customer holds, made from two held sets that differ in their last item.
+
+    ``held`` has ``cust_id``, the set's ``first`` items and its ``last``, the largest one.
+    """
+    lists = held.groupBy("cust_id", "first").agg(F.sort_array(F.collect_list("last")).alias("items")).filter(F.size("items") > 1)
+    each = lists.select("cust_id", "first", "items", F.posexplode("items").alias("at", "item"))
+    later = F.explode(F.slice("items", F.col("at") + 2, F.size("items")))
+    return each.select("cust_id", F.concat("first", F.array("item")).alias("first"), later.alias("last"))
 
 
 def frequent_product_sets(spark: SparkSession, folder: str, per_mille: int = 2, min_customers: int = 5) -> DataFrame:
     """All sets of two or more products that at least ``min_customers`` and ``per_mille`` of 1,000 customers bought.
 
-    A customer's basket holds each product of all their valid transactions once.  Sets grow from the frequent
-    products of each basket (parallel FP-growth), so no pairs of rare products are made.
+    A customer's basket holds each product of all their valid transactions once.  Sets grow by one product at a
+    time, from those frequent so far, so no pairs of rare products are made and no basket is too long.
     """
-    baskets = Feeds.of(spark, folder).valid(TRANSACTIONS, "cust_id", "prod_id").groupBy("cust_id").agg(F.collect_set("prod_id").alias("items"))
-    n_customers = baskets.count()
+    bought = stored(Feeds.of(spark, folder).valid(TRANSACTIONS, "cust_id", "prod_id").distinct(), "baskets")
+    n_customers = bought.agg(F.count_distinct("cust_id")).first()[0]
     least = max(min_customers, -(-n_customers * per_mille // 1000))
-    # half a customer less, so that rounding the share never moves the limit; beyond all customers nothing is frequent
-    share = min(1.0, (least - 0.5) / max(n_customers, 1))
-    sets = FPGrowth(itemsCol="items", minSupport=share).fit(baskets).freqItemsets
-    return sets.filter((F.size("items") > 1) & (F.col("freq") >= least)).select(F.sort_array("items").alias("products"), F.col("freq").alias("n_customers"))
+    frequent = lambda held: held.groupBy("first", "last").agg(F.count("*").alias("n_customers")).filter(F.col("n_customers") >= least)
+    held = bought.select("cust_id", F.array().cast("array<int>").alias("first"), F.col("prod_id").alias("last"))
+    sets, found = stored(frequent(held), "products"), []
+    while not sets.isEmpty():
+        # stored, so that the next step reads only what customers hold of the frequent sets
+        held = stored(held.join(sets.select("first", "last"), ["first", "last"], "left_semi"), "held")
+        held = wider_sets(held)
+        sets = stored(frequent(held), "sets")
+        found.append(sets)
+    found = found or [sets]
+    return reduce(DataFrame.union, found).select(F.concat("first", F.array("last")).alias("products"), "n_customers")

@@ -87,6 +87,14 @@ def test_frequent_sets_equal_counting_all(spark, make_folder, n_customers):
     assert found == {s: n for s, n in sets.items() if n >= max(5, n_customers / 10)}
 
 
+def test_frequent_sets_with_a_very_long_basket(spark, make_folder):
+    """Made-up sales: one customer buys 2,000 products that four others each buy too, and only two of them together."""
+    lines = [f"1 {product} 0 2.5 x" for product in range(2_000)]
+    lines += [f"1 {product} {4 * max(product, 1) + i} 2.5 x" for product in range(2_000) for i in range(4)]
+    found = baskets.frequent_product_sets(spark, make_folder(tran_lines=lines), per_mille=0).collect()
+    assert [tuple(r) for r in found] == [([0, 1], 5)]
+
+
 def test_pairs_of_very_active_users_count_once(spark):
     """One user likes everything; pairs are the same however many groups the movies are dealt to."""
     likes = [(0, m) for m in range(40)] + [(u, m) for u in range(1, 9) for m in range(u, 40, u + 1)]
