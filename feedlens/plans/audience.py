@@ -2,31 +2,81 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedlens.operators.aggregates import last_per_key, top_k_per_group
+from feedlens.operators.aggregates import last_per_key
 from feedlens.sources.feed_sql import with_feeds
 from feedlens.sources.feeds import Feeds
 from feedlens.sources.layouts import RATINGS
+from feedlens.sources.storage import stored
 
 # A rating from this value up counts as liking the movie.
 LIKED = 4
-# A user's liked movies are paired in groups of about this many, so that one very active user is spread over tasks.
-GROUP_MOVIES = 500
-
-
-def shared_fans(likes: DataFrame, groups: int) -> DataFrame:
-    """``movie_id``, ``similar_id`` (the larger one) and ``n_both``, the users who like both, for every pair with such users.
-
-    ``likes`` has distinct (user_id, movie_id).  Each user's movies are dealt to ``groups`` lists; pairs come from two lists at a time.
+# Movies are dealt to groups with about this many likes each, which one task compares with all others.
+GROUP_LIKES = 250_000
+# Users' lists are counted in pieces of about this many movies.
+PIECE = 4_000_000
+
+
+def _occurrences(codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, n_codes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The codes in the given runs of ``codes``, ascending, and how often each occurs."""
+    ends = np.cumsum(lengths)
+    times = np.zeros(n_codes if ends[-1] * 8 > n_codes else 0, np.int64)
+    for runs in np.split(np.arange(len(starts)), np.searchsorted(ends, np.arange(PIECE, ends[-1], PIECE))):
+        before = np.cumsum(lengths[runs]) - lengths[runs]
+        found = codes[np.repeat(starts[runs] - before, lengths[runs]) + np.arange(lengths[runs].sum())]
+        if not len(times):
+            return np.unique(found, return_counts=True)  # few: all in one piece
+        times += np.bincount(found, minlength=n_codes)
+    found = np.flatnonzero(times)
+    return found, times[found]
+
+
+def _compare(groups: int, k: int | None):
+    """Compare the movies of one group with all others, from the lists of the users who like any of the group."""
+
+    def compare(users: pa.Table, fans: pa.Table) -> pa.Table:
+        fans = fans.sort_by("movie_id")
+        ids, n_users = fans.column("movie_id").to_numpy(), fans.column("n_users").to_numpy()
+        lists = users.column("movies")
+        lengths = np.concatenate([np.zeros(0, np.int64), *(c.value_lengths().to_numpy() for c in lists.chunks)]).astype(np.int64)
+        movies = np.concatenate([np.zeros(0, np.int32), *(c.flatten().to_numpy() for c in lists.chunks)])
+        starts, codes = np.cumsum(lengths) - lengths, np.searchsorted(ids, movies).astype(np.int32)
+        own = np.flatnonzero(movies % groups == users.column("part")[0].as_py()) if len(users) else np.zeros(0, np.int64)
+        own = own[np.argsort(codes[own], kind="stable")]
+        result = []
+        for at in np.split(own, np.flatnonzero(np.diff(codes[own])) + 1) if len(own) else ():
+            movie, rows = codes[at[0]], np.searchsorted(starts, at, "right") - 1
+            other, both = _occurrences(codes, starts[rows], lengths[rows], len(ids))
+            kept = other != movie if k else other > movie
+            other, both = other[kept], both[kept]
+            similarity = both / (n_users[movie] + n_users[other] - both)
+            if k and len(other) > k:
+                near = np.flatnonzero(similarity >= np.partition(similarity, -k)[-k])
+                near = near[np.lexsort((other[near], -similarity[near]))][:k]
+                other, both, similarity = other[near], both[near], similarity[near]
+            result.append((np.full(len(other), ids[movie]), ids[other], both, similarity))
+        columns = [np.concatenate(c) for c in zip(*result, strict=True)] or [np.zeros(0, t) for t in (np.int32, np.int32, np.int64, np.float64)]
+        return pa.table(columns, ["movie_id", "similar_id", "n_both", "similarity"])
+
+    return compare
+
+
+def shared_fans(likes: DataFrame, groups: int, k: int | None = None) -> DataFrame:
+    """``movie_id``, ``similar_id`` (the larger one), ``n_both``, the users who like both, and ``similarity`` for every pair with such users.
+
+    With ``k``, each movie's ``k`` most similar ones instead, ties by smaller id.  The similarity is ``n_both`` over the number of
+    users who like at least one.  ``likes`` has distinct (user_id, movie_id).  Movies are dealt to ``groups``; a user's list goes once
+    to each group that it has movies of, so that lists are moved rather than pairs.
     """
-    lists = likes.groupBy("user_id", F.pmod("movie_id", F.lit(groups)).alias("part")).agg(F.collect_list("movie_id").alias("movies"))
-    others = lists.select("user_id", F.col("part").alias("other_part"), F.col("movies").alias("others"))
-    both = lists.join(others, "user_id").filter(F.col("part") <= F.col("other_part"))
-    pairs = both.select("part", "other_part", F.explode("movies").alias("a"), "others").select("part", "other_part", "a", F.explode("others").alias("b"))
-    once = (F.col("part") < F.col("other_part")) | (F.col("a") < F.col("b"))
-    return pairs.filter(once).groupBy(F.least("a", "b").alias("movie_id"), F.greatest("a", "b").alias("similar_id")).agg(F.count("*").alias("n_both"))
+    part = F.explode(F.array_distinct(F.transform("movies", lambda movie: F.pmod(movie, F.lit(groups))))).alias("part")
+    users = likes.groupBy("user_id").agg(F.collect_list("movie_id").alias("movies")).select(part, "movies")
+    fans = likes.groupBy("movie_id").agg(F.count("*").alias("n_users")).select("movie_id", "n_users", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("part"))
+    pairs = "movie_id INT, similar_id INT, n_both LONG, similarity DOUBLE"
+    return users.groupBy("part").cogroup(fans.groupBy("part")).applyInArrow(_compare(groups, k), pairs)
 
 
 def similar_movies(spark: SparkSession, folder: str, k: int = 10, min_users: int = 40) -> DataFrame:
@@ -37,14 +87,12 @@ def similar_movies(spark: SparkSession, folder: str, k: int = 10, min_users: int
     """
     ratings = Feeds.of(spark, folder).valid(RATINGS, "line_id", "user_id", "movie_id", "rating")
     likes = last_per_key(ratings, ["user_id", "movie_id"], "line_id", ["rating"]).filter(F.col("rating") >= LIKED)
+    likes = stored(likes.select("user_id", "movie_id"), "likes")
     fans = likes.groupBy("movie_id").agg(F.count("*").alias("n_users")).filter(F.col("n_users") >= min_users)
-    n_movies = fans.count()
-    both = shared_fans(likes.join(fans.select("movie_id"), "movie_id").select("user_id", "movie_id"), -(-n_movies // GROUP_MOVIES) or 1)
-    either_way = both.select(F.explode(F.array(F.struct("movie_id", "similar_id", "n_both"), F.struct(F.col("similar_id").alias("movie_id"), F.col("movie_id").alias("similar_id"), "n_both"))).alias("p")).select("p.*")
-    liked = either_way.join(fans, "movie_id").join(fans.select(F.col("movie_id").alias("similar_id"), F.col("n_users").alias("n_similar")), "similar_id")
-    scored = liked.withColumn("similarity", F.col("n_both") / (F.col("n_users") + F.col("n_similar") - F.col("n_both")))
-    best = top_k_per_group(scored, "movie_id", k, [F.desc("similarity"), F.asc("similar_id")])
-    return best.select("movie_id", F.col("rank").cast("int"), "similar_id", "n_both", "similarity")
+    n_likes = fans.agg(F.sum("n_users")).first()[0] or 0
+    best = shared_fans(likes.join(fans, "movie_id", "left_semi"), -(-n_likes // GROUP_LIKES) or 1, k)
+    rank = F.row_number().over(Window.partitionBy("movie_id").orderBy(F.desc("similarity"), "similar_id"))
+    return best.select("movie_id", rank.alias("rank"), "similar_id", "n_both", "similarity")
 
 
 def rater_retention(spark: SparkSession, folder: str) -> DataFrame:

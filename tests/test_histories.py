@@ -102,3 +102,15 @@ def test_pairs_of_very_active_users_count_once(spark):
     for groups in (1, 7):
         found = audience.shared_fans(spark.createDataFrame(likes, "user_id INT, movie_id INT"), groups).collect()
         assert {(r.movie_id, r.similar_id): r.n_both for r in found} == expected
+
+
+def test_most_similar_movies_come_from_whole_audiences(spark):
+    """The nearest movies of each are the same as among all pairs, ties by smaller id."""
+    likes = [(u, m) for u in range(60) for m in range(-20, 40) if (u * (m + 21)) % 7 < 3]
+    fans = {m: {u for u, v in likes if v == m} for m in {m for _, m in likes}}
+    near = lambda a, b: len(fans[a] & fans[b]) / len(fans[a] | fans[b])
+    expected = {(a, b) for a in fans for b in sorted((b for b in fans if b != a and fans[a] & fans[b]), key=lambda b: (-near(a, b), b))[:3]}
+    for groups in (1, 7):
+        found = audience.shared_fans(spark.createDataFrame(likes, "user_id INT, movie_id INT"), groups, k=3).collect()
+        assert {(r.movie_id, r.similar_id) for r in found} == expected and len(found) == len(expected)
+        assert all(r.similarity == near(r.movie_id, r.similar_id) for r in found)
