@@ -11,6 +11,7 @@ from feedlens.operators.aggregates import last_per_key, top_k_per_group
 from feedlens.sources.feed_sql import with_feeds
 from feedlens.sources.feeds import Feeds
 from feedlens.sources.layouts import RATINGS
+from feedlens.sources.storage import stored
 
 log = logging.getLogger(__name__)
 
@@ -128,7 +129,8 @@ def movie_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     ratings the latest counts.
     """
     valid = Feeds.of(spark, folder).valid(RATINGS).select("line_id", "user_id", "movie_id", F.col("rating").cast("double").alias("rating"))
-    ratings = last_per_key(valid, ["user_id", "movie_id"], "line_id", ["line_id", "rating"])
+    # measuring and learning read the ratings several times
+    ratings = stored(last_per_key(valid, ["user_id", "movie_id"], "line_id", ["line_id", "rating"]), "ratings")
     measured = held_out_error(ratings).first()
     log.info("Error on %s held-out ratings: %s; of the mean: %s", *measured)
     return recommend(ratings)
