@@ -10,11 +10,14 @@ exactly, what can have a partner at all:
 3.  The rest is cut into regions.  The pivots are single shingles: two documents
     that link have one of their rarest shingles in common, so a document belongs to
     the cell of each of these, and cells that share a document form a region.
-4.  Inside a region, documents are the pivots.  One is compared with all others;
-    those within the threshold link to it.  By the triangle inequality only
-    documents in a window of distances around a linked one can link to it as well,
-    so a document without foreign ones in its window needs no comparison of its
-    own.  This goes on until no document is left.
+4.  A large region is cut into rings of distance around one of its documents.  Those
+    in the innermost ring link to it.  By the triangle inequality all other links lie
+    within a ring or between neighbouring ones, so documents are copied to cells of
+    such pairs of rings, each small enough for one task.
+5.  Inside a region or cell, documents are the pivots.  One is compared with all others;
+    those within the threshold link to it.  A document without foreign ones in its
+    window of distances needs no comparison of its own, nor do those of the largest
+    group, as all others are compared with them.
 
 Shingles travel as packed arrays of 64-bit hashes, dealt out by value.
 """
@@ -34,6 +37,10 @@ from feedlens.llm.tables import parts, real_id, row_keys, stored, texts
 
 #: Two documents link when 100 * common >= PERCENT * united shingles.
 PERCENT = 80
+#: Regions of more documents are cut.
+REGION_DOCS = 500
+#: Width of a ring: a little more than the largest distance of a link, so that rounding never parts linked documents by a whole ring.
+RING = 1 - PERCENT / 100 + 0.01
 
 
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,23 +137,37 @@ def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(cells)), pa.array(np.concatenate(docs))], ["cell", "doc_id"])
 
 
-def join_region(sizes: np.ndarray, bounds: np.ndarray, value: np.ndarray) -> np.ndarray:
+def _rings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ring of each document around its region's pivot; the documents of ring 0 link to it."""
+    for batch in batches:
+        rings = []
+        for size, shingles, pivot_size, pivot in zip(*(batch.column(c).to_pylist() for c in ("size", "shingles", "pivot_size", "pivot")), strict=True):
+            common = len(np.intersect1d(np.frombuffer(shingles, np.int64), np.frombuffer(pivot, np.int64), assume_unique=True))
+            united = size + pivot_size - common
+            rings.append(0 if 100 * common >= PERCENT * united else max(1, int((1 - common / united) / RING)))
+        columns = ["doc_id", "size", "shingles", "region", "pivot_id", "parts"]
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), pa.array(rings, pa.int32())], [*columns, "ring"])
+
+
+def join_region(sizes: np.ndarray, bounds: np.ndarray, value: np.ndarray, near: np.ndarray | None = None) -> np.ndarray:
     """Smallest position that each document of a region is linked to, directly or through others.
 
     ``sizes`` are the numbers of shingles; ``value`` has the shingles of document i
-    that occur elsewhere between ``bounds[i]`` and ``bounds[i + 1]``.
+    that occur elsewhere, at least one, between ``bounds[i]`` and ``bounds[i + 1]``.
+    Documents marked in ``near`` are known to be linked.
     """
     count, limit = len(sizes), 1 - PERCENT / 100
     names, local = np.unique(value, return_inverse=True)
     group, open_ = np.arange(count), np.ones(count, bool)
-    has = np.zeros(len(names), bool)
-    while open_.any():
-        pivot = int(np.argmax(open_))
+    if near is not None and near.any():
+        group[near] = np.argmax(near)
+    has = np.zeros(len(names), np.int32)
+    while (left := open_ & (group != np.bincount(group).argmax())).any():
+        pivot = int(np.argmax(left))
         own = local[bounds[pivot] : bounds[pivot + 1]]
-        has[own] = True
-        running = np.concatenate([[0], np.cumsum(has[local])])
-        has[own] = False
-        common = running[bounds[1:]] - running[bounds[:-1]]
+        has[own] = 1
+        common = np.add.reduceat(has[local], bounds[:-1])
+        has[own] = 0
         united = sizes + sizes[pivot] - common
         distance = 1 - common / united
         distance[pivot] = 0.0
@@ -160,14 +181,40 @@ def join_region(sizes: np.ndarray, bounds: np.ndarray, value: np.ndarray) -> np.
     return group
 
 
-def _join_regions(table: pa.Table) -> pa.Table:
+def _join_cells(table: pa.Table) -> pa.Table:
     table = table.sort_by("doc_id")
     doc, size = table.column("doc_id").to_numpy(), table.column("size").to_numpy().astype(np.int64)
     lengths = np.array([len(v) for c in table.column("shingles").chunks for v in c.to_pylist()]) // 8
-    group = join_region(size, np.concatenate([[0], np.cumsum(lengths)]), arrays.unpack(table.column("shingles"), np.uint64))
+    bounds = np.concatenate([[0], np.cumsum(lengths)])
+    group = join_region(size, bounds, arrays.unpack(table.column("shingles"), np.uint64), table.column("ring").to_numpy() == 0)
     return pa.table([pa.array(doc), pa.array(doc[group])], ["doc_id", "component_id"])
 
 
+def link_regions(members: DataFrame, region_docs: int = REGION_DOCS) -> DataFrame:
+    """``doc_id`` and ``component_id``, the smallest document it is linked to, for documents linked to a smaller one.
+
+    ``members`` has doc_id, size, shingles and region.  A cell holds about twice ``region_docs`` documents at most.
+    """
+    parts_of = F.ceil(F.col("n") / region_docs).cast("int").alias("parts")
+    large = members.groupBy("region").agg(F.count("*").alias("n")).filter(F.col("n") > region_docs).select("region", parts_of)
+    # a document with few shingles of its own is close to many others
+    own = F.struct((F.col("size") - F.length("shingles") / 8).alias("own"), "doc_id")
+    pivot = F.min_by(F.struct("doc_id", "size", "shingles"), own).alias("p")
+    pivots = members.join(large, "region").groupBy("region", "parts").agg(pivot).select(
+        "region", "parts", F.col("p.doc_id").alias("pivot_id"), F.col("p.size").alias("pivot_size"), F.col("p.shingles").alias("pivot")
+    )
+    columns = "doc_id LONG, size INT, shingles BINARY, region LONG, pivot_id LONG, parts INT, ring INT"
+    rings = stored(members.join(pivots, "region").mapInArrow(_rings, columns), "rings")
+    part = F.col("ring") * F.col("parts") + F.pmod(F.xxhash64("doc_id"), "parts").cast("int")
+    others = F.explode(F.sequence(F.greatest(F.lit(0), F.col("ring") - 1) * F.col("parts"), (F.col("ring") + 2) * F.col("parts") - 1))
+    cells = rings.withColumn("part", part).withColumn("other", others).filter("ring > 0 OR other >= parts")
+    cells = cells.select("doc_id", "size", "shingles", "ring", "region", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+    whole = members.join(large, "region", "left_anti").select("doc_id", "size", "shingles", F.lit(1).alias("ring"), "region", F.lit(0).alias("low"), F.lit(0).alias("high"))
+    joined = whole.union(cells).groupBy("region", "low", "high").applyInArrow(_join_cells, "doc_id LONG, component_id LONG")
+    links = joined.union(rings.filter("ring = 0").select("doc_id", "pivot_id")).filter("doc_id != component_id")
+    return connected(links, "component_id", "doc_id").withColumnsRenamed({"node": "doc_id", "component": "component_id"}).filter("doc_id != component_id")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id for every row of ``docs`` (doc_id, text).
 
@@ -195,13 +242,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     hubs = cells.groupBy("cell").agg(F.min("doc_id").alias("hub"), F.count("*").alias("members")).filter("members > 1")
     edges = cells.join(hubs, "cell").filter("doc_id != hub").select("hub", "doc_id").distinct()
     regions = connected(edges, "hub", "doc_id").withColumnsRenamed({"node": "doc_id", "component": "region"})
-    linked = (
-        candidates.join(regions, "doc_id")
-        .groupBy("region")
-        .applyInArrow(_join_regions, "doc_id LONG, component_id LONG")
-        .filter("doc_id != component_id")
-        .withColumnRenamed("doc_id", "first_id")
-    )
+    linked = link_regions(candidates.join(regions, "doc_id").select("doc_id", "size", "shingles", "region")).withColumnRenamed("doc_id", "first_id")
     classes = first.join(linked, "first_id", "left").select(*same, F.coalesce("component_id", "first_id").alias("component_id"))
     return profiles.join(classes, same, "left").select(
         real_id("doc_id"), "n_shingles", F.nullif(F.coalesce("component_id", "doc_id"), F.lit(-(1 << 63))).alias("component_id")

@@ -94,6 +94,27 @@ def test_region_join_links_through_others():
     assert group.tolist() == [0] * 12 + [12]
 
 
+def test_large_regions_are_cut_without_losing_links(spark):
+    """Made-up sets: edited copies of one set, a chain that leads away from it, and sets that share shingles but don't link."""
+    rng = random.Random(4)
+    base = list(range(1, 101))
+    sets = [set(base) - set(rng.sample(base, rng.randrange(25))) for _ in range(150)]
+    sets += [set(range(i * 8, i * 8 + 100)) for i in range(1, 40)] + [set(rng.sample(range(1, 400), 100)) for _ in range(50)]
+    rng.shuffle(sets)
+    value = [np.array(sorted(s), np.uint64) for s in sets]
+    group = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if 100 * len(a & sets[j]) >= 80 * len(a | sets[j]) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert jaccard_join.join_region(np.array([len(s) for s in sets]), np.cumsum([0, *map(len, sets)]), np.concatenate(value)).tolist() == group
+    members = spark.createDataFrame([(i, len(s), v.tobytes(), 0) for i, (s, v) in enumerate(zip(sets, value, strict=True))], "doc_id LONG, size INT, shingles BINARY, region LONG")
+    for region_docs in (20, 500):
+        found = {r.doc_id: r.component_id for r in jaccard_join.link_regions(members, region_docs).collect()}
+        assert found == {i: g for i, g in enumerate(group) if i != g}
+
+
 def test_repeated_strings_match_all_windows(docs, texts):
     seen: set[bytes] = set()
     expected = {}
