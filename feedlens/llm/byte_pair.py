@@ -10,7 +10,8 @@ value; compatibility is remembered per pair.  A dead end is remembered too, so
 the work grows linearly with the length of a piece.
 
 The vocabulary file is read by the driver (a few hundred kilobytes) and sent to
-the tasks; each Python worker builds its tables once.
+the tasks; each Python worker builds its tables once.  What a task remembers of its texts
+ends with the task, so that workers don't hold it while they do other work.
 """
 
 from __future__ import annotations
@@ -43,6 +44,8 @@ _CLUSTERED_SPACE = re.compile(r" \s|\s |\A | \Z")
 REMEMBERED = 400_000
 #: Pieces over this many characters are encoded without being remembered, so all that is remembered stays under 300 MB.
 LONGEST_REMEMBERED = 32
+#: Texts whose ids are held at a time before they are handed on.
+TEXTS = 500
 
 
 class BytePairVocabulary:
@@ -181,6 +184,11 @@ class BytePairVocabulary:
         found = (known.get(w) or long[w] for w in rest) if long else map(known.__getitem__, rest)
         return chain(self._encode_words(first), chain.from_iterable(found))
 
+    def forget(self) -> None:
+        """Drop what is remembered of texts; the tables stay."""
+        for known in (self._pieces, self._words, self._pairs):
+            known.clear()
+
     def decode(self, ids: list[int]) -> bytes:
         """The bytes that the ids stand for."""
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -209,9 +217,14 @@ def encode(text: Column, rank_file: bytes) -> Column:
     """Token ids of a text column; a null or empty text has none."""
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
-    def token_ids(texts: pa.Array) -> pa.Array:
+    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tables = vocabulary(rank_file)
-        return _lists([np.fromiter(tables.encode(t.as_py() or ""), np.int32) for t in texts])
+        try:
+            for texts in batches:
+                for start in range(0, len(texts), TEXTS):
+                    yield _lists([np.fromiter(tables.encode(t.as_py() or ""), np.int32) for t in texts.slice(start, TEXTS)])
+        finally:
+            tables.forget()
 
     # counts as nondeterministic so that a plan that uses the ids twice still encodes once
     return token_ids.asNondeterministic()(text)
@@ -242,14 +255,17 @@ def round_trips(docs: DataFrame, rank_file: bytes, doc_id: str = "doc_id", text:
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = vocabulary(rank_file)
-        for batch in batches:
-            sizes, written, decoded = [], [], []
-            for value in batch.column("text"):
-                ids = list(tables.encode(value.as_py() or ""))
-                sizes.append(len(ids))
-                written.append(sha256(",".join(map(tables.names.__getitem__, ids)).encode()).hexdigest())
-                decoded.append(sha256(tables.decode(ids)).hexdigest())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(written, pa.string()), pa.array(decoded, pa.string())], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+        try:
+            for batch in batches:
+                sizes, written, decoded = [], [], []
+                for value in batch.column("text"):
+                    ids = list(tables.encode(value.as_py() or ""))
+                    sizes.append(len(ids))
+                    written.append(sha256(",".join(map(tables.names.__getitem__, ids)).encode()).hexdigest())
+                    decoded.append(sha256(tables.decode(ids)).hexdigest())
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(written, pa.string()), pa.array(decoded, pa.string())], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+        finally:
+            tables.forget()
 
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     return rows.mapInArrow(digests, "doc_id LONG, n_tokens LONG, ids_sha256 STRING, decoded_sha256 STRING")

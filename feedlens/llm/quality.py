@@ -39,6 +39,8 @@ WORDS, BINS = 1 << 20, 12
 LEAST_DOCUMENTS = 4
 #: Standard deviations by which a feature's share of good documents must differ from the average.
 SURPRISE = 5.0
+#: Bytes of text whose features are held at a time.
+SLICE_BYTES = 1 << 20
 _SHAPES = 7
 _ASCII = np.arange(256)
 _KINDS = [
@@ -209,7 +211,7 @@ def taught_counts(docs: DataFrame, views: list[View]) -> list[np.ndarray]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros((2, starts[-1]), np.int64)
-        for batch in arrays.slices(batches, "text"):
+        for batch in arrays.slices(batches, "text", SLICE_BYTES):
             sides = _both_sides(batch)
             for learner, teacher in ((0, 1), (1, 0)):
                 chance = _sigmoid(shared.value[teacher].logit(sides[teacher]))
@@ -261,7 +263,7 @@ def _inputs() -> list[Column]:
 
 
 def _sample_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in arrays.slices(batches, "text"):
+    for batch in arrays.slices(batches, "text", SLICE_BYTES):
         columns = [batch.column("good"), *(arrays.binary_column(f.ids.astype(np.int32), f.bounds) for f in _both_sides(batch))]
         yield pa.RecordBatch.from_arrays(columns, ["good", "text", "metadata"])
 
@@ -302,7 +304,7 @@ def score_documents(docs: DataFrame, model: QualityModel | None) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)  # a fixed number of weights
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.slices(batches, "text"):
+        for batch in arrays.slices(batches, "text", SLICE_BYTES):
             chance = shared.value.chance(*_both_sides(batch))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(chance)], ["doc_id", "chance"])
 

@@ -232,6 +232,34 @@ def test_encoder_memory_is_bounded(monkeypatch):
     assert peak < byte_pair.REMEMBERED * 750
 
 
+def test_encoder_remembers_texts_only_during_a_task(spark):
+    """A worker that has encoded texts holds only the tables afterwards."""
+    raw = byte_pair.read_rank_file()
+    rows = spark.createDataFrame([(i, f"word{i} and  more") for i in range(1200)], "doc_id LONG, text STRING").coalesce(1)
+    ids = byte_pair.encode_documents(rows, raw).collect()
+    assert [r.token_ids for r in ids] == [list(byte_pair.vocabulary(raw).encode(r.text)) for r in ids]
+
+    def remembered(batches):
+        for _ in batches:
+            tables = byte_pair.vocabulary(raw)
+            yield pa.RecordBatch.from_arrays([pa.array([len(tables._words) + len(tables._pieces) + len(tables._pairs)])], ["n"])
+
+    assert {r.n for r in rows.mapInArrow(remembered, "n LONG").collect()} == {0}
+
+
+def test_features_of_many_texts_take_little_memory():
+    """Features are made for a bounded amount of text at a time."""
+    text = pa.array(["some words of a text " * 50] * 8_000)  # 8 MB
+    batch = pa.RecordBatch.from_arrays([pa.array([1] * len(text)), text, pa.array(["en"] * len(text)), pa.array(["web"] * len(text)), pa.array([1050] * len(text))], ["good", "text", "lang", "source", "n_chars"])
+    next(quality._sample_features(iter([batch])))  # builds what a process keeps
+    tracemalloc.start()
+    rows = sum(map(len, quality._sample_features(iter([batch]))))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == len(text)
+    assert peak < 100_000_000
+
+
 def test_token_counts_match_the_unigram_tokenizer(docs, texts):
     raw = token_counts.read_model()
     pieces = sentencepiece.SentencePieceProcessor(model_proto=raw)
