@@ -31,7 +31,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedlens.functions.values import LATEST_EVENT, event_seconds
-from feedlens.operators.aggregates import last_per_key
 from feedlens.sources.feeds import LINE_SCHEMA, rejected_lines, tag, valid_rows
 from feedlens.sources.layouts import Layout
 from feedlens.sources.storage import committed_attempts, finished_attempt, read_current, write_next_version
@@ -151,7 +150,11 @@ def _snapshots(table: str) -> str:
 
 
 def _latest_rows(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
-    """Per key, the latest row with its batch number: the last snapshot plus the updates after it."""
+    """Per key, the latest row with its batch number: the last snapshot plus the updates after it.
+
+    A batch writes a key once, so the values of the latest batch belong to one row. Taken one by one, numbers
+    and times are aggregated by hash; a struct of them would have all updates sorted.
+    """
     snapshot = read_current(spark, _snapshots(table))
     covered = snapshot.agg(F.max(BATCH_COLUMN)).first()[0] if snapshot is not None else None
     if covered is None:
@@ -160,7 +163,8 @@ def _latest_rows(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFr
         newer = [n for n, _ in committed_attempts(spark, table, f"{BATCH_COLUMN}=") if n > covered]
         updates = snapshot.unionByName(_read_batches(spark, table, after=covered)) if newer else snapshot
     values = [c for c in updates.columns if c not in keys and c != BATCH_COLUMN]
-    return last_per_key(updates, list(keys), BATCH_COLUMN, [*values, BATCH_COLUMN])
+    latest = [F.max_by(F.col(c), F.col(BATCH_COLUMN)).alias(c) for c in values]
+    return updates.groupBy(*keys).agg(*latest, F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
 
 
 def read_running_table(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:

@@ -57,6 +57,15 @@ def test_running_totals_across_restarts(spark, tmp_path):
     assert compacted == current
 
 
+def test_current_counts_are_read_without_sorting_all_updates(spark, tmp_path):
+    table = str(tmp_path / "running")
+    for batch, updates in enumerate([[(1, 5, 10), (2, 5, None)], [(1, 6, None), (None, 1, 1)]]):
+        jobs._write_batch_once(spark.createDataFrame(updates, "k INT, n LONG, m LONG"), table, batch)
+    current = jobs.read_running_table(spark, table, ("k",))
+    assert set(map(tuple, current.collect())) == {(1, 6, None), (2, 5, None), (None, 1, 1)}
+    assert "SortAggregate" not in current._jdf.queryExecution().executedPlan().toString()
+
+
 def test_windowed_counts_drop_late_rows(spark, tmp_path):
     # Made-up ratings: the last batch holds a row hours behind the watermark.
     landing, out, ckpt = (str(tmp_path / p) for p in ("in", "out", "ckpt"))
