@@ -315,18 +315,23 @@ def _search_cells(table: pa.Table) -> pa.Table:
 
 
 def _deal_cells(members: DataFrame, decided: DataFrame, sets: DataFrame) -> DataFrame:
-    """Undecided lines and all that share a word with them, so that each of the first meets each of the others in a cell."""
+    """Undecided lines and the earlier ones that share a word with them, so that each of the first meets each of the others in a cell."""
     line = ["doc_id", "line"]
     undecided = members.filter("asks").select(*line).distinct().join(decided, line, "left_anti").withColumn("open", F.lit(True))
     rows = members.join(undecided, line, "left").withColumn("asks", F.col("asks") & F.col("open").isNotNull()).drop("open")
     cells = lambda n: F.ceil(n / CELL).cast("int")
-    groups = rows.groupBy("word").agg(cells(F.count_if("asks")).alias("down"), cells(F.count("*")).alias("across")).filter("down > 0")
+    at = F.col("doc_id").cast("decimal(19,0)") * F.lit(1 << 31).cast("decimal(10,0)") + F.col("line")  # grows with documents and lines
+    groups = rows.groupBy("word").agg(
+        cells(F.count_if("asks")).alias("down"), cells(F.count("*")).alias("across"), F.min(at).alias("first"), F.max(F.when(F.col("asks"), at)).alias("last")
+    ).filter("down > 0")
+    # only a line with an earlier one asks, and only one with a later one that asks is looked at
+    holds, searches = at < F.col("last"), F.col("asks") & (at > F.col("first"))
     place = lambda n: F.pmod(F.xxhash64(*line), F.col(n)).cast("int")
     copy = lambda asks, i, j: F.struct(F.lit(asks).alias("asks"), (i * F.col("across") + j).cast("int").alias("cell"))
     held = F.transform(F.sequence(F.lit(0), F.col("down") - 1), lambda i: copy(False, i, place("across")))
     asking = F.transform(F.sequence(F.lit(0), F.col("across") - 1), lambda j: copy(True, place("down"), j))
-    copies = F.explode(F.when(F.col("asks"), F.concat(held, asking)).otherwise(held)).alias("copy")
-    dealt = rows.join(groups, "word").join(sets, line).select(*line, "word", "words", copies).select(*line, "word", "words", "copy.*")
+    copies = F.explode(F.flatten(F.array_compact(F.array(F.when(holds, held), F.when(searches, asking))))).alias("copy")
+    dealt = rows.join(groups, "word").filter(holds | searches).join(sets, line).select(*line, "word", "words", copies).select(*line, "word", "words", "copy.*")
     return dealt.withColumn("part", F.pmod(F.xxhash64("word", "cell"), F.lit(parts(members.sparkSession))))
 
 

@@ -179,6 +179,13 @@ def test_lines_are_compared_with_all_that_share_a_word(spark, monkeypatch):
     assert 20 < len(expected) < 290
 
 
+def test_only_lines_that_can_match_are_dealt_to_cells(spark):
+    members = spark.createDataFrame([(1, 0, 7, False), (2, 3, 7, True), (2, 4, 7, False), (3, 0, 7, False), (1, 0, 8, True), (4, 0, 8, False)], "doc_id LONG, line INT, word LONG, asks BOOLEAN")
+    sets = members.select("doc_id", "line").distinct().selectExpr("*", "array(1L) AS words")
+    dealt = line_dedup._deal_cells(members, spark.createDataFrame([], "doc_id LONG, line INT"), sets)
+    assert sorted(map(tuple, dealt.select("word", "doc_id", "line", "asks").collect())) == [(7, 1, 0, False), (7, 2, 3, True)]
+
+
 @pytest.mark.parametrize("group", [20_000, 1_000])
 def test_lines_of_one_template_take_little_memory(monkeypatch, group):
     monkeypatch.setattr(line_dedup, "GROUP", group, raising=False)
