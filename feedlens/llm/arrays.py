@@ -7,7 +7,7 @@ process.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -128,18 +128,42 @@ def binary_column(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     ).cast(pa.binary())
 
 
-def unpack(column: pa.ChunkedArray | pa.Array, dtype) -> np.ndarray:
-    """All values of a binary column of packed arrays, in order."""
+def _places(bounds: np.ndarray, width: int) -> Iterator[np.ndarray]:
+    """For each byte of values of ``width`` bytes, where it goes if between two ``bounds`` all first bytes come first, then all second ones."""
+    length = np.diff(bounds)
+    place = np.arange(length.sum()) + np.repeat(bounds[:-1] * (width - 1), length)
+    step = np.repeat(length, length)
+    for _ in range(width):
+        yield place
+        place = place + step
+
+
+def split_bytes(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """``values`` with their bytes in the order of :func:`_places`: the zeros of small numbers stand together and compress to nothing."""
+    single, out = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize), np.zeros(values.nbytes, np.uint8)
+    for byte, place in zip(single.T, _places(bounds, values.itemsize), strict=True):
+        if byte.any():
+            out[place] = byte
+    return out.view(values.dtype)
+
+
+def unpack(column: pa.ChunkedArray | pa.Array, dtype, split: bool = False) -> np.ndarray:
+    """All values of a binary column of packed arrays, in order; ``split`` if their bytes were split."""
     chunks = column.chunks if isinstance(column, pa.ChunkedArray) else [column]
-    parts = [text_bytes(chunk)[0] for chunk in chunks]
-    return np.frombuffer(b"".join(p.tobytes() for p in parts), dtype)
+    parts, width = [text_bytes(chunk) for chunk in chunks], np.dtype(dtype).itemsize
+    if split:
+        parts = [(np.stack([data[place] for place in _places(offsets // width, width)], axis=1), offsets) for data, offsets in parts]
+    return np.frombuffer(b"".join(data.tobytes() for data, _ in parts), dtype)
+
 
+def pack_by(part: np.ndarray, columns: dict[str, np.ndarray], split: Container[str] = ()) -> pa.RecordBatch:
+    """One row per value of ``part`` that occurs, with the matching values of every column packed in order.
 
-def pack_by(part: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """One row per value of ``part`` that occurs, with the matching values of every column packed in order."""
+    Columns in ``split`` hold small numbers for their type; their bytes are split to compress well.
+    """
     order = np.argsort(part, kind="stable")
     part = part[order]
     starts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]])) if len(part) else np.zeros(0, np.int64)
     bounds = np.concatenate([starts, [len(part)]])
-    arrays = [pa.array(part[starts].astype(np.int32)), *(binary_column(v[order], bounds) for v in columns.values())]
+    arrays = [pa.array(part[starts].astype(np.int32)), *(binary_column(split_bytes(v[order], bounds) if c in split else v[order], bounds) for c, v in columns.items())]
     return pa.RecordBatch.from_arrays(arrays, ["part", *columns])

@@ -38,8 +38,11 @@ CELL, PAIRS, WORDS = 4_000, 1 << 18, 1 << 22
 #: line of these, and who shares a word where that may not be enough (``asks``: for this line).
 REPEAT, ASK, PAIR, MEMBER = 0, 1, 2, 3
 FOUND = "kind INT, doc_id LONG, line INT, near_id LONG, near_line INT, word LONG, asks BOOLEAN"
+#: Bits of a set's hash that go with each of its first words, besides the signature.
+SET_BITS = np.uint64((1 << 40) - 1)
 LINE = np.dtype([("doc_id", np.int64), ("line", np.int32)])
 _PACKED = {"doc": np.int64, "line": np.int32, "set": np.uint64, "word": np.uint32, "size": np.int32, "place": np.int32, "low": np.uint64, "high": np.uint64}
+_SMALL = {"doc", "line", "set", "size", "place"}
 
 
 class Lines:
@@ -103,11 +106,22 @@ def word_frequencies(docs: DataFrame) -> np.ndarray:
     return np.minimum(counts, (1 << 32) - 1).astype(np.uint32)
 
 
+def signatures(words: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
+    """Two halves of a 128-bit signature for each set of ``words``, which start at ``first``.
+
+    A bit tells whether an odd number of words falls on it.  So two signatures differ in no more bits than
+    the sets in words, and those of long sets tell as much as those of short ones.
+    """
+    bit = np.uint64(1) << (words >> np.uint64(33) & np.uint64(63))
+    upper = (words >> np.uint64(45) & np.uint64(1)).astype(bool)
+    return [np.bitwise_xor.reduceat(np.where(upper == side, bit, np.uint64(0)), first) if len(first) else bit[:0] for side in (False, True)]
+
+
 def _deal_lines(n_parts: int, rarity):
     """Lines dealt out by their set, and the first words of each new set by word."""
 
     def rows(part: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-        packed = arrays.pack_by(part.astype(np.int32), columns)
+        packed = arrays.pack_by(part.astype(np.int32), columns, _SMALL)
         nothing = pa.nulls(len(packed), pa.binary())
         names = packed.schema.names
         return pa.RecordBatch.from_arrays(
@@ -124,9 +138,7 @@ def _deal_lines(n_parts: int, rarity):
             yield rows(arrays.mix(doc[~new].view(np.uint64)) % np.uint64(n_parts), doc=doc[~new], line=lines.line[~new])
             yield rows(sets[new] % np.uint64(n_parts), doc=doc[new], line=lines.line[new], set=sets[new])
 
-            bit = np.uint64(1) << (lines.words >> np.uint64(33) & np.uint64(63))
-            upper = (lines.words >> np.uint64(45) & np.uint64(1)).astype(bool)
-            signs = [lines.combine(np.where(upper == side, bit, np.uint64(0)), np.bitwise_or) for side in (False, True)]
+            signs = signatures(lines.words, lines.bounds[:-1])
             least = -(-PERCENT * lines.size // 100)
             # a very short set resembles only its equals, which are found by the set itself
             length = np.where(new & (100 * lines.size >= PERCENT * (lines.size + 1)), lines.size - least + 1, 0)
@@ -135,7 +147,7 @@ def _deal_lines(n_parts: int, rarity):
             # half of a word's bits: words that share them only make more candidates
             word = (lines.words[lines.bounds[:-1][row] + place] >> np.uint64(20)).astype(np.uint32)
             yield rows(
-                word % np.uint32(n_parts), doc=doc[row], line=lines.line[row], word=word, set=sets[row], size=lines.size[row].astype(np.int32),
+                word % np.uint32(n_parts), doc=doc[row], line=lines.line[row], word=word, set=sets[row] & SET_BITS, size=lines.size[row].astype(np.int32),
                 place=place.astype(np.int32), low=signs[0][row], high=signs[1][row],
             )
 
@@ -166,7 +178,7 @@ def similar_sets(word: np.ndarray, size: np.ndarray, place: np.ndarray, low: np.
 
 
 def _read(table: pa.Table, *names: str) -> list[np.ndarray]:
-    return [arrays.unpack(table.column(c), _PACKED[c]) for c in names]
+    return [arrays.unpack(table.column(c), _PACKED[c], c in _SMALL) for c in names]
 
 
 def _found(kind: int, lines: np.ndarray, near: np.ndarray | None = None, word: np.ndarray | None = None, asks: np.ndarray | None = None) -> pa.Table:
@@ -196,7 +208,8 @@ def _pairs(table: pa.Table) -> list[pa.Table]:
     columns = _read(table, "word", "size", "set", "doc", "line", "place", "low", "high")
     order = np.lexsort((columns[4], columns[3], columns[2], columns[1], columns[0]))
     word, size, sets, doc, line, place, low, high = (c[order] for c in columns)
-    new = np.concatenate([[True], (word[1:] != word[:-1]) | (sets[1:] != sets[:-1])]) if len(word) else np.zeros(0, bool)
+    # a set is told by its signature and some more bits
+    new = np.concatenate([[True], np.any([c[1:] != c[:-1] for c in (word, size, sets, low, high)], axis=0)]) if len(word) else np.zeros(0, bool)
     word, size, doc, line, place, low, high = (c[new] for c in (word, size, doc, line, place, low, high))
     # a number for every line, in the order of documents
     order = np.lexsort((line, doc))
@@ -280,9 +293,7 @@ def _search_cells(table: pa.Table) -> pa.Table:
     column = pa.concat_arrays(table.column("words").chunks)
     size, hashes = pc.list_value_length(column).to_numpy().astype(np.int64), column.flatten().to_numpy()
     first = np.cumsum(size) - size
-    bits = hashes.view(np.uint64) >> np.uint64(33)
-    bit, upper = np.uint64(1) << (bits & np.uint64(63)), (bits >> np.uint64(12) & np.uint64(1)).astype(bool)
-    low, high = (np.bitwise_or.reduceat(np.where(upper == side, bit, np.uint64(0)), first) for side in (False, True))
+    low, high = signatures(hashes.view(np.uint64), first)
     words = np.unique(hashes, return_inverse=True)[1]
     number = np.unique(_lines(doc, line), return_inverse=True)[1]
     order = np.lexsort((cell, word))
@@ -346,7 +357,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     found = stored(dealt.groupBy("part").applyInArrow(_join_part, FOUND), "lines")
     asked = found.filter(F.col("kind") == ASK).groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
     sets = docs.join(asked, "doc_id").select("doc_id", "text", "lines")
-    sets = stored(sets.mapInArrow(_fetch_sets, "doc_id LONG, line INT, words ARRAY<LONG>").dropDuplicates(["doc_id", "line"]), "sets")
+    sets = stored_by(sets.mapInArrow(_fetch_sets, "doc_id LONG, line INT, words ARRAY<LONG>"), ["doc_id", "line"], "sets")
     near = sets.select(F.col("doc_id").alias("near_id"), F.col("line").alias("near_line"), F.col("words").alias("near_words"))
 
     def alike(pairs: DataFrame) -> DataFrame:

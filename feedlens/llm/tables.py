@@ -15,12 +15,13 @@ __all__ = ["NO_ID", "parts", "real_id", "row_keys", "stored", "stored_by", "text
 NO_ID = -(1 << 63)
 
 
-def stored_by(df: DataFrame, column: str, name: str) -> DataFrame:
-    """Like :func:`stored`, with the rows dealt out by ``column`` once: joins on it then move only their other side."""
+def stored_by(df: DataFrame, columns: str | list[str], name: str) -> DataFrame:
+    """Like :func:`stored`, with the rows dealt out by ``columns`` once: joins on all of them then move only their other side."""
+    columns = [columns] if isinstance(columns, str) else columns
     spark = df.sparkSession
     path, table, n = new_run_folder(spark, name), f"dealt_{uuid4().hex}", parts(spark)
     spark.sparkContext._jvm.System.gc()
-    df.repartition(n, column).write.bucketBy(n, column).option("path", path).option("compression", "zstd").format("parquet").saveAsTable(table)
+    df.repartition(n, *columns).write.bucketBy(n, *columns).option("path", path).option("compression", "zstd").format("parquet").saveAsTable(table)
     rows = spark.table(table)
     spark.sql(f"DROP TABLE {table}")  # only its name: the files stay, and ``rows`` knows them
     return rows

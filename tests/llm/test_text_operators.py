@@ -17,7 +17,7 @@ import sentencepiece
 import tiktoken
 import tokenizers
 
-from feedlens.llm import byte_pair, curve_neighbours, jaccard_join, line_dedup, quality, repeated_strings, string_tiling, token_counts
+from feedlens.llm import arrays, byte_pair, curve_neighbours, jaccard_join, line_dedup, quality, repeated_strings, string_tiling, token_counts
 
 DOCS = "doc_id LONG, text STRING, lang STRING, source STRING, n_chars LONG, part INT"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -200,6 +200,34 @@ def test_lines_of_one_template_take_little_memory(monkeypatch, group):
     assert peak < 20_000_000  # all pairs would take ten times that
 
 
+def test_split_bytes_come_back_in_order():
+    part, values = np.array([3, 1, 3, 0, 3, 1]), np.array([-(1 << 63), 5, 300, -1, 1 << 40, 7])
+    packed = arrays.pack_by(part, {"doc": values, "line": values.astype(np.int32)}, {"doc", "line"})
+    expected = values[np.argsort(part, kind="stable")]
+    for some, first in ((packed, 0), (packed.slice(1), 1)):
+        assert arrays.unpack(some.column("doc"), np.int64, split=True).tolist() == expected[first:].tolist()
+        assert arrays.unpack(some.column("line"), np.int32, split=True).tolist() == expected[first:].astype(np.int32).tolist()
+
+
+def test_first_words_of_lines_move_in_few_bytes():
+    rng = random.Random(4)
+    lines = [" ".join(f"w{rng.randrange(1 << 20)}" for _ in range(30)) for _ in range(3000)]
+    docs = pa.record_batch({"doc_id": np.arange(3000) * 5, "text": lines})
+    dealt = pa.Table.from_batches(line_dedup._deal_lines(64, SimpleNamespace(value=np.ones(line_dedup.BUCKETS, np.uint32)))(iter([docs])))
+    words = dealt.filter(dealt.column("word").is_valid())
+    n = len(arrays.unpack(words.column("word"), np.uint32))
+    moved = sum(len(pa.compress(v, "lz4_raw", asbytes=True)) for c in words.column_names[1:] for v in words.column(c).to_pylist())
+    assert n >= 7 * 2900
+    assert moved < 32 * n
+
+
+def test_long_lines_that_share_few_words_are_not_asked_for():
+    lines = [" ".join([*(f"shared{k}" for k in range(20)), *(f"own{i}x{k}" for k in range(180))]) for i in range(40)]
+    docs = pa.record_batch({"doc_id": np.arange(40), "text": lines})
+    dealt = pa.Table.from_batches(line_dedup._deal_lines(1, SimpleNamespace(value=np.ones(line_dedup.BUCKETS, np.uint32)))(iter([docs])))
+    assert line_dedup._join_part(dealt).filter(pc.field("kind") == line_dedup.ASK).num_rows < 4
+
+
 def test_byte_pair_ids_and_round_trip(docs, texts):
     raw = byte_pair.read_rank_file()
     known = byte_pair.vocabulary(raw)
