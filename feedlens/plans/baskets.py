frequent_product_sets: count the sets of a few product groups per task

Symptom: counting the pairs of frequent products spills to disk, as every task holds a count for nearly every pair.
Evidence: on 11.5 million sales lines (270 MB) in 17 partitions, the counting tasks held up to 470 MB each and spilled 126 MB of memory (2 MB on disk); 1,051 MB were shuffled, 725 MB of them pairs that every task had counted by itself.
Fix: customers' product lists are dealt by product group before sets are made from them, with a group for about every 500,000 possible sets, so that a task counts only the sets of its groups. Few possible sets are counted as before.
Effect: at 1 GB of input CPU 894 -> 544 s, shuffle 1.82 -> 1.04 GB, spill 1.52 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 53 -> 15 s, peak JVM execution memory of a task 973 -> 134 MB; at 6 GB of input CPU 3065 -> 1675 s, shuffle 3.28 -> 4.96 GB, spill 9.44 -> 0.00 GB, read 2.00 -> 2.00 GB, longest task 215 -> 29 s, peak JVM execution memory of a task 1544 -> 503 MB; with hot keys, at 1 GB of input CPU 870 -> 562 s, shuffle 1.82 -> 1.04 GB, spill 1.52 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 53 -> 13 s, peak JVM execution memory of a task 973 -> 134 MB.

@@ -12,13 +12,24 @@ from feedlens.sources.layouts import TRANSACTIONS
 from feedlens.sources.storage import stored
 
 
-def wider_sets(held: DataFrame) -> DataFrame:
+# A task counts about this many different sets, however many a feed has.
+SETS_AT_ONCE = 500_000
+
+
+def wider_sets(held: DataFrame, groups: int = 1) -> DataFrame:
     """Every set with one more item that a customer holds, made from two held sets that differ in their last item.
 
-    ``held`` has ``cust_id``, the set's ``first`` items and its ``last``, the largest one.
+    ``held`` has ``cust_id``, the set's ``first`` items and its ``last``, the largest one.  With several ``groups``, the lists of
+    items that sets are made from are dealt by the item that comes second to last, so that a task makes the sets of few groups.
     """
     lists = held.groupBy("cust_id", "first").agg(F.sort_array(F.collect_list("last")).alias("items")).filter(F.size("items") > 1)
-    each = lists.select("cust_id", "first", "items", F.posexplode("items").alias("at", "item"))
+    group = lambda item: F.pmod(F.hash(item), F.lit(groups))
+    if groups > 1:
+        own = F.array_distinct(F.transform(F.slice("items", 1, F.size("items") - 1), group))
+        lists = lists.select("*", F.explode(own).alias("group")).hint("rebalance", "group")
+    each = lists.select("*", F.posexplode("items").alias("at", "item"))
+    if groups > 1:
+        each = each.filter(group(F.col("item")) == F.col("group"))
     later = F.explode(F.slice("items", F.col("at") + 2, F.size("items")))
     return each.select("cust_id", F.concat("first", F.array("item")).alias("first"), later.alias("last"))
 
@@ -38,8 +49,9 @@ def frequent_product_sets(spark: SparkSession, folder: str, per_mille: int = 2,
     while not sets.isEmpty():
         # stored, so that the next step reads only what customers hold of the frequent sets
         held = stored(held.join(sets.select("first", "last"), ["first", "last"], "left_semi"), "held")
-        held = wider_sets(held)
-        sets = stored(frequent(held), "sets")
+        n_wider = sets.groupBy("first").agg(F.count("*").alias("n")).agg(F.sum(F.expr("n * (n - 1) div 2"))).first()[0]
+        sets = stored(frequent(wider_sets(held, -(-n_wider // SETS_AT_ONCE))), "sets")
         found.append(sets)
+        held = wider_sets(held)
     found = found or [sets]
     return reduce(DataFrame.union, found).select(F.concat("first", F.array("last")).alias("products"), "n_customers")

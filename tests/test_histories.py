@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 from conftest import rows
+from pyspark.sql import functions as F
 
 from feedlens.plans import audience, baskets, corrections, history
 from feedlens.sources.feeds import parse, read_lines
@@ -95,6 +96,26 @@ def test_frequent_sets_with_a_very_long_basket(spark, make_folder):
     assert [tuple(r) for r in found] == [([0, 1], 5)]
 
 
+def test_a_task_makes_the_sets_of_few_groups(spark, make_folder, monkeypatch):
+    """Made-up sales: sets are the same when dealt to many groups, and all customers' sets with the same first items meet in one task."""
+    lines = [f"1 {product} {cust_id} 2.5 x" for cust_id in range(40) for product in range(-3, 12) if (cust_id * (product + 4)) % 5 < 3]
+    folder = make_folder(tran_lines=[*lines, *lines[:50], "header", None])
+    found = lambda: sorted(map(tuple, baskets.frequent_product_sets(spark, folder, per_mille=300).collect()))
+    at_once = found()
+    monkeypatch.setattr(baskets, "SETS_AT_ONCE", 9)
+    assert found() == at_once and max(len(products) for products, _ in at_once) > 3
+
+    held = spark.createDataFrame([(c, [], p) for c in range(20) for p in range(30)], "cust_id INT, first ARRAY<INT>, last INT").repartition(6)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        made = baskets.wider_sets(held, groups=5).select("first", "last", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert Counter((r.first[0], r.last) for r in made) == {p: 20 for p in itertools.combinations(range(30), 2)}
+    tasks = {(r.first[0], r.task) for r in made}
+    assert len(tasks) == 29 and len({task for _, task in tasks}) > 1
+
+
 def test_pairs_of_very_active_users_count_once(spark):
     """One user likes everything; pairs are the same however many groups the movies are dealt to."""
     likes = [(0, m) for m in range(40)] + [(u, m) for u in range(1, 9) for m in range(u, 40, u + 1)]
