rater_retention: move one row per user and year instead of one per month

Symptom: the larger the ratings feed, the more is shuffled for each rating, as every user's active months move twice, one row each, and are sorted.
Evidence: on 38 million ratings (741 MB), 39.3 million rows and 264 MB were shuffled; on a tenth of them 24.9 MB. The two steps after the scan took about a fifth of the CPU time.
Fix: the months in which a user rated are gathered as bits of one number per user and year, before the first shuffle. Months are counted from the cohort's start as numbers; only the final counts are turned into dates.
Effect: at 1 GB of input CPU 232 -> 183 s, shuffle 0.29 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 168 -> 101 MB; at 6 GB of input CPU 874 -> 665 s, shuffle 1.71 -> 0.69 GB, spill 1.00 -> 0.00 GB, read 2.43 -> 2.43 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 906 -> 168 MB; with hot keys, at 1 GB of input CPU 215 -> 180 s, shuffle 0.29 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 168 -> 101 MB.

@@ -102,10 +102,14 @@ def rater_retention(spark: SparkSession, folder: str) -> DataFrame:
     """
     ratings = Feeds.of(spark, folder).valid(RATINGS, "user_id", "ts").filter(F.col("ts").rlike(r"^[0-9]{1,10}\z"))
     day = F.date_add(F.lit("1970-01-01").cast("date"), F.expr("CAST(CAST(ts AS BIGINT) div 86400 AS INT)"))
-    active = ratings.select("user_id", F.trunc(day, "month").alias("month")).distinct()
-    started = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("user_id")))
-    later = (12 * (F.year("month") - F.year("cohort_month")) + F.month("month") - F.month("cohort_month")).cast("int")
-    counts = started.groupBy("cohort_month", later.alias("months_later")).agg(F.count("*").alias("n_users"))
+    # one row per user and year, with the months as bits of a number: fewer rows to move than one per month
+    seen = ratings.select("user_id", day.alias("day")).select("user_id", F.year("day").alias("year"), F.expr("1 << (month(day) - 1)").alias("month"))
+    years = seen.groupBy("user_id", "year").agg(F.bit_or("month").alias("bits"))
+    months = F.filter(F.array(*map(F.lit, range(12))), lambda month: F.getbit("bits", month) == 1)
+    started = years.withColumn("start", F.min(12 * F.col("year") + F.array_min(months)).over(Window.partitionBy("user_id")))
+    active = started.select("start", "year", F.explode(months).alias("month"))
+    counts = active.groupBy("start", F.expr("12 * year + month - start").alias("months_later")).agg(F.count("*").alias("n_users"))
+    counts = counts.select(F.expr("make_date(start div 12, start % 12 + 1, 1)").alias("cohort_month"), "months_later", "n_users")
     # everyone in a cohort is active in its first month; the table has one row per pair of months by now
     size = F.max(F.when(F.col("months_later") == 0, F.col("n_users"))).over(Window.partitionBy("cohort_month"))
     return counts.withColumn("cohort_size", size).withColumn("share", F.col("n_users") / F.col("cohort_size"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -96,6 +97,19 @@ def test_frequent_sets_with_a_very_long_basket(spark, make_folder):
     assert [tuple(r) for r in found] == [([0, 1], 5)]
 
 
+def test_retention_moves_a_row_per_user_and_year(spark, make_folder):
+    """Made-up ratings: one very active user, repeated, lost and odd lines; no row is moved for each month."""
+    day = 86_400
+    times = {1: [*range(0, 400 * day, 5 * day)], 2: [31 * day - 1, 31 * day, 31 * day], 3: [59 * day], -4: [9_999_999_999, 0], 5: ["", "1.5", "12345678901"]}
+    lines = [f"{user}::7::3::{ts}" for user, seen in times.items() for ts in seen]
+    found = audience.rater_retention(spark, make_folder(rating_lines=[*lines, None, "x::7::3::0", "::::::", *lines[:9]]))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"hashpartitioning\(user_id#\d+(?:, (\w+)#)?", plan) == ["", "year"]
+    january = [(0, 3, 1.0), (1, 2, 2 / 3), *((m, 1, 1 / 3) for m in range(2, 13)), (12 * 316 + 10, 1, 1 / 3)]
+    expected = [("1970-01-01", later, n, 3, share) for later, n, share in january] + [("1970-03-01", 0, 1, 1, 1.0)]
+    assert sorted((str(r[0]), *r[1:]) for r in found.collect()) == expected
+
+
 def test_a_task_makes_the_sets_of_few_groups(spark, make_folder, monkeypatch):
     """Made-up sales: sets are the same when dealt to many groups, and all customers' sets with the same first items meet in one task."""
     lines = [f"1 {product} {cust_id} 2.5 x" for cust_id in range(40) for product in range(-3, 12) if (cust_id * (product + 4)) % 5 < 3]
