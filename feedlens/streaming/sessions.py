@@ -44,8 +44,10 @@ def run_sessions(ratings: DataFrame, table: str, checkpoint: str, gap: int = GAP
         spans = hours.agg(F.min("t").alias("first"), F.max("t").alias("last"), F.count("*").alias("n")).drop("hour")
         spark = batch.sparkSession
         if has_batches(spark, table):
-            known = read_running_table(spark, table, SESSION_KEYS).join(times.select("user_id").distinct(), "user_id", "left_semi")
-            spans = spans.unionByName(_open(known))
+            # a row per user holds the new spans until the known ones join them, so the batch is read only once
+            new = spans.groupBy("user_id").agg(F.collect_list(F.struct("first", "last", "n")).alias("spans"))
+            both = new.join(read_running_table(spark, table, SESSION_KEYS), "user_id", "left")
+            spans = _open(both.select("user_id", F.concat("spans", F.coalesce("sessions", F.array())).alias("sessions")))
         return merge_sessions(spans, gap).groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("first", "last", "n"))).alias("sessions"))
 
     return run_batches(ratings.select("user_id", "ts"), changed, table, checkpoint, trigger)

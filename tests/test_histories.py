@@ -75,6 +75,21 @@ def test_late_ratings_join_sessions(spark, tmp_path):
     assert seen[2] == [(1, 0, day - 1, 3), (1, 2 * day - 1, 2 * day - 1, 1), (1, 3 * day - 1, 3 * day - 1, 1), (2, 5, 5, 1)]
 
 
+def test_sessions_read_each_batch_once(spark, tmp_path):
+    """Made-up ratings: the second batch has known and new users, a null line and an odd time."""
+    landing, table, checkpoint = (str(tmp_path / p) for p in ("in", "out", "state"))
+    n_read = []
+    for batch in (["1::7::3::0", "2::7::3::5"], ["1::7::3::9", "1::7::3::9", "3::7::3::4", "2::7::3::x", None]):
+        data = [(10 * len(n_read) + i, line) for i, line in enumerate(batch)]
+        spark.createDataFrame(data, LINES).coalesce(1).write.mode("append").parquet(landing)
+        query = sessions.run_sessions(parse(jobs.read_line_stream(spark, landing), RATINGS), table, checkpoint)
+        query.awaitTermination()
+        n_read.append(sum(p.numInputRows for p in query.recentProgress))
+    assert n_read == [2, 5]
+    found = sessions.read_sessions(spark, table).selectExpr("user_id", "unix_timestamp(session_start)", "unix_timestamp(session_end)", "n_ratings")
+    assert sorted(rows(found)) == [(1, 0, 9, 3), (2, 5, 5, 1), (3, 4, 4, 1)]
+
+
 @pytest.mark.parametrize("n_customers", [0, 3, 90])
 def test_frequent_sets_equal_counting_all(spark, make_folder, n_customers):
     rng = random.Random(n_customers)
